@@ -1,0 +1,82 @@
+"""Stored gauge files, which only ever grow by their late last-hour row."""
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from freshet.operators.downloads import is_edge_row, split_first_downloads
+from freshet.operators.ingest_log import FILE_KEYS
+from freshet.sources import files
+from freshet.sources.datasets import GAUGE_DATASETS, text_schema
+
+_TEXT_COLUMNS = dict.fromkeys(name for each in GAUGE_DATASETS for name in each.text_columns)
+_SCHEMAS = {
+    "rows": f"{text_schema(*FILE_KEYS, *_TEXT_COLUMNS)}, fetched_at timestamp_ntz",
+    "log": f"{text_schema(*FILE_KEYS)}, rows_before bigint, edge_added bigint, had_edge boolean",
+}
+
+
+class GaugeFileStore:
+    """Raw gauge rows with their file keys, kept as a sequence of steps that add to it.
+
+    A step's rows and its log lines are written aside and then appear together, by one rename. So
+    stored rows never change, readers never see half a patch, and a restart finds in the log
+    exactly the files that are done. The store allows one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        files.make_folder(spark, f"{self.root}/steps")
+
+    def rows(self) -> DataFrame:
+        """All stored rows."""
+        return self._read("rows")
+
+    def states(self) -> DataFrame:
+        """Per stored file, the rows that it came with and those patched in, by the log."""
+        edge_added = F.coalesce(F.sum("edge_added"), F.lit(0))
+        state = F.when(F.bool_or("had_edge"), "had_edge").when(edge_added > 0, "patched")
+        return (
+            self._read("log")
+            .groupBy(*FILE_KEYS)
+            .agg(
+                F.sum("rows_before").alias("rows_before"),
+                edge_added.alias("edge_added"),
+                state.otherwise("no_edge").alias("edge_state"),
+            )
+        )
+
+    def load(self, downloads: DataFrame) -> None:
+        """Store the files that are not stored yet, and note whether they have their edge row."""
+        self._add_step(
+            downloads.join(self.states(), FILE_KEYS, "left_anti"),
+            lambda rows: rows.groupBy(*FILE_KEYS).agg(
+                F.count("*").alias("rows_before"), F.bool_or(is_edge_row()).alias("had_edge")
+            ),
+        )
+
+    def patch(self, later_rows: DataFrame) -> None:
+        """Give each file without an edge row the earliest edge rows among ``later_rows``."""
+        earliest, _ = split_first_downloads(later_rows.where(is_edge_row()))
+        self._add_step(
+            earliest.join(self.states().where("edge_state = 'no_edge'"), FILE_KEYS, "left_semi"),
+            lambda rows: rows.groupBy(*FILE_KEYS).agg(F.count("*").alias("edge_added")),
+        )
+
+    def _steps(self) -> list[str]:
+        folder = f"{self.root}/steps"
+        return [f"{folder}/{name}" for name in sorted(files.names_in(self.spark, folder))]
+
+    def _read(self, part: str) -> DataFrame:
+        folders = [f"{step}/{part}" for step in self._steps()]
+        return self.spark.read.schema(_SCHEMAS[part]).parquet(*folders)
+
+    def _add_step(self, rows: DataFrame, log_of: Callable[[DataFrame], DataFrame]) -> None:
+        pending = f"{self.root}/pending/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{pending}/rows")
+        written = self.spark.read.schema(rows.schema).parquet(f"{pending}/rows")
+        log_of(written).write.parquet(f"{pending}/log")
+        files.rename(self.spark, pending, f"{self.root}/steps/{len(self._steps()):06d}")

@@ -1,0 +1,83 @@
+"""One table stored in three layouts, and what it costs to ask each of them a question."""
+
+import statistics
+import time
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import pandas as pd
+from pyarrow import parquet
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from freshet.concurrency import in_parallel
+from freshet.functions.values import or_zero
+from freshet.sources import blobs
+from freshet.sources.text_formats import write_csv
+from freshet.sources.warehouse import Warehouse
+
+CSV_FLAT = "csv_flat"
+PARQUET_FLAT = "parquet_flat"
+PARQUET_BY_YEAR = "parquet_by_year"
+
+
+def write_layouts(rows: DataFrame, store: Warehouse, order: Sequence[str]) -> dict[str, DataFrame]:
+    """Write the rows in every layout, each under its name, and return them as read back."""
+    return in_parallel(
+        store.spark,
+        {
+            CSV_FLAT: lambda: write_csv(rows, store.path(CSV_FLAT)),
+            PARQUET_FLAT: lambda: store.write(PARQUET_FLAT, rows),
+            PARQUET_BY_YEAR: lambda: store.write(PARQUET_BY_YEAR, rows, ["year"], order),
+        },
+    )
+
+
+@dataclass(frozen=True)
+class Question:
+    """A query with a one-row answer, the columns that it needs and the only year, if any."""
+
+    ask: Callable[[DataFrame], DataFrame]
+    columns: tuple[str, ...]
+    year: int | None = None
+
+
+def median_duration_ms(question: Question, table: DataFrame, runs: int) -> float:
+    """The median duration of the runs after the first, which pays for warming up."""
+    durations = []
+    for _ in range(runs):
+        started = time.perf_counter()
+        question.ask(table).collect()
+        durations.append(time.perf_counter() - started)
+    return 1000 * statistics.median(durations[1:])
+
+
+def bytes_to_read(question: Question, layout: str, table: DataFrame) -> DataFrame:
+    """One row with the stored bytes that a question has to read from a layout.
+
+    Text files count whole. Of a Parquet file, the footer and the chunks of the needed columns
+    count, at the sizes that the footer states. Folders of other years are never opened.
+    """
+    if layout == PARQUET_BY_YEAR and question.year is not None:
+        table = table.where(F.col("year") == question.year)
+    opened = table.select("_metadata.file_path", F.col("_metadata.file_size").alias("n_bytes"))
+    sizes = opened.distinct()
+    if layout != CSV_FLAT:
+        sizes = sizes.mapInPandas(_chunk_sizes(question.columns), "n_bytes bigint")
+    return sizes.agg(or_zero(F.sum("n_bytes")).alias("bytes_read"))
+
+
+def _chunk_sizes(columns: tuple[str, ...]) -> Callable[[Iterator], Iterator]:
+    def needed_bytes(uri: str) -> int:
+        filesystem, path = blobs.locate(uri)
+        footer = parquet.read_metadata(path, filesystem=filesystem)
+        groups = map(footer.row_group, range(footer.num_row_groups))
+        chunks = (group.column(index) for group in groups for index in range(group.num_columns))
+        wanted = (chunk.total_compressed_size for chunk in chunks if chunk.path_in_schema in columns)
+        return footer.serialized_size + sum(wanted)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"n_bytes": batch["file_path"].map(needed_bytes)})
+
+    return measure

@@ -1,0 +1,34 @@
+"""Spreading series over a fixed number of folders, so that a batch rewrites only a few."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from freshet.sources import files
+
+MIN_BUCKETS = 4
+MAX_BUCKETS = 4096
+_BUCKET_BYTES = 256 << 20
+
+
+def buckets_for(n_bytes: int) -> int:
+    """A good number of buckets for a table that will hold about this many bytes."""
+    return min(max(n_bytes // _BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
+
+
+class Buckets:
+    """The buckets of the tables below one folder.
+
+    A series must stay in its bucket for good, so the count is recorded when the folder is first
+    used and from then on overrides the one that is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, count: int) -> None:
+        record = f"{root}/_buckets"
+        recorded = files.read_text(spark, record)
+        if not recorded:
+            files.write_text(spark, record, str(count))
+        self.count = int(recorded or count)
+
+    def assign(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add the ``bucket`` of each row's series."""
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), self.count).cast("int"))
