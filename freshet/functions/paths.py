@@ -1,15 +1,15 @@
-"""Arithmetic on short arrays: hour-by-hour paths and piecewise linear curves."""
+"""Arithmetic on short arrays of hourly values.
 
-from collections.abc import Callable, Mapping
-from itertools import pairwise
+Spark interprets lambdas element by element, at many times the cost of generated code. So arrays of
+a known length that every row needs are spelled out.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Strides of the binary search for a curve's segment, and the points that they can reach.
-_STRIDES = (32, 16, 8, 4, 2, 1)
-MAX_CURVE_POINTS = sum(_STRIDES) + 2
-
 
 def line_through(knots: Mapping[int, Column]) -> Column:
     """Hourly values on the straight lines between knots, from just after the first knot."""
@@ -22,14 +22,9 @@ def line_through(knots: Mapping[int, Column]) -> Column:
     )
 
 
-def running_sums(values: Column, start: Column, term: Callable[[Column], Column]) -> Column:
-    """``start`` plus the first 1, 2, ... terms, where ``term`` maps a value to what it adds."""
-    return F.aggregate(
-        values,
-        F.array(start),
-        lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + term(value)),
-        lambda sums: F.slice(sums, 2, F.size(sums)),
-    )
+def running_sums(terms: Iterable[Column]) -> Column:
+    """The sums of the first 1, 2, ... terms."""
+    return F.array(*accumulate(terms))
 
 
 def first_hour(path: Column, test: Callable[[Column], Column]) -> Column:
@@ -42,25 +37,3 @@ def array_median(values: Column) -> Column:
     """The interpolated median of a sorted array; null if it is empty."""
     size = F.size(values)
     return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
-
-
-def interpolate(xs: Column, ys: Column, x: Column, slack: float = 0.0) -> Column:
-    """Read a curve of at most ``MAX_CURVE_POINTS`` points, ascending in ``xs``, at ``x``.
-
-    The value lies on the first segment that ends at or after ``x``, or else on the last, so the
-    curve extends beyond both ends. A segment without width counts as one unit wide. Distances up
-    to ``slack`` count as none.
-    """
-
-    def advance(segment: Column, stride: Column) -> Column:
-        later = segment + stride
-        passed = (later < F.size(xs) - 1) & (F.get(xs, later) < x - slack)
-        return F.when(passed, later).otherwise(segment)
-
-    def read(segment: Column) -> Column:
-        left, bottom = F.get(xs, segment), F.get(ys, segment)
-        width = F.get(xs, segment + 1) - left
-        share = (x - left) / F.when(width > slack, width).otherwise(1.0)
-        return bottom + share * (F.get(ys, segment + 1) - bottom)
-
-    return F.aggregate(F.lit(list(_STRIDES)), F.lit(0), advance, read)

@@ -39,9 +39,10 @@ def correlation(x: str, y: str) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 
-def clamp(value: Column, low: float, high: float = float("inf")) -> Column:
-    """The value held between two bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def clamp(value: Column, low: float, high: float | None = None) -> Column:
+    """The value held between its bounds; unlike with ``greatest``, null stays null."""
+    held = F.when(value < low, low)
+    return (held if high is None else held.when(value > high, high)).otherwise(value)
 
 
 def computed_once(value: Column) -> Column:

@@ -12,8 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.paths import first_hour, interpolate, line_through, running_sums
+from freshet.functions.paths import first_hour, line_through, running_sums
 from freshet.functions.values import clamp, computed_once, holds
+from freshet.operators.curves import Curve
 from freshet.operators.reservoirs import with_guide_level
 
 LOOKAHEAD_HOURS = 12
@@ -27,6 +28,9 @@ TOLERANCE = 1e-9
 
 STATE_COLUMNS = ("level_m", "storage", "release_now")
 
+_LEVEL_BY_STORAGE = Curve("curve_storage", "curve_level")
+_STORAGE_BY_LEVEL = Curve("curve_level", "curve_storage", slack=TOLERANCE)
+
 # The expected inflow for each of FORECAST_HOURS.
 Forecast = Mapping[int, Column]
 
@@ -56,58 +60,72 @@ def can_project(inflow_now: Column, forecast: Forecast) -> Column:
     return sum([*map(F.col, STATE_COLUMNS), *forecast.values()], inflow_now).isNotNull()
 
 
-def _level_at(storage: Column) -> Column:
-    on_curve = interpolate(F.col("curve_storage"), F.col("curve_level"), storage)
-    return F.col("level_m") + (on_curve - F.col("curve_now"))
-
+def _from_curve(level: Column) -> Column:
+    return F.col("level_m") + (level - F.col("curve_now"))
 
-def _storage_at(level: Column) -> Column:
-    on_curve = level - F.col("level_m") + F.col("curve_now")
-    return interpolate(F.col("curve_level"), F.col("curve_storage"), on_curve, TOLERANCE)
 
+def with_course(states: DataFrame, inflows: str, release: Callable[[int], Column]) -> DataFrame:
+    """Run the balance for an array of hourly inflows and each hour's release.
 
-def _storages(net_inflows: Column, start: Column, release: Column | float = 0.0) -> Column:
-    return running_sums(net_inflows, start, lambda flow: (flow - release) * STORAGE_PER_FLOW_HOUR)
-
+    Sets ``gains``, the storage gained after each hour, ``peak_level`` and what ``level_path``
+    needs. The curve never falls, so the peak is the level at the greatest gain.
+    """
+    net_flows = (F.get(inflows, hour) - release(hour) for hour in range(LOOKAHEAD_HOURS))
+    rows = states.withColumn("gains", running_sums(f * STORAGE_PER_FLOW_HOUR for f in net_flows))
+    emptiest, fullest = (F.col("storage") + end("gains") for end in (F.array_min, F.array_max))
+    rows = _LEVEL_BY_STORAGE.with_segment(rows, "lowest_segment", emptiest)
+    rows = _LEVEL_BY_STORAGE.with_segment(rows, "highest_segment", fullest)
+    peak = _LEVEL_BY_STORAGE.value(F.col("highest_segment"), fullest)
+    return rows.withColumn("peak_level", _from_curve(peak))
 
-def level_path(release: Column) -> Column:
-    """The level after each of the next hours of a projected row, under a steady release."""
-    return F.transform(_storages(F.col("inflow_path"), F.col("storage"), release), _level_at)
 
+def level_path() -> Column:
+    """The level after each hour of a row's course. Most courses stay on one straight segment."""
+    lowest, highest = F.col("lowest_segment"), F.col("highest_segment")
+    slope = F.col("slope_now")
+    straight = [F.col("level_m") + slope * F.get("gains", hour) for hour in range(LOOKAHEAD_HOURS)]
 
-def peak_level(inflows: Column, release: Column | float = 0.0) -> Column:
-    """The highest level that a projected row reaches under these hourly inflows.
+    def level_after(gain: Column) -> Column:
+        storage = F.col("storage") + gain
+        return _from_curve(_LEVEL_BY_STORAGE.value_between(lowest, highest, storage))
 
-    The curve never falls, so only the greatest storage has to be looked up.
-    """
-    fullest = F.array_max(_storages(inflows, F.col("storage"), release))
-    return F.transform(F.array(fullest), _level_at)[0]
+    stays = (lowest == F.col("segment_now")) & (highest == F.col("segment_now"))
+    return F.when(stays, F.array(*straight)).otherwise(F.transform("gains", level_after))
 
 
 def project(
     states: DataFrame, profiles: DataFrame, inflow_now: Column, forecast: Forecast
 ) -> DataFrame:
-    """Give the states of judgeable dams their profile, ``inflow_path`` and ``peak_level``.
+    """Give the states of judgeable dams their profile, ``inflow_path`` and course.
 
-    The peak assumes that the release stays as it is. It is null where an input is missing.
+    The course assumes that the release stays as it is. It is null where an input is missing.
     """
     profiled = with_guide_level(states.join(profiles.where("judgeable"), "damcode"))
-    curve_now = interpolate(F.col("curve_storage"), F.col("curve_level"), F.col("storage"))
-    knots = {0: inflow_now, **forecast}
-    with_knots = profiled.withColumn("curve_now", computed_once(curve_now)).withColumns(
-        {f"inflow_{hour}": inflow for hour, inflow in knots.items()}
-    )
-    named_knots = {hour: F.col(f"inflow_{hour}") for hour in knots}
-    complete = can_project(named_knots[0], named_knots)
-    with_path = with_knots.withColumn("inflow_path", F.when(complete, line_through(named_knots)))
-    return with_path.withColumn(
-        "peak_level", peak_level(F.col("inflow_path"), F.col("release_now"))
-    )
+    placed = _LEVEL_BY_STORAGE.with_segment(profiled, "segment_now", F.col("storage"))
+    inflows = {0: inflow_now, **forecast}
+    knots = {hour: F.col(f"inflow_{hour}") for hour in inflows}
+    prepared = placed.withColumns(
+        {
+            "curve_now": _LEVEL_BY_STORAGE.value(F.col("segment_now"), F.col("storage")),
+            "slope_now": _LEVEL_BY_STORAGE.slope(F.col("segment_now")),
+            **{f"inflow_{hour}": inflow for hour, inflow in inflows.items()},
+        }
+    ).withColumn("inflow_path", F.when(can_project(knots[0], knots), line_through(knots)))
+    return with_course(prepared, "inflow_path", lambda _: F.col("release_now"))
+
+
+def _with_storage_at(projected: DataFrame, name: str, level: str) -> DataFrame:
+    on_curve = F.col(level) - F.col("level_m") + F.col("curve_now")
+    placed = _STORAGE_BY_LEVEL.with_segment(projected, name, on_curve)
+    return placed.withColumn(name, _STORAGE_BY_LEVEL.value(F.col(name), on_curve))
 
 
 def _hours_until(reached: Callable[[Column], Column]) -> Column:
-    """0 if the level passes the test now, else the first hour in which it will, or null."""
-    later = first_hour(level_path(F.col("release_now")), reached)
+    """0 if the level passes the test now, else the first hour in which it will, or null.
+
+    The whole path is only worked out for the few rows whose peak passes the test.
+    """
+    later = first_hour(level_path(), reached)
     return F.when(reached(F.col("level_m")), 0).when(reached(F.col("peak_level")), later)
 
 
@@ -137,21 +155,21 @@ def advise_release(assessed: DataFrame) -> DataFrame:
     Safe means never above the design flood level, or for a dam already there, never higher than
     now. Draining takes a day, with the last forecast inflow held beyond the forecast's end.
     """
-    storage, release, inflows = F.col("storage"), F.col("release_now"), F.col("inflow_path")
-    room = F.greatest(_storage_at(F.col("plan_m")), storage) - storage
-    hourly_needs = F.transform(
-        _storages(inflows, -room),
-        lambda overflow, index: overflow / (STORAGE_PER_FLOW_HOUR * (index + 1)),
-    )
-    needed = F.greatest(F.array_max(hourly_needs), F.lit(0.0))
+    storage, release = F.col("storage"), F.col("release_now")
+    volumes = _with_storage_at(assessed, "at_plan", "plan_m")
+    volumes = volumes.withColumn("room", F.greatest("at_plan", storage) - storage)
+    volumes = _with_storage_at(volumes, "at_guide", "guide_m")
+
+    extra_releases = F.transform("gains", lambda gain, hour: (gain - F.col("room")) / (hour + 1))
+    needed = release + F.array_max(extra_releases) / STORAGE_PER_FLOW_HOUR
     ceiling = F.when(F.col("status") != "danger", release)
 
-    held_inflow = F.element_at(inflows, -1) * (DRAIN_HOURS - LOOKAHEAD_HOURS)
-    day_inflow = F.aggregate(inflows, held_inflow, lambda total, flow: total + flow)
-    above_guide = (storage - _storage_at(F.col("guide_m"))) / STORAGE_PER_FLOW_HOUR
-    solved = assessed.withColumn(
-        "safe_q", computed_once(F.when(F.col("status").isNotNull(), F.least(needed, ceiling)))
-    ).withColumn("drain_q", (above_guide + day_inflow) / DRAIN_HOURS)
+    later_gain = (F.element_at("inflow_path", -1) - release) * (DRAIN_HOURS - LOOKAHEAD_HOURS)
+    above_guide = storage + F.element_at("gains", -1) - F.col("at_guide")
+    draining = release + (above_guide / STORAGE_PER_FLOW_HOUR + later_gain) / DRAIN_HOURS
+    solved = volumes.withColumn("needed", computed_once(needed)).withColumns(
+        {"safe_q": F.least(clamp(F.col("needed"), 0.0), ceiling), "drain_q": draining}
+    )
 
     def exceeds(flow: Column, limit: Column) -> Column:
         return holds(flow > limit + TOLERANCE)

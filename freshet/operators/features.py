@@ -114,7 +114,7 @@ def with_upstream_features(hourly: DataFrame, rain: DataFrame, level: DataFrame)
     """Add the signals of the gauges above each dam, and ``gauged`` for dams that have any."""
     # The outer join lets a gauge reading from outside the dam's record mark the dam as gauged.
     joined = hourly.withColumn("in_record", F.lit(True)).join(
-        _gauge_signals(rain, level), ["damcode", "hidx"], "full"
+        _gauge_signals(rain, level).hint("merge"), ["damcode", "hidx"], "full"
     )
     marked = joined.withColumn("gauged", holds(F.max("gauged").over(whole_series("damcode"))))
     derived = {**_rain_sums("up_rain", "up_rain_sum"), "up_flow_d3": _change("up_flow", 3)}

@@ -5,16 +5,17 @@ baseline that every score is relative to. Time alone splits the rows: years befo
 sets anomaly thresholds, and later years test.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from freshet.operators import features
 from freshet.operators.learners import BoostedTrees, Learner, least_squares
+from freshet.operators.series import whole_series
 from freshet.operators.tables import labels, named, one_row_each, stack, task_count
 
 VALIDATION_YEAR = 2023
@@ -25,6 +26,7 @@ HIGH_WATER_QUANTILE = 0.95
 MIN_BASE_ERROR = 0.5
 
 MODEL_KEYS = ("damcode", "horizon_h")
+DAM_ONLY = {"predicted": features.DAM_FEATURES}
 LINEAR_INPUTS = ("s3", "s3_d1", "s3_d3", *features.RAIN_FEATURES)
 GAUGE_INPUTS = (*features.DAM_FEATURES, *features.UPSTREAM_FEATURES)
 WEATHER_INPUTS = (*GAUGE_INPUTS, *features.WEATHER_FEATURES)
@@ -32,106 +34,114 @@ LADDER = {
     "m1": features.DAM_FEATURES,
     "m2": GAUGE_INPUTS,
     "m3": WEATHER_INPUTS,
-    "m4": (*WEATHER_INPUTS, "future_rain"),
+    "m4": (*WEATHER_INPUTS, "future_rain{h}"),
 }
 
-# Models are few and slow to fit; more tasks than cores even out the load.
-_TASKS_PER_PARTITION = 3
-
-
-def by_horizon(hours: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """One row per hour and ``horizon_h``, with that horizon's ``actual`` and future rain."""
-    prefixes = {"actual": "y", "future_rain": "future_rain"}
-    present = {name: p for name, p in prefixes.items() if f"{p}{horizons[0]}" in hours.columns}
-    records = (
-        {"horizon_h": F.lit(h), **{name: F.col(f"{prefix}{h}") for name, prefix in present.items()}}
-        for h in horizons
-    )
-    return hours.select("*", one_row_each(records))
-
-
-def by_model(examples: DataFrame, keys: Sequence[str] = MODEL_KEYS) -> DataFrame:
-    """Bring each model's examples together, spread over enough tasks to keep all cores busy."""
-    return examples.repartition(_TASKS_PER_PARTITION * task_count(examples), *keys)
+# Models are slow to fit, so it takes many small tasks to even out the load.
+_TASKS_PER_CORE = 8
 
 
 def predict(
-    examples: DataFrame,
+    hours: DataFrame,
     learner: Learner,
     input_sets: Mapping[str, Sequence[str]],
-    kept: Sequence[str],
-    keys: Sequence[str] = MODEL_KEYS,
+    horizons: Sequence[int],
+    kept: Sequence[str] = (),
+    keys: Sequence[str] = ("damcode",),
     min_training_rows: int = 1,
 ) -> DataFrame:
-    """Per model key, learn from rows with ``is_training`` and predict those with ``is_wanted``.
+    """Per key and horizon, learn from rows with ``is_training`` and predict all other rows.
 
-    The result has the wanted rows' keys and ``kept`` columns, and one prediction per input set,
-    null without enough training rows. A group is one dam's hours, so the calendar bounds it.
+    The result has those rows once per ``horizon_h``, with ``s3``, ``actual``, the ``kept`` columns
+    and one prediction per input set, null without enough training rows. In a column name, ``{h}``
+    stands for the horizon. A group is one dam's hours, so the calendar bounds it.
     """
-    shown = list(dict.fromkeys((*keys, "hidx", "s3", "actual", *kept)))
-    inputs = list(dict.fromkeys(name for names in input_sets.values() for name in names))
 
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("hidx")
-        training, wanted = group[group["is_training"]], group[group["is_wanted"]]
-        if len(training) < min_training_rows:
-            return wanted[shown].assign(**dict.fromkeys(input_sets, np.nan))
-        change = (training["actual"] - training["s3"]).to_numpy()
-        seen = training[inputs].notna().any()
-        # Input sets that differ only in inputs this dam never had are one and the same model.
-        usable = {name: tuple(c for c in names if seen[c]) for name, names in input_sets.items()}
-        learned = {
-            names: learner(
-                training[list(names)].to_numpy(float), change, wanted[list(names)].to_numpy(float)
-            )
-            for names in set(usable.values())
-        }
-        return wanted[shown].assign(
-            **{name: wanted["s3"] + learned[names] for name, names in usable.items()}
-        )
+    def spelled(names: Iterable[str], some: Sequence[int] = horizons) -> list[str]:
+        return list(dict.fromkeys(name.format(h=h) for name in names for h in some))
 
-    predictions = [StructField(name, DoubleType()) for name in input_sets]
-    schema = StructType([*examples.select(*shown).schema.fields, *predictions])
-    needed = examples.select(*dict.fromkeys((*shown, *inputs, "is_training", "is_wanted")))
-    return needed.groupBy(*keys).applyInPandas(fit, schema)
+    shown = spelled((*keys, "hidx", "s3", "y{h}", *kept))
+    inputs = spelled(name for names in input_sets.values() for name in names)
+    outputs = spelled(f"{name}_{{h}}" for name in input_sets)
 
-
-def split_examples(hours: DataFrame, horizons: Sequence[int] = features.HORIZONS) -> DataFrame:
-    """The usable rows of every dam and horizon that has enough of them to train and to test."""
-    year, actual, model = F.col("year"), F.col("actual"), Window.partitionBy(*MODEL_KEYS)
-    is_training, is_test = year < VALIDATION_YEAR, year > VALIDATION_YEAR
-    high_water = F.percentile(F.when(is_training, actual), HIGH_WATER_QUANTILE).over(model)
-    usable = by_horizon(hours, horizons).where("s3 IS NOT NULL AND actual IS NOT NULL")
-    split = by_model(usable).withColumns(
-        {
-            "is_training": is_training,
-            "is_wanted": ~is_training,
-            "is_test": is_test,
-            "is_high": F.round(actual, 6) >= F.round(high_water, 6),
-            "n_train": F.count_if(is_training).over(model),
-            "n_test": F.count_if(is_test).over(model),
-        }
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("hidx")
+        wanted, predictions = group[~group["is_training"]], dict.fromkeys(outputs, np.nan)
+        for h in horizons:
+            training = group[group["is_training"] & group[f"y{h}"].notna()]
+            if len(training) < min_training_rows:
+                continue
+            change, seen = (training[f"y{h}"] - training["s3"]).to_numpy(), training.notna().any()
+            # Input sets that differ only in inputs that this dam never had are the same model.
+            learned = {}
+            for name, names in input_sets.items():
+                usable = tuple(column for column in spelled(names, [h]) if seen[column])
+                if usable not in learned:
+                    known, new = (rows[list(usable)].to_numpy(float) for rows in (training, wanted))
+                    learned[usable] = learner(known, change, new)
+                predictions[f"{name}_{h}"] = wanted["s3"] + learned[usable]
+        return wanted[shown].assign(**predictions)
+
+    schema = StructType(
+        [*hours.select(shown).schema, *(StructField(name, DoubleType()) for name in outputs)]
+    )
+    side_by_side = (
+        hours.select(*dict.fromkeys((*shown, *inputs, "is_training")))
+        .repartition(task_count(hours, _TASKS_PER_CORE), *keys)
+        .groupBy(*keys)
+        .applyInPandas(fit, schema)
+    )
+    by_horizon = {
+        "actual": "y{h}",
+        **{name.replace("{h}", ""): name for name in kept},
+        **{name: f"{name}_{{h}}" for name in input_sets},
+    }
+    records = (
+        {"horizon_h": F.lit(h), **{name: F.col(c.format(h=h)) for name, c in by_horizon.items()}}
+        for h in horizons
     )
-    return split.where((F.col("n_train") >= MIN_TRAINING_ROWS) & (F.col("n_test") >= MIN_TEST_ROWS))
+    return side_by_side.select(*keys, "hidx", "s3", one_row_each(records))
 
 
-def boosted_forecasts(
+def later_year_forecasts(
     hours: DataFrame,
-    input_sets: Mapping[str, Sequence[str]] | None = None,
-    kept: Sequence[str] = (),
-    horizons: Sequence[int] = features.HORIZONS,
+    input_sets: Mapping[str, Sequence[str]] = DAM_ONLY,
     learner: Learner = BoostedTrees(),
+    horizons: Sequence[int] = features.HORIZONS,
+    kept: Sequence[str] = (),
+    with_validation: bool = False,
 ) -> DataFrame:
-    """Forecasts for the validation and test hours; by default ``predicted``, from dam inputs."""
-    input_sets = input_sets or {"predicted": features.DAM_FEATURES}
-    examples = split_examples(hours, horizons)
-    return predict(examples, learner, input_sets, ("is_test", "is_high", *kept))
+    """Forecast the test years, and on request the validation year, from the years before them.
+
+    Only hours with ``s3`` and ``actual`` count, and a dam needs enough of them at a horizon.
+    """
+    year, record = F.col("year"), whole_series("damcode")
+    is_training, is_test = year < VALIDATION_YEAR, year > VALIDATION_YEAR
+    split = {"is_training": is_training, "is_test": is_test}
+    for h in horizons:
+        actual = F.col(f"y{h}")
+        n_train = F.count(F.when(is_training, actual)).over(record)
+        n_test = F.count(F.when(is_test, actual)).over(record)
+        high_water = F.percentile(F.when(is_training, actual), HIGH_WATER_QUANTILE).over(record)
+        split |= {
+            f"y{h}": F.when((n_train >= MIN_TRAINING_ROWS) & (n_test >= MIN_TEST_ROWS), actual),
+            f"n_train{h}": n_train,
+            f"high_water{h}": high_water,
+        }
+    usable = (
+        hours.where(F.col("s3").isNotNull() & (F.lit(with_validation) | is_training | is_test))
+        .withColumns(split)
+        .where(F.coalesce(*(f"y{h}" for h in horizons)).isNotNull())
+    )
+    kept = ("is_test", "n_train{h}", "high_water{h}", *kept)
+    forecasts = predict(usable, learner, input_sets, horizons, kept).where("actual IS NOT NULL")
+    return forecasts.withColumn("is_high", F.round("actual", 6) >= F.round("high_water", 6))
 
 
-def upstream_forecasts(hours: DataFrame) -> DataFrame:
-    """Boosted forecasts from dam inputs alone (``predicted``) and ``with_upstream`` signals."""
-    input_sets = {"predicted": features.DAM_FEATURES, "with_upstream": GAUGE_INPUTS}
-    return boosted_forecasts(hours, input_sets, ["gauged"])
+def upstream_forecasts(hours: DataFrame, with_validation: bool = False) -> DataFrame:
+    """Forecasts from dam inputs alone (``predicted``) and ``with_upstream`` signals."""
+    input_sets = {**DAM_ONLY, "with_upstream": GAUGE_INPUTS}
+    return later_year_forecasts(hours, input_sets, kept=["gauged"], with_validation=with_validation)
 
 
 def _mean_error(forecast: str, high_water: bool = False) -> Column:
@@ -151,12 +161,11 @@ def _skill(forecast: str, high_water: bool = False) -> Column:
 
 def linear_scores(hours: DataFrame) -> DataFrame:
     """Per dam and horizon, the test error of a least-squares forecast and of no change."""
-    kept = ("is_test", "n_train", "n_test")
-    forecasts = predict(split_examples(hours), least_squares, {"predicted": LINEAR_INPUTS}, kept)
-    return (
-        forecasts.where("is_test")
-        .groupBy(*MODEL_KEYS, "n_train", "n_test")
-        .agg(_mean_error("s3").alias("mae_base"), _mean_error("predicted").alias("mae_model"))
+    forecasts = later_year_forecasts(hours, {"predicted": LINEAR_INPUTS}, least_squares)
+    return forecasts.groupBy(*MODEL_KEYS, "n_train").agg(
+        F.count("*").alias("n_test"),
+        _mean_error("s3").alias("mae_base"),
+        _mean_error("predicted").alias("mae_model"),
     )
 
 
@@ -212,7 +221,7 @@ def with_median_gain(skills: DataFrame) -> DataFrame:
 def ladder_scores(hours: DataFrame) -> DataFrame:
     """Test errors as the inputs grow from none (``m0``) to knowing the coming rain (``m4``)."""
     stages = ("m0", *LADDER)
-    tests = boosted_forecasts(hours, LADDER, ["gauged"]).where("is_test")
+    tests = later_year_forecasts(hours, LADDER, kept=["gauged"])
     shared = {
         "n_dams": F.count_distinct("damcode"),
         "n_test": F.count("*"),

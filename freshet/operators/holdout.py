@@ -18,8 +18,6 @@ EARLY_YEARS = (2020, 2022)
 LATE_YEARS = (2023, 2025)
 MIN_TRAINING_ROWS = 3000
 
-_MODEL_KEYS = (*forecasting.MODEL_KEYS, "train_years")
-
 
 def _label(years: tuple[int, int]) -> str:
     return "-".join(map(str, years))
@@ -47,7 +45,7 @@ def holdout_forecasts(
         *SERIES_KEYS, "step", "hidx", _other_period(peak_year).alias("train_years"), *named(futures)
     ).where(F.col("step") <= LAST_JUDGED_STEP)
     inputs = hours.select("damcode", "hidx", *DAM_FEATURES)
-    wanted = steps.hint("shuffle_hash").join(inputs, ["damcode", "hidx"], "left")
+    wanted = steps.join(inputs.hint("merge"), ["damcode", "hidx"], "left")
 
     models = ["damcode", "train_years"]
     training = (
@@ -55,18 +53,13 @@ def holdout_forecasts(
         .select(*inputs.columns, *futures, _period(F.col("year")).alias("train_years"))
         .join(steps.select(*models).distinct(), models, "left_semi")
     )
-    is_wanted = F.col("step").isNotNull()
-    examples = (
-        forecasting.by_horizon(stack([wanted, training]), FORECAST_HOURS)
-        .withColumns({"is_wanted": is_wanted, "is_training": ~is_wanted})
-        .where(is_wanted | F.col("actual").isNotNull())
-    )
     forecasts = forecasting.predict(
-        forecasting.by_model(examples, _MODEL_KEYS),
+        stack([wanted, training]).withColumn("is_training", F.col("step").isNull()),
         learner,
-        {"predicted": DAM_FEATURES},
+        forecasting.DAM_ONLY,
+        FORECAST_HOURS,
         kept=("scenario_id", "step"),
-        keys=_MODEL_KEYS,
+        keys=models,
         min_training_rows=MIN_TRAINING_ROWS,
     )
     return forecasts.select(

@@ -1,10 +1,11 @@
 """The two regressions that a task fits to the hours of one dam.
 
-Spark spreads the dams and horizons over the cluster; one dam's training years are a few thousand
-rows. A learner takes training inputs, training targets and new inputs, where NaN is a missing
-input, and returns its predictions for the new inputs.
+Spark spreads the dams over the cluster; one dam's training years are at most some 26,000 rows. A
+learner takes training inputs, training targets and new inputs, where NaN is a missing input, and
+returns its predictions for the new inputs.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,60 +25,59 @@ def least_squares(known: np.ndarray, targets: np.ndarray, new: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Stochastic gradient boosting of histogram regression trees (Friedman 2001 and 2002)."""
+    """Stochastic gradient boosting (Friedman 2002) of symmetric regression trees.
+
+    All nodes of a level share one cut. That guards against overfitting a few floods, and sends
+    every row down a level with a single array comparison.
+    """
 
     trees: int = 100
     rate: float = 0.05
-    depth: int = 4
+    depth: int = 5
     bins: int = 32
-    min_leaf_rows: int = 10
-    row_share: float = 0.5
+    leaf_penalty: float = 1.0
+    row_share: float = 0.3
     input_share: float = 0.5
     seed: int = 0
 
     def __call__(self, known: np.ndarray, targets: np.ndarray, new: np.ndarray) -> np.ndarray:
         n_known, n_inputs = known.shape
-        fitted = np.zeros(n_known + len(new))
-        if n_inputs == 0:
-            return fitted[n_known:]
         codes = np.stack([self._encode(*column) for column in zip(known.T, new.T)])
+        fitted = np.zeros(n_known + len(new))
         random = np.random.default_rng(self.seed)
         for _ in range(self.trees):
             rows = np.flatnonzero(random.random(n_known) < self.row_share)
-            inputs = random.permutation(n_inputs)[: int(np.ceil(self.input_share * n_inputs))]
+            inputs = random.permutation(n_inputs)[: math.ceil(self.input_share * n_inputs)]
             fitted += self.rate * self._tree(codes[inputs], rows, targets[rows] - fitted[rows])
         return fitted[n_known:]
 
     def _encode(self, known: np.ndarray, new: np.ndarray) -> np.ndarray:
         """One input as bin numbers, cut on the training values alone. Missing is bin 0."""
         distinct = np.unique(known[~np.isnan(known)])
-        edges = distinct[:: max(1, -(-len(distinct) // (self.bins - 1)))][1:]
+        edges = distinct[:: max(1, math.ceil(len(distinct) / (self.bins - 1)))][1:]
         values = np.concatenate([known, new])
         codes = np.where(np.isnan(values), 0, 1 + np.searchsorted(edges, values, side="right"))
-        return codes.astype(np.uint8)
+        return codes.astype(np.min_scalar_type(self.bins))
 
     def _tree(self, codes: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Grow one tree on the sampled rows, level by level; return its value for every row."""
-        n_inputs, n_all = codes.shape
+        """Grow one tree on the sampled rows, and return its value for every row."""
+        n_inputs = len(codes)
         cells = codes[:, rows] + self.bins * np.arange(n_inputs)[:, None]
-        weights, everyone = np.tile(residuals, n_inputs), np.arange(n_all)
-        node = np.zeros(n_all, dtype=np.intp)
+        weights = np.tile(residuals, n_inputs)
+        leaf = np.zeros(codes.shape[1], dtype=np.uint16)
         for level in range(self.depth):
-            shape = (1 << level, n_inputs, self.bins)
-            slots = (cells + node[rows] * (n_inputs * self.bins)).ravel()
-            counts = np.bincount(slots, minlength=np.prod(shape)).reshape(shape)
-            sums = np.bincount(slots, weights, np.prod(shape)).reshape(shape)
-            chosen, last_left_bin = self._best_splits(counts.cumsum(2), sums.cumsum(2))
-            node = 2 * node + (codes.take(chosen[node] * n_all + everyone) > last_left_bin[node])
-        leaves = 1 << self.depth
-        counts = np.bincount(node[rows], minlength=leaves)
-        return (np.bincount(node[rows], residuals, leaves) / np.maximum(counts, 1))[node]
-
-    def _best_splits(self, n_left: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the input and bin whose cut lowers the squared error most."""
-        n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
-        gain = left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1)
-        gain[np.minimum(n_left, n_right) < self.min_leaf_rows] = -1
-        # Cutting after the last bin leaves a node whole, which is the choice if no cut is allowed.
-        gain[..., -1] = 0
-        return np.divmod(gain.reshape(len(gain), -1).argmax(1), self.bins)
+            shape = (n_inputs, self.bins, 1 << level)
+            slots = ((cells << level) + leaf[rows]).ravel()
+            counts = np.bincount(slots, minlength=math.prod(shape)).reshape(shape)
+            sums = np.bincount(slots, weights, math.prod(shape)).reshape(shape)
+            chosen, last_left_bin = self._best_cut(counts.cumsum(1), sums.cumsum(1))
+            leaf = 2 * leaf + (codes[chosen] > last_left_bin)
+        counts = np.bincount(leaf[rows], minlength=1 << self.depth)
+        sums = np.bincount(leaf[rows], residuals, 1 << self.depth)
+        return (sums / (counts + self.leaf_penalty)).take(leaf)
+
+    def _best_cut(self, n_left: np.ndarray, left: np.ndarray) -> tuple[int, int]:
+        """The input and bin whose cut lowers the squared error most, over all nodes together."""
+        n_right, right = n_left[:, -1:] - n_left, left[:, -1:] - left
+        gain = left**2 / (n_left + self.leaf_penalty) + right**2 / (n_right + self.leaf_penalty)
+        return divmod(int(gain.sum(2).argmax()), self.bins)

@@ -184,11 +184,10 @@ def alert_score(replayed: DataFrame) -> DataFrame:
 
 def level_errors(replayed: DataFrame) -> DataFrame:
     """The error of the peak level under the real releases, with real and with forecast inflow."""
-
-    def error(inflows: str) -> Column:
-        net = F.zip_with(inflows, "actual_outflows", lambda inflow, outflow: inflow - outflow)
-        return F.abs(balance.peak_level(net) - F.col("actual_max"))
-
+    inflows = {"balance": "actual_inflows", "forecast": "inflow_path"}
+    for name, path in inflows.items():
+        course = balance.with_course(replayed, path, lambda hour: F.get("actual_outflows", hour))
+        replayed = course.withColumn(name, F.abs(F.col("peak_level") - F.col("actual_max")))
     flows = F.concat("actual_inflows", "actual_outflows")
     is_usable = _is_scored() & F.forall(flows, lambda flow: flow.isNotNull())
     inflow, highest = F.col("inflow_3h"), F.array_max("actual_inflows")
@@ -197,8 +196,7 @@ def level_errors(replayed: DataFrame) -> DataFrame:
     )
     errors = replayed.select(
         "scenario_id",
-        F.when(is_usable, error("actual_inflows")).alias("balance"),
-        F.when(is_usable, error("inflow_path")).alias("forecast"),
+        *(F.when(is_usable, F.col(name)).alias(name) for name in inflows),
         is_big_rise.alias("is_big_rise"),
     )
     in_big_rise = F.when(F.col("is_big_rise"), F.col("forecast"))

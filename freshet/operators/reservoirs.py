@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions import clock
-from freshet.functions.paths import MAX_CURVE_POINTS
 from freshet.functions.values import holds, positive
 from freshet.operators import cleaning
+from freshet.operators.curves import MAX_CURVE_POINTS
 from freshet.operators.features import smoothed, with_inflow_features
 from freshet.operators.tables import stack
 

@@ -60,11 +60,11 @@ def surplus(more: str, fewer: str) -> Column:
     return or_zero(F.sum(F.greatest(F.col(more) - F.col(fewer), F.lit(0))))
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, per_core: int = 1) -> int:
     """Tasks for a step whose work is far greater than its input's size suggests.
 
     Spark merges shuffle partitions by their bytes unless it is given a count.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, per_core * spark.sparkContext.defaultParallelism)
