@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from freshet.functions.json_text import field, is_whole_object, object_fields
 from freshet.functions.values import holds, or_zero
 from freshet.sources import blobs, files
-from freshet.sources.datasets import DATASETS, SPEC_FIELDS, TIME_COLUMNS, text_schema
+from freshet.sources.datasets import DATASETS, SPEC_FIELDS, TIME_COLUMNS
+from freshet.sources.text_formats import read_lines
 from freshet.sources.workspace import materialize
 
 MANIFEST = "MANIFEST.tsv"
@@ -130,9 +131,8 @@ class Shelf:
 
     @cached_property
     def _records(self) -> DataFrame:
-        reader = self.spark.read.schema(text_schema("line", "table", "bundle"))
         line = F.col("line")
-        return reader.text(self.root, lineSep="\n").select(
+        return read_lines(self.spark, self.root, ["table", "bundle"]).select(
             "table", "bundle", object_fields(F.when(is_whole_object(line), line)).alias("fields")
         )
 

@@ -1,6 +1,7 @@
 """Folder listings, markers and small documents on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +30,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
-    """The names directly inside a folder; none if it does not exist."""
+def iter_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder, one by one; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
-    if not filesystem.exists(location):
-        return set()
-    return {status.getPath().getName() for status in filesystem.listStatus(location)}
+    if filesystem.exists(location):
+        for status in filesystem.listStatus(location):
+            yield status.getPath().getName()
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """All names directly inside a folder that is known to hold few."""
+    return set(iter_names(spark, folder))
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
