@@ -32,8 +32,8 @@ from freshet.session import build_session
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(landing, collection, sites, warehouse, quality, inflow, storms, climate),
-    *(features, forecasts, reservoirs, replays, exports, streams),
+    landing, collection, sites, warehouse, quality, inflow, storms, climate,
+    features, forecasts, reservoirs, replays, exports, streams,
 )
 JOBS: dict[str, Job] = {
     name: job

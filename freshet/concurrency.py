@@ -1,7 +1,8 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,3 +25,10 @@ def in_parallel(
             for key, action in actions.items()
         }
     return {key: future.result() for key, future in running.items()}
+
+
+def for_each(
+    spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]
+) -> dict[Key, Result]:
+    """Run one action for each of a few keys, all at once."""
+    return in_parallel(spark, {key: partial(action, key) for key in keys})

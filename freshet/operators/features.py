@@ -13,6 +13,7 @@ from freshet.functions import clock
 from freshet.functions.values import holds, positive
 from freshet.operators.series import along, last_clock_hours, last_hours, whole_series
 from freshet.operators.tables import named, stack, task_count
+from freshet.sources.workspace import materialize
 
 SMOOTHING_HOURS = 3
 INFLOW_LAGS = (1, 2, 3, 6, 12)
@@ -76,8 +77,8 @@ def with_dam_features(hourly: DataFrame, horizons: Sequence[int] = HORIZONS) ->
         "month": F.month(clock.date_of()),
         "hour": F.pmod("hidx", 24),
     }
-    with_rain = hourly.withColumns(_rain_sums("rain_mm", "rain_sum"))
-    return with_inflow_features(with_rain, horizons).withColumns(calendar)
+    rain_sums = _rain_sums("rain_mm", "rain_sum")
+    return with_inflow_features(hourly, horizons).withColumns(rain_sums | calendar)
 
 
 def with_future_rain(hourly: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -134,18 +135,29 @@ def weather_features(spans: DataFrame, links: DataFrame, weather: DataFrame) ->
     ``spans`` are the dams' ``record_spans``; ``links`` name a few stations for each dam.
     """
     stations = links.groupBy("damcode").agg(F.collect_list("stnid").alias("stations"))
-    dams = spans.join(stations, "damcode").repartition(task_count(spans), "damcode")
-    lead_in = 24 * max(WEATHER_RAIN_DAYS) - 1
-    hours = F.sequence(F.col("first_hidx") - lead_in, "last_hidx")
-    # Joining by station and hour spreads a station that serves very many dams over its hours.
+    dams = materialize(spans.join(stations, "damcode")).repartition(task_count(spans), "damcode")
+    first, last = F.col("first_hidx") - 24 * max(WEATHER_RAIN_DAYS) + 1, F.col("last_hidx")
+    grid = dams.withColumn("hidx", F.explode(F.sequence(first, last)))
+
+    def day(hidx: Column) -> Column:
+        return F.floor(hidx / 24)
+
+    # Joining by station and day spreads a station that serves very many dams over its days.
     readings = (
-        dams.withColumn("hidx", F.explode(hours))
-        .select("damcode", "first_hidx", "hidx", F.explode("stations").alias("stn"))
-        .join(weather.withColumn("reported", F.lit(True)).hint("merge"), ["stn", "hidx"], "left")
+        dams.withColumn("day", F.explode(F.sequence(day(first), day(last))))
+        .withColumn("stn", F.explode("stations"))
+        .join(weather.withColumn("day", day(F.col("hidx"))).hint("merge"), ["stn", "day"])
+        .where(F.col("hidx").between(first, last))
+        .withColumn("reported", F.lit(True))
     )
-    means = readings.groupBy("damcode", "first_hidx", "hidx").agg(
-        F.count("reported").cast("int").alias("n_stations"),
-        *(F.avg(name).alias(name) for name in (*WEATHER_MEANS, "rain_mm")),
+    means = (
+        stack([grid, readings])
+        .repartition("damcode")
+        .groupBy("damcode", "first_hidx", "hidx")
+        .agg(
+            F.count("reported").cast("int").alias("n_stations"),
+            *(F.avg(name).alias(name) for name in (*WEATHER_MEANS, "rain_mm")),
+        )
     )
     # A sum over n days adds up the n 24-hour sums that end at the same hour of day. That takes
     # 24 + n additions in place of 24 n, and unlike a difference of running totals loses no digits.

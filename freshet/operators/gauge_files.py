@@ -10,6 +10,7 @@ from freshet.operators.downloads import is_edge_row, split_first_downloads
 from freshet.operators.ingest_log import FILE_KEYS
 from freshet.sources import files
 from freshet.sources.datasets import GAUGE_DATASETS, text_schema
+from freshet.sources.workspace import materialize
 
 _TEXT_COLUMNS = dict.fromkeys(name for each in GAUGE_DATASETS for name in each.text_columns)
 _SCHEMAS = {
@@ -58,9 +59,9 @@ class GaugeFileStore:
             ),
         )
 
-    def patch(self, later_rows: DataFrame) -> None:
-        """Give each file without an edge row the earliest edge rows among ``later_rows``."""
-        earliest, _ = split_first_downloads(later_rows.where(is_edge_row()))
+    def patch(self, downloads: DataFrame) -> None:
+        """Give each file without an edge row the earliest fetched ones among these downloads."""
+        earliest, _ = split_first_downloads(materialize(downloads.where(is_edge_row())))
         self._add_step(
             earliest.join(self.states().where("edge_state = 'no_edge'"), FILE_KEYS, "left_semi"),
             lambda rows: rows.groupBy(*FILE_KEYS).agg(F.count("*").alias("edge_added")),

@@ -63,7 +63,7 @@ def holdout_forecasts(
         min_training_rows=MIN_TRAINING_ROWS,
     )
     return forecasts.select(
-        *(*SERIES_KEYS, "step", "horizon_h", "hidx", "train_years", "s3", "actual"),
+        *SERIES_KEYS, "step", "horizon_h", "hidx", "train_years", "s3", "actual",
         F.col("predicted").isNotNull().alias("has_forecast"),
         clamp(F.col("predicted"), 0.0).alias("predicted"),
     )

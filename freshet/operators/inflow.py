@@ -109,7 +109,7 @@ def pairs_per_year(pairs: DataFrame) -> DataFrame:
 
 
 def baseline_scores(pairs: DataFrame) -> DataFrame:
-    """Per dam, the errors of "no change" and of "mean of three hours", overall and in high water."""
+    """Per dam, the errors of no change and of the three-hour mean, overall and in high water."""
     future = F.col("future")
     high_water = observed_quantile("future", HIGH_WATER_QUANTILE)
     marked = pairs.withColumn("is_high", future >= high_water.over(Window.partitionBy("damcode")))

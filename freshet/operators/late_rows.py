@@ -12,15 +12,14 @@ _KEYS = ["damcode", "hidx"]
 
 
 def changed_hours(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The clean rows that late raw rows insert or update, with that ``merge_action``.
+    """The clean rows that late readings insert or update, with that ``merge_action``.
 
     One reading can move a dam's spike limit or the ends of its record, so each touched dam is
     judged anew. Its stored rows stand in for its earlier raw rows; other dams are not looked at.
     """
-    dams = late.select(F.col("q_damcode").alias("damcode")).distinct()
-    before = stored.join(dams, "damcode", "left_semi")
+    before = stored.join(late.select("damcode").distinct(), "damcode", "left_semi")
     kept = cleaning.observed(before).select(*cleaning.DAM_READING_COLUMNS)
-    readings = cleaning.best_dam_readings(stack([kept, cleaning.parse_dam_hourly(late)]))
+    readings = cleaning.best_dam_readings(stack([kept, late]))
     after = cleaning.dam_hourly_grid(readings)
 
     values, old_values = F.struct(*after.drop(*_KEYS).columns), F.col("old_values")
@@ -39,7 +38,8 @@ def merge_late_rows(table: PartitionedTable, late: DataFrame) -> DataFrame:
     Returns the whole table afterwards, with what the merge did to each row.
     """
     change = table.recover()
-    changes = materialize(changed_hours(table.read(), late))
+    readings = materialize(cleaning.best_dam_readings(cleaning.parse_dam_hourly(late)))
+    changes = materialize(changed_hours(table.read(), readings))
 
     def merged() -> DataFrame:
         years = table.read(table.partitions_of(changes))

@@ -36,7 +36,7 @@ class BoostedTrees:
     depth: int = 5
     bins: int = 32
     leaf_penalty: float = 1.0
-    row_share: float = 0.3
+    rows_per_tree: int = 2000
     input_share: float = 0.5
     seed: int = 0
 
@@ -46,7 +46,7 @@ class BoostedTrees:
         fitted = np.zeros(n_known + len(new))
         random = np.random.default_rng(self.seed)
         for _ in range(self.trees):
-            rows = np.flatnonzero(random.random(n_known) < self.row_share)
+            rows = random.integers(n_known, size=self.rows_per_tree)
             inputs = random.permutation(n_inputs)[: math.ceil(self.input_share * n_inputs)]
             fitted += self.rate * self._tree(codes[inputs], rows, targets[rows] - fitted[rows])
         return fitted[n_known:]

@@ -26,19 +26,19 @@ SURGE_QUANTILE = 0.99
 FLOOD_SEASON = (621, 920)
 
 THRESHOLD_COLUMNS = (
-    *("damcode", "damnm", "kind", "judgeable", "basin", "river"),
-    *("plan_m", "low_m", "limit_m", "normal_m", "crest_m", "max_outflow"),
+    "damcode", "damnm", "kind", "judgeable", "basin", "river",
+    "plan_m", "low_m", "limit_m", "normal_m", "crest_m", "max_outflow",
 )
 
 
 def reservoir_hours(hourly: DataFrame, limits: DataFrame | None = None) -> DataFrame:
     """Every dam hour without level and storage spikes, with its smoothed inflow and release."""
-    steady = cleaning.remove_band_spikes(hourly, limits)
-    with_release = steady.withColumn("release_now", smoothed(F.col("outflow"), "damcode"))
-    return with_inflow_features(with_release).select(
-        *("damcode", "hidx", "is_gap", "inflow", "outflow", "rain_mm"),
-        *("level_m", "storage", "storage_pct", "s3", "s3_d3", "release_now"),
-        *("level_spike", "storage_spike"),
+    release = smoothed(F.col("outflow"), "damcode")
+    flows = with_inflow_features(hourly).withColumn("release_now", release)
+    return cleaning.remove_band_spikes(flows, limits).select(
+        "damcode", "hidx", "is_gap", "inflow", "outflow", "rain_mm",
+        "level_m", "storage", "storage_pct", "s3", "s3_d3", "release_now",
+        "level_spike", "storage_spike",
     )
 
 
@@ -126,7 +126,8 @@ def dam_profiles(
         F.max("outflow").alias("hourly_outflow"),
     )
     by_day = days.groupBy("damcode").agg(F.max("outflow").alias("daily_outflow"))
-    known = directory.join(curves, "damcode").join(by_hour, "damcode").join(by_day, "damcode", "left")
+    recorded = by_hour.join(by_day, "damcode", "left")
+    known = directory.join(curves, "damcode").join(recorded, "damcode")
 
     plan = F.col("plan_m")
     low = F.coalesce(F.nullif("low_m", F.lit(0.0)), F.col("curve_level")[0])
@@ -163,7 +164,7 @@ def hot_hours(hours: DataFrame, profiles: DataFrame) -> DataFrame:
     profiled = with_guide_level(cleaning.observed(hours).join(profiles, "damcode"))
     surging = holds(F.col("inflow") >= F.col("surge_inflow"))
     return profiled.select(
-        *("damcode", "hidx", "river", "guide_m", "guide_kind"),
+        "damcode", "hidx", "river", "guide_m", "guide_kind",
         surging.alias("surging"),
         (surging | holds(F.col("level_m") >= F.col("guide_m"))).alias("hot"),
     )

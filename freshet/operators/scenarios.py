@@ -93,7 +93,7 @@ def scenario_series(hours: DataFrame, profiles: DataFrame, peaks: DataFrame) ->
     cut = _around_peaks(hours, peaks, PEAK_STEP, LAST_STEP - PEAK_STEP).select(
         *SERIES_KEYS,
         (F.col("peak_hidx") - PEAK_STEP).alias("start_hidx"),
-        *("hidx", "level_m", "storage", "inflow", "outflow", "rain_mm", "s3", "s3_d3"),
+        "hidx", "level_m", "storage", "inflow", "outflow", "rain_mm", "s3", "s3_d3",
     )
     keys, start = (*SERIES_KEYS, "start_hidx"), F.col("start_hidx")
     padded = fill_hours(cut.join(profiles, "damcode", "left_semi"), keys, start, start + LAST_STEP)
@@ -107,10 +107,10 @@ def scenario_series(hours: DataFrame, profiles: DataFrame, peaks: DataFrame) ->
     series = padded.select(
         *SERIES_KEYS,
         step.alias("step"),
-        *("hidx", "level_m", "storage"),
+        "hidx", "level_m", "storage",
         smoothed(positive("inflow"), *keys).alias("inflow_3h"),
         smoothed(F.col("outflow"), *keys).alias("outflow_3h"),
-        *("rain_mm", "s3", "s3_d3"),
+        "rain_mm", "s3", "s3_d3",
         is_usable.alias("is_usable"),
     )
     return series.where("is_usable").drop("is_usable")

@@ -30,8 +30,8 @@ def with_group_value(
             F.lit(-1).alias("_lane"),
         )
     )
-    large = groups.orderBy(F.desc("_size")).limit(largest)
-    marked = rows.join(F.broadcast(large.select(*keys, F.col("_value").alias("_large"))), keys, "left")
+    by_size = groups.orderBy(F.desc("_size")).select(*keys, F.col("_value").alias("_large"))
+    marked = rows.join(F.broadcast(by_size.limit(largest)), keys, "left")
     lane = F.when(F.col("_large").isNull(), -1).otherwise(F.spark_partition_id())
     joined = marked.withColumn("_lane", lane).join(groups, [*keys, "_lane"], "left")
     return joined.select(*rows.columns, F.coalesce("_large", "_value")[name].alias(name))

@@ -23,9 +23,8 @@ def rank_correlation(pairs: DataFrame, group: str, x: str, y: str) -> DataFrame:
             ((F.col("first") + F.col("last")) / 2).alias(f"{axis}_rank"),
         )
         ranked = ranked.join(ranks, [group, axis])
-    tests = ranked.groupBy(group).agg(
-        F.count("*").alias("n"), clamp(correlation(f"{x}_rank", f"{y}_rank"), -1.0, 1.0).alias("rho")
-    )
+    rho = clamp(correlation(f"{x}_rank", f"{y}_rank"), -1.0, 1.0)
+    tests = ranked.groupBy(group).agg(F.count("*").alias("n"), rho.alias("rho"))
     return tests.withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n")))
 
 

@@ -7,6 +7,7 @@ from freshet.functions import clock
 from freshet.functions.values import at_greatest, correlation, positive
 from freshet.operators.inflow import fill_gaps
 from freshet.operators.series import along, keep_first, label_sessions, last_clock_hours
+from freshet.operators.tables import task_count
 
 # A storm is wet hours at most 6 hours apart, and is heavy from 30 mm in all.
 STORM_PAUSE_HOURS = 6
@@ -78,7 +79,7 @@ def flow_hours(hourly: DataFrame) -> DataFrame:
 
 
 def reaction_times(flow: DataFrame) -> DataFrame:
-    """The heavy storms in ``flow_hours`` that a clear inflow peak followed, and how late it came."""
+    """The heavy storms in ``flow_hours`` that a clear inflow peak followed, with its lag."""
     storms = find_storms(flow)
     around = F.sequence(F.col("start_hidx") - BASE_FLOW_HOURS, F.col("end_hidx") + RESPONSE_HOURS)
     inflow = flow.select("damcode", "hidx", "centred").where("centred IS NOT NULL")
@@ -157,7 +158,7 @@ def best_shifts(flow: DataFrame, dams: DataFrame, max_shift: int = MAX_SHIFT_HOU
     """
     sequence = along("damcode")
     season = flow.where(F.month(clock.date_of()).between(*RAINY_MONTHS))
-    season = season.join(dams, "damcode", "left_semi")
+    season = season.join(dams, "damcode", "left_semi").repartition(task_count(flow), "damcode")
     filled = fill_gaps(season.withColumn("hidx", F.row_number().over(sequence)))
     ahead = F.collect_list("inflow_filled").over(sequence.rowsBetween(0, max_shift))
     pairs = filled.select(

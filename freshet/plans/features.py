@@ -7,12 +7,12 @@ from freshet.operators.series import with_clock_times
 from freshet.plans.study import Source, Study, open_output
 
 _MART_COLUMNS = (
-    *("damcode", "hidx"),
+    "damcode", "hidx",
     *features.READING_FEATURES,
     *features.INFLOW_FEATURES,
     *features.RAIN_FEATURES,
     *(f"y{horizon}" for horizon in features.HORIZONS),
-    *("year", "month", "hour"),
+    "year", "month", "hour",
     *features.UPSTREAM_FEATURES,
 )
 _MART_WRITERS_PER_YEAR = 3

@@ -1,19 +1,18 @@
 """Taking delivery of raw data: bundles, spool files, service answers and late gauge rows."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.concurrency import in_parallel
+from freshet.concurrency import for_each
 from freshet.operators import downloads, quality, responses
+from freshet.operators.gauge_files import GaugeFileStore
 from freshet.operators.ingest_log import FILE_KEYS
 from freshet.operators.tables import stack, stack_labelled
 from freshet.plans.study import Source, Study, open_output
 from freshet.sources import bundles, datasets, files
 from freshet.sources.datasets import Dataset
-from freshet.sources.gauge_files import GaugeFileStore
 from freshet.sources.landing import restore_area
 from freshet.sources.text_formats import write_json_lines
 from freshet.sources.workspace import scratch_folder
@@ -52,7 +51,7 @@ def load_raw_bundles(
 def read_bundle_tables(
     spark: SparkSession, source: Source, out: str | None = None, bundle_folder: str | None = None
 ) -> DataFrame:
-    """Load the bundles, offer them as ``shelf_*`` views and count their rows against the manifest."""
+    """Load the bundles, offer them as ``shelf_*`` views and check their row counts."""
     store = open_output(spark, out)
     verified = load_raw_bundles(spark, source, store.root, bundle_folder)
     shelf = bundles.Shelf(spark, store.path("shelf"))
@@ -79,9 +78,9 @@ def ingest_spool_stream(
     catch_up(watch_spool(spark, spool_folder, files_per_batch), sink, store.path("checkpoint"))
     return sink.items().select(
         F.concat(F.lit("spool/"), "path").alias("file_path"),
-        *("item_no", "dataset", "damcode", "station"),
+        "item_no", "dataset", "damcode", "station",
         F.col("year").cast("int"),
-        *("time_text", "item_json"),
+        "time_text", "item_json",
     )
 
 
@@ -107,7 +106,7 @@ def check_raw_tables(spark: SparkSession, source: Source, out: str | None = None
         text = raw.withColumn("fetched_at", F.col("fetched_at").cast("string"))
         return write_json_lines(text, store.path(dataset.raw_table), compression="gzip")
 
-    stored = in_parallel(spark, {each: partial(keep, each) for each in datasets.DATASETS})
+    stored = for_each(spark, datasets.DATASETS, keep)
     preview = {
         dataset.name: [row.asDict() for row in stored[dataset].take(_PREVIEW_ROWS)]
         for dataset in _PREVIEWED
@@ -122,10 +121,10 @@ def patch_edge_rows(spark: SparkSession, source: Source, out: str | None = None)
     """Store each gauge file's first download, then append its last-hour row if that came late."""
     raw = Study.of(spark, source).archive.raw_tables(datasets.GAUGE_DATASETS)
     rows = stack(downloads.with_file_keys(dataset, table) for dataset, table in raw.items())
-    first, later = downloads.split_first_downloads(rows)
+    first, _ = downloads.split_first_downloads(rows)
     store = GaugeFileStore(spark, open_output(spark, out).path("gauge_files"))
     store.load(first)
-    store.patch(later)
+    store.patch(rows)
     stored = store.rows().groupBy(*FILE_KEYS).agg(F.count("*").alias("rows_after"))
     report = store.states().join(stored, FILE_KEYS)
     return report.select(*FILE_KEYS, "rows_before", "edge_added", "rows_after", "edge_state")

@@ -1,17 +1,26 @@
-"""Replaying the greatest floods hour by hour, to see how alerts and advice would have done."""
+"""Replaying the greatest floods hour by hour, to see how alerts and advice would have done.
+
+Jobs that take a ``forecast`` replay with the inflow's ``trend``, or with the ``learned`` forecasts
+of models that never saw the flood's years.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators import balance, holdout, replay, scenarios
+from freshet.operators import alerts, balance, holdout, replay, scenarios
 from freshet.operators.series import with_clock_times
 from freshet.plans.study import Source, Study
-from freshet.sources.workspace import materialize
 
 
-def _replayed(spark: SparkSession, source: Source) -> DataFrame:
+def _replayed(spark: SparkSession, source: Source, forecast: str) -> DataFrame:
     study = Study.of(spark, source)
-    return replay.replay_scenarios(study.series, study.profiles, balance.trend_forecast())
+    if forecast == "trend":
+        series, inflows = study.series, balance.trend_forecast()
+    elif forecast == "learned":
+        series, inflows = study.learned_series
+    else:
+        raise ValueError("forecast must be 'trend' or 'learned'")
+    return replay.replay_scenarios(series, study.profiles, inflows)
 
 
 def surge_index(spark: SparkSession, source: Source) -> DataFrame:
@@ -35,32 +44,38 @@ def scenario_catalog(spark: SparkSession, source: Source) -> DataFrame:
     return with_clock_times(scenarios.scenario_catalog(study.peaks, study.series, study.hot_hours))
 
 
-def replay_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+def replay_outcomes(spark: SparkSession, source: Source, forecast: str = "trend") -> DataFrame:
     """Set every judgement of the replay beside what really happened in the next twelve hours."""
-    return _replayed(spark, source).select(
-        *("scenario_id", "damcode", "step", "status"),
-        *("actual_levels", "actual_max", "actual_release", "outcome", "acted"),
+    return _replayed(spark, source, forecast).select(
+        "scenario_id", "damcode", "step", "status",
+        "actual_levels", "actual_max", "actual_release", "outcome", "acted",
     )
 
 
-def replay_alert_score(spark: SparkSession, source: Source) -> DataFrame:
+def replay_dam_board(spark: SparkSession, source: Source, forecast: str = "trend") -> DataFrame:
+    """Rank all dams at every replayed hour by urgency, with outlook and release advice in words."""
+    advised = balance.advise_release(_replayed(spark, source, forecast))
+    return with_clock_times(alerts.replay_board(advised))
+
+
+def replay_alert_score(spark: SparkSession, source: Source, forecast: str = "trend") -> DataFrame:
     """Score the replayed alerts per flood and in total: hits, false alarms, action, lead time."""
-    return replay.alert_score(_replayed(spark, source))
+    return replay.alert_score(_replayed(spark, source, forecast))
 
 
-def replay_level_errors(spark: SparkSession, source: Source) -> DataFrame:
+def replay_level_errors(spark: SparkSession, source: Source, forecast: str = "trend") -> DataFrame:
     """Split the error of the replayed peak level between the water balance and the forecast."""
-    return replay.level_errors(_replayed(spark, source))
+    return replay.level_errors(_replayed(spark, source, forecast))
 
 
-def warning_lead_times(spark: SparkSession, source: Source) -> DataFrame:
+def warning_lead_times(spark: SparkSession, source: Source, forecast: str = "trend") -> DataFrame:
     """Tell per dam and flood whether an alert came before operators raised the release."""
-    return replay.lead_times(_replayed(spark, source))
+    return replay.lead_times(_replayed(spark, source, forecast))
 
 
-def release_advice_check(spark: SparkSession, source: Source) -> DataFrame:
+def release_advice_check(spark: SparkSession, source: Source, forecast: str = "trend") -> DataFrame:
     """Compare the replay's advice to release more with what operators really released."""
-    return replay.advice_check(_replayed(spark, source))
+    return replay.advice_check(_replayed(spark, source, forecast))
 
 
 def holdout_replay_forecast(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,13 +90,9 @@ def rising_water_forecast_bias(spark: SparkSession, source: Source) -> DataFrame
 
 def learned_replay_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the floods with the held-out learned forecasts in place of the trend, and score it."""
-    study = Study.of(spark, source)
-    steps = [*scenarios.SERIES_KEYS, "step"]
-    series, forecast = balance.attach_forecasts(study.series, study.holdout_forecasts, steps)
-    replayed = replay.replay_scenarios(materialize(series), study.profiles, forecast)
-    return replay.alert_score(replayed).select(
-        *("scenario_id", "gap", "already"),
+    return replay_alert_score(spark, source, "learned").select(
+        "scenario_id", "gap", "already",
         (F.col("tp") + F.col("fn")).alias("reached"),
         (F.col("fp") + F.col("tn")).alias("not_reached"),
-        *("tp", "fp", "fn", "tn", "operator_raises", "warned_first", "median_lead_h"),
+        "tp", "fp", "fn", "tn", "operator_raises", "warned_first", "median_lead_h",
     )

@@ -2,7 +2,7 @@
 
 A file is named for the result that it computes. It selects from the archive's tables and from the
 results of other files. Files named ``<job>_fixed`` state only those columns of a job that do not
-depend on a learned model, on timing or on file sizes.
+depend on a learned model, on wording, on timing or on file sizes.
 """
 
 import re

@@ -4,7 +4,8 @@ WITH knots AS (
     FROM balance_states
 ), inflows AS (
     SELECT * EXCLUDE (knot),
-        knot[k // 3 + 1] + coalesce((knot[k // 3 + 2] - knot[k // 3 + 1]) * (k % 3) / 3, 0) AS inflow
+        knot[k // 3 + 1] + coalesce((knot[k // 3 + 2] - knot[k // 3 + 1]) * (k % 3) / 3, 0)
+            AS inflow
     FROM knots, range(1, 13) hours(k)
 ), volumes AS (
     SELECT *,

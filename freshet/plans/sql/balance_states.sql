@@ -4,7 +4,8 @@ WITH releases AS (
         avg(outflow) OVER (PARTITION BY damcode ORDER BY ts ROWS 2 PRECEDING) AS release_now
     FROM clean_dam_hourly
 ), states AS (
-    SELECT '' AS scenario_id, damcode, ts, level_m, storage, s3 AS inflow_now, release_now, s3, s3_d3
+    SELECT '' AS scenario_id, damcode, ts, level_m, storage,
+        s3 AS inflow_now, release_now, s3, s3_d3
     FROM remove_band_spikes JOIN releases USING (damcode, ts) JOIN dam_features USING (damcode, ts)
     UNION ALL
     SELECT scenario_id, damcode, ts, level_m, storage, inflow_3h, outflow_3h, s3, s3_d3

@@ -10,7 +10,8 @@ WITH parsed AS (
                 FOR c IN [inflowqy, totdcwtrqy, rsvwtqy, rsvwtrt, lowlevel, prcptqy]
             ]
         ] AS n,
-        contains(concat(inflowqy, totdcwtrqy, rsvwtqy, rsvwtrt, lowlevel, prcptqy), ',') AS fix_comma
+        contains(concat(inflowqy, totdcwtrqy, rsvwtqy, rsvwtrt, lowlevel, prcptqy), ',')
+            AS fix_comma
     FROM raw_dam_daily
 )
 SELECT DISTINCT ON (damcode, obs_date)

@@ -12,7 +12,8 @@ WITH futures AS (
             ELSE if(highest >= plan_m, 'fn', 'tn') END AS o
     FROM assess_flood_status JOIN futures USING (damcode, ts)
 )
-SELECT damcode, year, count(*) FILTER (o = 'gap') AS gap, count(*) FILTER (o = 'already') AS already,
+SELECT damcode, year,
+    count(*) FILTER (o = 'gap') AS gap, count(*) FILTER (o = 'already') AS already,
     count(*) FILTER (o = 'tp') AS tp, count(*) FILTER (o = 'fp') AS fp,
     count(*) FILTER (o = 'fn') AS fn, count(*) FILTER (o = 'tn') AS tn,
     tp / nullif(tp + fp, 0) AS hit_rate, tp / nullif(tp + fn, 0) AS catch_rate

@@ -9,6 +9,7 @@ WITH surges AS (
     JOIN dam_thresholds USING (damcode) LEFT JOIN surges USING (damcode)
 )
 SELECT damcode, ts,
-    CASE guide_kind WHEN 'limit' THEN limit_m WHEN 'normal' THEN normal_m ELSE plan_m END AS guide_m,
+    CASE guide_kind WHEN 'limit' THEN limit_m WHEN 'normal' THEN normal_m ELSE plan_m END
+        AS guide_m,
     guide_kind, surging, surging OR (level_m >= guide_m) IS TRUE AS hot
 FROM hours

@@ -58,7 +58,7 @@ def stream_clean_dam_hourly(
     study, root = Study.of(spark, source), open_output(spark, out).path("live_dam_hourly")
     sink = _run(study, datasets.DAM_HOURLY.raw_table, DamReadingsSink, root, inbox, batches)
     return with_clock_times(sink.table.read()).select(
-        *("damcode", "ts", *cleaning.DAM_HOURLY_MEASURES),
+        "damcode", "ts", *cleaning.DAM_HOURLY_MEASURES,
         holds(F.col("inflow_raw") <= 0).alias("inflow_le0"),
         *cleaning.REPAIR_FLAGS,
     )

@@ -174,6 +174,13 @@ class Study:
         inputs = materialize(features.with_dam_features(hours, balance.FORECAST_HOURS))
         return holdout.holdout_forecasts(self.series, inputs)
 
+    @cached_property
+    def learned_series(self) -> tuple[DataFrame, balance.Forecast]:
+        """The scenario series with those forecasts side by side, and the forecast's columns."""
+        steps = [*scenarios.SERIES_KEYS, "step"]
+        series, forecast = balance.attach_forecasts(self.series, self.holdout_forecasts, steps)
+        return materialize(series), forecast
+
 
 Source = str | Study
 

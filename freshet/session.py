@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Twenty years of one series fit a window's plain buffer, which spares a spillable one per dam.
     "spark.sql.windowExec.buffer.in.memory.threshold": "200000",
+    # Readings compress to a few bytes a row, so even a small file or partition is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs share most of their stages, so compiled code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression doubles the time it takes to build a plan.

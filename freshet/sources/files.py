@@ -100,9 +100,14 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
         write_text(spark, path, text)
 
 
+def data_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``uri`` and ``length`` of the data files below a folder. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return listing.select(F.col("_metadata.file_path").alias("uri"), "length")
+
+
 def data_file_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the count and total size of the data files below a folder."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.agg(
+    return data_files(spark, folder).agg(
         F.count("*").alias("n_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("n_bytes")
     )

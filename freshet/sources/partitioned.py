@@ -55,6 +55,12 @@ class PartitionedTable:
             if names and names == files.names_in(self.spark, folder):
                 rows.drop(*self.by).limit(0).write.mode("overwrite").parquet(folder)
 
+    def load(self, rows: DataFrame) -> None:
+        """Fill a new table, as its change 0. It holds nothing to lose, so nothing is staged."""
+        if not self._reached(0, "published"):
+            self._write(clustered(rows, self.by), self.path, "static")
+            self._record(0, "published")
+
     def merge(self, change: int, merged: Callable[[], DataFrame]) -> None:
         """Apply a numbered change exactly once, however often it is attempted.
 

@@ -30,6 +30,8 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.database = database
+        if database:
+            self._create_database()
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -61,7 +63,6 @@ class Warehouse:
         if by:
             writer = writer.partitionBy(*by)
         if self.database:
-            self._create_database()
             writer.saveAsTable(f"`{self.database}`.`{name}`")
         else:
             writer.save()

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from freshet.functions import clock
 from freshet.operators import balance, cleaning, reservoirs, storms
-from freshet.operators.series import keep_first, with_clock_times
+from freshet.operators.ranking import top_rows_per_group
+from freshet.operators.series import whole_series, with_clock_times
 from freshet.sources.partitioned import PartitionedTable
+from freshet.sources.workspace import materialize
 from freshet.streaming.buckets import MIN_BUCKETS, Buckets
 
 _READINGS_SCHEMA = """
@@ -23,6 +25,10 @@ _BOARD_SCHEMA = """
     hours_to_plan int, hours_to_guide int, safe_q double, bucket int
 """
 
+_RECENT_READINGS = 48
+# A state draws on the inflow of the five hours before it, and the spike rule on one reading more.
+_STATE_LEAD_IN_HOURS = 6
+
 
 class DamReadingsSink:
     """Keeps ``table`` at the best reading of every dam and hour, in folders by year and bucket."""
@@ -96,10 +102,24 @@ class LiveBoardSink(_PerDamSink):
         self.limits = limits
 
     def _derive(self, readings: DataFrame) -> DataFrame:
-        grid = cleaning.dam_hourly_grid(readings, self.limits)
-        hours = reservoirs.reservoir_hours(grid, self.limits)
-        inflow_now, forecast = F.col("s3"), balance.trend_forecast()
-        usable = hours.where(balance.can_project(inflow_now, forecast))
-        newest = keep_first(usable, ["damcode"], [F.desc("hidx")])
-        projected = balance.project(newest, self.profiles, inflow_now, forecast)
+        """Look at each dam's last readings, and at its whole record only if those do not do."""
+        readings = readings.join(self.profiles.where("judgeable"), "damcode", "left_semi")
+        recent = top_rows_per_group(readings, ["damcode"], [F.desc("hidx")], _RECENT_READINGS)
+        found = materialize(self._newest_states(recent.drop("place"), _STATE_LEAD_IN_HOURS))
+        states, unsettled = found.where("state IS NOT NULL"), found.where("state IS NULL")
+        if not unsettled.isEmpty():
+            records = readings.join(unsettled, "damcode", "left_semi")
+            states = states.unionByName(self._newest_states(records, 0).where("state IS NOT NULL"))
+        projected = balance.project(
+            states.select("state.*"), self.profiles, F.col("s3"), balance.trend_forecast()
+        )
         return with_clock_times(balance.advise_release(balance.assess(projected)))
+
+    def _newest_states(self, readings: DataFrame, lead_in: int) -> DataFrame:
+        """Per dam, its newest assessable ``state`` at least ``lead_in`` hours into the readings."""
+        grid = cleaning.dam_hourly_grid(readings, self.limits)
+        age = F.col("hidx") - F.min("hidx").over(whole_series("damcode"))
+        hours = reservoirs.reservoir_hours(grid, self.limits).withColumn("age", age)
+        is_complete = balance.can_project(F.col("s3"), balance.trend_forecast())
+        usable_hour = F.when(is_complete & (F.col("age") >= lead_in), F.col("hidx"))
+        return hours.groupBy("damcode").agg(F.max_by(F.struct("*"), usable_hour).alias("state"))

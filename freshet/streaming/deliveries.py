@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freshet.sources import files
@@ -12,8 +13,6 @@ from freshet.sources.datasets import SCHEMAS
 
 Sink = Callable[[DataFrame, int], object]
 
-_DELIVERY_FILE_BYTES = 128 << 20
-
 
 def read_deliveries(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
@@ -28,22 +27,25 @@ def read_deliveries(
 def backfill(archive: Archive, table: str, inbox: str, batches: int) -> DataFrame:
     """An archive table as a stream of about ``batches`` batches, to catch a sink up on history.
 
-    The rows are delivered to the inbox unchanged, in files cut by arrival time. An inbox that is
-    already filled is left alone, so a restarted stream meets the same files.
+    A table with enough files is streamed where it lies. A smaller one is first delivered to the
+    inbox, unchanged, in files cut by arrival time; a restarted stream meets the same files there.
     """
-    spark, rows = archive.spark, archive.table(table)
-    if not files.exists(spark, f"{inbox}/_SUCCESS"):
-        n_files = max(
-            batches * spark.sparkContext.defaultParallelism,
-            archive.size(table) // _DELIVERY_FILE_BYTES,
-        )
+    spark, folder = archive.spark, archive.path(table)
+    if files.exists(spark, f"{inbox}/_SUCCESS"):
+        folder = inbox
+    elif files.data_files(spark, folder).count() < max(batches, 2):
+        rows, folder = archive.table(table), inbox
         arrival = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-        rows.repartitionByRange(n_files, *arrival).write.mode("overwrite").parquet(inbox)
-    delivered = files.data_file_sizes(spark, inbox).first()["n_files"]
-    return read_deliveries(spark, inbox, table, math.ceil(delivered / batches))
+        n_files = batches * spark.sparkContext.defaultParallelism
+        cut = rows.repartitionByRange(n_files, *arrival, F.spark_partition_id())
+        cut.write.mode("overwrite").parquet(inbox)
+    files_per_batch = math.ceil(files.data_files(spark, folder).count() / batches)
+    return read_deliveries(spark, folder, table, files_per_batch)
 
 
-def start(stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Feed a sink ``every`` interval such as ``"1 minute"``, or by default with what is there."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

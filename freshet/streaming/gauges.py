@@ -64,7 +64,9 @@ class LevelSink(_GaugeSink):
         latest = F.max(F.struct(*cleaning.gauge_precedence(self.kind))).alias("reading")
         per_dam = rows.groupBy(*hour, "damcode").agg(latest, *tally)
         per_hour = per_dam.groupBy(*hour).agg(
-            F.min("damcode").alias("damcode"), F.min_by("reading", "damcode").alias("reading"), *tally
+            F.min("damcode").alias("damcode"),
+            F.min_by("reading", "damcode").alias("reading"),
+            *tally,
         )
         return per_hour.select("*", "reading.*")
 

@@ -66,7 +66,9 @@ def write_archive(folder: Path, without: Sequence[str] = (), **tables: Iterable[
     return str(folder)
 
 
-def hours(spark: SparkSession, start: datetime = JULY, **series: Sequence[float | None]) -> DataFrame:
+def hours(
+    spark: SparkSession, start: datetime = JULY, **series: Sequence[float | None]
+) -> DataFrame:
     """Successive hours of dam ``0100`` with the given measures."""
     schema = ", ".join(["damcode string", "hidx int", *(f"{name} double" for name in series)])
     rows = (("0100", hidx(start) + i, *values) for i, values in enumerate(zip(*series.values())))

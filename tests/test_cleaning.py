@@ -71,7 +71,8 @@ def test_gauge_keeps_smallest_dam_then_latest_download_and_test_gauges_go(spark)
     clean = cleaning.clean_gauge_hourly(
         table(spark, "raw_rain_hourly", rows), table(spark, "gauge_catalog", [catalog]), "rain"
     )
-    assert [(r["stn"], r["damcode"], r["rain_mm"]) for r in records(clean)] == [("007", "0100", None)]
+    (kept,) = records(clean)
+    assert (kept["stn"], kept["damcode"], kept["rain_mm"]) == ("007", "0100", None)
 
 
 def test_blank_weather_rain_is_dry_only_without_a_flag(spark):
@@ -152,11 +153,11 @@ def junk_archive(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     [
-        *("clean_dam_hourly", "clean_dam_daily", "clean_rain_hourly", "clean_weather_hourly"),
-        *("check_raw_tables", "naive_cast_loss", "trace_raw_to_clean", "patch_edge_rows"),
-        *("flatten_gauge_catalog", "dam_directory", "ingest_file_state", "audit_raw_files"),
-        *("collection_progress", "stream_upsert_level_rows", "stream_ingest_status"),
-        *("build_feature_mart", "flood_trend_tests", "reaction_time_headline"),
+        "clean_dam_hourly", "clean_dam_daily", "clean_rain_hourly", "clean_weather_hourly",
+        "check_raw_tables", "naive_cast_loss", "trace_raw_to_clean", "patch_edge_rows",
+        "flatten_gauge_catalog", "dam_directory", "ingest_file_state", "audit_raw_files",
+        "collection_progress", "stream_upsert_level_rows", "stream_ingest_status",
+        "build_feature_mart", "flood_trend_tests", "reaction_time_headline",
         "replay_alert_score",
     ],
 )

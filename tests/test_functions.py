@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.functions import clock, facilities, json_text, significance
+from freshet.functions import clock, facilities, json_text, significance, wording
 from freshet.functions.text import number
 from tests.builders import column, frame
 
@@ -92,6 +92,22 @@ def test_json_fields_match_in_any_case_and_come_as_text(spark):
     assert_reads(spark, lambda text: json_text.field(json_text.object_fields(text), "stnid"), cases)
 
 
+def test_amounts_and_outlooks_in_words(spark):
+    amounts = {"0": "0 t", "0.2": "under 1 t", "8400.4": "8,400 t", "12960000": "12.96 million t"}
+    assert_reads(spark, lambda text: wording.tonnes(number(text)), amounts | {None: None})
+
+    def outlook(text):
+        to_plan, to_guide = (F.split(text, "/")[part].try_cast("int") for part in (0, 1))
+        return wording.outlook(to_plan, to_guide, F.lit("limit"))
+
+    outlooks = {
+        "3/0": "reaches the design flood level in 3 h",
+        "/0": "already at or above the flood season limit",
+        "/": "stays under the flood season limit",
+    }
+    assert_reads(spark, outlook, outlooks)
+
+
 @pytest.mark.parametrize("falling", range(16))
 def test_exact_kendall_p_value_counts_permutations(falling):
     inversions = [

@@ -1,4 +1,4 @@
-"""Bundles, spool files and service answers. Hand-made and broken files are made up for the tests."""
+"""Bundles, spool files and service answers. The broken files are made up for the tests."""
 
 import gzip
 import hashlib
@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from freshet.operators import downloads, responses
+from freshet.operators.gauge_files import GaugeFileStore
 from freshet.plans import landing
 from freshet.plans.warehouse import clean_lake_report
 from freshet.sources import datasets
-from freshet.sources.gauge_files import GaugeFileStore
 from freshet.sources.landing import restore_area
 from freshet.streaming.spool import SpoolSink
 from tests.builders import column, gauge_row, records, table, write_archive
@@ -100,7 +100,7 @@ def test_only_sound_bundles_reach_the_shelf(spark, small_archive, tmp_path):
     assert sorted((row["bundle"], row["verdict"], row["loaded"]) for row in verdicts) == [
         ("a 1%", "ok", True),
         ("a 1%", "unlisted", True),
-        *(("bad", verdict, False) for verdict in ("bad_hash", "bad_lines", "missing", "unreadable")),
+        *(("bad", flaw, False) for flaw in ("bad_hash", "bad_lines", "missing", "unreadable")),
         ("bare", "unlisted", False),
         ("blank", "unlisted", True),
     ]
@@ -156,7 +156,8 @@ def test_spool_takes_each_file_once_across_restarts(spark, tmp_path):
     )
     assert landing.ingest_spool_stream(spark, archive, str(out), spool, 1).count() == 3
     put(tmp_path / "spool", {"dam_daily/0100_2023.json": document({"obsryymtde": "2023-07-01"})})
-    lake = records(landing.ingest_spool_stream(spark, archive, str(out), spool), "dataset", "item_no")
+    items = landing.ingest_spool_stream(spark, archive, str(out), spool)
+    lake = records(items, "dataset", "item_no")
     assert [(row["damcode"], row["station"], row["item_no"]) for row in lake] == [
         ("0100", None, 1),
         *(("0100", "007", number) for number in (1, 2, 3)),
@@ -218,9 +219,8 @@ def test_items_come_out_of_every_envelope_shape(spark):
     texts = [envelope(items=items) for items in filled + empty] + [envelope("03", items=[one])]
     rows = records(responses.unwrap(answers(spark, texts)), "file_path", "item_no")
     assert [json.loads(row["item_json"]) for row in rows] == [one, two, two, one]
-    assert [(row["item_no"], row["time_text"], row["reading"]) for row in rows] == [
-        *((1, "a", 1.5), (2, "b", 1000), (1, "b", 1000), (1, "a", 1.5))
-    ]
+    readings = [(row["item_no"], row["time_text"], row["reading"]) for row in rows]
+    assert readings == [(1, "a", 1.5), (2, "b", 1000), (1, "b", 1000), (1, "a", 1.5)]
 
 
 def test_sample_answers_give_all_their_items(result, delivered):

@@ -71,7 +71,8 @@ def test_safe_release_by_hand(spark):
     assert [row["safe_q"] for row in rows] == pytest.approx([50, 100, 0])
     assert [row["advised_q"] for row in rows] == pytest.approx([50, 100, 30])
     assert [row["over_capacity"] for row in rows] == [True, True, False]
-    assert [row["drain_q"] for row in rows] == pytest.approx([100 + 400 / 24, 100 + 1300 / 24, None])
+    draining = [100 + 400 / 24, 100 + 1300 / 24, None]
+    assert [row["drain_q"] for row in rows] == pytest.approx(draining)
 
 
 def test_the_advised_release_keeps_sample_dams_from_rising_over_the_plan_level(result):
@@ -106,7 +107,8 @@ def test_any_forecast_can_replace_the_trend(spark, study, stated):
 def test_curve_lookup_matches_a_scan_of_the_segments(spark):
     def scan(xs, ys, x):
         end = next((i for i in range(1, len(xs)) if xs[i] >= x), len(xs) - 1)
-        return ys[end - 1] + (x - xs[end - 1]) * (ys[end] - ys[end - 1]) / (xs[end] - xs[end - 1] or 1)
+        slope = (ys[end] - ys[end - 1]) / (xs[end] - xs[end - 1] or 1)
+        return ys[end - 1] + (x - xs[end - 1]) * slope
 
     pick, cases = random.Random(3), []
     for size in (2, 3, 5, 41, MAX_CURVE_POINTS):

@@ -53,8 +53,8 @@ def test_rebuild_stops_at_a_failure_and_a_rerun_leaves_no_stale_year(spark, tmp_
         patched.setattr("freshet.operators.quality.quality_summary", lambda *_: 1 / 0)
         warehouse.rebuild_warehouse(spark, old, str(out), database="rebuilt")
     states = {log.stem: json.loads(log.read_text())["state"] for log in out.glob("logs/*.json")}
-    assert states.pop("quality_summary") == "failed"
-    assert "first_forecast_mart" not in states and set(states.values()) == {"done"}
+    assert states == {"clean": "done", "quality": "failed"}
+    assert not (out / "first_forecast_mart").exists()
 
     new = write_archive(tmp_path / "new", raw_dam_hourly=[dam_row(JULY), dam_row(JULY + HOUR)])
     warehouse.rebuild_warehouse(spark, new, str(out), database="rebuilt")
@@ -112,7 +112,7 @@ def test_a_late_neighbour_turns_a_spike_into_a_flood(spark, tmp_path):
 
     first = cleaning.clean_dam_hourly(raw(dict.fromkeys(range(3000), "5") | {3000: "900"}))
     stored = PartitionedTable(spark, str(tmp_path), first.schema, ["year"])
-    stored.merge(0, lambda: first)
+    stored.load(first)
     assert stored.read().where("inflow_outlier").count() == 1
 
     merged = late_rows.merge_late_rows(stored, raw({0: "4", 3002: "800"}))
@@ -148,11 +148,11 @@ def test_columns_and_year_folders_cut_the_bytes_to_read(result):
 
 
 def test_estimated_quantiles_are_values_close_to_their_rank(study, stated):
-    hourly = stated["clean_dam_hourly"].to_pandas()
+    hourly = stated["clean_dam_hourly"].to_pandas().query("inflow_raw > 0")
     estimates = records(inflow.estimated_quantiles(study.hourly, [900, 999]))
     assert len(estimates) == 2 * hourly["damcode"].nunique()
     for row in estimates:
-        values = hourly["inflow_raw"][(hourly["damcode"] == row["damcode"]) & (hourly.inflow_raw > 0)]
+        values = hourly["inflow_raw"][hourly["damcode"] == row["damcode"]]
         target, slack = len(values) * row["per_mille"] / 1000, len(values) / 10_000 + 1
         assert row["n"] == len(values) and (values == row["estimate"]).any()
         assert (values < row["estimate"]).sum() + 1 - slack <= target

@@ -60,7 +60,7 @@ def test_trends_match_a_pair_by_pair_count(spark):
     found = {row["g"]: row for row in records(trends)}
 
     points = [(year, value) for name, year, value in rows if name == "tied" and value]
-    slopes = [(b - a) / (late - early) for (early, a), (late, b) in itertools.combinations(points, 2)]
+    slopes = [(b - a) / (y2 - y1) for (y1, a), (y2, b) in itertools.combinations(points, 2)]
     score = sum(slope > 0 for slope in slopes) - sum(slope < 0 for slope in slopes)
     variance = (8 * 7 * 21 - 2 * 1 * 9 - 3 * 2 * 11) / 18
     assert found["tied"] == pytest.approx(

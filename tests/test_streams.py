@@ -1,14 +1,15 @@
-"""Streams under restarts, repeated batches and late rows. All readings are made up for the tests."""
+"""Streams under restarts, repeated batches and late rows. All readings are made up."""
 
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from freshet.operators import cleaning
 from freshet.plans import streams
 from freshet.streaming import deliveries
 from freshet.streaming.buckets import Buckets
-from freshet.streaming.dams import StormSink
+from freshet.streaming.dams import LiveBoardSink, StormSink
 from freshet.streaming.gauges import LevelSink, RainSumSink
 from freshet.streaming.ingest_status import IngestStatusSink
 from tests.builders import (
@@ -71,6 +72,22 @@ def test_late_readings_join_and_split_storms(spark, tmp_path):
     assert arrive(2, "2", {6: "0"}) == []
 
 
+def test_the_board_falls_back_to_the_newest_hour_that_can_be_assessed(spark, study, tmp_path):
+    dam = study.profiles.where("judgeable").first()["damcode"]
+    sink = LiveBoardSink(spark, str(tmp_path), study.profiles, cleaning.spike_limits(study.hourly))
+    usual = study.reservoir_hours.where(f"damcode = '{dam}'").groupBy().avg("storage", "level_m")
+    state = dict(zip(("rsvwtqy", "lowlevel"), map(str, usual.first())), totdcwtrqy="1")
+
+    def arrive(batch_id, hours, **fields):
+        rows = [dam_row(JULY + hour * HOUR, dam, **fields) for hour in hours]
+        sink(table(spark, "raw_dam_hourly", rows), batch_id)
+        return [(ts - JULY) // HOUR for ts in column(sink.table.read(), "ts", "ts")]
+
+    assert arrive(0, range(5), inflowqy="2", **state) == [4]
+    assert arrive(1, range(4, 200), inflowqy="3") == [3]
+    assert arrive(2, [200], inflowqy="3", **state) == [200]
+
+
 def test_a_revised_reading_corrects_the_sums_of_the_next_year(spark, tmp_path):
     sink = RainSumSink(spark, str(tmp_path), table(spark, "gauge_catalog"))
     eve = datetime(2023, 12, 31, 23)
@@ -89,8 +106,8 @@ def test_log_order_not_arrival_decides_which_patches_count(spark, tmp_path):
     sink = IngestStatusSink(spark, str(tmp_path))
 
     def arrive(batch_id, day, **figures):
-        keys = {"dataset": "rain_hourly", "file_name": "f", "log_no": day, "logged_at": fetched(day)}
-        sink(table(spark, "ingest_log", [keys | figures]), batch_id)
+        keys = {"dataset": "rain_hourly", "file_name": "f", "log_no": day}
+        sink(table(spark, "ingest_log", [keys | figures | {"logged_at": fetched(day)}]), batch_id)
         (row,) = records(sink.status())
         return row["n_records"], row["n_rows"]
 
