@@ -160,8 +160,10 @@ def advise_release(assessed: DataFrame) -> DataFrame:
     volumes = volumes.withColumn("room", F.greatest("at_plan", storage) - storage)
     volumes = _with_storage_at(volumes, "at_guide", "guide_m")
 
-    extra_releases = F.transform("gains", lambda gain, hour: (gain - F.col("room")) / (hour + 1))
-    needed = release + F.array_max(extra_releases) / STORAGE_PER_FLOW_HOUR
+    overflows_per_hour = (
+        (F.get("gains", hour) - F.col("room")) / (hour + 1) for hour in range(LOOKAHEAD_HOURS)
+    )
+    needed = release + F.greatest(*overflows_per_hour) / STORAGE_PER_FLOW_HOUR
     ceiling = F.when(F.col("status") != "danger", release)
 
     later_gain = (F.element_at("inflow_path", -1) - release) * (DRAIN_HOURS - LOOKAHEAD_HOURS)

@@ -48,22 +48,20 @@ def _cell(level: Column | int) -> Column:
     return F.struct(*(F.floor(position).alias(axis) for axis, position in zip(_AXES, positions)))
 
 
-def _depth(stations: DataFrame, cell_size: int) -> int:
-    """The first level at which no cell holds more than ``cell_size`` stations."""
-    levels = stations.withColumn("level", F.explode(F.lit(list(range(_DEEPEST_LEVEL)))))
-    cells = levels.groupBy("level", _cell(F.col("level"))).count()
-    crowded = cells.where(F.col("count") > cell_size).agg(F.max("level")).first()[0]
-    return 0 if crowded is None else crowded + 1
-
-
-def _descend(frontier: DataFrame, stations: DataFrame, level: int, count: int) -> DataFrame:
-    """Replace each dam's cells by those of their children that may hold a nearest station."""
-    point = F.col("point")
-    boxes = stations.groupBy(_cell(level - 1).alias("cell"), _cell(level).alias("child")).agg(
+def _cells(stations: DataFrame) -> DataFrame:
+    """Every occupied cell of every level, with its stations' count and bounding box."""
+    level, point = F.col("level"), F.col("point")
+    levels = stations.withColumn("level", F.explode(F.lit(list(range(_DEEPEST_LEVEL + 1)))))
+    return levels.groupBy(level, _cell(level - 1).alias("cell"), _cell(level).alias("child")).agg(
         F.count("*").alias("stations"),
         F.struct(*(F.min(point[axis]).alias(axis) for axis in _AXES)).alias("low"),
         F.struct(*(F.max(point[axis]).alias(axis) for axis in _AXES)).alias("high"),
     )
+
+
+def _descend(frontier: DataFrame, boxes: DataFrame, count: int) -> DataFrame:
+    """Replace each dam's cells by those of their children that may hold a nearest station."""
+    point = F.col("point")
     sides = [(F.col("low")[a] - point[a], point[a] - F.col("high")[a]) for a in _AXES]
     candidates = frontier.join(boxes, "cell").withColumns(
         {
@@ -90,11 +88,13 @@ def nearest_stations(
     located = _on_sphere(stations, "stnid")
     # Of the stations that share one place, only the first few by code can ever be chosen.
     located = materialize(top_rows_per_group(located, ["lat", "lon"], ["stnid"], count))
-    depth = _depth(located, cell_size)
+    cells = materialize(_cells(located))
+    last_crowded = cells.where(F.col("stations") > cell_size).agg(F.max("level")).first()[0]
+    depth = 0 if last_crowded is None else min(last_crowded + 1, _DEEPEST_LEVEL)
 
     frontier = _on_sphere(dams, "damcode").withColumn("cell", _cell(0))
     for level in range(1, depth + 1):
-        frontier = _descend(frontier, located, level, count)
+        frontier = _descend(frontier, cells.where(F.col("level") == level), count)
 
     members = located.select(
         _cell(depth).alias("cell"), "stnid", F.struct("lat", "lon").alias("station")

@@ -89,7 +89,7 @@ def stream_live_assessment(
     Thresholds, curves and spike limits are prepared from the archive before the stream starts.
     """
     study, root = Study.of(spark, source), open_output(spark, out).path("live_board")
-    limits = materialize(cleaning.spike_limits(study.hourly))
+    limits = materialize(cleaning.spike_limits(study.store_hourly()))
     make_sink = partial(LiveBoardSink, profiles=study.profiles, limits=limits)
     sink = _run(study, datasets.DAM_HOURLY.raw_table, make_sink, root, inbox, batches)
     return sink.table.read().drop("bucket")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.json_text import field, is_whole_object, object_fields
 from freshet.functions.values import holds, or_zero
+from freshet.operators.skew import with_group_value
 from freshet.sources import blobs, files
 from freshet.sources.datasets import DATASETS, SPEC_FIELDS, TIME_COLUMNS
 from freshet.sources.text_formats import read_lines
@@ -66,13 +67,13 @@ def verify_bundles(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(True).alias("in_manifest"),
         )
     )
-    is_listed, is_present = F.col("expected_lines").isNotNull(), F.col("sha256").isNotNull()
+    is_listed, is_present = holds(F.col("in_manifest")), F.col("sha256").isNotNull()
     hash_ok = holds(F.col("sha256") == F.col("expected_hash"))
     verdict = (
         F.when(~is_listed, "unlisted")
         .when(~is_present, "missing")
         .when(F.col("lines").isNull(), "unreadable")
-        .when(F.col("lines") != F.col("expected_lines"), "bad_lines")
+        .when(~holds(F.col("lines") == F.col("expected_lines")), "bad_lines")
         .when(~hash_ok, "bad_hash")
         .otherwise("ok")
     )
@@ -84,13 +85,13 @@ def verify_bundles(spark: SparkSession, folder: str) -> DataFrame:
             F.col("lines").alias("actual_lines"),
             F.when(is_listed & is_present, hash_ok).alias("hash_ok"),
             verdict.alias("verdict"),
-            (holds(F.col("in_manifest")) | file_name.endswith(".gz")).alias("reported"),
+            (is_listed | file_name.endswith(".gz")).alias("reported"),
         )
     )
     has_manifest = F.bool_or(F.col("file_name") == MANIFEST)
     all_sound = F.bool_and(F.col("verdict").isin("ok", "unlisted"))
-    bundles = checked.groupBy("bundle").agg((has_manifest & all_sound).alias("loaded"))
-    return checked.where("reported").drop("reported").join(bundles, "bundle")
+    judged = with_group_value(checked, ["bundle"], "loaded", has_manifest & all_sound)
+    return judged.where("reported").drop("reported")
 
 
 def shelve_bundles(verified: DataFrame, bundle_folder: str, shelf_folder: str) -> int:

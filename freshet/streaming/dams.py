@@ -55,6 +55,7 @@ class _PerDamSink:
     """Keeps ``table`` at a result that follows from each dam's whole record of readings.
 
     A late reading can change such a result anywhere, so it is derived anew for touched buckets.
+    That takes one scan of them, from which only wet or recent hours go on to a shuffle.
     """
 
     def __init__(self, readings: DamReadingsSink, root: str, schema: str) -> None:

@@ -2,8 +2,10 @@
 
 import inspect
 import os
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,8 +16,13 @@ from freshet.cli import JOBS
 from freshet.plans.study import Study
 from freshet.plans.warehouse import rebuild_warehouse
 from freshet.session import build_session
+from tests.junk import write_junk_archive
 from tests.stated import StatedResults
 
+JobResults = Callable[[str], pa.Table]
+
+_JOBS_AT_ONCE = 5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -60,18 +67,51 @@ def stated(archive: str) -> StatedResults:
 
 @pytest.fixture(scope="session")
 def outputs(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    """Where the jobs run through ``result`` store their tables and documents."""
+    """Where the jobs run through ``result`` store things, each in a folder of its name."""
     return tmp_path_factory.mktemp("outputs")
 
 
-@pytest.fixture(scope="session")
-def result(spark: SparkSession, study: Study, outputs: Path) -> Callable[[str], pa.Table]:
-    """A job's result on the sample archive by its name; each job runs once."""
+def _selected_jobs(request: pytest.FixtureRequest) -> list[str]:
+    """The jobs that the selected tests of this fixture name as their ``job`` parameter."""
+    return [
+        item.callspec.params["job"]
+        for item in request.session.items
+        if {request.fixturename, "job"} <= set(item.fixturenames)
+    ]
+
+
+@contextmanager
+def _job_results(study: Study, out: Path, early: Sequence[str]) -> Iterator[JobResults]:
+    """Results by job name. Each job runs once, and the ``early`` ones run side by side first."""
 
-    @cache
     def run(name: str) -> pa.Table:
-        job = JOBS[name]
-        options = {"out": str(outputs)} if "out" in inspect.signature(job).parameters else {}
-        return job(spark, study, **options).toArrow()
+        takes_out = "out" in inspect.signature(JOBS[name]).parameters
+        options = {"out": str(out / name)} if takes_out else {}
+        return JOBS[name](study.spark, study, **options).toArrow()
+
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = cache(partial(pool.submit, run))
+        wait([started(name) for name in early])
+        yield lambda name: started(name).result()
+
 
-    return run
+@pytest.fixture(scope="session")
+def result(study: Study, outputs: Path, request: pytest.FixtureRequest) -> Iterator[JobResults]:
+    """A job's result on the sample archive, by its name."""
+    with _job_results(study, outputs, _selected_jobs(request)) as results:
+        yield results
+
+
+@pytest.fixture(scope="session")
+def junk_archive(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_junk_archive(tmp_path_factory.mktemp("junk"))
+
+
+@pytest.fixture(scope="session")
+def junk_result(
+    spark: SparkSession, junk_archive: str, outputs: Path, request: pytest.FixtureRequest
+) -> Iterator[JobResults]:
+    """A job's result on the junk archive, by its name."""
+    study = Study(spark, junk_archive)
+    with _job_results(study, outputs / "junk", _selected_jobs(request)) as results:
+        yield results

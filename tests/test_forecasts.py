@@ -100,7 +100,7 @@ def test_held_out_flood_forecasts_beat_no_change(result):
     assert len(bias) == 4 and (bias["forecast_share"] > bias["persistence_share"]).all()
 
 
-def test_model_anomalies_are_the_forecast_rows_that_miss_badly(spark, result, outputs):
+def test_model_anomalies_are_the_forecast_rows_that_miss_badly(result, outputs):
     episodes = result("model_anomaly_episodes").to_pandas()
     rows = result("boosted_inflow_forecast").to_pandas().query("horizon_h == 6")
     rows["miss"] = (rows["actual"] - rows["predicted"]).abs().round(6)
@@ -110,7 +110,7 @@ def test_model_anomalies_are_the_forecast_rows_that_miss_badly(spark, result, ou
         inside = own["miss"][own["ts"].between(episode.start_ts, episode.end_ts)]
         assert len(inside) == episode.n_hours and inside.min() > episode.threshold
         assert inside.max() == pytest.approx(abs(episode.worst))
-    report = spark.read.parquet(str(outputs / "anomaly_report")).toArrow().to_pandas()
+    report = pd.read_parquet(outputs / "model_anomaly_episodes/anomaly_report")
     assert report["episodes"].sum() == len(episodes)
     assert report["flagged_hours"].sum() == episodes["n_hours"].sum()
 
@@ -121,7 +121,7 @@ def test_exports_carry_the_models_results(result, outputs):
     assert summary["skill_6h"].dropna().to_dict() == skills["skill"].to_dict()
     episodes = result("model_anomaly_episodes").to_pandas()["damcode"].value_counts()
     assert summary["anomaly_episodes"].dropna().to_dict() == episodes.to_dict()
-    overview = json.loads((outputs / "analysis/overview.json").read_text())
+    overview = json.loads((outputs / "export_analysis_summary/analysis/overview.json").read_text())
     assert set(overview) == {"reaction_time", "flood_index", "forecast", "upstream"}
 
     forecasts = {

@@ -91,6 +91,9 @@ def test_only_sound_bundles_reach_the_shelf(spark, small_archive, tmp_path):
             "bad/meta/long.gz": good,
             "bad/meta/other.gz": good,
             "bare/meta/dam_codes.jsonl.gz": good,
+            "vague/MANIFEST.tsv": f"meta/a.gz\tmany\t{digest}\nmeta/b.gz\t0\t0".encode(),
+            "vague/meta/a.gz": good,
+            "vague/meta/b.gz": b"",
             "blank/MANIFEST.tsv": b"",
             "blank/meta/dam_codes.jsonl.gz": gzip.compress(b'{"damcode": "0100"}\n'),
         },
@@ -103,6 +106,8 @@ def test_only_sound_bundles_reach_the_shelf(spark, small_archive, tmp_path):
         *(("bad", flaw, False) for flaw in ("bad_hash", "bad_lines", "missing", "unreadable")),
         ("bare", "unlisted", False),
         ("blank", "unlisted", True),
+        ("vague", "bad_lines", False),
+        ("vague", "unreadable", False),
     ]
     shelf = contents_of(out / "shelf")
     assert len(shelf) == 3 and good in shelf.values()
@@ -117,6 +122,12 @@ def test_only_sound_bundles_reach_the_shelf(spark, small_archive, tmp_path):
     assert contents_of(out / "shelf") == shelf
 
 
+def test_an_empty_landing_folder_gives_no_rows(spark, tmp_path):
+    archive = write_archive(tmp_path)
+    assert landing.read_bundle_tables(spark, archive).isEmpty()
+    assert landing.ingest_spool_stream(spark, archive).isEmpty()
+
+
 def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
     paths = ["spool/a/b.json", "spool/../escaped", "spool//twice", "bundle/c"]
     rows = table(spark, "landing_files", [{"file_path": p, "payload": b"x"} for p in paths])

@@ -100,7 +100,8 @@ def test_merging_late_rows_ends_as_a_rebuild_does(spark, archive, outputs, resul
     assert_same_table(values, stated["clean_dam_hourly"].select(values.column_names))
     assert {"updated", "unchanged"} <= set(merged["merge_action"].to_pylist())
 
-    again = warehouse.merge_late_dam_rows(spark, archive, str(outputs)).toArrow()
+    same_folder = str(outputs / "merge_late_dam_rows")
+    again = warehouse.merge_late_dam_rows(spark, archive, same_folder).toArrow()
     assert set(again["merge_action"].to_pylist()) == {"unchanged"}
     assert_same_table(again.drop_columns("merge_action"), values)
 
