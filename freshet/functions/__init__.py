@@ -1 +1 @@
-"""Column expressions: they take columns and return columns, and never touch a DataFrame."""
+"""Expressions over the columns of a row or a group. None of them touches a DataFrame."""

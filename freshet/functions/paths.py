@@ -1,39 +1,33 @@
-"""Arithmetic on short arrays of hourly values.
+"""SQL terms for short arrays of hourly values.
 
 Spark interprets lambdas element by element, at many times the cost of generated code. So arrays of
-a known length that every row needs are spelled out.
+a known length that every row needs are spelled out. As SQL text, their hundreds of operations
+reach Spark in one call.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def array_of(terms: Iterable[str]) -> str:
+    """The terms as one array."""
+    return f"array({', '.join(terms)})"
 
-def line_through(knots: Mapping[int, Column]) -> Column:
+
+def line_through(knots: Mapping[int, str]) -> str:
     """Hourly values on the straight lines between knots, from just after the first knot."""
-    return F.array(
-        *(
-            high if hour == end else low + (high - low) * ((hour - start) / (end - start))
-            for (start, low), (end, high) in pairwise(knots.items())
-            for hour in range(start + 1, end + 1)
-        )
+    return array_of(
+        high if hour == end else f"{low} + ({high} - {low}) * ({hour - start} / {end - start})"
+        for (start, low), (end, high) in pairwise(knots.items())
+        for hour in range(start + 1, end + 1)
     )
 
 
-def running_sums(terms: Iterable[Column]) -> Column:
+def running_sums(terms: Iterable[str]) -> str:
     """The sums of the first 1, 2, ... terms."""
-    return F.array(*accumulate(terms))
-
-
-def first_hour(path: Column, test: Callable[[Column], Column]) -> Column:
-    """The position, from 1, of the first value that passes the test; null if none does."""
-    hours = F.transform(path, lambda value, index: F.when(test(value), index + 1))
-    return F.array_min(hours)
+    return array_of(accumulate(terms, "{} + ({})".format))
 
 
-def array_median(values: Column) -> Column:
-    """The interpolated median of a sorted array; null if it is empty."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+def first_hour(path: str, comparison: str) -> str:
+    """The position, from 1, of the first value that meets a comparison such as ``> 5``, or null."""
+    return f"array_min(transform({path}, (value, i) -> if(value {comparison}, i + 1, null)))"

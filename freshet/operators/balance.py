@@ -1,18 +1,18 @@
 """The water balance of a reservoir over the next twelve hours.
 
-Everything here works within one row: a dam's present state, its profile and an inflow forecast go
-in, and its projected levels, flood status and safe release come out. Nothing is shuffled.
+Once a dam's present state is joined to its profile and an inflow forecast, everything happens
+within that one row: its projected levels, its flood status and its safe release.
 
 The curve gives a dam's typical level for a storage, which differs a little from today's reading.
 It is therefore only trusted for differences, and shifted to pass through the present state.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.paths import first_hour, line_through, running_sums
+from freshet.functions.paths import array_of, first_hour, line_through, running_sums
 from freshet.functions.values import clamp, computed_once, holds
 from freshet.operators.curves import Curve
 from freshet.operators.reservoirs import with_guide_level
@@ -28,16 +28,18 @@ TOLERANCE = 1e-9
 
 STATE_COLUMNS = ("level_m", "storage", "release_now")
 
+_HOURS = range(LOOKAHEAD_HOURS)
 _LEVEL_BY_STORAGE = Curve("curve_storage", "curve_level")
 _STORAGE_BY_LEVEL = Curve("curve_level", "curve_storage", slack=TOLERANCE)
 
-# The expected inflow for each of FORECAST_HOURS.
-Forecast = Mapping[int, Column]
+# The expected inflow for each of FORECAST_HOURS, as a SQL term.
+Forecast = Mapping[int, str]
 
-
-def trend_forecast() -> Forecast:
-    """Smoothed inflow goes on changing as in the last three hours, but not below zero."""
-    return {h: clamp(F.col("s3") + F.col("s3_d3") * h / 3, 0.0) for h in FORECAST_HOURS}
+# Smoothed inflow goes on changing as in the last three hours, but not below zero.
+TREND_FORECAST: Forecast = {
+    hours: f"if(s3_d3 IS NULL, null, greatest(0, s3 + s3_d3 * {hours} / 3))"
+    for hours in FORECAST_HOURS
+}
 
 
 def attach_forecasts(
@@ -51,82 +53,80 @@ def attach_forecasts(
             for h, name in columns.items()
         )
     )
-    joined = states.join(side_by_side, list(keys), "left")
-    return joined, {h: F.col(name) for h, name in columns.items()}
+    return states.join(side_by_side, list(keys), "left"), columns
 
 
-def can_project(inflow_now: Column, forecast: Forecast) -> Column:
+def can_project(inflow_now: str, forecast: Forecast) -> Column:
     """Whether a row has everything that a projection needs."""
-    return sum([*map(F.col, STATE_COLUMNS), *forecast.values()], inflow_now).isNotNull()
+    inputs = (*STATE_COLUMNS, inflow_now, *forecast.values())
+    return F.expr(" AND ".join(f"({term}) IS NOT NULL" for term in inputs))
 
 
-def _from_curve(level: Column) -> Column:
-    return F.col("level_m") + (level - F.col("curve_now"))
+def _from_curve(level: str) -> str:
+    return f"level_m + ({level} - curve_now)"
 
 
-def with_course(states: DataFrame, inflows: str, release: Callable[[int], Column]) -> DataFrame:
-    """Run the balance for an array of hourly inflows and each hour's release.
+def with_course(states: DataFrame, inflows: str, release: str) -> DataFrame:
+    """Run the balance for an array of hourly inflows and a release, which may name the ``{hour}``.
 
     Sets ``gains``, the storage gained after each hour, ``peak_level`` and what ``level_path``
     needs. The curve never falls, so the peak is the level at the greatest gain.
     """
-    net_flows = (F.get(inflows, hour) - release(hour) for hour in range(LOOKAHEAD_HOURS))
-    rows = states.withColumn("gains", running_sums(f * STORAGE_PER_FLOW_HOUR for f in net_flows))
-    emptiest, fullest = (F.col("storage") + end("gains") for end in (F.array_min, F.array_max))
+    net_flows = (f"get({inflows}, {hour}) - {release.format(hour=hour)}" for hour in _HOURS)
+    gains = running_sums(f"({flow}) * {STORAGE_PER_FLOW_HOUR}" for flow in net_flows)
+    emptiest, fullest = "storage + array_min(gains)", "storage + array_max(gains)"
+    rows = states.withColumn("gains", F.expr(gains))
     rows = _LEVEL_BY_STORAGE.with_segment(rows, "lowest_segment", emptiest)
     rows = _LEVEL_BY_STORAGE.with_segment(rows, "highest_segment", fullest)
-    peak = _LEVEL_BY_STORAGE.value(F.col("highest_segment"), fullest)
-    return rows.withColumn("peak_level", _from_curve(peak))
+    peak = _from_curve(_LEVEL_BY_STORAGE.value("highest_segment", fullest))
+    return rows.withColumn("peak_level", F.expr(peak))
 
 
-def level_path() -> Column:
-    """The level after each hour of a row's course. Most courses stay on one straight segment."""
-    lowest, highest = F.col("lowest_segment"), F.col("highest_segment")
-    slope = F.col("slope_now")
-    straight = [F.col("level_m") + slope * F.get("gains", hour) for hour in range(LOOKAHEAD_HOURS)]
+def _level_path() -> str:
+    """Most courses stay on the present segment, where the level follows the gain in a line."""
+    stays = "lowest_segment = segment_now AND highest_segment = segment_now"
+    straight = array_of(f"level_m + slope_now * get(gains, {hour})" for hour in _HOURS)
+    bent = _LEVEL_BY_STORAGE.value_between("lowest_segment", "highest_segment", "storage + gain")
+    return f"if({stays}, {straight}, transform(gains, gain -> {_from_curve(bent)}))"
 
-    def level_after(gain: Column) -> Column:
-        storage = F.col("storage") + gain
-        return _from_curve(_LEVEL_BY_STORAGE.value_between(lowest, highest, storage))
 
-    stays = (lowest == F.col("segment_now")) & (highest == F.col("segment_now"))
-    return F.when(stays, F.array(*straight)).otherwise(F.transform("gains", level_after))
+def level_path() -> Column:
+    """The level after each hour of a row's course."""
+    return F.expr(_level_path())
 
 
 def project(
-    states: DataFrame, profiles: DataFrame, inflow_now: Column, forecast: Forecast
+    states: DataFrame, profiles: DataFrame, inflow_now: str, forecast: Forecast
 ) -> DataFrame:
     """Give the states of judgeable dams their profile, ``inflow_path`` and course.
 
     The course assumes that the release stays as it is. It is null where an input is missing.
     """
     profiled = with_guide_level(states.join(profiles.where("judgeable"), "damcode"))
-    placed = _LEVEL_BY_STORAGE.with_segment(profiled, "segment_now", F.col("storage"))
-    inflows = {0: inflow_now, **forecast}
-    knots = {hour: F.col(f"inflow_{hour}") for hour in inflows}
-    prepared = placed.withColumns(
-        {
-            "curve_now": _LEVEL_BY_STORAGE.value(F.col("segment_now"), F.col("storage")),
-            "slope_now": _LEVEL_BY_STORAGE.slope(F.col("segment_now")),
-            **{f"inflow_{hour}": inflow for hour, inflow in inflows.items()},
-        }
-    ).withColumn("inflow_path", F.when(can_project(knots[0], knots), line_through(knots)))
-    return with_course(prepared, "inflow_path", lambda _: F.col("release_now"))
+    knots = {hour: f"inflow_after{hour}" for hour in forecast}
+    prepared = _LEVEL_BY_STORAGE.with_segment(profiled, "segment_now", "storage").selectExpr(
+        "*",
+        f"{_LEVEL_BY_STORAGE.value('segment_now', 'storage')} AS curve_now",
+        f"{_LEVEL_BY_STORAGE.slope('segment_now')} AS slope_now",
+        *(f"{inflow} AS {knots[hour]}" for hour, inflow in forecast.items()),
+    )
+    path = F.when(can_project(inflow_now, knots), F.expr(line_through({0: inflow_now, **knots})))
+    return with_course(prepared.withColumn("inflow_path", path), "inflow_path", "release_now")
 
 
 def _with_storage_at(projected: DataFrame, name: str, level: str) -> DataFrame:
-    on_curve = F.col(level) - F.col("level_m") + F.col("curve_now")
+    on_curve = f"{level} - level_m + curve_now"
     placed = _STORAGE_BY_LEVEL.with_segment(projected, name, on_curve)
-    return placed.withColumn(name, _STORAGE_BY_LEVEL.value(F.col(name), on_curve))
+    return placed.withColumn(name, F.expr(_STORAGE_BY_LEVEL.value(name, on_curve)))
 
 
-def _hours_until(reached: Callable[[Column], Column]) -> Column:
-    """0 if the level passes the test now, else the first hour in which it will, or null.
+def _hours_until(comparison: str) -> Column:
+    """0 if the level meets the comparison now, else the first hour in which it will, or null.
 
-    The whole path is only worked out for the few rows whose peak passes the test.
+    The whole path is only worked out for the few rows whose peak meets it.
     """
-    later = first_hour(level_path(), reached)
-    return F.when(reached(F.col("level_m")), 0).when(reached(F.col("peak_level")), later)
+    later = first_hour(_level_path(), comparison)
+    return F.expr(f"if(level_m {comparison}, 0, if(peak_level {comparison}, {later}, null))")
 
 
 def assess(projected: DataFrame) -> DataFrame:
@@ -136,8 +136,8 @@ def assess(projected: DataFrame) -> DataFrame:
     """
     timed = projected.withColumns(
         {
-            "hours_to_plan": _hours_until(lambda level: level >= F.col("plan_m") - TOLERANCE),
-            "hours_to_guide": _hours_until(lambda level: level > F.col("guide_m") + TOLERANCE),
+            "hours_to_plan": _hours_until(f">= plan_m - {TOLERANCE}"),
+            "hours_to_guide": _hours_until(f"> guide_m + {TOLERANCE}"),
         }
     )
     status = (
@@ -160,10 +160,8 @@ def advise_release(assessed: DataFrame) -> DataFrame:
     volumes = volumes.withColumn("room", F.greatest("at_plan", storage) - storage)
     volumes = _with_storage_at(volumes, "at_guide", "guide_m")
 
-    overflows_per_hour = (
-        (F.get("gains", hour) - F.col("room")) / (hour + 1) for hour in range(LOOKAHEAD_HOURS)
-    )
-    needed = release + F.greatest(*overflows_per_hour) / STORAGE_PER_FLOW_HOUR
+    overflows_per_hour = ", ".join(f"(get(gains, {hour}) - room) / {hour + 1}" for hour in _HOURS)
+    needed = release + F.expr(f"greatest({overflows_per_hour})") / STORAGE_PER_FLOW_HOUR
     ceiling = F.when(F.col("status") != "danger", release)
 
     later_gain = (F.element_at("inflow_path", -1) - release) * (DRAIN_HOURS - LOOKAHEAD_HOURS)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.values import computed_once
@@ -18,38 +18,38 @@ class Curve:
 
     A value is read from the first segment that ends at or after it, or else from the last, so the
     curve extends beyond both ends. A segment without width counts as one unit wide. Distances up
-    to ``slack`` count as none.
+    to ``slack`` count as none. Places, segments and results are SQL terms.
     """
 
     xs: str
     ys: str
     slack: float = 0.0
 
-    def with_segment(self, rows: DataFrame, name: str, x: Column) -> DataFrame:
+    def with_segment(self, rows: DataFrame, name: str, x: str) -> DataFrame:
         """Add the segment that ``x`` is read from. Each search step is a compiled projection."""
-        segment, sought = F.col("_segment"), F.col("_sought")
-        rows = rows.withColumns({"_sought": x - self.slack, "_segment": F.lit(0)})
+        rows = rows.selectExpr("*", f"{x} - {self.slack} AS _sought", "0 AS _segment")
         for stride in _STRIDES:
-            is_beyond = F.get(self.xs, segment + stride) < sought
-            rows = rows.withColumn("_segment", segment + F.when(is_beyond, stride).otherwise(0))
-        found = F.least(segment, F.size(self.xs) - 2)
+            step = f"if(get({self.xs}, _segment + {stride}) < _sought, {stride}, 0)"
+            rows = rows.withColumn("_segment", F.expr(f"_segment + {step}"))
+        found = F.expr(f"least(_segment, size({self.xs}) - 2)")
         return rows.withColumn(name, computed_once(found)).drop("_sought", "_segment")
 
-    def slope(self, segment: Column) -> Column:
+    def slope(self, segment: str) -> str:
         """The slope of a segment."""
-        width = F.get(self.xs, segment + 1) - F.get(self.xs, segment)
-        rise = F.get(self.ys, segment + 1) - F.get(self.ys, segment)
-        return rise / F.when(width > self.slack, width).otherwise(1.0)
+        width = f"get({self.xs}, {segment} + 1) - get({self.xs}, {segment})"
+        rise = f"get({self.ys}, {segment} + 1) - get({self.ys}, {segment})"
+        return f"(({rise}) / if({width} > {self.slack}, {width}, 1))"
 
-    def value(self, segment: Column, x: Column) -> Column:
+    def value(self, segment: str, x: str) -> str:
         """The curve's value at ``x``, given its segment."""
-        return F.get(self.ys, segment) + (x - F.get(self.xs, segment)) * self.slope(segment)
+        distance = f"{x} - get({self.xs}, {segment})"
+        return f"(get({self.ys}, {segment}) + ({distance}) * {self.slope(segment)})"
 
-    def value_between(self, first: Column, last: Column, x: Column) -> Column:
+    def value_between(self, first: str, last: str, x: str) -> str:
         """The curve's value at ``x``, given that its segment is from ``first`` to ``last``."""
-        return F.aggregate(
-            F.slice(self.xs, first + 2, last - first),
-            first,
-            lambda segment, corner: segment + (corner < x - self.slack).cast("int"),
-            lambda segment: self.value(segment, x),
-        )
+        return f"""aggregate(
+            slice({self.xs}, {first} + 2, {last} - ({first})),
+            {first},
+            (segment, corner) -> segment + int(corner < {x} - {self.slack}),
+            segment -> {self.value("segment", x)}
+        )"""

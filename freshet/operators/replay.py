@@ -68,9 +68,8 @@ def _is_raised(release: Column, before: Column) -> Column:
 
 def backtest_history(hours: DataFrame, profiles: DataFrame, forecast: Forecast) -> DataFrame:
     """Per dam and year, how often its danger alerts were right over the whole record."""
-    inflow_now = F.col("s3")
-    states = _with_real_levels(hours, "damcode").where(balance.can_project(inflow_now, forecast))
-    assessed = balance.assess(balance.project(states, profiles, inflow_now, forecast))
+    states = _with_real_levels(hours, "damcode").where(balance.can_project("s3", forecast))
+    assessed = balance.assess(balance.project(states, profiles, "s3", forecast))
     counts = (
         assessed.withColumn("outcome", _outcome())
         .groupBy("damcode", clock.year_of().alias("year"))
@@ -102,7 +101,7 @@ def replay_scenarios(series: DataFrame, profiles: DataFrame, forecast: Forecast)
         }
     )
     states = with_future.where(F.col("step") <= LAST_JUDGED_STEP)
-    assessed = balance.assess(balance.project(states, profiles, F.col("inflow_3h"), forecast))
+    assessed = balance.assess(balance.project(states, profiles, "inflow_3h", forecast))
     acted = _reached() | _is_raised(F.col("actual_release"), F.col("release_now"))
     return assessed.withColumn("outcome", _outcome()).withColumn(
         "acted", F.when(_is_scored(), acted)
@@ -186,7 +185,7 @@ def level_errors(replayed: DataFrame) -> DataFrame:
     """The error of the peak level under the real releases, with real and with forecast inflow."""
     inflows = {"balance": "actual_inflows", "forecast": "inflow_path"}
     for name, path in inflows.items():
-        course = balance.with_course(replayed, path, lambda hour: F.get("actual_outflows", hour))
+        course = balance.with_course(replayed, path, "get(actual_outflows, {hour})")
         replayed = course.withColumn(name, F.abs(F.col("peak_level") - F.col("actual_max")))
     flows = F.concat("actual_inflows", "actual_outflows")
     is_usable = _is_scored() & F.forall(flows, lambda flow: flow.isNotNull())

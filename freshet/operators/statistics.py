@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.paths import array_median
 from freshet.functions.significance import correlation_p_value, kendall_p_value
-from freshet.functions.values import clamp, correlation
+from freshet.functions.values import array_median, clamp, correlation
 from freshet.operators.ranking import value_positions
 
 SIGNIFICANCE = 0.05

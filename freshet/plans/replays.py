@@ -15,7 +15,7 @@ from freshet.plans.study import Source, Study
 def _replayed(spark: SparkSession, source: Source, forecast: str) -> DataFrame:
     study = Study.of(spark, source)
     if forecast == "trend":
-        series, inflows = study.series, balance.trend_forecast()
+        series, inflows = study.series, balance.TREND_FORECAST
     elif forecast == "learned":
         series, inflows = study.learned_series
     else:

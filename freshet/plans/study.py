@@ -3,7 +3,6 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from freshet.concurrency import in_parallel
 from freshet.functions import clock
@@ -143,12 +142,12 @@ class Study:
 
     def projected(self, forecasts: DataFrame | None = None) -> DataFrame:
         """Every dam hour that can be projected, by the inflow's trend or the given forecasts."""
-        hours, inflow_now, forecast = self.reservoir_hours, F.col("s3"), balance.trend_forecast()
+        hours, forecast = self.reservoir_hours, balance.TREND_FORECAST
         if forecasts is not None:
             timed = hours.withColumn("ts", clock.time_of())
             hours, forecast = balance.attach_forecasts(timed, forecasts, ["damcode", "ts"])
-        states = hours.where(balance.can_project(inflow_now, forecast))
-        return balance.project(states, self.profiles, inflow_now, forecast)
+        states = hours.where(balance.can_project("s3", forecast))
+        return balance.project(states, self.profiles, "s3", forecast)
 
     @cached_property
     def assessed(self) -> DataFrame:

@@ -112,7 +112,7 @@ class LiveBoardSink(_PerDamSink):
             records = readings.join(unsettled, "damcode", "left_semi")
             states = states.unionByName(self._newest_states(records, 0).where("state IS NOT NULL"))
         projected = balance.project(
-            states.select("state.*"), self.profiles, F.col("s3"), balance.trend_forecast()
+            states.select("state.*"), self.profiles, "s3", balance.TREND_FORECAST
         )
         return with_clock_times(balance.advise_release(balance.assess(projected)))
 
@@ -121,6 +121,6 @@ class LiveBoardSink(_PerDamSink):
         grid = cleaning.dam_hourly_grid(readings, self.limits)
         age = F.col("hidx") - F.min("hidx").over(whole_series("damcode"))
         hours = reservoirs.reservoir_hours(grid, self.limits).withColumn("age", age)
-        is_complete = balance.can_project(F.col("s3"), balance.trend_forecast())
+        is_complete = balance.can_project("s3", balance.TREND_FORECAST)
         usable_hour = F.when(is_complete & (F.col("age") >= lead_in), F.col("hidx"))
         return hours.groupBy("damcode").agg(F.max_by(F.struct("*"), usable_hour).alias("state"))

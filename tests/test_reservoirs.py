@@ -41,7 +41,7 @@ def assessed(spark, states, time=JULY):
         "damcode string, hidx int, storage double, level_m double, s3 double, release_now double",
         [(code, hidx(time), 17, *state) for code, state in zip(codes, states)],
     ).withColumn("s3_d3", F.lit(0.0))
-    return balance.assess(balance.project(rows, profiles, F.col("s3"), balance.trend_forecast()))
+    return balance.assess(balance.project(rows, profiles, "s3", balance.TREND_FORECAST))
 
 
 def test_touching_the_plan_level_is_danger_but_touching_the_guide_is_not_warn(spark):
@@ -120,11 +120,11 @@ def test_curve_lookup_matches_a_scan_of_the_segments(spark):
         "i int, xs array<double>, ys array<double>, x double",
         [(index, *case) for index, case in enumerate(cases)],
     )
-    curve, x = Curve("xs", "ys"), F.col("x")
-    values = curve.with_segment(rows, "segment", x).withColumns(
+    curve = Curve("xs", "ys")
+    values = curve.with_segment(rows, "segment", "x").withColumns(
         {
-            "searched": curve.value(F.col("segment"), x),
-            "walked": curve.value_between(F.lit(0), F.size("xs") - 2, x),
+            "searched": F.expr(curve.value("segment", "x")),
+            "walked": F.expr(curve.value_between("0", "size(xs) - 2", "x")),
         }
     )
     expected = pytest.approx([scan(*case) for case in cases])
