@@ -43,7 +43,13 @@ JOBS: dict[str, Job] = {
 }
 
 # How an option's text becomes a job's argument. Arguments of other types have no option.
-_READERS = {str: str, int: int, datetime: datetime.fromisoformat, Mapping[str, str]: json.loads}
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    datetime: datetime.fromisoformat,
+    Mapping[str, str]: json.loads,
+}
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from freshet.functions.values import holds
+
 # The characters of a decimal number, with at least one digit. The cast checks their order; this
 # keeps out what a cast would also accept, such as "1d", "0x1p3", "NaN" or a leading tab.
 _DECIMAL_CHARACTERS = r"\A[ ,.+-]*+[0-9][0-9 ,.eE+-]*+\z"
@@ -19,8 +21,12 @@ def number(text: Column) -> Column:
 
 
 def has_comma(*texts: Column | str) -> Column:
-    """Whether any of the texts contains a comma; never null."""
-    return F.concat_ws("", *texts).contains(",")
+    """Whether any of the texts contains a comma; never null.
+
+    The lambda makes Spark generate the surrounding projection as many small methods. The JVM
+    compiles those far sooner than one method that parses a whole row, and they run as fast.
+    """
+    return holds(F.exists(F.array(*texts), lambda text: text.contains(",")))
 
 
 def is_blank(text: Column) -> Column:

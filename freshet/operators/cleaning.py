@@ -56,8 +56,8 @@ BAND_MARGIN = 1
 _BAND_FLAGS = {"level_m": "level_spike", "storage": "storage_spike"}
 
 
-def _timed(raw: DataFrame, name: str, time: Column) -> DataFrame:
-    return raw.withColumn(name, computed_once(time)).where(F.col(name).isNotNull())
+def _with_time(parsed: DataFrame, time: str = "hidx") -> DataFrame:
+    return parsed.withColumn(time, computed_once(F.col(time))).where(F.col(time).isNotNull())
 
 
 def _numbers(measures: Mapping[str, str]) -> list[Column]:
@@ -75,13 +75,14 @@ def dam_hour() -> Column:
 
 def parse_dam_hourly(raw: DataFrame) -> DataFrame:
     """The raw hourly dam rows that have a time, as numbers; repeats are still there."""
-    return _timed(raw, "hidx", dam_hour()).select(
+    parsed = raw.select(
         F.col("q_damcode").alias("damcode"),
-        "hidx",
+        dam_hour().alias("hidx"),
         *_numbers(DAM_HOURLY_MEASURES),
         F.col("obsrdt").contains(" 24시").alias("fix_hour24"),
         has_comma(*DAM_HOURLY_MEASURES.values()).alias("fix_comma"),
     )
+    return _with_time(parsed)
 
 
 def best_dam_readings(parsed: DataFrame) -> DataFrame:
@@ -167,14 +168,14 @@ def remove_band_spikes(hourly: DataFrame, limits: DataFrame | None = None) -> Da
 
 def clean_dam_daily(raw: DataFrame) -> DataFrame:
     """One row per dam and day that has a reading."""
-    parsed = _timed(raw, "obs_date", clock.parse_day(F.col("obsryymtde"))).select(
+    parsed = raw.select(
         F.col("q_damcode").alias("damcode"),
-        "obs_date",
+        clock.parse_day(F.col("obsryymtde")).alias("obs_date"),
         *_numbers(DAM_DAILY_MEASURES),
         has_comma(*DAM_DAILY_MEASURES.values()).alias("fix_comma"),
     )
     order = _greatest_first((*DAM_DAILY_MEASURES, "fix_comma"))
-    return keep_first(parsed, ["damcode", "obs_date"], order).select(
+    return keep_first(_with_time(parsed, "obs_date"), ["damcode", "obs_date"], order).select(
         "damcode",
         "obs_date",
         *DAM_DAILY_MEASURES,
@@ -187,15 +188,16 @@ def clean_dam_daily(raw: DataFrame) -> DataFrame:
 def parse_gauge_hourly(raw: DataFrame, kind: str) -> DataFrame:
     """The raw ``rain`` or ``level`` rows that have a time, as numbers; repeats are still there."""
     measures = GAUGE_MEASURES[kind]
-    return _timed(raw, "hidx", clock.parse_station_hour(F.col("obsrdt"))).select(
+    parsed = raw.select(
         F.col("q_stn").alias("stn"),
-        "hidx",
+        clock.parse_station_hour(F.col("obsrdt")).alias("hidx"),
         F.col("q_damcode").alias("damcode"),
         "fetched_at",
         *_numbers(measures),
         F.col("obsrdt").contains(" 24:").alias("fix_hour24"),
         has_comma(*measures.values()).alias("fix_comma"),
     )
+    return _with_time(parsed)
 
 
 def gauge_precedence(kind: str) -> tuple[str, ...]:
@@ -231,9 +233,9 @@ def clean_weather_hourly(raw: DataFrame) -> DataFrame:
     """
     rain, flag = F.col("rn"), F.col("rnqcflg")
     is_missing, is_dry = holds(flag == MISSING_FLAG), is_blank(rain) & is_blank(flag)
-    parsed = _timed(raw, "hidx", clock.parse_station_hour(F.col("tm"))).select(
+    parsed = raw.select(
         F.col("q_stn").alias("stn"),
-        "hidx",
+        clock.parse_station_hour(F.col("tm")).alias("hidx"),
         "fetched_at",
         F.when(is_dry, 0.0).when(~is_missing, number(rain)).alias("rain_mm"),
         *_numbers(WEATHER_MEASURES),
@@ -241,7 +243,8 @@ def clean_weather_hourly(raw: DataFrame) -> DataFrame:
         is_dry.alias("rain_blank_zero"),
     )
     keys = ["stn", "hidx"]
-    return keep_first(parsed, keys, _greatest_first(parsed.drop(*keys).columns)).select(
+    order = _greatest_first(parsed.drop(*keys).columns)
+    return keep_first(_with_time(parsed), keys, order).select(
         "stn",
         clock.time_of().alias("ts"),
         "hidx",

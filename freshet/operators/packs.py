@@ -60,7 +60,7 @@ def dam_summaries(
 
 def scenario_packs(series: DataFrame, forecast: Forecast) -> DataFrame:
     """Per scenario and dam, its series and its forecasts as lists in step order."""
-    predictions = {f"after{hours}": inflow for hours, inflow in forecast.items()}
+    predictions = {f"after{hours}": F.expr(inflow) for hours, inflow in forecast.items()}
     packs = series.groupBy(*SERIES_KEYS).agg(
         clock.time_of(F.min("hidx")).alias("start_ts"),
         _in_order("step", *_PACK_LISTS.values(), *named(predictions)).alias("steps"),

@@ -64,6 +64,13 @@ def make_transient_folder(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(location)
 
 
+def remove_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder early, but only if this application made it as a transient one."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.cancelDeleteOnExit(location):
+        filesystem.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     filesystem, location = _locate(spark, source)

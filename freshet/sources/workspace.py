@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from freshet.sources import files
 
 logger = logging.getLogger(__name__)
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -28,12 +33,22 @@ def _unused_name(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts as long as the application."""
+    """A new shared folder that lasts as long as its ``scratch_scope``, or else the application."""
     folder = _unused_name(spark, "scratch")
     files.make_transient_folder(spark, folder)
+    if scope := _scope.get():
+        scope.callback(files.remove_transient_folder, spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the scratch folders that this thread made inside the block."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job keeps its results: the requested folder, or else a new shared one."""
     folder = requested.rstrip("/") if requested else _unused_name(spark, "output")

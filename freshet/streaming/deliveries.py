@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from freshet.sources import files
 from freshet.sources.archive import Archive
 from freshet.sources.datasets import SCHEMAS
+from freshet.sources.workspace import scratch_scope
 
 Sink = Callable[[DataFrame, int], object]
 
@@ -47,8 +48,13 @@ def start(
     stream: DataFrame, sink: Sink, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Feed a sink ``every`` interval such as ``"1 minute"``, or by default with what is there."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            sink(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from freshet.operators import cleaning, inflow, late_rows
 from freshet.plans import collection, features, warehouse
 from freshet.plans.inflow import dam_month_slice
+from freshet.sources import files
 from freshet.sources.database import Database
 from freshet.sources.partitioned import PartitionedTable
 from freshet.sources.text_formats import write_csv, write_json_lines
+from freshet.sources.workspace import scratch_folder, scratch_scope
 from tests.builders import HOUR, JULY, column, dam_row, frame, plan, records, table, write_archive
 from tests.stated import assert_same_table
 
@@ -29,19 +31,26 @@ def test_text_formats_give_back_what_went_in(spark, tmp_path, write):
     assert records(write(rows, str(tmp_path / "rows")), "i") == records(rows, "i")
 
 
-def test_database_round_trip(spark):
+def test_database_round_trip_survives_a_task_that_wrote_twice(spark, monkeypatch):
     # The database is embedded in the test's own JVM; this keeps it from writing a log file.
     spark._jvm.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    database = Database(spark, "jdbc:derby:memory:round_trip;create=true", connections=2)
+    url = "jdbc:derby:memory:round_trip;create=true"
+    database = Database(spark, url, connections=2)
     rows = frame(
         spark,
         "text string, i int, ts timestamp_ntz",
         [(text, i, JULY) for i, text in enumerate(AWKWARD_TEXTS)],
     )
-    for _ in range(2):
-        database.write("mart", rows)
+
+    def count_after_a_repeated_task(name):
+        monkeypatch.undo()
+        rows.limit(1).write.jdbc(url, name, "append")
+        return database.count(name)
+
+    monkeypatch.setattr(database, "count", count_after_a_repeated_task)
+    database.write("mart", rows)
     assert database.count("mart") == len(AWKWARD_TEXTS)
     assert records(database.read("mart", split_by="i"), "i") == records(rows, "i")
 
@@ -62,6 +71,15 @@ def test_rebuild_stops_at_a_failure_and_a_rerun_leaves_no_stale_year(spark, tmp_
     assert [folder.name for folder in out.glob("clean_dam_hourly/year=*")] == ["year=2023"]
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, tmp_path):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    files.remove_transient_folder(spark, str(tmp_path))
+    assert inside.startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert files.exists(spark, outside) and tmp_path.exists() and not files.exists(spark, inside)
+
+
 def test_a_lookup_reads_only_its_year_and_pushes_the_dam_down(spark, study):
     december = {"start": datetime(2023, 12, 1), "end": datetime(2024, 1, 1)}
     text = plan(dam_month_slice(spark, study, **december), "formatted")
