@@ -53,7 +53,7 @@ class GaugeFileStore:
     def load(self, downloads: DataFrame) -> None:
         """Store the files that are not stored yet, and note whether they have their edge row."""
         self._add_step(
-            downloads.join(self.states(), FILE_KEYS, "left_anti"),
+            downloads.join(materialize(self.states()), FILE_KEYS, "left_anti"),
             lambda rows: rows.groupBy(*FILE_KEYS).agg(
                 F.count("*").alias("rows_before"), F.bool_or(is_edge_row()).alias("had_edge")
             ),
@@ -62,8 +62,9 @@ class GaugeFileStore:
     def patch(self, downloads: DataFrame) -> None:
         """Give each file without an edge row the earliest fetched ones among these downloads."""
         earliest, _ = split_first_downloads(materialize(downloads.where(is_edge_row())))
+        unpatched = materialize(self.states().where("edge_state = 'no_edge'"))
         self._add_step(
-            earliest.join(self.states().where("edge_state = 'no_edge'"), FILE_KEYS, "left_semi"),
+            earliest.join(unpatched, FILE_KEYS, "left_semi"),
             lambda rows: rows.groupBy(*FILE_KEYS).agg(F.count("*").alias("edge_added")),
         )
 

@@ -91,6 +91,8 @@ def fill_gaps(hourly: DataFrame, limit: int = FILL_LIMIT_HOURS) -> DataFrame:
 
 def forecast_pairs(hourly: DataFrame, horizon: int = FIRST_FORECAST_HOURS) -> DataFrame:
     """The hours with an inflow now, in both hours before and ``horizon`` hours later."""
+    if horizon < 1:
+        raise ValueError("horizon must be at least one hour")
     hours, inflow = along("damcode"), F.col("inflow")
     recent = inflow + F.lag(inflow, 1).over(hours) + F.lag(inflow, 2).over(hours)
     return hourly.select(

@@ -1,5 +1,6 @@
 """The tables that several jobs derive from one archive."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,14 @@ from freshet.operators import (
     sites,
     storms,
 )
-from freshet.sources import datasets
+from freshet.sources import datasets, files
 from freshet.sources.archive import Archive
 from freshet.sources.datasets import Dataset
 from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize, output_folder
 
+logger = logging.getLogger(__name__)
+
 
 class Study:
     """One archive and the intermediate tables built from it, each on first use.
@@ -32,6 +35,9 @@ class Study:
     """
 
     def __init__(self, spark: SparkSession, archive: str, warehouse: str | None = None) -> None:
+        for folder in filter(None, (archive, warehouse)):
+            if not files.exists(spark, folder):
+                raise FileNotFoundError(f"no such folder: {folder}")
         self.spark = spark
         self.archive = Archive(spark, archive)
         self.warehouse = Warehouse(spark, warehouse) if warehouse else None
@@ -51,6 +57,8 @@ class Study:
         """A dataset's clean table, from the warehouse if it is there."""
         if self.warehouse and self.warehouse.has(dataset.clean_table):
             return self.warehouse.read(dataset.clean_table)
+        if self.warehouse:
+            logger.warning("the warehouse has no rows of %s; cleaning anew", dataset.clean_table)
         return self.cleaned_anew(dataset)
 
     @cached_property

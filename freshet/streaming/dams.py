@@ -1,5 +1,7 @@
 """Sinks for arriving hourly dam readings: the readings themselves, storms and the live board."""
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ class DamReadingsSink:
         return sorted({bucket for _, bucket in touched})
 
 
-class _PerDamSink:
+class _PerDamSink(ABC):
     """Keeps ``table`` at a result that follows from each dam's whole record of readings.
 
     A late reading can change such a result anywhere, so it is derived anew for touched buckets.
@@ -70,8 +72,9 @@ class _PerDamSink:
             [(bucket,) for bucket in touched], self.readings.buckets.assign(result, "damcode")
         )
 
+    @abstractmethod
     def _derive(self, readings: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The result rows of the dams whose readings these are."""
 
 
 class StormSink(_PerDamSink):

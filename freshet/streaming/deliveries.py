@@ -1,11 +1,11 @@
-"""Streams of arriving Parquet files, and running them into a sink."""
+"""Streams of arriving files, and running them into a sink."""
 
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from freshet.sources import files
 from freshet.sources.archive import Archive
@@ -15,14 +15,21 @@ from freshet.sources.workspace import scratch_scope
 Sink = Callable[[DataFrame, int], object]
 
 
+def watch_files(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of the files that arrive anywhere below a folder, each once.
+
+    Files are known by their path alone. One with an old modification time still counts, and a
+    stream may go on from its checkpoint in another folder.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_deliveries(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that arrive in a folder, under the declared schema of an archive table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    """The Parquet files that arrive in a folder, under the declared schema of an archive table."""
+    return watch_files(spark, SCHEMAS[table], files_per_batch).parquet(inbox)
 
 
 def backfill(archive: Archive, table: str, inbox: str, batches: int) -> DataFrame:

@@ -13,6 +13,7 @@ from freshet.operators.tables import stack
 from freshet.sources import files
 from freshet.sources.datasets import Dataset
 from freshet.sources.lake import LAKE_DATASETS, RawLake, folder_columns
+from freshet.streaming.deliveries import watch_files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOG_SCHEMA = """
@@ -32,14 +33,9 @@ def _path_pattern(dataset: Dataset) -> str:
 
 def watch_spool(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The finished files of a spool folder as a stream of relative ``path`` and ``content``."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.json")
-    # Files are known by name, so one that arrives with an old modification time must still count.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = watch_files(spark, _FILE_SCHEMA, files_per_batch).option("pathGlobFilter", "*.json")
     path = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
-    arrived = reader.load(folder).select(path.alias("path"), "content")
+    arrived = reader.load(folder, "binaryFile").select(path.alias("path"), "content")
     return arrived.where(F.col("path").rlike("|".join(map(_path_pattern, LAKE_DATASETS))))
 
 

@@ -22,3 +22,12 @@ def test_the_database_sync_needs_a_url():
 def test_a_job_saves_its_result(spark, archive, tmp_path):
     cli.main(["top_impossible_inflows", archive, "--count", "2", "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("options", "error"),
+    [(["--warehouse", "mistyped"], FileNotFoundError), (["--horizon", "-3"], ValueError)],
+)
+def test_a_mistaken_option_stops_the_job_before_any_work(spark, archive, options, error):
+    with pytest.raises(error):
+        cli.main(["first_forecast_mart", archive, *options])

@@ -1,5 +1,6 @@
 """Streams under restarts, repeated batches and late rows. All readings are made up."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -37,6 +38,17 @@ def test_a_restarted_job_takes_only_new_files_and_keeps_the_best_reading(spark,
     assert [deliver("a", "3"), deliver("b", "7"), deliver("c", "5")] == [[3], [7], [7]]
 
 
+def test_an_inbox_continues_a_backfill_even_with_files_that_look_old(spark, tmp_path):
+    archive = write_archive(tmp_path / "archive", raw_level_hourly=[gauge_row(JULY, hourwal="1")])
+    out, late = str(tmp_path / "out"), tmp_path / "inbox/late.parquet"
+    streams.stream_upsert_level_rows(spark, archive, out)
+
+    write_table(late, "raw_level_hourly", [gauge_row(JULY, day=2, hourwal="2")])
+    os.utime(late, (JULY.timestamp(), JULY.timestamp()))
+    (row,) = records(streams.stream_upsert_level_rows(spark, archive, out, str(late.parent)))
+    assert (row["level_m"], row["n_received"]) == (2, 2)
+
+
 def test_a_batch_that_failed_after_its_upsert_counts_once(spark, tmp_path):
     inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
     sink = LevelSink(spark, str(tmp_path / "out"), table(spark, "gauge_catalog"))
