@@ -1,5 +1,7 @@
 """JSON whose shape and key spelling cannot be trusted."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,28 +13,40 @@ def utf8_text(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def is_whole_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object; never null.
+def _whole_object(text: Column) -> Column:
+    """The members of a text that is exactly one complete JSON object, as a map; else null.
 
     Spark stops reading after the first value and so overlooks whatever trails it. The text is
     therefore read as the first of two array elements, and the second has to be reached.
     """
-    seal = F.md5(text)
-    elements = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", _STRICT
-    )
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(elements, 1) == seal), F.lit(False))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
+
+    def first_if_sealed(both: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(both, 1), seal), F.get(both, 0))
+
+    elements = F.from_json(sealed, "array<map<string,string>>", _STRICT)
+    return F.transform(F.array(elements), first_if_sealed)[0]
+
+
+def is_whole_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object; never null."""
+    return _whole_object(text).isNotNull()
 
 
 def object_fields(text: Column) -> Column:
-    """A JSON object as (lower-case key, text) pairs; null for anything that is no object."""
-    return F.transform(
-        F.map_entries(F.from_json(text, "map<string,string>", _STRICT)),
-        lambda entry: F.struct(F.lower(entry["key"]).alias("key"), entry["value"].alias("text")),
-    )
+    """A whole JSON object as pairs of key and text, last first; null for anything else.
+
+    ASCII letters in the keys are put in lower case.
+    """
+
+    def pair(entry: Column) -> Column:
+        key = F.translate(entry["key"], ascii_uppercase, ascii_lowercase)
+        return F.struct(key.alias("key"), entry["value"].alias("text"))
+
+    return F.reverse(F.transform(F.map_entries(_whole_object(text)), pair))
 
 
 def field(fields: Column, key: str) -> Column:
     """The text under a lower-case key of ``object_fields``; the last one if the key repeats."""
-    matches = F.filter(fields, lambda entry: entry["key"] == key)
-    return F.try_element_at(matches, F.lit(-1))["text"]
+    return F.get(fields, F.array_position(fields["key"], key).cast("int") - 1)["text"]

@@ -41,6 +41,30 @@ LADDER = {
 _TASKS_PER_CORE = 8
 
 
+def _spelled(names: Iterable[str], horizons: Sequence[int]) -> list[str]:
+    """The distinct column names, with ``{h}`` replaced by each horizon."""
+    return list(dict.fromkeys(name.format(h=h) for name in names for h in horizons))
+
+
+def _fit_horizon(
+    training: pd.DataFrame,
+    wanted: pd.DataFrame,
+    learner: Learner,
+    input_sets: Mapping[str, Sequence[str]],
+    horizon: int,
+) -> dict[str, pd.Series]:
+    """One prediction per input set. Sets that differ only in inputs never seen share a model."""
+    change, seen = (training[f"y{horizon}"] - training["s3"]).to_numpy(), training.notna().any()
+    learned, predictions = {}, {}
+    for name, names in input_sets.items():
+        usable = tuple(column for column in _spelled(names, [horizon]) if seen[column])
+        if usable not in learned:
+            known, new = (rows[list(usable)].to_numpy(float) for rows in (training, wanted))
+            learned[usable] = learner(known, change, new)
+        predictions[f"{name}_{horizon}"] = wanted["s3"] + learned[usable]
+    return predictions
+
+
 def predict(
     hours: DataFrame,
     learner: Learner,
@@ -56,30 +80,17 @@ def predict(
     and one prediction per input set, null without enough training rows. In a column name, ``{h}``
     stands for the horizon. A group is one dam's hours, so the calendar bounds it.
     """
-
-    def spelled(names: Iterable[str], some: Sequence[int] = horizons) -> list[str]:
-        return list(dict.fromkeys(name.format(h=h) for name in names for h in some))
-
-    shown = spelled((*keys, "hidx", "s3", "y{h}", *kept))
-    inputs = spelled(name for names in input_sets.values() for name in names)
-    outputs = spelled(f"{name}_{{h}}" for name in input_sets)
+    shown = _spelled((*keys, "hidx", "s3", "y{h}", *kept), horizons)
+    inputs = _spelled((name for names in input_sets.values() for name in names), horizons)
+    outputs = _spelled((f"{name}_{{h}}" for name in input_sets), horizons)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("hidx")
         wanted, predictions = group[~group["is_training"]], dict.fromkeys(outputs, np.nan)
         for h in horizons:
             training = group[group["is_training"] & group[f"y{h}"].notna()]
-            if len(training) < min_training_rows:
-                continue
-            change, seen = (training[f"y{h}"] - training["s3"]).to_numpy(), training.notna().any()
-            # Input sets that differ only in inputs that this dam never had are the same model.
-            learned = {}
-            for name, names in input_sets.items():
-                usable = tuple(column for column in spelled(names, [h]) if seen[column])
-                if usable not in learned:
-                    known, new = (rows[list(usable)].to_numpy(float) for rows in (training, wanted))
-                    learned[usable] = learner(known, change, new)
-                predictions[f"{name}_{h}"] = wanted["s3"] + learned[usable]
+            if len(training) >= min_training_rows:
+                predictions |= _fit_horizon(training, wanted, learner, input_sets, h)
         return wanted[shown].assign(**predictions)
 
     schema = StructType(

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.concurrency import for_each
-from freshet.operators import downloads, quality, responses
+from freshet.operators import archiving, downloads, quality, responses
 from freshet.operators.gauge_files import GaugeFileStore
 from freshet.operators.ingest_log import FILE_KEYS
 from freshet.operators.tables import stack, stack_labelled
 from freshet.plans.study import Source, Study, open_output
 from freshet.sources import bundles, datasets, files
+from freshet.sources.archive import Archive
 from freshet.sources.datasets import Dataset
 from freshet.sources.landing import restore_area
 from freshet.sources.text_formats import write_json_lines
@@ -59,6 +60,25 @@ def read_bundle_tables(
     return shelf.row_counts(verified)
 
 
+def archive_raw_bundles(
+    spark: SparkSession, source: Source, out: str | None = None, bundle_folder: str | None = None
+) -> DataFrame:
+    """Load the bundles, and turn the whole shelf into ``<out>/archive`` for other jobs to read.
+
+    Returns the rows of each table of that archive.
+    """
+    store = open_output(spark, out)
+    load_raw_bundles(spark, source, store.root, bundle_folder)
+    tables = archiving.archive_tables(bundles.Shelf(spark, store.path("shelf")))
+    archive = Archive(spark, store.path("archive"))
+
+    def keep(name: str) -> DataFrame:
+        tables[name].hint("rebalance").write.parquet(archive.path(name), mode="overwrite")
+        return archive.table(name).agg(F.count("*").alias("n_rows"))
+
+    return stack_labelled("table_name", for_each(spark, tables, keep))
+
+
 def ingest_spool_stream(
     spark: SparkSession,
     source: Source,
@@ -119,8 +139,8 @@ def check_raw_tables(spark: SparkSession, source: Source, out: str | None = None
 
 def patch_edge_rows(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
     """Store each gauge file's first download, then append its last-hour row if that came late."""
-    raw = Study.of(spark, source).archive.raw_tables(datasets.GAUGE_DATASETS)
-    rows = stack(downloads.with_file_keys(dataset, table) for dataset, table in raw.items())
+    raw = Study.of(spark, source).archive.raw_on_all_cores
+    rows = stack(downloads.with_file_keys(each, raw(each)) for each in datasets.GAUGE_DATASETS)
     first, _ = downloads.split_first_downloads(rows)
     store = GaugeFileStore(spark, open_output(spark, out).path("gauge_files"))
     store.load(first)

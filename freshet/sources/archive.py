@@ -1,7 +1,5 @@
 """The archive: a folder with one Parquet file or folder per raw table, list and log."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from freshet.sources import files
@@ -42,9 +40,9 @@ class Archive:
         """The raw rows of a dataset."""
         return self.table(dataset.raw_table)
 
-    def raw_tables(self, datasets: Iterable[Dataset] = DATASETS) -> dict[Dataset, DataFrame]:
-        """The raw rows of several datasets."""
-        return {dataset: self.raw(dataset) for dataset in datasets}
+    def raw_tables(self) -> dict[Dataset, DataFrame]:
+        """The raw rows of every dataset."""
+        return {dataset: self.raw(dataset) for dataset in DATASETS}
 
     def raw_on_all_cores(self, dataset: Dataset) -> DataFrame:
         """The raw rows, for work that costs much more per row than reading it.

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions.json_text import field, is_whole_object, object_fields
+from freshet.functions.json_text import field, object_fields
 from freshet.functions.values import holds, or_zero
 from freshet.operators.skew import with_group_value
 from freshet.sources import blobs, files
@@ -132,10 +132,8 @@ class Shelf:
 
     @cached_property
     def _records(self) -> DataFrame:
-        line = F.col("line")
-        return read_lines(self.spark, self.root, ["table", "bundle"]).select(
-            "table", "bundle", object_fields(F.when(is_whole_object(line), line)).alias("fields")
-        )
+        lines = read_lines(self.spark, self.root, ["table", "bundle"])
+        return lines.select("table", "bundle", object_fields(F.col("line")).alias("fields"))
 
     def _with_columns(self, wanted: Column, columns: tuple[str, ...]) -> DataFrame:
         fields = F.col("fields")

@@ -27,10 +27,12 @@ class Dataset:
 
     @property
     def raw_table(self) -> str:
+        """The dataset's table in an archive."""
         return f"raw_{self.name}"
 
     @property
     def clean_table(self) -> str:
+        """The dataset's table in a warehouse."""
         return f"clean_{self.name}"
 
     @property

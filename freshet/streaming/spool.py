@@ -1,5 +1,6 @@
 """From the spool folder, where collectors drop one JSON document per file, into the raw lake."""
 
+import logging
 import uuid
 from functools import partial
 
@@ -15,6 +16,8 @@ from freshet.sources.datasets import Dataset
 from freshet.sources.lake import LAKE_DATASETS, RawLake, folder_columns
 from freshet.streaming.deliveries import watch_files
 
+logger = logging.getLogger(__name__)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LOG_SCHEMA = """
     run_id string, dataset string, files bigint, unreadable bigint, lines bigint, bytes_in bigint,
@@ -102,6 +105,7 @@ class SpoolSink:
             writes["unreadable"] = lambda: aside.parquet(folder, mode="overwrite")
         in_parallel(self.spark, writes)
         figures.write.json(f"{self.root}/log/batch={batch_id}", mode="overwrite")
+        logger.info("spool batch %d: %s", batch_id, list(tallies.values()))
 
     def _figures(self, documents: DataFrame) -> DataFrame:
         written = F.aggregate(
@@ -137,11 +141,12 @@ class SpoolSink:
     def _items(self, dataset: Dataset) -> DataFrame:
         folders = folder_columns(dataset)
         item = F.concat(F.lit("{"), F.regexp_extract("line", _LINE_PATTERN, 2))
-        return self.lake.read_lines(dataset).select(
+        lines = self.lake.read_lines(dataset).withColumn("fields", object_fields(F.col("line")))
+        return lines.select(
             F.format_string(f"{dataset.name}/%s.json", F.concat_ws("_", *folders)).alias("path"),
             F.regexp_extract("line", _LINE_PATTERN, 1).cast("int").alias("item_no"),
             F.lit(dataset.name).alias("dataset"),
             *folders,
-            field(object_fields(F.col("line")), dataset.time_column).alias("time_text"),
+            field(F.col("fields"), dataset.time_column).alias("time_text"),
             item.alias("item_json"),
         )

@@ -83,12 +83,14 @@ def test_facility_names(spark):
 def test_only_one_complete_object_is_whole_json(spark):
     whole = ["{}", ' {"a": [1, {"b": null}]}\n']
     broken = ["", "[]", '"{}"', '{"a": 1', "{} x", "{}{}", "{},{}", '{},"x"]', "{'a': 1}", None]
+    broken += ["null", "1", "[{}]", '""', '{"a": [1}', '{"a": "b', '{"a":']
     cases = dict.fromkeys(whole, True) | dict.fromkeys(broken, False)
     assert_reads(spark, json_text.is_whole_object, cases)
 
 
 def test_json_fields_match_in_any_case_and_come_as_text(spark):
     cases = {'{"stnId": 108}': "108", '{"STNID": ""}': "", '{"stnid": null}': None, "[1]": None}
+    cases |= {'{"stnid": 1, "stnId": 2}': "2", '{"other": 1}': None}
     assert_reads(spark, lambda text: json_text.field(json_text.object_fields(text), "stnid"), cases)
 
 

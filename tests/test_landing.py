@@ -14,7 +14,8 @@ import pytest
 from freshet.operators import downloads, responses
 from freshet.operators.gauge_files import GaugeFileStore
 from freshet.plans import landing
-from freshet.plans.warehouse import clean_lake_report
+from freshet.plans.sites import dam_directory
+from freshet.plans.warehouse import clean_lake_report, clean_rain_hourly
 from freshet.sources import datasets
 from freshet.sources.landing import restore_area
 from freshet.streaming.spool import SpoolSink
@@ -122,6 +123,34 @@ def test_only_sound_bundles_reach_the_shelf(spark, small_archive, tmp_path):
     assert contents_of(out / "shelf") == shelf
 
 
+def test_bundles_become_an_archive_that_other_jobs_read(spark, tmp_path):
+    def packed(*rows):
+        return gzip.compress("".join(json.dumps(row, default=str) + "\n" for row in rows).encode())
+
+    readings = [gauge_row(datetime(2023, 7, 1), stn, hourrf="1,000") for stn in ("007", "008")]
+    trial = {"q_damcode": "0100", "excllncobsrvtcode": "008", "obsrvtNm": "가시험소"}
+    source = put(
+        tmp_path / "bundles",
+        {
+            "b1/MANIFEST.tsv": b"",
+            "b1/meta/dam_codes.jsonl.gz": packed({"damcode": "0100", "damnm": "하"}),
+            "b1/rain_hourly/a.jsonl.gz": packed(*readings, "no object"),
+            "b2/MANIFEST.tsv": b"",
+            "b2/meta/dam_codes.jsonl.gz": packed({"damcode": "0100", "damnm": "가댐"}),
+            "b2/meta/dam_specs.jsonl.gz": packed({"damNm": "가", "hg": 9}, {"damNm": "가", "hg": 2}),
+            "b2/meta/stations_rain.jsonl.gz": packed(trial, trial),
+        },
+    )
+    counts = records(landing.archive_raw_bundles(spark, source, str(tmp_path), source))
+    filled = {row["table_name"]: row["n_rows"] for row in counts if row["n_rows"]}
+    assert filled == {"raw_rain_hourly": 2, "dam_codes": 1, "dam_specs": 2, "gauge_catalog": 1}
+
+    (reading,) = records(clean_rain_hourly(spark, str(tmp_path / "archive")))
+    assert (reading["stn"], reading["rain_mm"]) == ("007", 1000)
+    (dam,) = records(dam_directory(spark, str(tmp_path / "archive")))
+    assert (dam["damnm"], dam["height_m"]) == ("가댐", 2)
+
+
 def test_an_empty_landing_folder_gives_no_rows(spark, tmp_path):
     archive = write_archive(tmp_path)
     assert landing.read_bundle_tables(spark, archive).isEmpty()
