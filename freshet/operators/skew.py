@@ -32,6 +32,7 @@ def with_group_value(
     )
     by_size = groups.orderBy(F.desc("_size")).select(*keys, F.col("_value").alias("_large"))
     marked = rows.join(F.broadcast(by_size.limit(largest)), keys, "left")
+    # Every group lies in lane -1. Rows that have their value take other lanes and match nothing.
     lane = F.when(F.col("_large").isNull(), -1).otherwise(F.spark_partition_id())
     joined = marked.withColumn("_lane", lane).join(groups, [*keys, "_lane"], "left")
     return joined.select(*rows.columns, F.coalesce("_large", "_value")[name].alias(name))

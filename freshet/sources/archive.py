@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from freshet.sources import files
 from freshet.sources.datasets import DATASETS, SCHEMAS, Dataset
 
-# Spark gives a scan task at least this many bytes.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this size per core, Spark leaves cores without a scan task. The upper limit is what one scan
+# task may read anyway, so dealing such a table out unevenly can do no harm.
+_SMALL_BYTES_PER_CORE = 2 << 20
+_SMALL_BYTES_AT_MOST = 128 << 20
 
 
 class Archive:
@@ -51,6 +53,6 @@ class Archive:
         small to occupy every core is dealt out first; a larger one is not shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        if self.size(dataset.raw_table) >= cores * _SMALLEST_SPLIT_BYTES // 2:
+        if self.size(dataset.raw_table) >= min(cores * _SMALL_BYTES_PER_CORE, _SMALL_BYTES_AT_MOST):
             return self.raw(dataset)
         return self.raw(dataset).repartition(cores, dataset.time_column, "fetched_at")

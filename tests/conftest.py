@@ -16,6 +16,7 @@ from freshet.cli import JOBS
 from freshet.plans.study import Study
 from freshet.plans.warehouse import rebuild_warehouse
 from freshet.session import build_session
+from tests.builders import write_archive
 from tests.junk import write_junk_archive
 from tests.stated import StatedResults
 
@@ -115,3 +116,13 @@ def junk_result(
     study = Study(spark, junk_archive)
     with _job_results(study, outputs / "junk", _selected_jobs(request)) as results:
         yield results
+
+
+@pytest.fixture(scope="session")
+def empty_result(
+    spark: SparkSession, outputs: Path, request: pytest.FixtureRequest
+) -> Iterator[JobResults]:
+    """A job's result on an archive whose tables have no rows, by its name."""
+    study = Study(spark, write_archive(outputs / "empty_archive"))
+    with _job_results(study, outputs / "empty", _selected_jobs(request)) as results:
+        yield results

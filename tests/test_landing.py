@@ -151,12 +151,6 @@ def test_bundles_become_an_archive_that_other_jobs_read(spark, tmp_path):
     assert (dam["damnm"], dam["height_m"]) == ("가댐", 2)
 
 
-def test_an_empty_landing_folder_gives_no_rows(spark, tmp_path):
-    archive = write_archive(tmp_path)
-    assert landing.read_bundle_tables(spark, archive).isEmpty()
-    assert landing.ingest_spool_stream(spark, archive).isEmpty()
-
-
 def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
     paths = ["spool/a/b.json", "spool/../escaped", "spool//twice", "bundle/c"]
     rows = table(spark, "landing_files", [{"file_path": p, "payload": b"x"} for p in paths])
