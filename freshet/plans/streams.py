@@ -38,12 +38,13 @@ def _run(
     batches: int,
 ) -> AnySink:
     spark, archive = study.spark, study.archive
-    sink = make_sink(spark, root, buckets=buckets_for(archive.size(table)))
+    history_bytes = archive.size(table) if archive.has(table) else 0
+    sink = make_sink(spark, root, buckets=buckets_for(history_bytes))
     if inbox:
         stream = deliveries.read_deliveries(spark, inbox, table)
     else:
         stream = deliveries.backfill(archive, table, f"{root}/inbox", batches)
-    deliveries.catch_up(stream, sink, f"{root}/checkpoint")
+    deliveries.catch_up(stream, sink, deliveries.checkpoint_of(spark, root))
     return sink
 
 

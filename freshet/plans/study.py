@@ -98,7 +98,7 @@ class Study:
     @cached_property
     def weather_hours(self) -> DataFrame:
         """The weather near every located dam, for every hour of its record."""
-        readings = cleaning.parse_dam_hourly(self.archive.raw(datasets.DAM_HOURLY))
+        readings = cleaning.parse_dam_hourly(self.archive.raw_on_all_cores(datasets.DAM_HOURLY))
         return features.weather_features(
             features.record_spans(readings), self.station_links, self.clean(datasets.WEATHER_HOURLY)
         )

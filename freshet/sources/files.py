@@ -1,7 +1,7 @@
 """Folder listings, markers and small documents on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,20 +55,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that must be new, and have it removed when the application ends."""
+def make_transient_folder(spark: SparkSession, folder: str) -> Callable[[], None]:
+    """Create a folder that must be new, and have it removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     filesystem, location = _locate(spark, folder)
     if filesystem.exists(location):
         raise FileExistsError(folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
 
+    def remove() -> None:
+        if filesystem.cancelDeleteOnExit(location):
+            filesystem.delete(location, True)
 
-def remove_transient_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder early, but only if this application made it as a transient one."""
-    filesystem, location = _locate(spark, folder)
-    if filesystem.cancelDeleteOnExit(location):
-        filesystem.delete(location, True)
+    return remove
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -35,9 +35,9 @@ def _unused_name(spark: SparkSession, purpose: str) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts as long as its ``scratch_scope``, or else the application."""
     folder = _unused_name(spark, "scratch")
-    files.make_transient_folder(spark, folder)
+    remove = files.make_transient_folder(spark, folder)
     if scope := _scope.get():
-        scope.callback(files.remove_transient_folder, spark, folder)
+        scope.callback(remove)
     return folder
 
 

@@ -65,6 +65,21 @@ def start(
     return writer.trigger(**trigger).start()
 
 
+def checkpoint_of(spark: SparkSession, root: str) -> str:
+    """The checkpoint folder of the stream that fills ``root``.
+
+    Sinks know a batch by its number. A new checkpoint would count from 0 again and have its
+    batches taken for old ones, so a folder that has lost its checkpoint is refused.
+    """
+    checkpoint, started = f"{root}/checkpoint", f"{root}/_started"
+    if not files.exists(spark, started):
+        files.make_folder(spark, checkpoint)
+        files.write_text(spark, started, "")
+    elif not files.exists(spark, checkpoint):
+        raise FileNotFoundError(f"{root} has lost its checkpoint; start again in a new folder")
+    return checkpoint
+
+
 def catch_up(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
     """Feed a sink everything that has arrived since the checkpoint, then stop."""
     start(stream, sink, checkpoint).awaitTermination()

@@ -53,9 +53,11 @@ def _lake_line(item: Column, index: Column) -> Column:
 
 def _lake_lines(text: Column) -> Column:
     """One line per item of a document; null if it is not a whole object with an items array."""
-    items = F.from_json(text, "items array<variant>")["items"]
-    lines = F.transform(items, lambda item, index: _lake_line(F.to_json(item), index))
-    return F.when(is_whole_object(text), lines)
+    # Variants keep every kind of item as JSON, but refuse an object that repeats a key.
+    typed = F.from_json(text, "items array<variant>")["items"]
+    plain = F.from_json(text, "items array<string>")["items"]
+    items = F.coalesce(F.transform(typed, lambda item: F.to_json(item)), plain)
+    return F.when(is_whole_object(text), F.transform(items, _lake_line))
 
 
 class SpoolSink:

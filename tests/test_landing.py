@@ -189,7 +189,8 @@ def test_spool_takes_each_file_once_across_restarts(spark, tmp_path):
         },
     )
     assert landing.ingest_spool_stream(spark, archive, str(out), spool, 1).count() == 3
-    put(tmp_path / "spool", {"dam_daily/0100_2023.json": document({"obsryymtde": "2023-07-01"})})
+    repeats_a_key = b'{"items": [{"rf": 1, "rf": 2, "obsryymtde": "2023-07-01"}]}'
+    put(tmp_path / "spool", {"dam_daily/0100_2023.json": repeats_a_key})
     items = landing.ingest_spool_stream(spark, archive, str(out), spool)
     lake = records(items, "dataset", "item_no")
     assert [(row["damcode"], row["station"], row["item_no"]) for row in lake] == [

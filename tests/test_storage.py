@@ -75,7 +75,8 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark, tmp_path):
     outside = scratch_folder(spark)
     with scratch_scope():
         inside = scratch_folder(spark)
-    files.remove_transient_folder(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        files.make_transient_folder(spark, str(tmp_path))
     assert inside.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert files.exists(spark, outside) and tmp_path.exists() and not files.exists(spark, inside)
 

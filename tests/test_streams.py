@@ -128,5 +128,13 @@ def test_log_order_not_arrival_decides_which_patches_count(spark, tmp_path):
     assert arrive(2, day=7, n_rows=20) == (3, 20)
 
 
+def test_a_table_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+    checkpoint = deliveries.checkpoint_of(spark, str(tmp_path))
+    assert deliveries.checkpoint_of(spark, str(tmp_path)) == checkpoint
+    os.rmdir(checkpoint)
+    with pytest.raises(FileNotFoundError):
+        deliveries.checkpoint_of(spark, str(tmp_path))
+
+
 def test_the_first_bucket_count_stays(spark, tmp_path):
     assert [Buckets(spark, str(tmp_path), count).count for count in (6, 9)] == [6, 6]
