@@ -49,6 +49,18 @@ def test_an_inbox_continues_a_backfill_even_with_files_that_look_old(spark, tmp_
     assert (row["level_m"], row["n_received"]) == (2, 2)
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+    archive = write_archive(tmp_path / "archive", without=["raw_level_hourly"])
+    for day in range(1, 7):
+        part = tmp_path / f"archive/raw_level_hourly.parquet/{day}.parquet"
+        write_table(part, "raw_level_hourly", [gauge_row(JULY, day=day, hourwal=str(day))])
+
+    (row,) = records(streams.stream_upsert_level_rows(spark, archive, str(tmp_path)))
+    assert (row["level_m"], row["n_received"]) == (6, 6)
+    assert not (tmp_path / "live_levels/inbox").exists()
+    assert len(list(tmp_path.glob("live_levels/checkpoint/commits/[0-9]*"))) == 3
+
+
 def test_a_batch_that_failed_after_its_upsert_counts_once(spark, tmp_path):
     inbox, checkpoint = tmp_path / "inbox", str(tmp_path / "checkpoint")
     sink = LevelSink(spark, str(tmp_path / "out"), table(spark, "gauge_catalog"))
