@@ -16,12 +16,19 @@ SLICE_BYTES = 4 << 20
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def _lengths(values: pa.Array) -> np.ndarray:
+    """The length of each text or list, or of the first field of each struct."""
+    if pa.types.is_struct(values.type):
+        return _lengths(values.field(0))
+    length_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return length_of(values).fill_null(0).to_numpy()
+
+
 def in_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut batches of texts or lists between rows, so that working arrays stay small."""
+    """Cut batches between rows, so that working arrays stay small."""
     for values in batches:
-        length_of = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-        lengths = length_of(values).fill_null(0).to_numpy()
-        firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // SLICE_BYTES, prepend=-1))
+        slices = offsets_of(_lengths(values))[:-1] // SLICE_BYTES
+        firsts = np.flatnonzero(np.diff(slices, prepend=-1))
         for start, stop in pairwise([*firsts, len(values)]):
             yield values[start:stop]
 

@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.values import holds
-from freshet.llm import bpe, language, masked_lm, mixing, neighbours, quality_rules, token_counts
-from freshet.llm.corpus import read_documents, read_embeddings
+from freshet.llm import (
+    bpe,
+    jaccard_join,
+    language,
+    line_dedup,
+    masked_lm,
+    mixing,
+    neighbours,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+)
+from freshet.llm.corpus import read_documents, read_embeddings, words_of
 from freshet.sources.workspace import materialize
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
@@ -62,6 +73,12 @@ def quality_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.ablate(_stored_ledger(spark, folder))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that equal or resemble an earlier one in the corpus."""
+    deduplicated = line_dedup.dedup_lines(read_documents(spark, folder))
+    return deduplicated.select("doc_id", "n_lines", "n_removed", "text")
+
+
 def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``ids``, their number, and checksums of the ids and of the decoded text."""
     codec = bpe.prepare_codec(docs, _tokenizer_file(BYTE_BPE_FILE, tokenizer_dir))
@@ -79,6 +96,13 @@ def bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     return token_digests(read_documents(spark, folder), tokenizer_dir).drop("ids")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 35 words or more that occurs twice, and report what each text keeps."""
+    cut = substring_dedup.remove_repeats(read_documents(spark, folder), min_words=35)
+    kept = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
+    return cut.select("doc_id", "n_words", "n_removed", kept.alias("kept_sha256"))
+
+
 def training_mix(docs: DataFrame, keep_unused: bool = False) -> DataFrame:
     """150 % of the corpus, with sources weighing 5, 2 and 1 in turn and none used over twice."""
     plan = mixing.plan_mix(docs, mixing.weights_in_turn([5, 2, 1]), total_rate=1.5, max_rate=2)
@@ -99,3 +123,10 @@ def nearest_embeddings(spark: SparkSession, folder: str, factor: float = 2.0) ->
     vectors = read_embeddings(spark, folder)
     queries = vectors.where(F.col("vec_id") % 100 == 0)
     return neighbours.nearest_neighbours(neighbours.build_index(vectors), queries, 10, factor)
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that a similarity of 0.85 in four-word shingles links."""
+    settings = jaccard_join.Settings(shingle_words=4, min_percent=85)
+    grouped = jaccard_join.with_components(read_documents(spark, folder), settings)
+    return grouped.select("doc_id", "n_shingles", "component_id")
