@@ -71,3 +71,13 @@ def with_lookup(
 def document_key() -> dict[str, Column]:
     """What tells documents apart: the id, and a checksum in case several texts share an id."""
     return {"doc_id": F.col("doc_id").cast("long"), "checksum": F.hash("text")}
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``document_key`` and whole ``text``, ready to be exploded into many rows.
+
+    Generated code would otherwise put off the checksum, and compute it anew for each of them.
+    """
+    key = document_key()
+    checksum = computed_once(key["checksum"]).alias("checksum")
+    return docs.select(key["doc_id"].alias("doc_id"), checksum, whole_text().alias("text"))

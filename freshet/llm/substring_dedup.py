@@ -22,6 +22,7 @@ from freshet.functions.values import computed_once
 from freshet.llm.batches import batched, bytes_of, offsets_of, record, strings_of
 from freshet.llm.corpus import (
     document_key,
+    keyed_texts,
     unused_name,
     whole_text,
     with_fields,
@@ -37,8 +38,7 @@ from freshet.sources.workspace import materialize
 def _joined_seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """The seeds whose anchor occurs more than once in the corpus."""
     winnow = partial(find_seeds, window_words=min_words, anchor_words=anchor_words)
-    per_text = batched(lambda: winnow, SEEDS_TYPE, whole_text()).alias("seeds")
-    seeded = docs.select(*named(document_key()), per_text)
+    seeded = keyed_texts(docs).withColumn("seeds", batched(lambda: winnow, SEEDS_TYPE, F.col("text")))
     seeds = materialize(seeded.select(*document_key(), F.inline_outer("seeds")))
     counts = seeds.groupBy("anchor").agg(F.sum("copies").alias("copies"))
     return seeds.join(materialize(counts.where(F.col("copies") > 1)), "anchor", "left_semi")
