@@ -10,12 +10,14 @@ Everything here runs on Spark's built-in functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.functions.values import computed_once
-from freshet.llm.corpus import document_key, unused_name, whole_text, with_lookup
+from freshet.llm.corpus import document_key, keyed_texts, unused_name, whole_text, with_lookup
 from freshet.llm.staging import staged
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named
@@ -24,7 +26,7 @@ from freshet.sources.workspace import materialize
 _BLANKS = " \t\x0b\x0c\r"
 # Updating an aggregate costs several times as much as a hash, so a row carries several shingles.
 _SHINGLES_PER_ROW = 8
-_PARITY_WORDS = 32
+_PARITY_WORDS = [f"parity_{number}" for number in range(16)]
 
 
 @dataclass(frozen=True)
@@ -40,52 +42,88 @@ class Settings:
     bands: int = 8
     rows: int = 4
 
+    def __post_init__(self) -> None:
+        if self.bands * self.rows not in (2, 4, 8, 16, 32, 64):
+            raise ValueError("bands times rows must be a power of two from 2 to 64")
 
-def _content(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
 
+def _content(line: Column) -> Column:
+    """The line without blanks at its ends. Trimming scans a whole line, so most lines skip it."""
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Each line that is not blank: its ``place`` in the corpus, trimmed ``line`` and hash ``key``."""
-    split = docs.select(*named(document_key()), F.posexplode(F.split(whole_text(), "\n")))
-    place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "checksum", "pos")
-    lines = split.select(place.alias("place"), _content("col").alias("line"))
-    return lines.where(F.col("line") != "").withColumn("key", F.xxhash64("line"))
+
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct non-blank ``line``: its hash ``key``, its ``count`` and its first place."""
+    split = keyed_texts(docs).select(*document_key(), F.posexplode(F.split("text", "\n")))
+    lines = split.withColumn("line", computed_once(_content(F.col("col")))).where("line <> ''")
+    distinct = lines.groupBy(F.xxhash64("line").alias("key")).agg(
+        F.count("*").alias("count"), F.min(_place()).alias("place"), F.min("line").alias("line")
+    )
+    return distinct.select("key", "count", "place.doc_id", "place.checksum", "place.pos", "line")
+
+
+def _place() -> Column:
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), *document_key(), "pos")
 
 
-def _band_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The ``buckets`` of each distinct line, one for each band of its MinHash signature.
+def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Replace each ``line`` by its ``buckets``, one for each band of its MinHash signature.
 
-    Each value of a signature is the least shingle hash after XOR with one mask. The masks are spread
-    evenly over the hash range, and those of one band lie far apart, so they pick distinct shingles.
+    Every shingle is hashed once. The hash range is cut into one bin per value of the signature, and
+    a value is the least hash in its bin, or in the nearest bin that has any. The bins of one band
+    lie far apart, so that even a short line has several shingles in each band.
     """
+    carried, width = lines.drop("line").columns, 2 * settings.shingle_chars
     # In UTF-16, a shingle is found by its offset without counting the characters before it.
-    width = 2 * settings.shingle_chars
-    units = lines.select("key", computed_once(F.encode("line", "UTF-16LE")).alias("units"))
+    units = lines.select(*carried, computed_once(F.encode("line", "UTF-16LE")).alias("units"))
     ended = units.withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
     starts = F.sequence(F.lit(1), "last", F.lit(2 * _SHINGLES_PER_ROW))
     hashes = {
         f"hash_{step}": F.hash(F.substring("units", F.least(F.col("at") + 2 * step, "last"), width))
         for step in range(_SHINGLES_PER_ROW)
     }
-    hashed = ended.withColumn("at", F.explode(starts)).select("key", *named(hashes))
+    hashed = ended.withColumn("at", F.explode(starts)).select(*carried, *named(hashes))
 
-    size = settings.bands * settings.rows
-    masks = [(number << 32) // size - (1 << 31) for number in range(size)]
-    signature = [
-        F.min(F.least(*(F.col(name).bitwiseXOR(mask) for name in hashes))) for mask in masks
-    ]
+    n_bins = settings.bands * settings.rows
+    shift = 33 - n_bins.bit_length()
+    hit_bins = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {shift}))" for name in hashes)
+
+    def least_in(number: int) -> Column:
+        """XOR moves the bin to the bottom of the range. Rows without a hash in it are skipped."""
+        mask = (number << shift) - (1 << 31)
+        moved = ", ".join(f"{name} ^ {mask}" for name in hashes)
+        return F.expr(f"min(least({moved})) FILTER (WHERE getbit(hit_bins, {number}) = 1)")
+
+    minima = hashed.withColumn("hit_bins", F.expr(hit_bins)).groupBy(*carried).agg(
+        *(least_in(number).alias(f"bin_{number}") for number in range(n_bins))
+    )
+    signature = [f"bin_{number}" for number in range(n_bins)]
+    for step in range(32 - shift):
+        filled = (f"nvl({own}, bin_{n ^ 1 << step}) AS {own}" for n, own in enumerate(signature))
+        minima = minima.selectExpr(*carried, *filled)
     buckets = (
         F.xxhash64(F.lit(band), *signature[band :: settings.bands]) for band in range(settings.bands)
     )
-    return hashed.groupBy("key").agg(F.array(*buckets).alias("buckets"))
+    return minima.select(*carried, F.array(*buckets).alias("buckets"))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The ``bucket`` and ``key`` of the lines that are not alone in a bucket."""
     entries = signed.select(F.explode("buckets").alias("bucket"), "key")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    return entries.join(materialize(shared), "bucket", "left_semi")
+    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    return entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
+
+
+def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``key``, ``count`` and ``line`` of some lines, fetched from their first places."""
+    requests = candidates.groupBy(*document_key()).agg(
+        F.collect_list(F.struct("key", "count", "pos")).alias("requests")
+    )
+    texts = with_lookup(docs, document_key(), requests, "found").where(F.isnotnull("found"))
+    split = texts.select("found.requests", computed_once(F.split(whole_text(), "\n")).alias("lines"))
+    line = _content(F.col("lines")[F.col("pos")]).alias("line")
+    return split.select("lines", F.inline("requests")).select("key", "count", line).distinct()
 
 
 def _shingles(line: str, settings: Settings) -> Column:
@@ -110,28 +148,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
 
 
 def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each line with the most frequent line of its bucket, which is likely the original."""
+    """Each line with the pivot that it meets most often.
+
+    A bucket's pivot is its most frequent line, which is likely the original.
+    """
     counted = members.join(texts.select("key", "count"), "key")
-    pivots = counted.groupBy("bucket").agg(F.max(F.struct("count", "key"))["key"].alias("other"))
-    return members.join(pivots, "bucket")
+    pivots = counted.groupBy("bucket").agg(F.max(F.struct("count", "key")).alias("pivot"))
+    meetings = members.join(pivots, "bucket").where(F.col("key") != F.col("pivot.key"))
+    closest = F.max(F.struct("count", "pivot"))["pivot"]["key"]
+    return meetings.groupBy("key", "pivot").count().groupBy("key").agg(closest.alias("other"))
 
 
 def _parities(texts: DataFrame, settings: Settings) -> DataFrame:
-    """Each line's number of shingles, and a bitmap in which every shingle flips one bit.
+    """Each line's ``size`` in shingles, and a bitmap in which every shingle flips one bit.
 
     Two bitmaps differ in no more bits than the lines differ in shingles.
     """
-    hashes = texts.select("key", F.explode(_shingles("line", settings)).alias("shingle"))
-    bits = hashes.select(
-        "key",
-        F.pmod(F.shiftright(F.hash("shingle"), 6), F.lit(_PARITY_WORDS)).alias("word"),
-        F.expr("shiftleft(1L, hash(shingle) & 63)").alias("bit"),
+    shingles = texts.select("key", F.explode(_shingles("line", settings)).alias("shingle"))
+    word = F.pmod(F.shiftright(F.hash("shingle"), 6), F.lit(len(_PARITY_WORDS))).alias("word")
+    words = shingles.groupBy("key", word).agg(
+        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, hash(shingle) & 63)) AS bits")
     )
-    words = (
-        F.bit_xor(F.when(F.col("word") == word, F.col("bit")).otherwise(0))
-        for word in range(_PARITY_WORDS)
-    )
-    return bits.groupBy("key").agg(F.count("*").alias("size"), F.array(*words).alias("parity"))
+    side_by_side = {
+        name: F.bit_xor(F.when(F.col("word") == number, F.col("bits")).otherwise(0))
+        for number, name in enumerate(_PARITY_WORDS)
+    }
+    return words.groupBy("key").agg(F.sum("size").alias("size"), *named(side_by_side))
 
 
 def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
@@ -151,10 +193,8 @@ def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) ->
     parities = _parities(texts.join(unsettled, "key", "left_semi"), settings)
     lines = materialize(unsettled.join(parities, "key"))
     strays, others = lines.where("is_stray").alias("a"), lines.alias("b")
-    differences = sum(
-        F.bit_count(F.get("a.parity", word).bitwiseXOR(F.get("b.parity", word)))
-        for word in range(_PARITY_WORDS)
-    )
+    differences = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _PARITY_WORDS)
+    differences = F.greatest(differences, F.abs(F.col("a.size") - F.col("b.size")))
     sizes, percent = F.col("a.size") + F.col("b.size"), settings.min_percent
     return (
         strays.join(others, "bucket")
@@ -164,13 +204,10 @@ def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) ->
     )
 
 
-def _fuzzy_forest(lines: DataFrame, settings: Settings) -> DataFrame:
+def _fuzzy_forest(docs: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
     """The components of the distinct lines, as a forest of their keys."""
-    members = staged(
-        lines.sparkSession, lambda: _shared_buckets(materialize(_band_buckets(lines, settings)))
-    )
-    wanted = lines.join(members.select("key").distinct(), "key", "left_semi")
-    texts = materialize(wanted.groupBy("line").count().withColumn("key", F.xxhash64("line")))
+    members = materialize(_shared_buckets(signed))
+    texts = materialize(_candidate_texts(docs, signed.join(members, "key", "left_semi")))
     forest = unite(_verified(_pivot_pairs(members, texts), texts, settings))
     unsettled = materialize(_unsettled(members, forest))
     return unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
@@ -178,10 +215,9 @@ def _fuzzy_forest(lines: DataFrame, settings: Settings) -> DataFrame:
 
 def _first_lines(docs: DataFrame, settings: Settings) -> DataFrame:
     """For each document the ``positions`` of its lines that are the first of their component."""
-    lines = _lines(docs)
-    distinct = lines.groupBy("key").agg(F.min("place").alias("place"))
-    labelled = with_root(distinct, _fuzzy_forest(lines, settings), "key", "root")
-    firsts = labelled.groupBy("root").agg(F.min("place").alias("place")).select("place.*")
+    signed = materialize(_with_buckets(_distinct_lines(docs), settings))
+    labelled = with_root(signed, _fuzzy_forest(docs, signed, settings), "key", "root")
+    firsts = labelled.groupBy("root").agg(F.min(_place()).alias("place")).select("place.*")
     return firsts.groupBy(*document_key()).agg(F.collect_list("pos").alias("positions"))
 
 
@@ -193,7 +229,8 @@ def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     counted, and a null text stays null. Rows with the same id and text are one document and get
     the same result. Lines are told apart by a 64-bit hash.
     """
-    firsts = staged(docs.sparkSession, lambda: _first_lines(docs, settings))
+    texts = docs.select("doc_id", "text")
+    firsts = staged(docs.sparkSession, lambda: _first_lines(texts, settings))
     found, split = unused_name(docs, "firsts"), unused_name(docs, "lines")
     joined = with_lookup(docs, document_key(), firsts, found)
     joined = joined.withColumn(split, computed_once(F.split(whole_text(), "\n")))
