@@ -11,9 +11,6 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From this many degrees of freedom on, Student's t and the normal tail agree to six decimals.
-_NORMAL_FROM = 1_000_000
-
 
 def _normal_tails(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
@@ -51,8 +48,6 @@ def correlation_tails(r: float, n: int) -> float:
     if sine >= 1:
         return 0.0
     cosine = math.sqrt(1 - sine * sine)
-    if degrees >= _NORMAL_FROM:
-        return _normal_tails(math.sqrt(degrees) * sine / cosine)
     powers = np.arange(degrees % 2, degrees - 1, 2)
     weights = np.cumprod(np.maximum(powers - 1, 1) / np.maximum(powers, 1))
     series = sine * float(weights @ cosine**powers)

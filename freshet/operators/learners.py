@@ -25,7 +25,7 @@ def least_squares(known: np.ndarray, targets: np.ndarray, new: np.ndarray) -> np
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Stochastic gradient boosting (Friedman 2002) of symmetric regression trees.
+    """Gradient boosting of symmetric regression trees, each grown on all training rows.
 
     All nodes of a level share one cut. That guards against overfitting a few floods, and sends
     every row down a level with a single array comparison.
@@ -36,19 +36,19 @@ class BoostedTrees:
     depth: int = 5
     bins: int = 32
     leaf_penalty: float = 1.0
-    rows_per_tree: int = 2000
     input_share: float = 0.5
     seed: int = 0
 
     def __call__(self, known: np.ndarray, targets: np.ndarray, new: np.ndarray) -> np.ndarray:
         n_known, n_inputs = known.shape
         codes = np.stack([self._encode(*column) for column in zip(known.T, new.T)])
+        counts = np.stack([np.bincount(row[:n_known], minlength=self.bins) for row in codes])
         fitted = np.zeros(n_known + len(new))
         random = np.random.default_rng(self.seed)
         for _ in range(self.trees):
-            rows = random.integers(n_known, size=self.rows_per_tree)
             inputs = random.permutation(n_inputs)[: math.ceil(self.input_share * n_inputs)]
-            fitted += self.rate * self._tree(codes[inputs], rows, targets[rows] - fitted[rows])
+            residuals = targets - fitted[:n_known]
+            fitted += self.rate * self._tree(codes[inputs], counts[inputs], residuals)
         return fitted[n_known:]
 
     def _encode(self, known: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -59,21 +59,30 @@ class BoostedTrees:
         codes = np.where(np.isnan(values), 0, 1 + np.searchsorted(edges, values, side="right"))
         return codes.astype(np.min_scalar_type(self.bins))
 
-    def _tree(self, codes: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Grow one tree on the sampled rows, and return its value for every row."""
-        n_inputs = len(codes)
-        cells = codes[:, rows] + self.bins * np.arange(n_inputs)[:, None]
-        weights = np.tile(residuals, n_inputs)
+    def _tree(self, codes: np.ndarray, counts: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Grow one tree on the training rows, which come first, and return its value for all rows.
+
+        Counts and residual sums are kept per input, bin and node. After a cut they are gathered
+        anew for its smaller side only; the other side has the rest.
+        """
+        n_known, first_cells = len(residuals), self.bins * np.arange(len(codes))[:, None]
+        sums = np.stack([np.bincount(row[:n_known], residuals, self.bins) for row in codes])
+        totals = np.stack([counts, sums])[..., None]
         leaf = np.zeros(codes.shape[1], dtype=np.uint16)
         for level in range(self.depth):
-            shape = (n_inputs, self.bins, 1 << level)
-            slots = ((cells << level) + leaf[rows]).ravel()
-            counts = np.bincount(slots, minlength=math.prod(shape)).reshape(shape)
-            sums = np.bincount(slots, weights, math.prod(shape)).reshape(shape)
-            chosen, last_left_bin = self._best_cut(counts.cumsum(1), sums.cumsum(1))
-            leaf = 2 * leaf + (codes[chosen] > last_left_bin)
-        counts = np.bincount(leaf[rows], minlength=1 << self.depth)
-        sums = np.bincount(leaf[rows], residuals, 1 << self.depth)
+            chosen, last_left_bin = self._best_cut(*totals.cumsum(2))
+            moves = codes[chosen] > last_left_bin
+            moves ^= 2 * np.count_nonzero(moves[:n_known]) > n_known
+            if level + 1 < self.depth:
+                rows = np.flatnonzero(moves[:n_known])
+                slots = (((codes.take(rows, 1) + first_cells) << level) + leaf[rows]).ravel()
+                weights = (None, np.tile(residuals[rows], len(codes)))
+                moved = np.stack([np.bincount(slots, each, totals[0].size) for each in weights])
+                moved = moved.reshape(totals.shape)
+                totals = np.concatenate([totals - moved, moved], axis=3)
+            leaf += moves * np.uint16(1 << level)
+        counts = np.bincount(leaf[:n_known], minlength=1 << self.depth)
+        sums = np.bincount(leaf[:n_known], residuals, 1 << self.depth)
         return (sums / (counts + self.leaf_penalty)).take(leaf)
 
     def _best_cut(self, n_left: np.ndarray, left: np.ndarray) -> tuple[int, int]:
