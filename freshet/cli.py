@@ -6,7 +6,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -47,6 +47,8 @@ _READERS = {
     str: str,
     int: int,
     float: float,
+    bool: json.loads,
+    date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     Mapping[str, str]: json.loads,
 }

@@ -1,45 +1,82 @@
 """From the all-text tables of a raw shelf to the tables of an archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.operators.ranking import with_position
 from freshet.operators.series import keep_first
 from freshet.operators.sites import GAUGE_LISTS
 from freshet.operators.tables import stack
 from freshet.sources.bundles import Shelf
-from freshet.sources.datasets import DATASETS, SCHEMAS
+from freshet.sources.datasets import DATASETS, SCHEMAS, WEATHER_HOURLY, Dataset
+from freshet.sources.workspace import materialize
+
+
+def has_file(table: str) -> Column:
+    """Whether a row of an archive table can be kept: a reading has to name its series and year."""
+    request = {each.raw_table: (*each.series, "q_from") for each in DATASETS}.get(table, ())
+    return F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in request)]))
+
+
+def _readings(shelf: Shelf, dataset: Dataset) -> DataFrame:
+    """The rows of each file's latest delivery. A request without an end ran to its year's end."""
+    year_end = "1231" if dataset is WEATHER_HOURLY else "-12-31"
+    last_day = F.coalesce("q_to", F.concat(F.substring("q_from", 1, 4), F.lit(year_end)))
+    return shelf.table(dataset.name, latest_only=True).withColumn("q_to", last_day)
 
 
 def _newest_entries(entries: DataFrame, code: str) -> DataFrame:
-    """Bundles repeat their lists; each code keeps its entry from the last bundle by name."""
-    order = [F.desc_nulls_last(name) for name in ("bundle", *entries.drop("bundle", code).columns)]
-    return keep_first(entries.where(F.col(code).isNotNull()), [code], order)
+    """Bundles repeat their lists; each code keeps its entry from the last delivery."""
+    order = dict.fromkeys(("fetched_at", "bundle", *entries.drop(code).columns))
+    return keep_first(entries.where(F.isnotnull(code)), [code], [*map(F.desc_nulls_last, order)])
 
 
 def _catalog_pages(shelf: Shelf, kind: str) -> DataFrame:
     """One catalog page for every distinct entry of a gauge list."""
     gauges, code = GAUGE_LISTS[kind]
-    entries = shelf.table(f"meta.stations_{kind}").where("q_damcode IS NOT NULL").drop("bundle")
-    return entries.distinct().select("q_damcode", F.array(F.struct(code, "obsrvtnm")).alias(gauges))
+    entries = shelf.table(f"meta.stations_{kind}").where("q_damcode IS NOT NULL")
+    return entries.select("q_damcode", F.array(F.struct(code, "obsrvtnm")).alias(gauges)).distinct()
+
+
+def _numbered_sheets(shelf: Shelf) -> DataFrame:
+    """The data sheets, numbered by delivery and then by line."""
+    sheets = materialize(shelf.table("meta.dam_specs"))
+    return with_position(sheets, "spec_no", ["fetched_at", "bundle", "line_no"])
+
+
+def _ingest_log(shelf: Shelf) -> DataFrame:
+    """One save for every readable file, with the rows that its manifest announced."""
+    shelved = shelf.files().where("n_lines IS NOT NULL")
+    saves = with_position(shelved, "log_no", ["fetched_at", "bundle", "file_name"])
+    return saves.select(
+        "log_no",
+        F.col("fetched_at").alias("logged_at"),
+        F.substring_index("file_name", "/", 1).alias("dataset"),
+        F.regexp_replace("file_name", r"(?s)\A.*/|(\.jsonl)?\.gz\z", "").alias("file_name"),
+        F.col("n_lines").alias("n_rows"),
+        F.col("expected_lines").alias("n_total"),
+        F.lit(True).alias("is_complete"),
+    )
 
 
 def archive_tables(shelf: Shelf) -> dict[str, DataFrame]:
-    """The shelf's observations and lists, under the names and schemas of an archive.
+    """All tables of an archive, from the shelf's observations, lists and files.
 
-    Bundles carry neither arrival times nor coordinates, so those columns are null. Data sheets
-    are numbered in the order of their lines. A reading that names no series or year is left out.
+    A row was fetched when its bundle was delivered, and a file that was delivered again replaces
+    the earlier one. Bundles carry no coordinates, calls or landing files, so those stay empty.
     """
     stations = stack(map(shelf.table, ("meta.asos_stations", "meta.weather_stations")))
-    sheets = shelf.table("meta.dam_specs")
+    delivery_day = F.replace(F.col("fetched_at").cast("date").cast("string"), F.lit("-"))
     tables = {
-        **{
-            dataset.raw_table: shelf.table(dataset.name).dropna(subset=[*dataset.series, "q_from"])
-            for dataset in DATASETS
-        },
+        **dict.fromkeys(SCHEMAS, shelf.spark.range(0)),
+        **{dataset.raw_table: _readings(shelf, dataset) for dataset in DATASETS},
         "dam_codes": _newest_entries(shelf.table("meta.dam_codes"), "damcode"),
-        "dam_specs": sheets.withColumn("spec_no", F.monotonically_increasing_id()),
+        "dam_specs": _numbered_sheets(shelf),
         "gauge_catalog": stack(_catalog_pages(shelf, kind) for kind in GAUGE_LISTS),
-        "weather_stations": _newest_entries(stations, "stnid"),
+        "weather_stations": _newest_entries(stations, "stnid").withColumn(
+            "seen", F.coalesce("seen", delivery_day)
+        ),
+        "ingest_log": _ingest_log(shelf),
     }
     return {name: rows.to(StructType.fromDDL(SCHEMAS[name])) for name, rows in tables.items()}

@@ -40,20 +40,27 @@ TREND_FORECAST: Forecast = {
     hours: f"if(s3_d3 IS NULL, null, greatest(0, s3 + s3_d3 * {hours} / 3))"
     for hours in FORECAST_HOURS
 }
+# Predictions that lie side by side in columns of their own.
+ATTACHED_FORECAST: Forecast = {hours: f"predicted_{hours}" for hours in FORECAST_HOURS}
 
 
-def attach_forecasts(
-    states: DataFrame, forecasts: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, Forecast]:
-    """Join rows of ``horizon_h`` and ``predicted`` to the states; return those and the forecast."""
-    columns = {h: f"predicted{h}" for h in FORECAST_HOURS}
+def require_all_horizons(forecasts: DataFrame) -> None:
+    """Refuse forecasts that lack a whole horizon, since no hour could be projected with them."""
+    usable = forecasts.where(F.col("horizon_h").isin(*FORECAST_HOURS) & F.isnotnull("predicted"))
+    given = {horizon for (horizon,) in usable.select("horizon_h").distinct().collect()}
+    if missing := sorted(set(FORECAST_HOURS) - given):
+        raise ValueError(f"the forecast has no predictions for {missing} hours ahead")
+
+
+def attach_forecasts(states: DataFrame, forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows of ``horizon_h`` and ``predicted`` to the states, as ``ATTACHED_FORECAST``."""
     side_by_side = forecasts.groupBy(*keys).agg(
         *(
             F.max(F.when(F.col("horizon_h") == h, F.col("predicted"))).alias(name)
-            for h, name in columns.items()
+            for h, name in ATTACHED_FORECAST.items()
         )
     )
-    return states.join(side_by_side, list(keys), "left"), columns
+    return states.join(side_by_side, list(keys), "left")
 
 
 def can_project(inflow_now: str, forecast: Forecast) -> Column:

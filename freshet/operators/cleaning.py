@@ -146,6 +146,12 @@ def observed(hourly: DataFrame) -> DataFrame:
     return hourly.where(~F.col("is_gap"))
 
 
+def with_gap_rows(readings: DataFrame) -> DataFrame:
+    """The grid again, from clean rows that were stored without its gaps."""
+    grid = fill_hours(readings, ["damcode"]).fillna(False)
+    return grid.withColumns({"ts": clock.time_of(), "year": clock.year_of()})
+
+
 def remove_band_spikes(hourly: DataFrame, limits: DataFrame | None = None) -> DataFrame:
     """Null and flag levels and storages far outside their dam's usual band.
 

@@ -1,6 +1,7 @@
 """Which files a complete collection has, which have arrived, and what state they are in."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,28 @@ def is_edge_row() -> Column:
 def split_first_downloads(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that came with their file's earliest ``fetched_at``, and all later ones."""
     marked = with_group_value(rows, FILE_KEYS, "first_fetched_at", F.min("fetched_at"))
-    is_first = F.col("fetched_at") == F.col("first_fetched_at")
+    is_first = F.col("fetched_at").eqNullSafe(F.col("first_fetched_at"))
     return marked.where(is_first).select(rows.columns), marked.where(~is_first).select(rows.columns)
 
 
-def expected_files(codes: DataFrame, gauges: DataFrame, stations: DataFrame) -> DataFrame:
-    """One file per listed series and year. Of the test gauges, only rain gauges are not fetched."""
+def expected_files(
+    codes: DataFrame,
+    gauges: DataFrame,
+    stations: DataFrame,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
+    """One file per listed series and year. Of the test gauges, only rain gauges are not fetched.
+
+    A year that is not given is the dataset's usual one.
+    """
+
+    def years(dataset: Dataset) -> Column:
+        first, last = first_year or dataset.years[0], last_year or dataset.years[-1]
+        if first > last:
+            raise ValueError(f"the years of {dataset.name} would run from {first} to {last}")
+        return F.sequence(F.lit(first), F.lit(last))
+
     dams = codes.select(F.col("damcode").alias("series"))
     gauge = F.concat_ws("_", "damcode", "stn").alias("series")
     series = {
@@ -46,7 +63,7 @@ def expected_files(codes: DataFrame, gauges: DataFrame, stations: DataFrame) ->
         datasets.WEATHER_HOURLY: stations.select(F.col("stnid").alias("series")),
     }
     yearly = {
-        dataset.name: rows.withColumn("year", F.explode(F.lit(list(dataset.years))))
+        dataset.name: rows.withColumn("year", F.explode(years(dataset)))
         for dataset, rows in series.items()
     }
     file_name = F.concat_ws("_", "series", "year").alias("file_name")
@@ -68,13 +85,16 @@ def _saved_files(log: DataFrame) -> DataFrame:
     return log.where("n_rows IS NOT NULL").select(*FILE_KEYS).distinct()
 
 
+def _queued(missing: DataFrame) -> DataFrame:
+    return with_position(missing, "queue_pos", [F.desc("year"), "file_name"], ["dataset"])
+
+
 def download_queue(
     expected: DataFrame, raw: Mapping[Dataset, DataFrame], log: DataFrame
 ) -> DataFrame:
     """The expected files that have neither rows nor a logged save, latest year first."""
     present = stack([_stored_files(raw).select(*FILE_KEYS), _saved_files(log)])
-    missing = expected.join(present, FILE_KEYS, "left_anti")
-    return with_position(missing, "queue_pos", [F.desc("year"), "file_name"], ["dataset"])
+    return _queued(expected.join(present, FILE_KEYS, "left_anti"))
 
 
 def reconcile_rows(raw: Mapping[Dataset, DataFrame], states: DataFrame) -> DataFrame:
@@ -97,7 +117,7 @@ def reconcile_rows(raw: Mapping[Dataset, DataFrame], states: DataFrame) -> DataF
 def file_findings(
     expected: DataFrame, raw: Mapping[Dataset, DataFrame], log: DataFrame
 ) -> DataFrame:
-    """Per expected file, its rows and whether it is missing, repeats a time or lacks its edge."""
+    """Per expected file, its size and whether it is missing, repeats a time or lacks its edge."""
 
     def times(dataset: Dataset) -> DataFrame:
         is_gauge = dataset in datasets.GAUGE_DATASETS
@@ -105,30 +125,59 @@ def file_findings(
             *FILE_KEYS,
             F.col(dataset.time_column).alias("time"),
             (is_edge_row() if is_gauge else F.lit(True)).alias("has_edge"),
+            (F.octet_length(F.to_json(F.struct(*dataset.text_columns))) + 1).alias("n_bytes"),
         )
 
+    totals = F.bool_or("has_edge").alias("has_edge"), F.sum("n_bytes").alias("n_bytes")
     contents = (
         stack(map(times, raw))
         .groupBy(*FILE_KEYS, "time")
-        .agg(F.count("*").alias("copies"), F.bool_or("has_edge").alias("has_edge"))
+        .agg(F.count("*").alias("copies"), *totals)
         .groupBy(*FILE_KEYS)
         .agg(
             F.sum("copies").alias("n_rows"),
             F.bool_or((F.col("copies") > 1) & F.col("time").isNotNull()).alias("repeats"),
-            F.bool_or("has_edge").alias("has_edge"),
+            *totals,
         )
     )
     saved = _saved_files(log).withColumn("saved", F.lit(True))
     known = expected.join(contents, FILE_KEYS, "left").join(saved, FILE_KEYS, "left")
     return known.select(
         *FILE_KEYS,
+        "year",
         or_zero("n_rows").alias("n_rows"),
+        or_zero("n_bytes").alias("n_bytes"),
         (F.col("n_rows").isNull() & F.col("saved").isNull()).alias("missing"),
         holds(F.col("repeats")).alias("dup"),
         holds(~F.col("has_edge")).alias("no_edge"),
     )
 
 
+def requests(findings: DataFrame, end_date: date) -> DataFrame:
+    """Each file of ``file_findings`` with its request and, if it is missing, its place in the queue."""
+
+    def of_dataset(attribute: str) -> Column:
+        pairs = ((each.name, getattr(each, attribute)) for each in datasets.DATASETS)
+        return F.create_map(*(F.lit(value) for pair in pairs for value in pair))[F.col("dataset")]
+
+    return stack([_queued(findings.where("missing")), findings.where("NOT missing")]).select(
+        *FILE_KEYS,
+        "year",
+        of_dataset("operation").alias("op"),
+        F.make_date("year", F.lit(1), F.lit(1)).alias("date_from"),
+        F.least(F.make_date("year", F.lit(12), F.lit(31)), F.lit(end_date)).alias("date_to"),
+        of_dataset("page_size").alias("page_size"),
+        (~F.col("missing")).alias("present"),
+        "n_rows", "n_bytes", "queue_pos",
+    )
+
+
+def with_megabytes(report: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add ``mb`` to a report per dataset: its files as uncompressed JSON Lines, in million bytes."""
+    sizes = findings.groupBy("dataset").agg((F.sum("n_bytes") / 1e6).alias("mb"))
+    return report.join(sizes, "dataset", "left").fillna(0, ["mb"])
+
+
 def _examples(findings: DataFrame, flaws: tuple[str, ...]) -> DataFrame:
     each_flaw = one_row_each({"flaw": F.lit(flaw), "applies": F.col(flaw)} for flaw in flaws)
     flawed = findings.select(*FILE_KEYS, each_flaw).where("applies")

@@ -113,11 +113,18 @@ def _gauge_signals(rain: DataFrame, level: DataFrame) -> DataFrame:
 
 def with_upstream_features(hourly: DataFrame, rain: DataFrame, level: DataFrame) -> DataFrame:
     """Add the signals of the gauges above each dam, and ``gauged`` for dams that have any."""
-    # The outer join lets a gauge reading from outside the dam's record mark the dam as gauged.
-    joined = hourly.withColumn("in_record", F.lit(True)).join(
-        _gauge_signals(rain, level).hint("merge"), ["damcode", "hidx"], "full"
+    # Stacked rows meet in the dam's own window, so no shuffle by dam and hour is needed to join
+    # them. A gauge reading from outside the dam's record still marks the dam as gauged.
+    signals = _gauge_signals(rain, level)
+    stacked = stack([hourly.withColumn("in_record", F.lit(True)), signals])
+    same_hour = along("damcode").rangeBetween(0, 0)
+    measures = signals.drop("damcode", "hidx", "gauged").columns
+    marked = stacked.withColumns(
+        {
+            **{name: F.max(name).over(same_hour) for name in measures},
+            "gauged": holds(F.max("gauged").over(whole_series("damcode"))),
+        }
     )
-    marked = joined.withColumn("gauged", holds(F.max("gauged").over(whole_series("damcode"))))
     derived = {**_rain_sums("up_rain", "up_rain_sum"), "up_flow_d3": _change("up_flow", 3)}
     return marked.where("in_record").drop("in_record").withColumns(derived)
 
@@ -172,8 +179,8 @@ def weather_features(spans: DataFrame, links: DataFrame, weather: DataFrame) ->
     return in_record.select("damcode", "hidx", "n_stations", *WEATHER_FEATURES)
 
 
-def gauge_rain_sums(rain: DataFrame, keys: Sequence[str] = ("stn",)) -> DataFrame:
+def gauge_rain_sums(rain: DataFrame) -> DataFrame:
     """Add to each gauge reading the rain of the last 3 to 24 hours, and the readings behind it."""
-    sums = {f"rain_sum{n}": F.sum("rain_mm").over(last_clock_hours(n, *keys)) for n in RAIN_HOURS}
-    readings = F.count("rain_mm").over(last_clock_hours(24, *keys))
+    sums = {f"rain_sum{n}": F.sum("rain_mm").over(last_clock_hours(n, "stn")) for n in RAIN_HOURS}
+    readings = F.count("rain_mm").over(last_clock_hours(24, "stn"))
     return rain.withColumns({**sums, "n_readings_24": readings})

@@ -46,6 +46,11 @@ def _spelled(names: Iterable[str], horizons: Sequence[int]) -> list[str]:
     return list(dict.fromkeys(name.format(h=h) for name in names for h in horizons))
 
 
+def input_columns(input_sets: Mapping[str, Sequence[str]], horizons: Sequence[int]) -> list[str]:
+    """The columns that any of the input sets needs at any horizon."""
+    return _spelled((name for names in input_sets.values() for name in names), horizons)
+
+
 def _fit_horizon(
     training: pd.DataFrame,
     wanted: pd.DataFrame,
@@ -65,7 +70,7 @@ def _fit_horizon(
     return predictions
 
 
-def predict(
+def predict_side_by_side(
     hours: DataFrame,
     learner: Learner,
     input_sets: Mapping[str, Sequence[str]],
@@ -76,12 +81,12 @@ def predict(
 ) -> DataFrame:
     """Per key and horizon, learn from rows with ``is_training`` and predict all other rows.
 
-    The result has those rows once per ``horizon_h``, with ``s3``, ``actual``, the ``kept`` columns
-    and one prediction per input set, null without enough training rows. In a column name, ``{h}``
-    stands for the horizon. A group is one dam's hours, so the calendar bounds it.
+    The result has those rows with ``s3``, ``y<h>``, the ``kept`` columns and a prediction
+    ``<input set>_<h>``, null without enough training rows. In a column name, ``{h}`` stands for
+    the horizon. A group is one dam's hours, so the calendar bounds it.
     """
     shown = _spelled((*keys, "hidx", "s3", "y{h}", *kept), horizons)
-    inputs = _spelled((name for names in input_sets.values() for name in names), horizons)
+    inputs = input_columns(input_sets, horizons)
     outputs = _spelled((f"{name}_{{h}}" for name in input_sets), horizons)
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
@@ -89,19 +94,34 @@ def predict(
         wanted, predictions = group[~group["is_training"]], dict.fromkeys(outputs, np.nan)
         for h in horizons:
             training = group[group["is_training"] & group[f"y{h}"].notna()]
-            if len(training) >= min_training_rows:
+            if len(wanted) and len(training) >= min_training_rows:
                 predictions |= _fit_horizon(training, wanted, learner, input_sets, h)
         return wanted[shown].assign(**predictions)
 
     schema = StructType(
         [*hours.select(shown).schema, *(StructField(name, DoubleType()) for name in outputs)]
     )
-    side_by_side = (
+    return (
         hours.select(*dict.fromkeys((*shown, *inputs, "is_training")))
         .repartition(task_count(hours, _TASKS_PER_CORE), *keys)
         .groupBy(*keys)
         .applyInPandas(fit, schema)
     )
+
+
+def predict(
+    hours: DataFrame,
+    learner: Learner,
+    input_sets: Mapping[str, Sequence[str]],
+    horizons: Sequence[int],
+    kept: Sequence[str] = (),
+    keys: Sequence[str] = ("damcode",),
+    min_training_rows: int = 1,
+) -> DataFrame:
+    """The same predictions with one row per ``horizon_h``, each beside its ``actual`` value."""
+    side_by_side = predict_side_by_side(
+        hours, learner, input_sets, horizons, kept, keys, min_training_rows
+    )
     by_horizon = {
         "actual": "y{h}",
         **{name.replace("{h}", ""): name for name in kept},

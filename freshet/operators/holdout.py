@@ -1,4 +1,6 @@
-"""Forecasts of the replayed floods by models that never saw those floods' years."""
+"""Forecasts of floods and of whole records, by models that never saw the years they forecast."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +8,23 @@ from pyspark.sql import functions as F
 from freshet.functions import clock
 from freshet.functions.values import clamp
 from freshet.operators import forecasting
-from freshet.operators.balance import FORECAST_HOURS
-from freshet.operators.features import DAM_FEATURES
+from freshet.operators.balance import (
+    ATTACHED_FORECAST,
+    FORECAST_HOURS,
+    STATE_COLUMNS,
+    TREND_FORECAST,
+    can_project,
+)
 from freshet.operators.learners import BoostedTrees, Learner
 from freshet.operators.scenarios import LAST_JUDGED_STEP, PEAK_STEP, SERIES_KEYS
 from freshet.operators.series import along
-from freshet.operators.tables import named, stack
+from freshet.operators.tables import named, one_row_each, stack
 
 # A flood in the early period is forecast from the late one, and any other from the early one.
 EARLY_YEARS = (2020, 2022)
 LATE_YEARS = (2023, 2025)
 MIN_TRAINING_ROWS = 3000
+LEARNER = BoostedTrees(rate=0.06)
 
 
 def _label(years: tuple[int, int]) -> str:
@@ -33,9 +41,12 @@ def _other_period(year: Column) -> Column:
 
 
 def holdout_forecasts(
-    series: DataFrame, hours: DataFrame, learner: Learner = BoostedTrees(rate=0.06)
+    series: DataFrame,
+    hours: DataFrame,
+    input_sets: Mapping[str, Sequence[str]] = forecasting.DAM_ONLY,
+    learner: Learner = LEARNER,
 ) -> DataFrame:
-    """One forecast per judged scenario step and horizon.
+    """One forecast from each input set, per judged scenario step and horizon.
 
     ``hours`` are the dams' features, with future values for all of ``FORECAST_HOURS``.
     """
@@ -44,7 +55,7 @@ def holdout_forecasts(
     steps = series.select(
         *SERIES_KEYS, "step", "hidx", _other_period(peak_year).alias("train_years"), *named(futures)
     ).where(F.col("step") <= LAST_JUDGED_STEP)
-    inputs = hours.select("damcode", "hidx", *DAM_FEATURES)
+    inputs = hours.select("damcode", "hidx", *forecasting.input_columns(input_sets, FORECAST_HOURS))
     wanted = steps.join(inputs.hint("merge"), ["damcode", "hidx"], "left")
 
     models = ["damcode", "train_years"]
@@ -56,7 +67,7 @@ def holdout_forecasts(
     forecasts = forecasting.predict(
         stack([wanted, training]).withColumn("is_training", F.col("step").isNull()),
         learner,
-        forecasting.DAM_ONLY,
+        input_sets,
         FORECAST_HOURS,
         kept=("scenario_id", "step"),
         keys=models,
@@ -64,11 +75,47 @@ def holdout_forecasts(
     )
     return forecasts.select(
         *SERIES_KEYS, "step", "horizon_h", "hidx", "train_years", "s3", "actual",
-        F.col("predicted").isNotNull().alias("has_forecast"),
-        clamp(F.col("predicted"), 0.0).alias("predicted"),
+        F.coalesce(*input_sets).isNotNull().alias("has_forecast"),
+        *(clamp(F.col(name), 0.0).alias(name) for name in input_sets),
     )
 
 
+def forecast_every_hour(hours: DataFrame, learner: Learner = LEARNER) -> DataFrame:
+    """The state and ``ATTACHED_FORECAST`` of every hour that its trend could project.
+
+    Each hour trains the model of its own period and is forecast by that of the other. It
+    ``has_forecast`` if there were enough training rows at every horizon.
+    """
+    year = F.col("year")
+    periods = {
+        True: F.when(F.isnotnull("s3"), _period(year)),
+        False: F.when(can_project("s3", TREND_FORECAST), _other_period(year)),
+    }
+    roles = ({"is_training": F.lit(role), "train_years": years} for role, years in periods.items())
+    forecasts = forecasting.predict_side_by_side(
+        hours.select("*", one_row_each(roles)).where("train_years IS NOT NULL"),
+        learner,
+        forecasting.DAM_ONLY,
+        FORECAST_HOURS,
+        kept=STATE_COLUMNS,
+        keys=("damcode", "train_years"),
+        min_training_rows=MIN_TRAINING_ROWS,
+    )
+    return forecasts.select(
+        "damcode", "hidx", "train_years", "s3", *STATE_COLUMNS,
+        can_project("s3", ATTACHED_FORECAST).alias("has_forecast"),
+        *(clamp(F.col(name), 0.0).alias(name) for name in ATTACHED_FORECAST.values()),
+    )
+
+
+def by_stage(forecasts: DataFrame) -> DataFrame:
+    """Held-out forecasts of the input ladder, with one row per ``stage``. Stage m0 is no change."""
+    predictions = {"m0": F.when(F.col("has_forecast"), F.col("s3"))}
+    predictions |= {stage: F.col(stage) for stage in forecasting.LADDER}
+    stages = ({"stage": F.lit(stage), "predicted": value} for stage, value in predictions.items())
+    return forecasts.select(*SERIES_KEYS, "step", "horizon_h", "s3", "actual", one_row_each(stages))
+
+
 def rising_water_bias(forecasts: DataFrame) -> DataFrame:
     """Per horizon, the share of the real inflow that was foreseen when inflow more than doubled."""
     has_doubled = F.round(F.col("actual") - 2 * F.col("s3"), 6) > 0

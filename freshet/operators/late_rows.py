@@ -1,16 +1,47 @@
 """Bringing a stored clean hourly table up to date with readings that came late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.operators import cleaning
 from freshet.operators.tables import stack
-from freshet.sources.partitioned import PartitionedTable
+from freshet.sources import files
+from freshet.sources.partitioned import YearTable
 from freshet.sources.workspace import materialize
 
 _KEYS = ["damcode", "hidx"]
 
 
+class DownloadLedger:
+    """The downloads that a clean table already holds, each known by its time and its row count.
+
+    It lies inside the table's folder, so a rebuilt table starts with an empty one.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self.spark = spark
+        self._path = f"{table_path}/_merges/downloads"
+
+    @staticmethod
+    def downloads_of(raw: DataFrame) -> DataFrame:
+        """The downloads among raw rows. This reads one narrow column and parses nothing."""
+        return raw.groupBy("fetched_at").agg(F.count("*").alias("n_rows"))
+
+    def news(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The downloads that are not in the ledger or have grown, and their raw rows."""
+        files.make_folder(self.spark, self._path)
+        downloads = self.downloads_of(raw)
+        known = self.spark.read.schema(downloads.schema).parquet(self._path)
+        unknown = materialize(downloads.join(known, downloads.columns, "left_anti"))
+        earliest = unknown.agg(F.min("fetched_at").cast("string")).first()[0]
+        recent = raw.where(F.col("fetched_at") >= F.lit(earliest).cast("timestamp_ntz"))
+        return unknown, recent.join(unknown, "fetched_at", "left_semi")
+
+    def add(self, downloads: DataFrame) -> None:
+        """Note downloads, once the table holds them. Merging one again would change nothing."""
+        downloads.write.parquet(self._path, mode="append")
+
+
 def changed_hours(stored: DataFrame, late: DataFrame) -> DataFrame:
     """The clean rows that late readings insert or update, with that ``merge_action``.
 
@@ -32,19 +63,18 @@ def changed_hours(stored: DataFrame, late: DataFrame) -> DataFrame:
     )
 
 
-def merge_late_rows(table: PartitionedTable, late: DataFrame) -> DataFrame:
+def merge_late_rows(table: YearTable, late: DataFrame) -> DataFrame:
     """Upsert late raw rows, rewriting only the years that change.
 
     Returns the whole table afterwards, with what the merge did to each row.
     """
-    change = table.recover()
+    table.recover()
     readings = materialize(cleaning.best_dam_readings(cleaning.parse_dam_hourly(late)))
+    if readings.isEmpty():
+        return table.read().withColumn("merge_action", F.lit("unchanged"))
     changes = materialize(changed_hours(table.read(), readings))
-
-    def merged() -> DataFrame:
-        years = table.read(table.partitions_of(changes))
-        return stack([years.join(changes, _KEYS, "left_anti"), changes.drop("merge_action")])
-
-    table.merge(change, merged)
+    if years := [year for (year,) in changes.select("year").distinct().collect()]:
+        untouched = table.read(years).join(changes, _KEYS, "left_anti")
+        table.replace_years(stack([untouched, changes.drop("merge_action")]))
     actions = changes.select(*_KEYS, "merge_action")
     return table.read().join(actions, _KEYS, "left").fillna({"merge_action": "unchanged"})

@@ -19,6 +19,8 @@ _AXES = ("x", "y", "z")
 # Each level cuts a cell four times along each axis; the deepest cells are a centimetre wide.
 _CUTS = 4
 _DEEPEST_LEVEL = 15
+# Down to this level there are at most 4,096 cells, while all dams may share one of them.
+_FEW_BOXES_LEVEL = 2
 # Keeps a cell that rounding alone would rule out; six millimetres on the unit sphere.
 _MARGIN = 1e-9
 
@@ -94,11 +96,15 @@ def nearest_stations(
 
     frontier = _on_sphere(dams, "damcode").withColumn("cell", _cell(0))
     for level in range(1, depth + 1):
-        frontier = _descend(frontier, cells.where(F.col("level") == level), count)
+        boxes = cells.where(F.col("level") == level)
+        boxes = F.broadcast(boxes) if level <= _FEW_BOXES_LEVEL else boxes
+        frontier = _descend(frontier, boxes, count)
 
     members = located.select(
         _cell(depth).alias("cell"), "stnid", F.struct("lat", "lon").alias("station")
     )
+    if depth == 0:
+        members = F.broadcast(members)
     distance = great_circle_km(*map(F.col, ("lat", "lon", "station.lat", "station.lon")))
     pairs = frontier.join(members, "cell").select("damcode", "stnid", distance.alias("distance_km"))
     return top_rows_per_group(pairs, ["damcode"], ["distance_km", "stnid"], count).select(

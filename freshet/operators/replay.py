@@ -5,7 +5,7 @@ flood, a sound alert looks false. The scores therefore also ask whether operator
 the alert came, and how much of a level error is due to the forecast and not to the balance.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,14 @@ from freshet.functions.values import holds
 from freshet.operators import balance
 from freshet.operators.balance import LOOKAHEAD_HOURS, Forecast
 from freshet.operators.ranking import medians
-from freshet.operators.scenarios import LAST_JUDGED_STEP, SERIES_KEYS
+from freshet.operators.scenarios import LAST_JUDGED_STEP, PEAK_STEP, SERIES_KEYS
 from freshet.operators.series import along, whole_series
 from freshet.operators.tables import TOTAL, also_in_total, labels, named, stack
 from freshet.sources.workspace import materialize
 
 UNSCORED = ("gap", "already")
 OUTCOMES = (*UNSCORED, "tp", "fp", "fn", "tn")
+VERDICTS = ("no_data", "no_raise", "alarmed_at_start", "warned", "silent")
 
 # Operators have raised the release once it is 1.2 times what it was, plus 10 m³/s.
 RAISE_FACTOR = 1.2
@@ -84,14 +85,16 @@ def backtest_history(hours: DataFrame, profiles: DataFrame, forecast: Forecast)
     )
 
 
-def replay_scenarios(series: DataFrame, profiles: DataFrame, forecast: Forecast) -> DataFrame:
+def replay_scenarios(
+    series: DataFrame, profiles: DataFrame, forecast: Forecast, keys: Sequence[str] = SERIES_KEYS
+) -> DataFrame:
     """Judge every step of every scenario, and add what the next twelve hours really brought."""
-    steps = along(*SERIES_KEYS)
+    steps = along(*keys)
 
     def next_values(name: str) -> Column:
         return F.array(*(F.lead(name, n).over(steps) for n in range(1, LOOKAHEAD_HOURS + 1)))
 
-    with_future = _with_real_levels(series, *SERIES_KEYS).withColumns(
+    with_future = _with_real_levels(series, *keys).withColumns(
         {
             "release_now": F.col("outflow_3h"),
             "actual_levels": next_values("level_m"),
@@ -108,19 +111,21 @@ def replay_scenarios(series: DataFrame, profiles: DataFrame, forecast: Forecast)
     )
 
 
-def lead_times(replayed: DataFrame) -> DataFrame:
-    """Where operators raised the release: whether an alert came first, and by how many hours."""
+def _warning_verdicts(steps: DataFrame, keys: Sequence[str], tolerance: float = 0) -> DataFrame:
+    """Per series of assessed steps: when the release was raised, and whether an alert came first."""
     step, release = F.col("step"), F.col("release_now")
-    below_plan = F.col("level_m") < F.col("plan_m")
+    below_plan = F.col("level_m") < F.col("plan_m") - tolerance
 
     def first_step(condition: Column) -> Column:
         return F.min(F.when(condition, step))
 
+    opening = F.max(F.when(step == 0, release)).over(whole_series(*keys))
+    is_raised = (step > 0) & _is_raised(release + tolerance, F.col("opening"))
     firsts = (
-        replayed.withColumn("opening", F.first(release).over(whole_series(*SERIES_KEYS)))
-        .groupBy(*SERIES_KEYS)
+        steps.withColumn("opening", opening)
+        .groupBy(*keys, "opening")
         .agg(
-            first_step((step > 0) & _is_raised(release, F.col("opening"))).alias("raise_step"),
+            first_step(is_raised).alias("raise_step"),
             first_step(below_plan & (F.col("status") != "ok")).alias("alarm_step"),
             first_step(below_plan & (F.col("status") == "danger")).alias("danger_step"),
         )
@@ -128,7 +133,9 @@ def lead_times(replayed: DataFrame) -> DataFrame:
     raised = F.col("raise_step")
     warned = F.col("alarm_step").between(1, raised)
     verdict = (
-        F.when(F.col("alarm_step") == 0, "alarmed_at_start")
+        F.when(F.isnull("opening"), "no_data")
+        .when(raised.isNull(), "no_raise")
+        .when(F.col("alarm_step") == 0, "alarmed_at_start")
         .when(warned, "warned")
         .otherwise("silent")
     )
@@ -136,8 +143,8 @@ def lead_times(replayed: DataFrame) -> DataFrame:
     def lead(alarm: str) -> Column:
         return F.when(warned & (F.col(alarm) <= raised), raised - F.col(alarm))
 
-    return firsts.where(raised.isNotNull()).select(
-        *SERIES_KEYS,
+    return firsts.select(
+        *keys,
         "raise_step",
         verdict.alias("verdict"),
         lead("alarm_step").alias("lead_h"),
@@ -145,6 +152,59 @@ def lead_times(replayed: DataFrame) -> DataFrame:
     )
 
 
+def lead_times(replayed: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Where operators raised the release: whether an alert came first, and by how many hours."""
+    return _warning_verdicts(replayed, keys).where("raise_step IS NOT NULL")
+
+
+def storm_warnings(storms: DataFrame, hours: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The same verdict for every storm of a judgeable dam, over the hours around its inflow peak."""
+    keys = ("damcode", "start_hidx", "inflow_peak_hidx")
+    steps = storms.select(*keys, F.explode(F.lit(list(range(LAST_JUDGED_STEP + 1)))).alias("step"))
+    timed = steps.withColumn("hidx", F.col("inflow_peak_hidx") - PEAK_STEP + F.col("step"))
+    states = timed.join(hours.hint("merge"), ["damcode", "hidx"])
+    assessed = balance.assess(balance.project(states, profiles, "s3", balance.TREND_FORECAST))
+    return _warning_verdicts(assessed, keys, balance.TOLERANCE)
+
+
+def verdict_totals(warnings: DataFrame) -> DataFrame:
+    """One row with the count of each verdict and the median lead, which is in whole hours."""
+    counts = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS}
+    return warnings.agg(*named(counts), F.median("lead_h").alias("median_lead_h"))
+
+
+def stage_scores(
+    series: DataFrame, profiles: DataFrame, forecasts: DataFrame, stages: Sequence[str]
+) -> DataFrame:
+    """For the forecasts of each ``stage``: their error, and how the alerts built on them did."""
+    keys = ("stage", *SERIES_KEYS)
+    staged = series.withColumn("stage", F.explode(F.lit(list(stages))))
+    attached = balance.attach_forecasts(staged, forecasts, [*keys, "step"])
+    replayed = materialize(
+        replay_scenarios(attached, profiles, balance.ATTACHED_FORECAST, keys).select(
+            *keys, "step", "hidx", "level_m", "plan_m", "release_now", "status", "outcome"
+        )
+    )
+    scored = forecasts.where("predicted IS NOT NULL AND actual IS NOT NULL")
+    outcome, verdict = F.col("outcome"), F.col("verdict")
+    figures = {
+        "n_forecasts": F.count("actual"),
+        "mae_base": F.avg(F.abs(F.col("actual") - F.col("s3"))),
+        "mae": F.avg(F.abs(F.col("actual") - F.col("predicted"))),
+        "reached": F.count_if(outcome.isin("tp", "fn")),
+        "tp": F.count_if(outcome == "tp"),
+        "fp": F.count_if(outcome == "fp"),
+        "operator_raises": F.count(verdict),
+        "alarmed_at_start": F.count_if(verdict == "alarmed_at_start"),
+        "warned_first": F.count_if(verdict == "warned"),
+        "silent": F.count_if(verdict == "silent"),
+        "median_lead_h": F.median("lead_h"),
+    }
+    every_stage = labels(series.sparkSession, "stage", stages)
+    evidence = stack([scored, replayed, lead_times(replayed, keys), every_stage])
+    return evidence.groupBy("stage").agg(*named(figures))
+
+
 def _per_scenario(rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
     """Figures per scenario and for ``all``. An empty row keeps the total there without input."""
     empty_total = labels(rows.sparkSession, "scenario_id", [TOTAL])

@@ -1,6 +1,10 @@
-"""Watching over the collection: its calls, its files and what is still to fetch."""
+"""Watching over the collection: its calls, its files and what is still to fetch.
+
+Unless a job is given a ``first_year`` or ``last_year``, each dataset has its usual years.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,57 +12,111 @@ from freshet.operators import call_log, downloads, ingest_log, sites
 from freshet.plans.study import Source, Study, open_output
 from freshet.sources import files
 from freshet.sources.archive import Archive
+from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize
 
+# The whole span that the services have data for.
+FIRST_YEAR = 2006
+END_DATE = date(2026, 10, 9)
+
+_AUDIT_TOTALS = ("expected", "have", "missing", "n_rows", "mb")
+_STATUS_TOTALS = ("expected", "have", "n_rows", "incomplete", "calls_left")
 
-def _expected_files(archive: Archive) -> DataFrame:
+
+def _expected_files(archive: Archive, first_year: int | None, last_year: int | None) -> DataFrame:
     gauges = sites.gauge_links(archive.table("gauge_catalog"))
     return downloads.expected_files(
-        archive.table("dam_codes"), gauges, archive.table("weather_stations")
+        archive.table("dam_codes"), gauges, archive.table("weather_stations"), first_year, last_year
     )
 
 
+def _findings(archive: Archive, first_year: int | None, last_year: int | None) -> DataFrame:
+    expected, log = _expected_files(archive, first_year, last_year), archive.table("ingest_log")
+    return materialize(downloads.file_findings(expected, archive.raw_tables(), log))
+
+
 def _publish(report: DataFrame, path: str, summed: Sequence[str]) -> DataFrame:
     """Write a report of one row per dataset as a JSON document with totals, and return it."""
     fixed = materialize(report)
     rows = sorted((row.asDict() for row in fixed.collect()), key=lambda row: row["dataset"])
     totals = {name: sum(row[name] for row in rows) for name in summed}
+    if "mb" in totals:
+        totals, *rows = (figures | {"mb": round(figures["mb"], 1)} for figures in (totals, *rows))
     files.write_document(report.sparkSession, path, {"totals": totals, "datasets": rows})
     return fixed
 
 
-def plan_missing_downloads(spark: SparkSession, source: Source) -> DataFrame:
-    """Queue the files still to fetch, latest year first, so that a stopped collection resumes."""
-    archive = Study.of(spark, source).archive
-    return downloads.download_queue(
-        _expected_files(archive), archive.raw_tables(), archive.table("ingest_log")
-    )
+def _publish_audit(archive: Archive, findings: DataFrame, store: Warehouse) -> DataFrame:
+    report = downloads.audit(findings, archive.table("ingest_log"))
+    sized = downloads.with_megabytes(report, findings)
+    return _publish(sized, store.path("audit.json"), _AUDIT_TOTALS).drop("mb")
 
 
-def audit_raw_files(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Count each dataset's missing, empty, short and flawed files, into ``<out>/audit.json``."""
+def _progress(archive: Archive, expected: DataFrame) -> DataFrame:
+    states = ingest_log.file_states(archive.table("ingest_log"))
+    return downloads.progress(expected, states, archive.table("call_log"))
+
+
+def plan_missing_downloads(
+    spark: SparkSession, source: Source, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
+    """Queue the files still to fetch, latest year first, so that a stopped collection resumes."""
     archive = Study.of(spark, source).archive
-    log = archive.table("ingest_log")
-    findings = downloads.file_findings(_expected_files(archive), archive.raw_tables(), log)
-    report = downloads.audit(materialize(findings), log)
-    path = open_output(spark, out).path("audit.json")
-    return _publish(report, path, ["expected", "have", "missing", "n_rows"])
+    expected = _expected_files(archive, first_year, last_year)
+    return downloads.download_queue(expected, archive.raw_tables(), archive.table("ingest_log"))
+
+
+def plan_collection_period(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    first_year: int = FIRST_YEAR,
+    end_date: date = END_DATE,
+) -> DataFrame:
+    """List every file of a period with its request, its size and its place in the queue.
+
+    The period's audit and progress, with sizes, go to ``<out>/audit.json`` and ``status.json``.
+    """
+    archive, store = Study.of(spark, source).archive, open_output(spark, out)
+    findings = _findings(archive, first_year, end_date.year)
+    _publish_audit(archive, findings, store)
+    status = downloads.with_megabytes(_progress(archive, findings), findings)
+    _publish(status, store.path("status.json"), (*_STATUS_TOTALS, "mb"))
+    return downloads.requests(findings, end_date)
+
+
+def audit_raw_files(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
+    """Count each dataset's missing, empty, short and flawed files, into ``<out>/audit.json``."""
+    archive, store = Study.of(spark, source).archive, open_output(spark, out)
+    return _publish_audit(archive, _findings(archive, first_year, last_year), store)
 
 
-def collection_progress(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def collection_progress(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
     """Say how far each dataset is and when the collection will end, into ``<out>/status.json``."""
     archive = Study.of(spark, source).archive
-    states = ingest_log.file_states(archive.table("ingest_log"))
-    report = downloads.progress(_expected_files(archive), states, archive.table("call_log"))
-    path = open_output(spark, out).path("status.json")
-    return _publish(report, path, ["expected", "have", "n_rows", "incomplete", "calls_left"])
+    report = _progress(archive, _expected_files(archive, first_year, last_year))
+    return _publish(report, open_output(spark, out).path("status.json"), _STATUS_TOTALS)
 
 
-def collection_progress_by_year(spark: SparkSession, source: Source) -> DataFrame:
+def collection_progress_by_year(
+    spark: SparkSession, source: Source, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Say for each dataset and year whether its collection is done, running or waiting."""
     archive = Study.of(spark, source).archive
     states = ingest_log.file_states(archive.table("ingest_log"))
-    return downloads.progress_by_year(_expected_files(archive), states)
+    return downloads.progress_by_year(_expected_files(archive, first_year, last_year), states)
 
 
 def call_log_stats(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:

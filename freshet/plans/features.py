@@ -4,19 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.operators import features
 from freshet.operators.series import with_clock_times
+from freshet.plans.storing import store_feature_mart
 from freshet.plans.study import Source, Study, open_output
 
-_MART_COLUMNS = (
-    "damcode", "hidx",
-    *features.READING_FEATURES,
-    *features.INFLOW_FEATURES,
-    *features.RAIN_FEATURES,
-    *(f"y{horizon}" for horizon in features.HORIZONS),
-    "year", "month", "hour",
-    *features.UPSTREAM_FEATURES,
-)
-_MART_WRITERS_PER_YEAR = 3
-
 
 def upstream_gauge_features(spark: SparkSession, source: Source) -> DataFrame:
     """Combine the rain and river gauges above each dam into hourly signals."""
@@ -34,8 +24,4 @@ def build_feature_mart(spark: SparkSession, source: Source, out: str | None = No
 
     An archive without gauge tables gives null upstream columns.
     """
-    hours = features.with_dam_features(Study.of(spark, source).upstream_hours)
-    mart = with_clock_times(hours.select(*_MART_COLUMNS))
-    return open_output(spark, out).write(
-        "feature_mart", mart, ["year"], ["damcode", "ts"], _MART_WRITERS_PER_YEAR
-    )
+    return store_feature_mart(open_output(spark, out), Study.of(spark, source).upstream_hours)

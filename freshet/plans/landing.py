@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.concurrency import for_each
-from freshet.operators import archiving, downloads, quality, responses
+from freshet.operators import archiving, cleaning, downloads, features, quality, responses
 from freshet.operators.gauge_files import GaugeFileStore
 from freshet.operators.ingest_log import FILE_KEYS
-from freshet.operators.tables import stack, stack_labelled
+from freshet.operators.tables import named, stack, stack_labelled
+from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Source, Study, open_output
 from freshet.sources import bundles, datasets, files
 from freshet.sources.archive import Archive
 from freshet.sources.datasets import Dataset
+from freshet.sources.lake import LAKE_DATASETS
 from freshet.sources.landing import restore_area
 from freshet.sources.text_formats import write_json_lines
-from freshet.sources.workspace import scratch_folder
+from freshet.sources.warehouse import Warehouse
+from freshet.sources.workspace import materialize, scratch_folder
 from freshet.streaming.deliveries import catch_up
-from freshet.streaming.spool import SpoolSink, watch_spool
+from freshet.streaming.spool import RawRowSink, SpoolSink, watch_spool
 
 logger = logging.getLogger(__name__)
 
+SPOOL_FILES_PER_BATCH = 10_000
+
 _PREVIEW_ROWS = 3
 _PREVIEWED = (datasets.DAM_HOURLY, datasets.RAIN_HOURLY, datasets.WEATHER_HOURLY)
 
@@ -34,28 +39,36 @@ def _answers(spark: SparkSession, source: Source) -> DataFrame:
     return _landing_files(spark, source).where(F.col("file_path").startswith("response/"))
 
 
+def _load_bundles(
+    spark: SparkSession, source: Source, store: Warehouse, bundle_folder: str | None
+) -> tuple[DataFrame, bundles.Shelf]:
+    times = None
+    if bundle_folder is None:
+        bundle_folder = scratch_folder(spark)
+        times = restore_area(_landing_files(spark, source), "bundle", bundle_folder)
+    verified = bundles.verify_bundles(spark, bundle_folder, times)
+    shelf = bundles.Shelf(spark, store.path("shelf"))
+    shelf.take(verified, bundle_folder)
+    return verified, shelf
+
+
 def load_raw_bundles(
     spark: SparkSession, source: Source, out: str | None = None, bundle_folder: str | None = None
 ) -> DataFrame:
     """Verify every bundle against its manifest, and copy the sound ones to ``<out>/shelf``.
 
-    The bundles are those in ``bundle_folder``, or else those kept in the archive.
+    The bundles are those in ``bundle_folder``, or else those kept in the archive. A bundle that
+    comes again replaces its earlier self, and takes it off the shelf if it fails.
     """
-    if bundle_folder is None:
-        bundle_folder = scratch_folder(spark)
-        restore_area(_landing_files(spark, source), "bundle", bundle_folder)
-    verified = bundles.verify_bundles(spark, bundle_folder)
-    bundles.shelve_bundles(verified, bundle_folder, open_output(spark, out).path("shelf"))
-    return verified
+    verified, _ = _load_bundles(spark, source, open_output(spark, out), bundle_folder)
+    return bundles.verdicts(verified)
 
 
 def read_bundle_tables(
     spark: SparkSession, source: Source, out: str | None = None, bundle_folder: str | None = None
 ) -> DataFrame:
     """Load the bundles, offer them as ``shelf_*`` views and check their row counts."""
-    store = open_output(spark, out)
-    verified = load_raw_bundles(spark, source, store.root, bundle_folder)
-    shelf = bundles.Shelf(spark, store.path("shelf"))
+    verified, shelf = _load_bundles(spark, source, open_output(spark, out), bundle_folder)
     shelf.create_views()
     return shelf.row_counts(verified)
 
@@ -65,37 +78,45 @@ def archive_raw_bundles(
 ) -> DataFrame:
     """Load the bundles, and turn the whole shelf into ``<out>/archive`` for other jobs to read.
 
-    Returns the rows of each table of that archive.
+    Returns the rows of each table there, and the lines left out for naming no series or year.
     """
     store = open_output(spark, out)
-    load_raw_bundles(spark, source, store.root, bundle_folder)
-    tables = archiving.archive_tables(bundles.Shelf(spark, store.path("shelf")))
+    tables = archiving.archive_tables(_load_bundles(spark, source, store, bundle_folder)[1])
     archive = Archive(spark, store.path("archive"))
 
     def keep(name: str) -> DataFrame:
-        tables[name].hint("rebalance").write.parquet(archive.path(name), mode="overwrite")
-        return archive.table(name).agg(F.count("*").alias("n_rows"))
+        parsed, has_file = materialize(tables[name]), archiving.has_file(name)
+        parsed.where(has_file).hint("rebalance").write.parquet(archive.path(name), mode="overwrite")
+        counts = {"n_rows": F.count_if(has_file), "n_left_out": F.count_if(~has_file)}
+        return parsed.agg(*named(counts))
 
     return stack_labelled("table_name", for_each(spark, tables, keep))
 
 
+def _ingest_spool(
+    study: Study, sink: SpoolSink, spool_folder: str | None, files_per_batch: int
+) -> None:
+    times = None
+    if spool_folder is None:
+        spool_folder = f"{sink.root}/spool"
+        times = restore_area(study.archive.table("landing_files"), "spool", spool_folder)
+    arrivals = watch_spool(study.spark, spool_folder, files_per_batch, times)
+    catch_up(arrivals, sink, f"{sink.root}/checkpoint")
+
+
 def ingest_spool_stream(
     spark: SparkSession,
     source: Source,
     out: str | None = None,
     spool_folder: str | None = None,
-    files_per_batch: int = 10_000,
+    files_per_batch: int = SPOOL_FILES_PER_BATCH,
 ) -> DataFrame:
     """Move every finished spool file into the raw lake ``<out>/lake`` once, and list the lake.
 
     The files are those in ``spool_folder``, or else those kept in the archive.
     """
-    store = open_output(spark, out)
-    if spool_folder is None:
-        spool_folder = store.path("spool")
-        restore_area(_landing_files(spark, source), "spool", spool_folder)
-    sink = SpoolSink(spark, store.root)
-    catch_up(watch_spool(spark, spool_folder, files_per_batch), sink, store.path("checkpoint"))
+    sink = SpoolSink(spark, open_output(spark, out).root)
+    _ingest_spool(Study.of(spark, source), sink, spool_folder, files_per_batch)
     return sink.items().select(
         F.concat(F.lit("spool/"), "path").alias("file_path"),
         "item_no", "dataset", "damcode", "station",
@@ -104,6 +125,39 @@ def ingest_spool_stream(
     )
 
 
+def spool_to_feature_mart(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    spool_folder: str | None = None,
+    files_per_batch: int = SPOOL_FILES_PER_BATCH,
+) -> DataFrame:
+    """Carry new spool files through the raw lake and cleaning into the feature mart.
+
+    The first run lays the archive's history into ``<out>/raw/lake``. Every run then ingests the
+    files that are new, each replacing its series and year, and stores the four clean tables and the
+    mart. So ``out`` is a warehouse for the storm, trend and forecast jobs.
+    """
+    study, store = Study.of(spark, source), open_output(spark, out)
+    sink, catalog = RawRowSink(spark, store.path("raw")), study.archive.table("gauge_catalog")
+    has_history = f"{sink.root}/_has_history"
+    if not files.exists(spark, has_history):
+        for_each(spark, LAKE_DATASETS, lambda each: sink.lake.write(each, study.archive.raw(each)))
+        files.write_text(spark, has_history, "")
+    _ingest_spool(study, sink, spool_folder, files_per_batch)
+
+    def clean(dataset: Dataset) -> DataFrame:
+        rows = cleaning.clean(dataset, sink.lake.read(dataset), catalog)
+        return store_clean_table(store, dataset, rows)
+
+    hourly, _, rain, level = for_each(spark, LAKE_DATASETS, clean).values()
+    hours = features.with_upstream_features(hourly, rain, level)
+    return store_feature_mart(store, hours, "is_gap", "inflow").select(
+        "damcode", "ts", "is_gap", "inflow", "rain_mm", "s3", "s3_lag12", "s3_d3",
+        "rain_sum24", "y6", "up_rain_sum6", "up_dlev3", "up_flow",
+    )
+
+
 def classify_api_responses(spark: SparkSession, source: Source) -> DataFrame:
     """Tell usable service answers from empty, throttled, refused and broken ones."""
     return responses.classify(_answers(spark, source))

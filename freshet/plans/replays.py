@@ -7,9 +7,11 @@ of models that never saw the flood's years.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.operators import alerts, balance, holdout, replay, scenarios
+from freshet.operators import alerts, balance, forecasting, holdout, replay, scenarios
 from freshet.operators.series import with_clock_times
-from freshet.plans.study import Source, Study
+from freshet.plans.study import Source, Study, open_output
+from freshet.sources import files
+from freshet.sources.workspace import materialize
 
 
 def _replayed(spark: SparkSession, source: Source, forecast: str) -> DataFrame:
@@ -96,3 +98,28 @@ def learned_replay_backtest(spark: SparkSession, source: Source) -> DataFrame:
         (F.col("fp") + F.col("tn")).alias("not_reached"),
         "tp", "fp", "fn", "tn", "operator_raises", "warned_first", "median_lead_h",
     )
+
+
+def score_storm_warnings(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+    """Tell for every heavy storm whether an alert came before operators raised the release.
+
+    The count of each verdict and the median lead go to ``<out>/storm_warnings.json``.
+    """
+    study, store = Study.of(spark, source), open_output(spark, out)
+    study.store_hourly()
+    scored = replay.storm_warnings(study.reactions, study.reservoir_hours, study.profiles)
+    warnings = store.write("storm_warnings", with_clock_times(scored))
+    totals = replay.verdict_totals(warnings).first().asDict()
+    files.write_document(spark, store.path("storm_warnings.json"), totals)
+    return warnings
+
+
+def warning_gain_by_inputs(spark: SparkSession, source: Source) -> DataFrame:
+    """Replay the floods with ever richer forecasts, from no change to knowing the coming rain."""
+    study = Study.of(spark, source)
+    study.store_hourly()
+    flooded = study.series.where("step = 0")
+    hours = study.ladder_hours(balance.FORECAST_HOURS).join(flooded, "damcode", "left_semi")
+    ladder = holdout.holdout_forecasts(study.series, materialize(hours), forecasting.LADDER)
+    forecasts = holdout.by_stage(materialize(ladder))
+    return replay.stage_scores(study.series, study.profiles, forecasts, ("m0", *forecasting.LADDER))

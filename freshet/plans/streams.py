@@ -2,7 +2,8 @@
 
 Each job processes everything that has arrived since its last run into the same ``out``, and
 returns the stored table. Parquet files arrive in ``inbox``. Without one, the archive's own table is
-delivered in ``batches`` batches, which is how a new table is caught up on history.
+delivered in ``batches`` batches, which is how a new table is caught up on history. For that it is
+copied into files cut by arrival time, unless its own files are to be streamed ``in_place``.
 """
 
 from collections.abc import Callable
@@ -19,7 +20,6 @@ from freshet.plans.study import Source, Study, open_output
 from freshet.sources import datasets
 from freshet.sources.workspace import materialize
 from freshet.streaming import deliveries
-from freshet.streaming.buckets import buckets_for
 from freshet.streaming.dams import DamReadingsSink, LiveBoardSink, StormSink
 from freshet.streaming.gauges import LevelSink, RainSumSink
 from freshet.streaming.ingest_status import IngestStatusSink
@@ -32,18 +32,21 @@ AnySink = TypeVar("AnySink", bound=deliveries.Sink)
 def _run(
     study: Study,
     table: str,
-    make_sink: Callable[..., AnySink],
+    make_sink: Callable[[SparkSession, str], AnySink],
     root: str,
     inbox: str | None,
     batches: int,
+    in_place: bool,
 ) -> AnySink:
     spark, archive = study.spark, study.archive
-    history_bytes = archive.size(table) if archive.has(table) else 0
-    sink = make_sink(spark, root, buckets=buckets_for(history_bytes))
     if inbox:
         stream = deliveries.read_deliveries(spark, inbox, table)
+    elif in_place:
+        stream = deliveries.backfill(spark, archive.path(table), table, batches)
     else:
-        stream = deliveries.backfill(archive, table, f"{root}/inbox", batches)
+        deliveries.deliver_copy(archive.table(table), f"{root}/inbox", batches)
+        stream = deliveries.backfill(spark, f"{root}/inbox", table, batches)
+    sink = make_sink(spark, root)
     deliveries.catch_up(stream, sink, deliveries.checkpoint_of(spark, root))
     return sink
 
@@ -54,10 +57,12 @@ def stream_clean_dam_hourly(
     out: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Repair dam readings as they arrive, keeping the best one of every dam and hour."""
     study, root = Study.of(spark, source), open_output(spark, out).path("live_dam_hourly")
-    sink = _run(study, datasets.DAM_HOURLY.raw_table, DamReadingsSink, root, inbox, batches)
+    table = datasets.DAM_HOURLY.raw_table
+    sink = _run(study, table, DamReadingsSink, root, inbox, batches, in_place)
     return with_clock_times(sink.table.read()).select(
         "damcode", "ts", *cleaning.DAM_HOURLY_MEASURES,
         holds(F.col("inflow_raw") <= 0).alias("inflow_le0"),
@@ -71,11 +76,12 @@ def stream_storm_sessions(
     out: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep the heavy storms of every dam, those still going on included."""
     study, root = Study.of(spark, source), open_output(spark, out).path("live_storms")
-    sink = _run(study, datasets.DAM_HOURLY.raw_table, StormSink, root, inbox, batches)
-    return sink.table.read().drop("bucket")
+    sink = _run(study, datasets.DAM_HOURLY.raw_table, StormSink, root, inbox, batches, in_place)
+    return sink.table.read().drop("batch", "day", "year")
 
 
 def stream_live_assessment(
@@ -84,6 +90,7 @@ def stream_live_assessment(
     out: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep a board with each dam's newest flood status and safe release.
 
@@ -92,8 +99,8 @@ def stream_live_assessment(
     study, root = Study.of(spark, source), open_output(spark, out).path("live_board")
     limits = materialize(cleaning.spike_limits(study.store_hourly()))
     make_sink = partial(LiveBoardSink, profiles=study.profiles, limits=limits)
-    sink = _run(study, datasets.DAM_HOURLY.raw_table, make_sink, root, inbox, batches)
-    return sink.table.read().drop("bucket")
+    sink = _run(study, datasets.DAM_HOURLY.raw_table, make_sink, root, inbox, batches, in_place)
+    return sink.board()
 
 
 def stream_upsert_level_rows(
@@ -102,11 +109,12 @@ def stream_upsert_level_rows(
     out: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep the river gauge table current under late and revised rows, counting each arrival."""
     study, root = Study.of(spark, source), open_output(spark, out).path("live_levels")
     make_sink = partial(LevelSink, catalog=study.archive.table("gauge_catalog"))
-    sink = _run(study, datasets.LEVEL_HOURLY.raw_table, make_sink, root, inbox, batches)
+    sink = _run(study, datasets.LEVEL_HOURLY.raw_table, make_sink, root, inbox, batches, in_place)
     return with_clock_times(sink.table.read()).select(
         "stn", "ts", "damcode", "level_m", "flow", "fetched_at", "first_fetched_at", "n_received"
     )
@@ -118,12 +126,13 @@ def stream_rain_windows(
     out: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep sliding 3, 6, 12 and 24 hour rain sums for every gauge."""
     study, root = Study.of(spark, source), open_output(spark, out).path("live_rain")
     make_sink = partial(RainSumSink, catalog=study.archive.table("gauge_catalog"))
-    sink = _run(study, datasets.RAIN_HOURLY.raw_table, make_sink, root, inbox, batches)
-    return sink.table.read().drop("year", "bucket")
+    sink = _run(study, datasets.RAIN_HOURLY.raw_table, make_sink, root, inbox, batches, in_place)
+    return sink.table.read().drop("batch", "day", "year")
 
 
 def stream_ingest_status(
@@ -132,7 +141,8 @@ def stream_ingest_status(
     out: str | None = None,
     inbox: str | None = None,
     batches: int = BACKFILL_BATCHES,
+    in_place: bool = False,
 ) -> DataFrame:
     """Keep running file and row totals per dataset from the growing ingest log."""
     study, root = Study.of(spark, source), open_output(spark, out).path("live_ingest")
-    return _run(study, "ingest_log", IngestStatusSink, root, inbox, batches).status()
+    return _run(study, "ingest_log", IngestStatusSink, root, inbox, batches, in_place).status()

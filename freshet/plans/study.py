@@ -1,6 +1,7 @@
 """The tables that several jobs derive from one archive."""
 
 import logging
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,16 @@ from freshet.operators import (
 from freshet.sources import datasets, files
 from freshet.sources.archive import Archive
 from freshet.sources.datasets import Dataset
+from freshet.sources.partitioned import YearTable
 from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+# The inflow's "trend", the "learned" forecasts of models that never saw the hour's year, or rows of
+# ``damcode``, ``ts``, ``horizon_h`` (3, 6, 9 and 12) and ``predicted``.
+ForecastChoice = str | DataFrame
+
 
 class Study:
     """One archive and the intermediate tables built from it, each on first use.
@@ -56,11 +62,33 @@ class Study:
     def clean(self, dataset: Dataset) -> DataFrame:
         """A dataset's clean table, from the warehouse if it is there."""
         if self.warehouse and self.warehouse.has(dataset.clean_table):
+            if dataset is datasets.DAM_HOURLY:
+                return self._stored_hourly()
             return self.warehouse.read(dataset.clean_table)
         if self.warehouse:
             logger.warning("the warehouse has no rows of %s; cleaning anew", dataset.clean_table)
         return self.cleaned_anew(dataset)
 
+    def hourly_table(self, store: Warehouse) -> YearTable:
+        """The place of the clean hourly dam table in a warehouse."""
+        no_rows = self.archive.empty(datasets.DAM_HOURLY.raw_table)
+        path = store.path(datasets.DAM_HOURLY.clean_table)
+        return YearTable(self.spark, path, cleaning.clean_dam_hourly(no_rows).schema)
+
+    def _stored_hourly(self) -> DataFrame:
+        """A clean lake stores no gaps. They are put back, since lags and sums count rows."""
+        table = self.hourly_table(self.warehouse)
+        stored = self.warehouse.read(datasets.DAM_HOURLY.clean_table)
+        if "is_gap" in stored.columns:
+            return table.read()
+        return cleaning.with_gap_rows(stored).select(*table.schema.names)
+
+    def forget(self) -> None:
+        """Drop the tables derived so far, after the warehouse has changed."""
+        for name, member in vars(Study).items():
+            if isinstance(member, cached_property):
+                vars(self).pop(name, None)
+
     @cached_property
     def hourly(self) -> DataFrame:
         """The clean hourly dam table."""
@@ -88,7 +116,8 @@ class Study:
         """Every dam hour with its upstream signals; a gauge table that is absent has no rows."""
 
         def gauges(dataset: Dataset) -> DataFrame:
-            if self.archive.has(dataset.raw_table):
+            is_stored = self.warehouse and self.warehouse.has(dataset.clean_table)
+            if is_stored or self.archive.has(dataset.raw_table):
                 return self.clean(dataset)
             no_rows = map(self.archive.empty, (dataset.raw_table, "gauge_catalog"))
             return cleaning.clean(dataset, *no_rows)
@@ -103,6 +132,12 @@ class Study:
             features.record_spans(readings), self.station_links, self.clean(datasets.WEATHER_HOURLY)
         )
 
+    def ladder_hours(self, horizons: Sequence[int] = features.HORIZONS) -> DataFrame:
+        """Every dam hour with all inputs: its own, the gauges', the weather and the coming rain."""
+        weather = self.weather_hours.hint("merge")
+        hours = self.upstream_hours.join(weather, ["damcode", "hidx"], "left")
+        return features.with_future_rain(features.with_dam_features(hours, horizons), horizons)
+
     @cached_property
     def flow_hours(self) -> DataFrame:
         """Rain and inflow of every dam hour."""
@@ -148,19 +183,35 @@ class Study:
         """The observed hours of profiled dams, flagged for surges and high levels."""
         return reservoirs.hot_hours(self.reservoir_hours, self.profiles)
 
-    def projected(self, forecasts: DataFrame | None = None) -> DataFrame:
-        """Every dam hour that can be projected, by the inflow's trend or the given forecasts."""
-        hours, forecast = self.reservoir_hours, balance.TREND_FORECAST
-        if forecasts is not None:
-            timed = hours.withColumn("ts", clock.time_of())
-            hours, forecast = balance.attach_forecasts(timed, forecasts, ["damcode", "ts"])
-        states = hours.where(balance.can_project("s3", forecast))
-        return balance.project(states, self.profiles, "s3", forecast)
-
     @cached_property
-    def assessed(self) -> DataFrame:
+    def learned_hours(self) -> DataFrame:
+        """The hours that the trend can project, with forecasts by models trained on other years."""
+        hours = self.reservoir_hours.join(self.profiles.where("judgeable"), "damcode", "left_semi")
+        inputs = features.with_dam_features(hours, balance.FORECAST_HOURS)
+        return materialize(holdout.forecast_every_hour(inputs))
+
+    def projected(self, forecast: ForecastChoice = "trend", with_unknown: bool = False) -> DataFrame:
+        """Every dam hour that can be projected with a forecast, and on request also the others."""
+        hours, terms = self.reservoir_hours, balance.ATTACHED_FORECAST
+        if isinstance(forecast, DataFrame):
+            rows, timed = materialize(forecast), hours.withColumn("ts", clock.time_of())
+            balance.require_all_horizons(rows)
+            hours = balance.attach_forecasts(timed, rows, ["damcode", "ts"])
+        elif forecast == "learned" and with_unknown:
+            learned = self.learned_hours.select("damcode", "hidx", *terms.values())
+            hours = hours.join(learned, ["damcode", "hidx"], "left")
+        elif forecast == "learned":
+            hours = self.learned_hours
+        elif forecast == "trend":
+            terms = balance.TREND_FORECAST
+        else:
+            raise ValueError("forecast must be 'trend', 'learned' or a table of predictions")
+        states = hours if with_unknown else hours.where(balance.can_project("s3", terms))
+        return balance.project(states, self.profiles, "s3", terms)
+
+    def assessed(self, forecast: ForecastChoice = "trend") -> DataFrame:
         """Every projected dam hour with its flood status."""
-        return balance.assess(self.projected())
+        return balance.assess(self.projected(forecast))
 
     @cached_property
     def peaks(self) -> DataFrame:
@@ -185,8 +236,8 @@ class Study:
     def learned_series(self) -> tuple[DataFrame, balance.Forecast]:
         """The scenario series with those forecasts side by side, and the forecast's columns."""
         steps = [*scenarios.SERIES_KEYS, "step"]
-        series, forecast = balance.attach_forecasts(self.series, self.holdout_forecasts, steps)
-        return materialize(series), forecast
+        series = balance.attach_forecasts(self.series, self.holdout_forecasts, steps)
+        return materialize(series), balance.ATTACHED_FORECAST
 
 
 Source = str | Study

@@ -44,6 +44,23 @@ def _rows(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+class _HashingReader:
+    """Hashes a stream while something else reads it, so that one pass serves both."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._digest = stream, hashlib.sha256()
+
+    def read(self, size: int) -> bytes:
+        chunk = self._stream.read(size)
+        self._digest.update(chunk)
+        return chunk
+
+    def finish(self) -> str:
+        for chunk in _chunks(self._stream):
+            self._digest.update(chunk)
+        return self._digest.hexdigest()
+
+
 class _Folder:
     """A folder as a task sees it."""
 
@@ -75,21 +92,17 @@ class _Folder:
                 stream.write(chunk)
         self.filesystem.move(unfinished, target)
 
-    def sha256(self, path: str) -> str:
-        digest = hashlib.sha256()
-        with self.open(path) as stream:
-            for chunk in _chunks(stream):
-                digest.update(chunk)
-        return digest.hexdigest()
-
-    def gzip_lines(self, path: str) -> int | None:
+    def measure(self, path: str) -> tuple[str, int | None, int]:
+        """A file's hash, its lines if it is a whole gzip file, and its time in microseconds."""
+        entry = self.filesystem.get_file_info(self.resolve(path))
         with self.open(path) as stream:
-            if stream.size() == 0:
-                return None
+            hashing = _HashingReader(stream)
             try:
-                return sum(chunk.count(b"\n") for chunk in _chunks(gzip.GzipFile(fileobj=stream)))
+                unzipped = _chunks(gzip.GzipFile(fileobj=hashing, mode="rb"))
+                lines = sum(chunk.count(b"\n") for chunk in unzipped) if entry.size else None
             except (EOFError, gzip.BadGzipFile, zlib.error):
-                return None
+                lines = None
+            return hashing.finish(), lines, entry.mtime_ns // 1000
 
 
 def _dealt_out(names: DataFrame, column: str) -> DataFrame:
@@ -110,24 +123,27 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
         return _dealt_out(parents.mapInArrow(walk, "path string"), "path")
 
+    # Each folder of the second level, such as one dataset of a bundle, is listed by its own task.
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
-    subfolders = entries(top, arrow_fs.FileType.Directory, recursive=False)
-    return entries(subfolders, arrow_fs.FileType.File, recursive=True)
+    first_level = entries(top, arrow_fs.FileType.Directory, recursive=False)
+    second_level = entries(first_level, arrow_fs.FileType.Directory, recursive=False)
+    shallow = entries(first_level, arrow_fs.FileType.File, recursive=False)
+    return shallow.union(entries(second_level, arrow_fs.FileType.File, recursive=True))
 
 
 def measure_files(paths: DataFrame, folder: str) -> DataFrame:
-    """Each file's ``sha256`` and its ``lines`` once unzipped, null if it is no whole gzip file."""
+    """Each file's ``sha256``, ``modified_at`` in UTC, and ``lines`` if it is a whole gzip file."""
     uri = files.uri(paths.sparkSession, folder)
+    kinds = {"sha256": pa.string(), "lines": pa.int64(), "modified_at": pa.timestamp("us")}
 
     def measure(batches: Batches) -> Batches:
         source = _Folder(uri)
         for batch in batches:
-            names = batch["path"].to_pylist()
-            hashes = pa.array([source.sha256(name) for name in names], pa.string())
-            lines = pa.array([source.gzip_lines(name) for name in names], pa.int64())
-            yield batch.append_column("sha256", hashes).append_column("lines", lines)
+            figures = zip(*map(source.measure, batch["path"].to_pylist()))
+            columns = map(pa.array, figures, kinds.values())
+            yield pa.record_batch([batch["path"], *columns], ["path", *kinds])
 
-    schema = "path string, sha256 string, lines bigint"
+    schema = "path string, sha256 string, lines bigint, modified_at timestamp_ntz"
     return _dealt_out(paths.select("path"), "path").mapInArrow(measure, schema)
 
 

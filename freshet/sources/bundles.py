@@ -4,16 +4,20 @@ A bundle is a folder ``<bundle>/<dataset or meta>/<name>.jsonl.gz`` with a ``MAN
 lists each file's line count and SHA-256.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.json_text import field, object_fields
-from freshet.functions.values import holds, or_zero
+from freshet.functions.values import computed_once, holds, or_zero
+from freshet.operators.series import keep_first
 from freshet.operators.skew import with_group_value
+from freshet.operators.tables import stack
 from freshet.sources import blobs, files
-from freshet.sources.datasets import DATASETS, SPEC_FIELDS, TIME_COLUMNS
+from freshet.sources.datasets import DATASETS, JSON_KEYS, SPEC_FIELDS, TIME_COLUMNS
+from freshet.sources.layered import GONE, LayeredTable, latest_per
 from freshet.sources.text_formats import read_lines
 from freshet.sources.workspace import materialize
 
@@ -33,8 +37,12 @@ SHELF_TABLES = {
     "meta.asos_stations": ("stnid", "stnnm", "seen"),
     "meta.weather_stations": ("stnid", "stnnm", "seen"),
 }
-_JSON_KEYS = {"row_no": "no"}
 _KEY_COLUMNS = (*TIME_COLUMNS, "stnid")
+_INDEX_SCHEMA = f"""
+    bundle string, file_name string, file_id string, n_lines bigint, expected_lines bigint,
+    fetched_at timestamp_ntz, batch bigint, {GONE} boolean
+"""
+_FILE_ID_CHARS = 32
 
 
 def _bundle_and_name(path: Column) -> tuple[Column, Column]:
@@ -46,11 +54,12 @@ def _dataset_of_file() -> Column:
     return F.substring_index("file_name", "/", 1)
 
 
-def verify_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every bundle in a folder: one row per manifest line and per unlisted ``.gz`` file.
+def verify_bundles(spark: SparkSession, folder: str, times: DataFrame | None = None) -> DataFrame:
+    """Check every bundle in a folder: one row per manifest line and per file that none names.
 
     A bundle may be ``loaded`` if it has a manifest and every listed file is there, whole, and has
     the listed line count and hash. The result is fixed, so it stays true to what was checked.
+    A bundle was ``fetched_at`` its last file's own time, or the ``modified_at`` given in ``times``.
     """
     bundle, file_name = _bundle_and_name(F.col("path"))
     listing = materialize(blobs.list_files(spark, folder))
@@ -77,8 +86,11 @@ def verify_bundles(spark: SparkSession, folder: str) -> DataFrame:
         .when(~hash_ok, "bad_hash")
         .otherwise("ok")
     )
+    measured = blobs.measure_files(listing, folder)
+    if times is not None:
+        measured = measured.drop("modified_at").join(times, "path", "left")
     checked = materialize(
-        listed.join(blobs.measure_files(listing, folder), "path", "full").select(
+        listed.join(measured, "path", "full").select(
             bundle.alias("bundle"),
             file_name.alias("file_name"),
             "expected_lines",
@@ -86,72 +98,111 @@ def verify_bundles(spark: SparkSession, folder: str) -> DataFrame:
             F.when(is_listed & is_present, hash_ok).alias("hash_ok"),
             verdict.alias("verdict"),
             (is_listed | file_name.endswith(".gz")).alias("reported"),
+            "sha256",
+            "modified_at",
         )
     )
     has_manifest = F.bool_or(F.col("file_name") == MANIFEST)
     all_sound = F.bool_and(F.col("verdict").isin("ok", "unlisted"))
-    judged = with_group_value(checked, ["bundle"], "loaded", has_manifest & all_sound)
-    return judged.where("reported").drop("reported")
+    delivery = F.struct(
+        (has_manifest & all_sound).alias("loaded"), F.max("modified_at").alias("fetched_at")
+    )
+    judged = with_group_value(checked, ["bundle"], "delivery", delivery)
+    return judged.select(*checked.columns, "delivery.*")
 
 
-def shelve_bundles(verified: DataFrame, bundle_folder: str, shelf_folder: str) -> int:
-    """Copy the files of loadable bundles to ``table=<table>/bundle=<bundle>/`` on the shelf.
+def verdicts(verified: DataFrame) -> DataFrame:
+    """The report of a check: the manifest lines and the unlisted ``.gz`` files."""
+    return verified.where("reported").drop("reported", "sha256", "modified_at", "fetched_at")
 
-    An unlisted file that is cut off is kept too, but behind an underscore, which hides it from
-    Spark's readers. Returns the number of files copied.
-    """
+
+def _shelf_path() -> Column:
+    """Where a file lies on the shelf. An underscore hides a damaged one from Spark's readers."""
     dataset = _dataset_of_file()
     name = F.url_encode(F.element_at(F.split("file_name", "/", 2), -1))
     list_table = F.concat_ws(".", dataset, F.substring_index(name, ".", 1))
     table = F.when(dataset == LIST_FOLDER, list_table).otherwise(dataset)
-    prefix = (
-        F.when(F.col("actual_lines").isNull(), "_damaged-")
-        .when(name.rlike(r"\A[._]"), "file")
-        .otherwise("")
-    )
+    prefix = F.when(F.isnull("n_lines"), "_damaged-").otherwise("")
 
-    def escaped(value: Column) -> Column:
+    def escaped(value: Column | str) -> Column:
         return F.replace(F.url_encode(value), F.lit("+"), F.lit("%20"))
 
-    target = F.format_string(
-        "table=%s/bundle=%s/%s%s", escaped(table), escaped(F.col("bundle")), prefix, name
-    )
-    moves = verified.where(F.col("loaded") & F.col("file_name").endswith(".gz")).select(
-        F.concat_ws("/", "bundle", "file_name").alias("path"), target.alias("target")
-    )
-    files.make_folder(verified.sparkSession, shelf_folder)
-    return blobs.copy_files(moves.distinct(), bundle_folder, shelf_folder)
+    folders = escaped(table), escaped("bundle")
+    return F.format_string("table=%s/bundle=%s/%s%s-%s", *folders, prefix, "file_id", name)
 
 
 class Shelf:
-    """The files on a raw shelf, as they are when first read, offered as all-text tables."""
+    """The files of the loaded bundles, in ``table=<table>/bundle=<bundle>/``, as all-text tables.
+
+    An index beside the folder says which files are on the shelf. Files are named by their content,
+    so none is ever changed or deleted, and a delivery takes effect at once when the index does.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._index = LayeredTable(
+            spark, f"{root}_index", _INDEX_SCHEMA, latest_per("bundle", "file_name"), order=["bundle"]
+        )
 
-    @cached_property
-    def _records(self) -> DataFrame:
-        lines = read_lines(self.spark, self.root, ["table", "bundle"])
-        return lines.select("table", "bundle", object_fields(F.col("line")).alias("fields"))
+    def take(self, verified: DataFrame, bundle_folder: str) -> None:
+        """Leave exactly the ``.gz`` files of each loaded bundle on the shelf, and none of a failed one."""
+        identity = F.sha2(F.concat_ws("/", "sha256", "bundle", "file_name"), 256)
+        accepted = materialize(
+            verified.where(F.col("loaded") & F.col("file_name").endswith(".gz"))
+            .withColumns({"file_id": identity.substr(1, _FILE_ID_CHARS), GONE: F.lit(False)})
+            .withColumnRenamed("actual_lines", "n_lines")
+            .distinct()
+        )
+        moves = {"path": F.concat_ws("/", "bundle", "file_name"), "target": _shelf_path()}
+        files.make_folder(self.spark, self.root)
+        blobs.copy_files(accepted.withColumns(moves), bundle_folder, self.root)
+
+        earlier = self.files().join(verified.select("bundle").distinct(), "bundle", "left_semi")
+        withdrawn = earlier.join(accepted, ["bundle", "file_name"], "left_anti")
+        changes = stack([accepted, withdrawn.withColumn(GONE, F.lit(True))])
+        number = self._index.next_change()
+        self._index.append(number, lambda: changes.withColumn("batch", F.lit(number)))
+        vars(self).pop("_lines", None)
 
-    def _with_columns(self, wanted: Column, columns: tuple[str, ...]) -> DataFrame:
+    def files(self) -> DataFrame:
+        """The files on the shelf, with their lines and the time their bundle was ``fetched_at``."""
+        return self._index.read()
+
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return read_lines(self.spark, self.root, ["table", "bundle"])
+
+    def _with_columns(self, wanted: Column, columns: Sequence[str], shelved: DataFrame) -> DataFrame:
+        lines = self._lines.where(wanted).withColumn("line_no", F.monotonically_increasing_id())
+        lines = lines.withColumn("file_id", F.substring("file", 1, _FILE_ID_CHARS))
+        records = lines.join(shelved.select("file_id", "fetched_at"), "file_id").withColumn(
+            "fields", computed_once(object_fields(F.col("line")))
+        )
         fields = F.col("fields")
-        texts = [field(fields, _JSON_KEYS.get(name, name)).alias(name) for name in columns]
-        return self._records.where(wanted).select("table", "bundle", *texts)
+        texts = [field(fields, JSON_KEYS.get(name, name)).alias(name) for name in columns]
+        return records.select("table", "bundle", "fetched_at", "line_no", *texts)
+
+    def table(self, name: str, latest_only: bool = False) -> DataFrame:
+        """A dataset or list with lower-case columns. A line that is no object is all nulls.
 
-    def table(self, name: str) -> DataFrame:
-        """A dataset or list with lower-case columns. A line that is no object is all nulls."""
-        return self._with_columns(F.col("table") == name, SHELF_TABLES[name]).drop("table")
+        ``line_no`` rises within a file. With ``latest_only``, a file that several bundles hold is
+        read from the last one delivered.
+        """
+        shelved = self.files()
+        if latest_only:
+            shelved = keep_first(shelved, ["file_name"], [F.desc("fetched_at"), F.desc("bundle")])
+        return self._with_columns(F.col("table") == name, SHELF_TABLES[name], shelved).drop("table")
 
     def create_views(self, prefix: str = "shelf_") -> None:
         """Offer every table to SQL. Dropping a view leaves its files where they are."""
         for name in SHELF_TABLES:
-            self.table(name).createOrReplaceTempView(prefix + name.rpartition(".")[2])
+            texts = self.table(name).drop("fetched_at", "line_no")
+            texts.createOrReplaceTempView(prefix + name.rpartition(".")[2])
 
     def row_counts(self, verified: DataFrame) -> DataFrame:
         """Per loaded bundle and dataset, the rows on the shelf against those in the manifest."""
-        keys = self._with_columns(F.lit(True), _KEY_COLUMNS)
+        keys = self._with_columns(F.lit(True), _KEY_COLUMNS, self.files())
         table = F.col("table")
         dataset = F.when(table.startswith(f"{LIST_FOLDER}."), LIST_FOLDER).otherwise(table)
         found = keys.groupBy("bundle", dataset.alias("dataset")).agg(
@@ -160,7 +211,8 @@ class Shelf:
             F.count("stnid").alias("rows_with_stnid"),
         )
         announced = (
-            verified.where("loaded")
+            verdicts(verified)
+            .where("loaded")
             .groupBy("bundle", _dataset_of_file().alias("dataset"))
             .agg(
                 F.count_distinct("file_name").alias("n_files"),

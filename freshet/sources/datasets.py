@@ -19,6 +19,7 @@ class Dataset:
 
     name: str
     operation: str
+    page_size: int
     series: tuple[str, ...]
     time_column: str
     main_measure: str
@@ -49,6 +50,7 @@ class Dataset:
 DAM_HOURLY = Dataset(
     name="dam_hourly",
     operation="hourlist",
+    page_size=400,
     series=("q_damcode",),
     time_column="obsrdt",
     main_measure="inflowqy",
@@ -57,6 +59,7 @@ DAM_HOURLY = Dataset(
 DAM_DAILY = Dataset(
     name="dam_daily",
     operation="delist",
+    page_size=400,
     series=("q_damcode",),
     time_column="obsryymtde",
     main_measure="inflowqy",
@@ -66,6 +69,7 @@ DAM_DAILY = Dataset(
 RAIN_HOURLY = Dataset(
     name="rain_hourly",
     operation="hourrflist",
+    page_size=500,
     series=("q_damcode", "q_stn"),
     time_column="obsrdt",
     main_measure="hourrf",
@@ -74,6 +78,7 @@ RAIN_HOURLY = Dataset(
 LEVEL_HOURLY = Dataset(
     name="level_hourly",
     operation="hourwallist",
+    page_size=500,
     series=("q_damcode", "q_stn"),
     time_column="obsrdt",
     main_measure="hourwal",
@@ -82,6 +87,7 @@ LEVEL_HOURLY = Dataset(
 WEATHER_HOURLY = Dataset(
     name="weather_hourly",
     operation="getWthrDataList",
+    page_size=999,
     series=("q_stn",),
     time_column="tm",
     main_measure="ta",
@@ -99,6 +105,8 @@ GAUGE_DATASETS = (RAIN_HOURLY, LEVEL_HOURLY)
 DATASETS = (*DAM_DATASETS, *GAUGE_DATASETS, WEATHER_HOURLY)
 DATASET_NAMES = [dataset.name for dataset in DATASETS]
 TIME_COLUMNS = tuple(dict.fromkeys(dataset.time_column for dataset in DATASETS))
+# The columns that go by another key in delivered JSON.
+JSON_KEYS = {"row_no": "no"}
 
 SPEC_FIELDS = tuple(
     """

@@ -9,9 +9,13 @@ from freshet.sources import blobs
 _ODD_PART = r"(\A|/)\.{0,2}(/|\z)"
 
 
-def restore_area(landing_files: DataFrame, area: str, folder: str) -> int:
-    """Write the files below ``<area>/`` back into a folder, and return their count."""
+def restore_area(landing_files: DataFrame, area: str, folder: str) -> DataFrame:
+    """Write the files below ``<area>/`` back into a folder.
+
+    The new files cannot keep their times, so each ``path`` is returned with its ``modified_at``.
+    """
     path = F.col("file_path")
     inside = landing_files.where(path.startswith(f"{area}/") & ~path.rlike(_ODD_PART))
-    relative = F.substr(path, F.lit(len(area) + 2))
-    return blobs.write_files(inside.select(relative.alias("path"), "payload"), folder)
+    restored = inside.withColumn("path", F.substr(path, F.lit(len(area) + 2)))
+    blobs.write_files(restored, folder)
+    return restored.select("path", "modified_at")

@@ -1,6 +1,6 @@
-"""A partitioned Parquet table that is kept current by rewriting only the folders that change."""
+"""Replacing some years of a plain Parquet table, so that a stop at any point does no harm."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,107 +9,65 @@ from pyspark.sql.types import StructType
 from freshet.sources import files
 from freshet.sources.warehouse import clustered
 
-Partition = tuple[int, ...]
 
+class YearTable:
+    """A warehouse table in folders by ``year``, which any Parquet reader can read.
 
-class PartitionedTable:
-    """Rows in ``<root>/rows``, in folders by the integer columns ``by``.
-
-    There are two ways to change it. ``replace`` is for rows that can be computed again from
-    elsewhere. ``merge`` is for rows that depend on what the table holds: an overwrite stopped
-    half way would destroy their input, so they are first written aside and can be published from
-    there any number of times. The table allows one writer at a time.
+    New content for some years is written aside and journalled, and only then copied into place.
+    Until that is done, ``read`` takes those years from the copy aside, so it never shows half a
+    change. The table allows one writer at a time.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, by: Sequence[str]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.by = tuple(by)
-        self.path = f"{root}/rows"
-        self._staging = f"{root}/staging"
-        self._journal = f"{root}/journal"
-        files.make_folder(spark, self.path)
-
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+        self.path = path
+        self.schema = schema
+        self._staging = f"{path}/_merges/staging"
+        self._journal = f"{path}/_merges/journal"
+
+    def exists(self) -> bool:
+        """Whether the table was ever written to its end, even without rows."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def read(self, years: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of the given years."""
         rows = self._scan(self.path)
-        return rows if partitions is None else self.within(rows, partitions)
-
-    def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        """The rows that belong in the given partitions."""
-        names = ["/".join(map(str, partition)) for partition in partitions]
-        return rows.where(F.concat_ws("/", *self.by).isin(names))
-
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that the rows belong in: one entry per folder, however many rows."""
-        return sorted(tuple(row) for row in rows.select(*self.by).distinct().collect())
-
-    def replace(self, partitions: Collection[Partition], rows: DataFrame) -> None:
-        """Make the rows the content of these partitions, emptying those that get none."""
-        folders = [self._folder(partition) for partition in partitions]
-        before = {folder: files.names_in(self.spark, folder) for folder in folders}
-        self._write(clustered(rows, self.by), self.path, "dynamic")
-        for folder, names in before.items():
-            if names and names == files.names_in(self.spark, folder):
-                rows.drop(*self.by).limit(0).write.mode("overwrite").parquet(folder)
-
-    def load(self, rows: DataFrame) -> None:
-        """Fill a new table, as its change 0. It holds nothing to lose, so nothing is staged."""
-        if not self._reached(0, "published"):
-            self._write(clustered(rows, self.by), self.path, "static")
-            self._record(0, "published")
-
-    def merge(self, change: int, merged: Callable[[], DataFrame]) -> None:
-        """Apply a numbered change exactly once, however often it is attempted.
-
-        ``merged`` gives the complete new content of every partition that changes.
-        """
-        if self._reached(change, "published"):
-            return
-        if not self._reached(change, "staged"):
-            self._write(clustered(merged(), self.by), self._staging, "static")
-            self._record(change, "staged")
-        self._publish(change)
-
-    def upsert(
-        self, change: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[Partition]:
-        """Merge rows in, and return the partitions that they touch.
-
-        ``combine`` reduces stored and new rows together to what the table should hold.
-        """
-        touched = self.partitions_of(rows)
-        if touched:
-            self.merge(change, lambda: combine(self.read(touched).unionByName(rows)))
-        return touched
+        if self._is_publishing():
+            names = files.names_in(self.spark, self._staging)
+            staged = [int(name.removeprefix("year=")) for name in names if name.startswith("year=")]
+            rows = rows.where(~F.col("year").isin(staged)).union(self._scan(self._staging))
+        return rows if years is None else rows.where(F.col("year").isin(list(years)))
+
+    def replace_years(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of their years. They may derive from this table.
 
-    def recover(self) -> int:
-        """Finish a change that was stopped while publishing; return the next change's number."""
-        entries = files.names_in(self.spark, self._journal)
-        last = max((int(entry.partition(".")[0]) for entry in entries), default=-1)
-        if entries and not self._reached(last, "published"):
-            self._publish(last)
-        return last + 1
+        Call ``recover`` before reading what they derive from.
+        """
+        if self._is_publishing():
+            raise RuntimeError(f"{self.path} has an unfinished change")
+        self._write(clustered(rows, ["year"], self.schema.names[:2]), self._staging, "static")
+        self._note_step()
+        self.recover()
 
-    def _publish(self, change: int) -> None:
-        self._write(self._scan(self._staging), self.path, "dynamic")
-        self._record(change, "published")
+    def recover(self) -> None:
+        """Finish the change that is written aside but not yet in place, if there is one."""
+        if self._is_publishing():
+            self._write(self._scan(self._staging), self.path, "dynamic")
+            self._note_step()
 
-    def _reached(self, change: int, step: str) -> bool:
-        return files.exists(self.spark, f"{self._journal}/{change}.{step}")
+    def _steps_done(self) -> int:
+        return len(files.names_in(self.spark, self._journal))
 
-    def _record(self, change: int, step: str) -> None:
-        files.write_text(self.spark, f"{self._journal}/{change}.{step}", "")
+    def _note_step(self) -> None:
+        files.write_text(self.spark, f"{self._journal}/{self._steps_done()}", "")
 
-    def _folder(self, partition: Partition) -> str:
-        levels = (f"{column}={value}" for column, value in zip(self.by, partition))
-        return "/".join((self.path, *levels))
+    def _is_publishing(self) -> bool:
+        """Every change notes two steps: written aside, and copied into place."""
+        return self._steps_done() % 2 == 1
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        writer = rows.select(*self.schema.names).write.mode("overwrite").partitionBy(*self.by)
+        writer = rows.select(*self.schema.names).write.mode("overwrite").partitionBy("year")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)

@@ -20,7 +20,8 @@ def clustered(
     """
     writer = F.pmod(F.xxhash64(order[0]), writers) if writers > 1 else F.lit(0)
     balanced = rows.withColumn("_writer", writer).hint("rebalance", *by, "_writer")
-    return balanced.drop("_writer").sortWithinPartitions(*by, *order)
+    balanced = balanced.drop("_writer")
+    return balanced.sortWithinPartitions(*by, *order) if by or order else balanced
 
 
 class Warehouse:
@@ -40,7 +41,7 @@ class Warehouse:
     def has(self, name: str) -> bool:
         """Whether a table was written to its end and has data files."""
         names = files.names_in(self.spark, self.path(name))
-        return "_SUCCESS" in names and len(names) > 1
+        return "_SUCCESS" in names and not all(name.startswith("_") for name in names)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. One that may be empty needs its schema."""

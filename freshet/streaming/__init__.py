@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
 A reading may be revised years after it was taken, so no watermark could ever let Spark drop its
-state. The stored tables are the state: each batch rewrites only the folders that it touches, and
-does so exactly once.
+state. The stored tables are the state. Each batch reads only the surroundings of what arrived, and
+adds only the rows that change, exactly once.
 """

@@ -1,129 +1,167 @@
 """Sinks for arriving hourly dam readings: the readings themselves, storms and the live board."""
 
-from abc import ABC, abstractmethod
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions import clock
+from freshet.functions.values import holds
 from freshet.operators import balance, cleaning, reservoirs, storms
 from freshet.operators.ranking import top_rows_per_group
-from freshet.operators.series import whole_series, with_clock_times
-from freshet.sources.partitioned import PartitionedTable
+from freshet.operators.series import label_sessions
+from freshet.operators.tables import stack
+from freshet.sources.layered import GONE, LayeredTable, latest_per
 from freshet.sources.workspace import materialize
-from freshet.streaming.buckets import MIN_BUCKETS, Buckets
+from freshet.streaming.days import Surroundings, daily_table, with_day
 
-_READINGS_SCHEMA = """
+_READING_SCHEMA = """
     damcode string, hidx int, inflow_raw double, outflow double, storage double,
-    storage_pct double, level_m double, rain_mm double, fix_hour24 boolean, fix_comma boolean,
-    year int, bucket int
+    storage_pct double, level_m double, rain_mm double, fix_hour24 boolean, fix_comma boolean
 """
-_STORMS_SCHEMA = """
+_STORMS_SCHEMA = f"""
     damcode string, start_ts timestamp_ntz, end_ts timestamp_ntz, wet_hours bigint,
-    rain_total double, bucket int
+    rain_total double, batch bigint, {GONE} boolean
 """
-_BOARD_SCHEMA = """
+_BOARD_SCHEMA = f"""
     damcode string, ts timestamp_ntz, level_m double, peak_level double, status string,
-    hours_to_plan int, hours_to_guide int, safe_q double, bucket int
+    hours_to_plan int, hours_to_guide int, safe_q double, batch bigint,
+    state struct<hidx int, level_m double, storage double, release_now double, s3 double, s3_d3 double>,
+    tail array<struct<{_READING_SCHEMA}>>
 """
 
-_RECENT_READINGS = 48
+_FIRST_REACH_DAYS = 3
+_TAIL_READINGS = 24
 # A state draws on the inflow of the five hours before it, and the spike rule on one reading more.
 _STATE_LEAD_IN_HOURS = 6
 
 
 class DamReadingsSink:
-    """Keeps ``table`` at the best reading of every dam and hour, in folders by year and bucket."""
+    """Keeps ``table`` at the best reading of every dam and hour. A batch reads nothing stored."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS) -> None:
-        self.buckets = Buckets(spark, root, buckets)
-        self.table = PartitionedTable(
-            spark, f"{root}/readings", _READINGS_SCHEMA, ["year", "bucket"]
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.table = daily_table(
+            spark, f"{root}/readings", _READING_SCHEMA, "damcode", cleaning.best_dam_readings
         )
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
-        self.upsert(raw, batch_id)
+        self.table.append(batch_id, lambda: with_day(cleaning.parse_dam_hourly(raw)))
 
-    def upsert(self, raw: DataFrame, batch_id: int) -> list[int]:
-        """Merge one batch of raw rows, and return the buckets that it touches."""
-        parsed = cleaning.parse_dam_hourly(raw).withColumn("year", clock.year_of())
-        touched = self.table.upsert(
-            batch_id, self.buckets.assign(parsed, "damcode"), cleaning.best_dam_readings
-        )
-        return sorted({bucket for _, bucket in touched})
+    def take(self, raw: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch of raw rows, and return its best reading of each dam and hour."""
+        arrivals = materialize(with_day(cleaning.best_dam_readings(cleaning.parse_dam_hourly(raw))))
+        self.table.append(batch_id, lambda: arrivals)
+        return arrivals
 
 
-class _PerDamSink(ABC):
-    """Keeps ``table`` at a result that follows from each dam's whole record of readings.
+class StormSink:
+    """Keeps ``table`` at the heavy storms of every dam.
 
-    A late reading can change such a result anywhere, so it is derived anew for touched buckets.
-    That takes one scan of them, from which only wet or recent hours go on to a shuffle.
+    Late readings may lengthen, join or split storms, but never across a long dry pause. So only the
+    stretch between the pauses around each arrival is judged anew.
     """
 
-    def __init__(self, readings: DamReadingsSink, root: str, schema: str) -> None:
-        self.readings = readings
-        self.table = PartitionedTable(readings.table.spark, root, schema, ["bucket"])
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.readings = DamReadingsSink(spark, root)
+        self.table = daily_table(
+            spark, f"{root}/storms", _STORMS_SCHEMA, "damcode", latest_per("damcode", "start_ts")
+        )
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
-        touched = self.readings.upsert(raw, batch_id)
-        record = self.readings.table.read().where(F.col("bucket").isin(touched))
-        result = self._derive(record.select(*cleaning.DAM_READING_COLUMNS))
-        self.table.replace(
-            [(bucket,) for bucket in touched], self.readings.buckets.assign(result, "damcode")
+        arrivals = self.readings.take(raw, batch_id)
+        self.table.append(
+            batch_id, lambda: self._changes(arrivals).withColumn("batch", F.lit(batch_id))
         )
 
-    @abstractmethod
-    def _derive(self, readings: DataFrame) -> DataFrame:
-        """The result rows of the dams whose readings these are."""
-
-
-class StormSink(_PerDamSink):
-    """Keeps the heavy storms of every dam. Late readings may lengthen, join or split them."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS) -> None:
-        super().__init__(DamReadingsSink(spark, root, buckets), f"{root}/storms", _STORMS_SCHEMA)
-
-    def _derive(self, readings: DataFrame) -> DataFrame:
-        return with_clock_times(storms.find_storms(readings))
-
-
-class LiveBoardSink(_PerDamSink):
+    def _stretches(self, arrivals: DataFrame) -> tuple[DataFrame, Surroundings]:
+        """The runs of wet or arrived hours that hold an arrival, looking further until all end."""
+        reach = _FIRST_REACH_DAYS
+        while True:
+            around = Surroundings(arrivals, "damcode", reach)
+            hours = around.readings(self.readings.table).where("arrived OR rain_mm > 0")
+            runs = label_sessions(hours, "damcode", storms.STORM_PAUSE_HOURS)
+            is_touched = F.bool_or("arrived").over(Window.partitionBy("damcode", "start_hidx"))
+            touched = runs.withColumn("is_touched", is_touched).where("is_touched")
+            stretches = materialize(touched.select("damcode", "hidx", "rain_mm", "distance"))
+            if stretches.where(F.col("distance") == reach).isEmpty():
+                return stretches, around
+            reach *= 4
+
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        stretches, around = self._stretches(arrivals)
+        times = {f"{end}_ts": clock.time_of(f"{end}_hidx") for end in ("start", "end")}
+        found = with_day(storms.find_storms(stretches), "start_hidx").withColumns(times)
+        keys = ["damcode", "start_ts"]
+        hours = stretches.select("damcode", clock.time_of().alias("start_ts"))
+        before = self.table.read(around.cut).join(hours, keys, "left_semi")
+        gone = before.join(found, keys, "left_anti")
+        return stack([found.withColumn(GONE, F.lit(False)), gone.withColumn(GONE, F.lit(True))])
+
+
+class LiveBoardSink:
     """Keeps each dam's flood status and safe release at its newest hour that can be assessed.
 
-    ``profiles`` and spike ``limits`` are static: they take years of readings and change slowly.
+    A dam's row carries the ``tail`` of its readings, which is all that the next batch needs. Only
+    if the tail has no such hour, and the batch may have changed what lies before it, is the dam's
+    whole record read. ``profiles`` and spike ``limits`` are static: they take years of readings.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        profiles: DataFrame,
-        limits: DataFrame,
-        buckets: int = MIN_BUCKETS,
+        self, spark: SparkSession, root: str, profiles: DataFrame, limits: DataFrame
     ) -> None:
-        super().__init__(DamReadingsSink(spark, root, buckets), f"{root}/board", _BOARD_SCHEMA)
+        self.readings = DamReadingsSink(spark, root)
+        self.table = LayeredTable(
+            spark, f"{root}/board", _BOARD_SCHEMA, latest_per("damcode"), order=["damcode"], fan_in=2
+        )
         self.profiles = profiles
         self.limits = limits
 
-    def _derive(self, readings: DataFrame) -> DataFrame:
-        """Look at each dam's last readings, and at its whole record only if those do not do."""
-        readings = readings.join(self.profiles.where("judgeable"), "damcode", "left_semi")
-        recent = top_rows_per_group(readings, ["damcode"], [F.desc("hidx")], _RECENT_READINGS)
-        found = materialize(self._newest_states(recent.drop("place"), _STATE_LEAD_IN_HOURS))
-        states, unsettled = found.where("state IS NOT NULL"), found.where("state IS NULL")
+    def __call__(self, raw: DataFrame, batch_id: int) -> None:
+        arrivals = self.readings.take(raw, batch_id).select(*cleaning.DAM_READING_COLUMNS)
+        judged = arrivals.join(self.profiles.where("judgeable"), "damcode", "left_semi")
+        self.table.append(batch_id, lambda: self._rows(judged).withColumn("batch", F.lit(batch_id)))
+
+    def board(self) -> DataFrame:
+        """One row per dam that has an hour that can be assessed."""
+        return self.table.read().where("state IS NOT NULL").drop("batch", "state", "tail")
+
+    def _tails(self, arrivals: DataFrame) -> DataFrame:
+        """Per touched dam: its new ``tail``, its ``first_arrival`` and the state ``shown`` so far."""
+        touched = arrivals.groupBy("damcode").agg(F.min("hidx").alias("first_arrival"))
+        before = self.table.read(lambda rows: rows.join(touched, "damcode", "left_semi"))
+        known = cleaning.best_dam_readings(stack([before.select(F.inline("tail")), arrivals]))
+        recent = top_rows_per_group(known, ["damcode"], [F.desc("hidx")], _TAIL_READINGS)
+        tail = F.sort_array(F.collect_list(F.struct(*cleaning.DAM_READING_COLUMNS)))
+        tails = recent.groupBy("damcode").agg(tail.alias("tail")).join(touched, "damcode")
+        return tails.join(before.select("damcode", F.col("state").alias("shown")), "damcode", "left")
+
+    def _rows(self, arrivals: DataFrame) -> DataFrame:
+        tails = materialize(self._tails(arrivals))
+        trusted_from = F.col("tail")[0]["hidx"] + _STATE_LEAD_IN_HOURS
+        is_settled = (F.size("tail") < _TAIL_READINGS) | holds(F.col("state.hidx") >= trusted_from)
+        may_differ = (F.col("first_arrival") <= F.get("tail", _STATE_LEAD_IN_HOURS)["hidx"]) | holds(
+            F.col("shown.hidx") >= trusted_from
+        )
+        verdict = {
+            "state": F.when(is_settled, F.col("state")).otherwise(F.col("shown")),
+            "needs_record": ~is_settled & may_differ,
+        }
+        newest = self._newest_states(tails.select(F.inline("tail")))
+        states = materialize(tails.join(newest, "damcode").withColumns(verdict))
+        unsettled = states.where("needs_record").drop("state")
         if not unsettled.isEmpty():
-            records = readings.join(unsettled, "damcode", "left_semi")
-            states = states.unionByName(self._newest_states(records, 0).where("state IS NOT NULL"))
+            records = self.readings.table.read(
+                lambda rows: rows.join(unsettled, "damcode", "left_semi")
+            )
+            looked_up = unsettled.join(self._newest_states(records), "damcode")
+            states = states.where("NOT needs_record").unionByName(looked_up)
         projected = balance.project(
-            states.select("state.*"), self.profiles, "s3", balance.TREND_FORECAST
+            states.select("*", "state.*"), self.profiles, "s3", balance.TREND_FORECAST
         )
-        return with_clock_times(balance.advise_release(balance.assess(projected)))
-
-    def _newest_states(self, readings: DataFrame, lead_in: int) -> DataFrame:
-        """Per dam, its newest assessable ``state`` at least ``lead_in`` hours into the readings."""
-        grid = cleaning.dam_hourly_grid(readings, self.limits)
-        age = F.col("hidx") - F.min("hidx").over(whole_series("damcode"))
-        hours = reservoirs.reservoir_hours(grid, self.limits).withColumn("age", age)
-        is_complete = balance.can_project("s3", balance.TREND_FORECAST)
-        usable_hour = F.when(is_complete & (F.col("age") >= lead_in), F.col("hidx"))
-        return hours.groupBy("damcode").agg(F.max_by(F.struct("*"), usable_hour).alias("state"))
+        return balance.advise_release(balance.assess(projected)).withColumn("ts", clock.time_of())
+
+    def _newest_states(self, readings: DataFrame) -> DataFrame:
+        """Per dam, the newest ``state`` that can be assessed from these readings, or null."""
+        grid = cleaning.dam_hourly_grid(readings.select(*cleaning.DAM_READING_COLUMNS), self.limits)
+        usable_hour = F.when(balance.can_project("s3", balance.TREND_FORECAST), F.col("hidx"))
+        state = F.struct("hidx", *balance.STATE_COLUMNS, "s3", "s3_d3")
+        hours = reservoirs.reservoir_hours(grid, self.limits)
+        return hours.groupBy("damcode").agg(F.max_by(state, usable_hour).alias("state"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from freshet.sources import files
-from freshet.sources.archive import Archive
 from freshet.sources.datasets import SCHEMAS
 from freshet.sources.workspace import scratch_scope
 
@@ -32,21 +31,21 @@ def read_deliveries(
     return watch_files(spark, SCHEMAS[table], files_per_batch).parquet(inbox)
 
 
-def backfill(archive: Archive, table: str, inbox: str, batches: int) -> DataFrame:
-    """An archive table as a stream of about ``batches`` batches, to catch a sink up on history.
+def deliver_copy(rows: DataFrame, inbox: str, batches: int) -> None:
+    """Deliver a table to an inbox, unchanged, in enough files cut by arrival time for ``batches``.
 
-    A table with enough files is streamed where it lies. A smaller one is first delivered to the
-    inbox, unchanged, in files cut by arrival time; a restarted stream meets the same files there.
+    It is delivered only once, so a restarted stream meets the same files.
     """
-    spark, folder = archive.spark, archive.path(table)
-    if files.exists(spark, f"{inbox}/_SUCCESS"):
-        folder = inbox
-    elif files.data_files(spark, folder).count() < max(batches, 2):
-        rows, folder = archive.table(table), inbox
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{inbox}/_SUCCESS"):
         arrival = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
         n_files = batches * spark.sparkContext.defaultParallelism
         cut = rows.repartitionByRange(n_files, *arrival, F.spark_partition_id())
         cut.write.mode("overwrite").parquet(inbox)
+
+
+def backfill(spark: SparkSession, folder: str, table: str, batches: int) -> DataFrame:
+    """The files of a folder as a stream of up to ``batches`` batches, to catch up on history."""
     files_per_batch = math.ceil(files.data_files(spark, folder).count() / batches)
     return read_deliveries(spark, folder, table, files_per_batch)
 

@@ -1,62 +1,56 @@
 """Sinks for arriving gauge readings: the river level table and sliding rain sums."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.functions import clock
 from freshet.operators import cleaning, features
-from freshet.operators.series import with_clock_times
+from freshet.operators.series import last_clock_hours, with_clock_times
 from freshet.operators.sites import trial_gauges
-from freshet.sources.partitioned import PartitionedTable
+from freshet.sources.layered import latest_per
 from freshet.sources.workspace import materialize
-from freshet.streaming.buckets import MIN_BUCKETS, Buckets
+from freshet.streaming.days import Surroundings, daily_table, with_day
 
-_BY = ["year", "bucket"]
 _LEVELS_SCHEMA = """
     stn string, hidx int, damcode string, fetched_at timestamp_ntz, level_m double, flow double,
-    fix_hour24 boolean, fix_comma boolean, first_fetched_at timestamp_ntz, n_received bigint,
-    year int, bucket int
+    fix_hour24 boolean, fix_comma boolean, first_fetched_at timestamp_ntz, n_received bigint
 """
 _RAIN_SCHEMA = """
     stn string, hidx int, damcode string, fetched_at timestamp_ntz, rain_mm double, cum_mm double,
-    fix_hour24 boolean, fix_comma boolean, year int, bucket int
+    fix_hour24 boolean, fix_comma boolean
 """
 _SUMS_SCHEMA = """
     stn string, ts timestamp_ntz, rain_sum3 double, rain_sum6 double, rain_sum12 double,
-    rain_sum24 double, n_readings_24 bigint, year int, bucket int
+    rain_sum24 double, n_readings_24 bigint, batch bigint
 """
 
 
 class _GaugeSink:
-    """Parses arriving rows of one kind of gauge, drops test gauges and places the rest."""
+    """Parses arriving rows of one kind of gauge, and drops test gauges."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, catalog: DataFrame, kind: str, buckets: int
-    ) -> None:
+    def __init__(self, catalog: DataFrame, kind: str) -> None:
         self.kind = kind
-        self.buckets = Buckets(spark, root, buckets)
         self.trials = materialize(trial_gauges(catalog, kind))
 
     def _arrivals(self, raw: DataFrame) -> DataFrame:
-        parsed = cleaning.parse_gauge_hourly(raw, self.kind).join(self.trials, "stn", "left_anti")
-        return self.buckets.assign(parsed.withColumn("year", clock.year_of()), "stn")
+        parsed = cleaning.parse_gauge_hourly(raw, self.kind)
+        return with_day(parsed.join(self.trials, "stn", "left_anti"))
 
 
 class LevelSink(_GaugeSink):
     """Keeps ``table`` at the best reading of every river gauge and hour, and counts arrivals."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, catalog: DataFrame, buckets: int = MIN_BUCKETS
-    ) -> None:
-        super().__init__(spark, root, catalog, "level", buckets)
-        self.table = PartitionedTable(spark, f"{root}/levels", _LEVELS_SCHEMA, _BY)
+    def __init__(self, spark: SparkSession, root: str, catalog: DataFrame) -> None:
+        super().__init__(catalog, "level")
+        self.table = daily_table(spark, f"{root}/levels", _LEVELS_SCHEMA, "stn", self._combine)
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
         tally = {"first_fetched_at": F.col("fetched_at"), "n_received": F.lit(1).cast("bigint")}
-        self.table.upsert(batch_id, self._arrivals(raw).withColumns(tally), self._combine)
+        self.table.append(batch_id, lambda: self._arrivals(raw).withColumns(tally))
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        hour = ["stn", "hidx", *_BY]
+        hour = ["stn", "hidx", "day", "year"]
         tally = (
             F.min("first_fetched_at").alias("first_fetched_at"),
             F.sum("n_received").alias("n_received"),
@@ -68,29 +62,25 @@ class LevelSink(_GaugeSink):
             F.min_by("reading", "damcode").alias("reading"),
             *tally,
         )
-        return per_hour.select("*", "reading.*")
+        return per_hour.select("*", "reading.*").drop("reading")
 
 
 class RainSumSink(_GaugeSink):
-    """Keeps ``table`` at every gauge's sliding rain sums, correcting those a late row falls in."""
+    """Keeps ``table`` at every gauge's sliding rain sums, renewing just those that an arrival is in."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, catalog: DataFrame, buckets: int = MIN_BUCKETS
-    ) -> None:
-        super().__init__(spark, root, catalog, "rain", buckets)
-        self.readings = PartitionedTable(spark, f"{root}/readings", _RAIN_SCHEMA, _BY)
-        self.table = PartitionedTable(spark, f"{root}/sums", _SUMS_SCHEMA, _BY)
+    def __init__(self, spark: SparkSession, root: str, catalog: DataFrame) -> None:
+        super().__init__(catalog, "rain")
+        self._best = partial(cleaning.best_gauge_readings, kind=self.kind)
+        self.readings = daily_table(spark, f"{root}/readings", _RAIN_SCHEMA, "stn", self._best)
+        self.table = daily_table(spark, f"{root}/sums", _SUMS_SCHEMA, "stn", latest_per("stn", "ts"))
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
-        arrivals = self._arrivals(raw)
-        self.readings.upsert(
-            batch_id, arrivals, lambda rows: cleaning.best_gauge_readings(rows, self.kind)
-        )
-        # The readings of a year's last day also count in the first sums of the next year.
-        last_sum = F.col("hidx") + max(features.RAIN_HOURS) - 1
-        years_served = F.explode(F.sequence("year", clock.year_of(last_sum)))
-        stale = self.table.partitions_of(arrivals.withColumn("year", years_served))
-        sources = {(year - back, bucket) for year, bucket in stale for back in (0, 1)}
-        needed = self.readings.read(sources).withColumn("year", years_served)
-        sums = features.gauge_rain_sums(self.table.within(needed, stale), ["stn", "year"])
-        self.table.replace(stale, with_clock_times(sums.where(F.col("year") == clock.year_of())))
+        arrivals = materialize(self._best(self._arrivals(raw)))
+        self.readings.append(batch_id, lambda: arrivals)
+        self.table.append(batch_id, lambda: self._sums(arrivals).withColumn("batch", F.lit(batch_id)))
+
+    def _sums(self, arrivals: DataFrame) -> DataFrame:
+        hours = Surroundings(arrivals, "stn", reach=1).readings(self.readings)
+        is_stale = F.bool_or("arrived").over(last_clock_hours(max(features.RAIN_HOURS), "stn"))
+        sums = features.gauge_rain_sums(hours).withColumn("is_stale", is_stale)
+        return with_clock_times(sums.where("is_stale"))

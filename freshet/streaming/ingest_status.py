@@ -1,46 +1,75 @@
 """A sink that keeps file and row totals per dataset while the ingest log grows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.operators import ingest_log
-from freshet.sources import files
-from freshet.sources.partitioned import PartitionedTable
-from freshet.streaming.buckets import MIN_BUCKETS, Buckets
+from freshet.operators.ingest_log import FILE_KEYS
+from freshet.sources.layered import LayeredTable
+from freshet.sources.workspace import materialize
 
 _AT = "at: struct<logged_at: timestamp_ntz, log_no: bigint>"
 _ENTRIES_SCHEMA = f"""
     dataset string, file_name string,
     save struct<{_AT}, n_rows: bigint, n_pages: int, is_complete: boolean>,
     patch struct<{_AT}, edge_added: int>,
-    saves bigint, n_records bigint, last_logged_at timestamp_ntz, bucket int
+    saves bigint, n_records bigint, last_logged_at timestamp_ntz, slot int
 """
 _STATUS_SCHEMA = """
     dataset string, n_records bigint, last_logged_at timestamp_ntz, n_files bigint, n_rows bigint,
     empty_files bigint, incomplete_files bigint
 """
+_COUNTS = ("n_records", "n_files", "n_rows", "empty_files", "incomplete_files")
+# Entries are sorted by a hash of their file, so a scan for a few files skips those of most others.
+_SLOTS = 4096
+
+
+def _with_slot(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("slot", F.pmod(F.hash(*FILE_KEYS), F.lit(_SLOTS)))
+
+
+def _compacted(entries: DataFrame) -> DataFrame:
+    return _with_slot(ingest_log.compact(entries.drop("slot")))
+
+
+def _status_of(entries: DataFrame) -> DataFrame:
+    return ingest_log.dataset_status(ingest_log.states_of_compacted(entries))
+
+
+def _added_up(changes: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    latest = F.max("last_logged_at").alias("last_logged_at")
+    return changes.groupBy("dataset").agg(*sums, latest).select(*changes.columns)
 
 
 class IngestStatusSink:
-    """Keeps the log compacted to what still counts, and the status that follows from it."""
+    """Keeps the log compacted to what still counts, and the status that follows from it.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS) -> None:
-        self.spark = spark
-        self.buckets = Buckets(spark, root, buckets)
-        self.entries = PartitionedTable(spark, f"{root}/entries", _ENTRIES_SCHEMA, ["bucket"])
-        self._status_path = f"{root}/status"
-        files.make_folder(spark, self._status_path)
+    A batch looks up only the files that it names, and adds to the totals what changes for them.
+    """
 
-    def __call__(self, log: DataFrame, batch_id: int) -> None:
-        arrivals = self._placed(ingest_log.log_entries(log))
-        self.entries.upsert(
-            batch_id, arrivals, lambda rows: self._placed(ingest_log.compact(rows.drop("bucket")))
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.entries = LayeredTable(
+            spark, f"{root}/entries", _ENTRIES_SCHEMA, _compacted, order=["slot"]
         )
-        status = ingest_log.dataset_status(ingest_log.states_of_compacted(self.entries.read()))
-        status.write.mode("overwrite").parquet(self._status_path)
+        self.totals = LayeredTable(spark, f"{root}/status", _STATUS_SCHEMA, _added_up)
+
+    def __call__(self, log: DataFrame, batch_id: int) -> None:
+        arrivals = _with_slot(ingest_log.log_entries(log))
+        # The totals go first: their change is worked out from the entries as they were before.
+        self.totals.append(batch_id, lambda: self._change(arrivals))
+        self.entries.append(batch_id, lambda: arrivals)
 
     def status(self) -> DataFrame:
         """The stored status: one row per dataset that has any record."""
-        return self.spark.read.schema(_STATUS_SCHEMA).parquet(self._status_path)
+        return self.totals.read()
+
+    def _change(self, arrivals: DataFrame) -> DataFrame:
+        slots = ", ".join(str(slot) for (slot,) in arrivals.select("slot").distinct().collect())
+
+        def named_files(rows: DataFrame) -> DataFrame:
+            return rows.where(f"slot IN ({slots or 'null'})").join(arrivals, FILE_KEYS, "left_semi")
 
-    def _placed(self, entries: DataFrame) -> DataFrame:
-        return self.buckets.assign(entries, *ingest_log.FILE_KEYS)
+        before = materialize(self.entries.read(named_files))
+        withdrawn = _status_of(before).withColumns({name: -F.col(name) for name in _COUNTS})
+        return _status_of(_compacted(before.unionByName(arrivals))).unionByName(withdrawn)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from freshet.concurrency import in_parallel
 from freshet.functions.json_text import field, is_whole_object, object_fields, utf8_text
-from freshet.functions.values import or_zero
+from freshet.functions.values import computed_once, or_zero
 from freshet.operators.tables import stack
 from freshet.sources import files
-from freshet.sources.datasets import Dataset
+from freshet.sources.datasets import JSON_KEYS, Dataset
 from freshet.sources.lake import LAKE_DATASETS, RawLake, folder_columns
 from freshet.streaming.deliveries import watch_files
 
@@ -34,11 +34,24 @@ def _path_pattern(dataset: Dataset) -> str:
     return rf"\A{dataset.name}/{codes}(\d{{4}})\.json\z"
 
 
-def watch_spool(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The finished files of a spool folder as a stream of relative ``path`` and ``content``."""
+def watch_spool(
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int | None = None,
+    times: DataFrame | None = None,
+) -> DataFrame:
+    """The finished files of a spool folder as a stream of relative ``path`` and ``content``.
+
+    ``modified_at`` is the file's own time, unless a table of ``times`` gives it by path.
+    """
     reader = watch_files(spark, _FILE_SCHEMA, files_per_batch).option("pathGlobFilter", "*.json")
-    path = F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2))
-    arrived = reader.load(folder, "binaryFile").select(path.alias("path"), "content")
+    arrived = reader.load(folder, "binaryFile").select(
+        F.substr("path", F.lit(len(files.qualified(spark, folder)) + 2)).alias("path"),
+        "content",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    )
+    if times is not None:
+        arrived = arrived.drop("modified_at").join(times, "path", "left")
     return arrived.where(F.col("path").rlike("|".join(map(_path_pattern, LAKE_DATASETS))))
 
 
@@ -83,6 +96,7 @@ class SpoolSink:
                 "path",
                 F.substring_index("path", "/", 1).alias("dataset"),
                 F.length("content").alias("bytes_in"),
+                "modified_at",
                 lines,
                 F.when(lines.isNull(), F.col("content")).alias("content"),
             )
@@ -127,8 +141,12 @@ class SpoolSink:
             F.regexp_extract("path", _path_pattern(dataset), group).alias(name)
             for group, name in enumerate(folder_columns(dataset), start=1)
         ]
-        own = documents.where(F.col("dataset") == dataset.name).select(*folders, "lines")
-        self.lake.write_lines(dataset, own.withColumn("line", F.explode("lines")))
+        own = documents.where((F.col("dataset") == dataset.name) & F.isnotnull("lines"))
+        placed = own.select(*folders, "lines", "modified_at")
+        self.lake.write_lines(dataset, self._one_row_per_line(dataset, placed))
+
+    def _one_row_per_line(self, dataset: Dataset, documents: DataFrame) -> DataFrame:
+        return documents.withColumn("line", F.explode("lines"))
 
     def run_log(self) -> DataFrame:
         """Per run, the files, lines and bytes that it took in and wrote."""
@@ -152,3 +170,22 @@ class SpoolSink:
             field(F.col("fields"), dataset.time_column).alias("time_text"),
             item.alias("item_json"),
         )
+
+
+class RawRowSink(SpoolSink):
+    """Writes spool items as raw rows: with the dataset's own keys, and with their ``fetched_at``.
+
+    A file without items leaves one blank line, so that it too replaces the rows of its folder.
+    """
+
+    def _one_row_per_line(self, dataset: Dataset, documents: DataFrame) -> DataFrame:
+        items = documents.withColumn("item", F.explode_outer("lines"))
+        items = items.withColumn("fields", computed_once(object_fields(F.col("item"))))
+        row = F.struct(
+            *(
+                field(F.col("fields"), JSON_KEYS.get(name, name)).alias(name)
+                for name in (dataset.time_column, *dataset.fields)
+            ),
+            F.col("modified_at").cast("string").alias("fetched_at"),
+        )
+        return items.withColumn("line", F.when(F.isnotnull("item"), F.to_json(row)))

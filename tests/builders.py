@@ -18,6 +18,21 @@ from freshet.sources.datasets import SCHEMAS
 HOUR = timedelta(hours=1)
 JULY = datetime(2023, 7, 1)
 
+# A made-up dam whose level rises one metre for every 100 m³/s that it keeps for an hour.
+PROFILE = {
+    "damnm string": None,
+    "kind string": "dam",
+    "basin string": "1",
+    "judgeable boolean": True,
+    "low_m double": 50,
+    "normal_m double": 95,
+    "limit_m double": 90,
+    "plan_m double": 100,
+    "max_outflow double": 40,
+    "curve_storage array<double>": [0, 18, 36],
+    "curve_level array<double>": [0, 50, 100],
+}
+
 
 def fetched(day: int) -> datetime:
     return datetime(2026, 3, day)
@@ -75,6 +90,12 @@ def hours(
     return frame(spark, schema, rows)
 
 
+def profiles(spark: SparkSession, codes: Iterable[str]) -> DataFrame:
+    """The ``PROFILE`` under each of these dam codes."""
+    schema = ", ".join(["damcode string", *PROFILE])
+    return frame(spark, schema, [(code, *PROFILE.values()) for code in codes])
+
+
 def records(rows: DataFrame, *order: str) -> list[dict]:
     return sorted(rows.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 

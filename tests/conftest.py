@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from freshet.cli import JOBS
+from freshet.plans.landing import archive_raw_bundles
 from freshet.plans.study import Study
 from freshet.plans.warehouse import rebuild_warehouse
 from freshet.session import build_session
@@ -126,3 +127,20 @@ def empty_result(
     study = Study(spark, write_archive(outputs / "empty_archive"))
     with _job_results(study, outputs / "empty", _selected_jobs(request)) as results:
         yield results
+
+
+@pytest.fixture(scope="session")
+def bundle_archive(spark: SparkSession, archive: str, outputs: Path) -> str:
+    """The archive that is made of the sample archive's delivered bundles."""
+    archive_raw_bundles(spark, archive, str(outputs / "delivered"))
+    return str(outputs / "delivered/archive")
+
+
+@pytest.fixture(scope="session")
+def bundle_result(
+    spark: SparkSession, bundle_archive: str, outputs: Path, request: pytest.FixtureRequest
+) -> Iterator[JobResults]:
+    """A job's result on the archive made of bundles, by its name."""
+    study = Study(spark, bundle_archive)
+    with _job_results(study, outputs / "bundles", _selected_jobs(request)) as results:
+        yield results

@@ -1,9 +1,11 @@
 """Quotas and progress of a collection. All keys and calls are made up for the tests."""
 
+import json
 from datetime import date
 
 from freshet.operators import call_log, downloads, ingest_log, sites
-from tests.builders import HOUR, fetched, records, table
+from freshet.plans import collection
+from tests.builders import HOUR, JULY, column, dam_row, fetched, records, table, write_archive
 
 
 def call(key: int, day: int = 5, hour: int = 0, op: str = "hourlist", **fields: object) -> dict:
@@ -71,3 +73,23 @@ def test_the_slowest_dataset_sets_the_end_date(spark):
     assert [rows["dam_hourly"][name] for name in figures] == [90, 10, 4]
     assert [rows["dam_daily"][name] for name in figures] == [20, 20, 0]
     assert {(r["eta"], r["run_state"]) for r in rows.values()} == {(date(2026, 3, 9), "running")}
+
+
+def test_a_period_can_reach_into_a_new_year(spark, tmp_path):
+    held = [dam_row(JULY.replace(year=2025), rf="x" * 100_000)] * 2
+    archive = write_archive(tmp_path, dam_codes=[{"damcode": "0100"}], raw_dam_hourly=held)
+    period = collection.plan_collection_period(spark, archive, str(tmp_path), 2024, date(2026, 2, 3))
+    rows = records(period.where("op = 'hourlist'"), "year")
+    assert [(row["date_to"], row["n_rows"], row["queue_pos"]) for row in rows] == [
+        (date(2024, 12, 31), 0, 2),
+        (date(2025, 12, 31), 2, None),
+        (date(2026, 2, 3), 0, 1),
+    ]
+    assert [row["n_bytes"] // 1000 for row in rows] == [0, 200, 0]
+    for name in ("audit.json", "status.json"):
+        document = json.loads((tmp_path / name).read_text())
+        assert (document["totals"]["expected"], document["totals"]["mb"]) == (6, 0.2)
+        assert [each["mb"] for each in document["datasets"]] == [0, 0.2, 0, 0, 0]
+
+    queue = collection.plan_missing_downloads(spark, archive, last_year=2026)
+    assert column(queue.where("queue_pos = 1"), "file_name", "dataset") == ["0100_2026"] * 2

@@ -9,7 +9,9 @@ import pytest
 
 from freshet.operators import features, forecasting
 from freshet.operators.learners import BoostedTrees, least_squares
+from freshet.plans import reservoirs
 from tests.builders import hours
+from tests.stated import assert_same_table
 
 
 def mean_errors(rows: pd.DataFrame) -> pd.DataFrame:
@@ -26,6 +28,14 @@ def test_trees_learn_an_interaction_and_a_missing_input():
     assert np.abs(predicted - targets[5000:]).mean() < 0.2 * targets.std()
 
 
+def test_a_single_tree_learns_from_every_training_row():
+    known = np.arange(30_000.0)[:, None] % 4
+    targets = 100 * known[:, 0] + np.random.default_rng(1).normal(size=len(known))
+    tree = BoostedTrees(trees=1, rate=1, depth=3, leaf_penalty=1e-9)
+    means = [targets[known[:, 0] == value].mean() for value in range(4)]
+    assert tree(known, targets, known[:4]) == pytest.approx(means, abs=1e-9)
+
+
 def test_least_squares_shares_weight_between_copies_of_an_input():
     x = np.arange(10.0)
     predicted = least_squares(np.column_stack([x, x]), 4 * x + 1, np.array([[1, np.nan]]))
@@ -100,6 +110,43 @@ def test_held_out_flood_forecasts_beat_no_change(result):
     assert len(bias) == 4 and (bias["forecast_share"] > bias["persistence_share"]).all()
 
 
+def test_learned_advice_rests_on_the_held_out_models(spark, study, result, outputs):
+    advice = result("learned_flood_advice").to_pandas()
+    both = result("holdout_replay_forecast").to_pandas().merge(advice.query("has_forecast"))
+    own = [values[hours // 3 - 1] for values, hours in zip(both["forecasts"], both["horizon_h"])]
+    assert len(both) > 0 and own == pytest.approx(list(both["predicted"]))
+
+    stored = spark.read.parquet(str(outputs / "learned_flood_advice/flood_advice"))
+    rows = stored.selectExpr("damcode", "ts", "posexplode(forecasts) AS (place, predicted)")
+    forecasts = rows.selectExpr("*", "3 * place + 3 AS horizon_h")
+    for job, forecast in [(reservoirs.safe_release, forecasts), (reservoirs.alert_board, "learned")]:
+        judged = job(spark, study, forecast=forecast)
+        shared = [name for name in judged.columns if name in stored.columns and name != "place"]
+        wanted = "status <> 'ok' AND place <= 10" if "place" in judged.columns else "has_forecast"
+        assert_same_table(judged[shared].toArrow(), stored.where(wanted)[shared].toArrow())
+
+
+def test_learned_advice_orders_every_hour_by_urgency(result, outputs):
+    advice = result("learned_flood_advice").to_pandas()
+    advice["severity"] = advice["status"].map({"danger": 0, "warn": 1, "ok": 2})
+    ordered = advice.sort_values(["ts", "severity", "hours_to_plan", "hours_to_guide", "damcode"])
+    assert (ordered["place"] == ordered.groupby("ts").cumcount() + 1).all()
+    assert (advice["notice_line"].notna() == (advice["status"] == "danger")).all()
+    assert advice.loc[~advice["has_forecast"], "forecasts":"drain_q"].isna().all(axis=None)
+    counts = pd.read_parquet(outputs / "learned_flood_advice/flood_advice_counts")
+    assert counts.query("basin == 'all'")["n_danger"].sum() == advice["notice_line"].count() > 0
+
+
+def test_every_learned_stage_beats_no_change_in_the_replay(result):
+    stages = result("warning_gain_by_inputs").to_pandas().set_index("stage")
+    assert stages["mae"]["m0"] == stages["mae_base"]["m0"] > stages["mae"].drop("m0").max()
+    verdicts = stages[["warned_first", "alarmed_at_start", "silent"]]
+    assert (verdicts.sum(axis=1) == stages["operator_raises"]).all()
+    backtest = result("learned_replay_backtest").to_pandas().set_index("scenario_id")
+    shared = ["reached", "tp", "fp", "warned_first"]
+    assert list(stages.loc["m1", shared]) == list(backtest.loc["all", shared])
+
+
 def test_model_anomalies_are_the_forecast_rows_that_miss_badly(result, outputs):
     episodes = result("model_anomaly_episodes").to_pandas()
     rows = result("boosted_inflow_forecast").to_pandas().query("horizon_h == 6")

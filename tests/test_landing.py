@@ -3,23 +3,41 @@
 import gzip
 import hashlib
 import json
+import os
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from freshet.operators import downloads, responses
+from freshet.operators import archiving, downloads, responses
 from freshet.operators.gauge_files import GaugeFileStore
 from freshet.plans import landing
+from freshet.plans.collection import reconcile_logged_rows
+from freshet.plans.features import build_feature_mart
 from freshet.plans.sites import dam_directory
-from freshet.plans.warehouse import clean_lake_report, clean_rain_hourly
+from freshet.plans.study import Study
+from freshet.plans.warehouse import clean_lake_report, clean_rain_hourly, merge_late_dam_rows
 from freshet.sources import datasets
+from freshet.sources.bundles import Shelf
 from freshet.sources.landing import restore_area
 from freshet.streaming.spool import SpoolSink
-from tests.builders import column, gauge_row, records, table, write_archive
+from tests.builders import (
+    HOUR,
+    JULY,
+    column,
+    dam_row,
+    fetched,
+    gauge_row,
+    plan,
+    records,
+    table,
+    write_archive,
+)
+from tests.stated import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -123,10 +141,62 @@ def test_only_sound_bundles_reach_the_shelf(spark, small_archive, tmp_path):
     assert contents_of(out / "shelf") == shelf
 
 
-def test_bundles_become_an_archive_that_other_jobs_read(spark, tmp_path):
-    def packed(*rows):
-        return gzip.compress("".join(json.dumps(row, default=str) + "\n" for row in rows).encode())
+def packed(*rows) -> bytes:
+    return gzip.compress("".join(json.dumps(row, default=str) + "\n" for row in rows).encode())
+
+
+def test_a_bundle_that_comes_again_replaces_its_earlier_self(spark, tmp_path):
+    def deliver(folder: str, bundle: str, manifest: bytes, **files: str) -> list[str]:
+        contents = {f"meta/dam_codes.{name}.gz": packed({"damcode": c}) for name, c in files.items()}
+        put(tmp_path / folder / bundle, {"MANIFEST.tsv": manifest, **contents})
+        source = str(tmp_path / folder)
+        counts = records(landing.read_bundle_tables(spark, source, str(tmp_path / "out"), source))
+        assert [row["n_rows"] for row in counts] == ([] if manifest else [len(files)])
+        return column(spark.table("shelf_dam_codes"), "damcode", "damcode")
+
+    assert deliver("other", "y", b"", a="0") == ["0"]
+    assert deliver("first", "x", b"", a="1", b="2") == ["0", "1", "2"]
+    assert deliver("fewer", "x", b"", a="3") == ["0", "3"]
+    assert deliver("bad", "x", b"meta/dam_codes.a.gz\tmany\t0", a="4") == ["0"]
+
+
+def test_the_later_bundle_wins_and_its_archive_merges_and_audits(spark, tmp_path):
+    for day, (bundle, reading) in enumerate([("z", "99"), ("a", "1")], start=1):
+        contents = {
+            "MANIFEST.tsv": b"",
+            "meta/dam_codes.jsonl.gz": packed({"damcode": "0100"}),
+            "dam_hourly/0100_2023.jsonl.gz": packed(dam_row(JULY, inflowqy=reading, q_to=None)),
+            "rain_hourly/0100_007_2023.jsonl.gz": packed(gauge_row(JULY, hourrf=reading)),
+        }
+        for file in Path(put(tmp_path / "bundles" / bundle, contents)).rglob("*"):
+            os.utime(file, (fetched(day).timestamp(),) * 2)
+    source, archive = str(tmp_path / "bundles"), str(tmp_path / "archive")
+    landing.archive_raw_bundles(spark, source, str(tmp_path), source)
+
+    assert column(clean_rain_hourly(spark, archive), "rain_mm") == [1]
+    assert column(merge_late_dam_rows(spark, archive), "inflow", "ts") == [1]
+    assert column(landing.patch_edge_rows(spark, archive), "rows_after", "file_name") == [1]
+    assert column(reconcile_logged_rows(spark, archive), "verdict", "dataset") == ["equal"] * 2
+    readings = archiving.archive_tables(Shelf(spark, str(tmp_path / "shelf")))["raw_rain_hourly"]
+    assert plan(readings.where(archiving.has_file("raw_rain_hourly"))).count("from_json") == 1
+
+
+def test_the_sample_bundles_archive_has_no_null_where_jobs_rely_on_a_value(bundle_archive):
+    required = {each.raw_table: (*each.series, "q_from", "q_to", "fetched_at") for each in datasets.DATASETS}
+    required |= {
+        "dam_codes": ["damcode"],
+        "dam_specs": ["spec_no"],
+        "gauge_catalog": ["q_damcode"],
+        "weather_stations": ["stnid", "seen"],
+        "ingest_log": ["log_no", "logged_at", "dataset", "file_name"],
+    }
+    for name in datasets.SCHEMAS:
+        rows = pq.read_table(f"{bundle_archive}/{name}.parquet")
+        assert not any(rows[each].null_count for each in required.get(name, ()))
+        assert len(rows) or name not in ("raw_dam_hourly", "raw_rain_hourly", "ingest_log")
+
 
+def test_bundles_become_an_archive_that_other_jobs_read(spark, tmp_path):
     readings = [gauge_row(datetime(2023, 7, 1), stn, hourrf="1,000") for stn in ("007", "008")]
     trial = {"q_damcode": "0100", "excllncobsrvtcode": "008", "obsrvtNm": "가시험소"}
     source = put(
@@ -143,6 +213,7 @@ def test_bundles_become_an_archive_that_other_jobs_read(spark, tmp_path):
     )
     counts = records(landing.archive_raw_bundles(spark, source, str(tmp_path), source))
     filled = {row["table_name"]: row["n_rows"] for row in counts if row["n_rows"]}
+    assert (filled.pop("ingest_log"), sum(row["n_left_out"] for row in counts)) == (5, 1)
     assert filled == {"raw_rain_hourly": 2, "dam_codes": 1, "dam_specs": 2, "gauge_catalog": 1}
 
     (reading,) = records(clean_rain_hourly(spark, str(tmp_path / "archive")))
@@ -211,6 +282,42 @@ def test_spool_takes_each_file_once_across_restarts(spark, tmp_path):
     assert sum(run["bytes_out"] for run in runs) == sum(row["raw_bytes"] for row in rows)
 
 
+def test_spool_files_reach_the_features_with_lags_true_to_the_clock(spark, tmp_path):
+    def document(inflows: dict[int, float]) -> bytes:
+        items = [{"obsrDt": f"07-01 {hour}시", "INFLOWQY": value} for hour, value in inflows.items()]
+        return json.dumps({"items": items}).encode()
+
+    history = [dam_row(JULY, dam, inflowqy="5") for dam in ("0100", "0200", "0300")]
+    archive, out = write_archive(tmp_path / "archive", raw_dam_hourly=history), str(tmp_path / "out")
+    arrived = {"0100_2023.json": document({1: 7, 13: 9}), "0200_2023.json": b'{"items": ['}
+    spool = str(Path(put(tmp_path / "spool/dam_hourly", arrived)).parent)
+
+    def lags(mart) -> dict[tuple[str, int], float | None]:
+        return {(r["damcode"], (r["ts"] - JULY) // HOUR): r["s3_lag12"] for r in records(mart)}
+
+    expected = {("0100", hour): 7 if hour == 13 else None for hour in range(1, 14)}
+    expected[("0200", 0)] = None
+    mart = landing.spool_to_feature_mart(spark, archive, out, spool)
+    assert lags(mart) == expected | {("0300", 0): None}
+
+    put(tmp_path / "spool/dam_hourly", {"0300_2023.json": document({})})
+    assert lags(landing.spool_to_feature_mart(spark, archive, out, spool)) == expected
+    clean_lake_report(spark, archive, out, f"{out}/raw/lake")
+    for warehouse in (out, f"{out}/clean_lake"):
+        assert lags(build_feature_mart(spark, Study(spark, archive, warehouse))) == expected
+
+
+def test_the_sample_history_comes_through_the_lake_unchanged(result, stated):
+    mart, keys = result("spool_to_feature_mart"), ["damcode", "ts"]
+    clean = stated["clean_dam_hourly"].select([*keys, "is_gap", "inflow"])
+    history = stated["build_feature_mart"].join(clean, keys).select(mart.column_names).to_pandas()
+    # Spool files carry some records on, which gives their last hours a future.
+    history = history[history["ts"] + 6 * HOUR <= history.groupby("damcode")["ts"].transform("max")]
+    expected = pa.Table.from_pandas(history, mart.schema)
+    assert_same_table(mart.join(expected, keys, join_type="left semi"), expected)
+    assert max(mart["ts"].to_pylist()) > datetime(2026, 1, 1)
+
+
 def answers(spark, texts):
     rows = [
         {"file_path": f"response/rain_hourly/{index:02d}.txt", "payload": text.encode("latin-1")}

@@ -12,36 +12,20 @@ from pyspark.sql import functions as F
 
 from freshet.operators import alerts, balance, reservoirs, scenarios
 from freshet.operators.curves import MAX_CURVE_POINTS, Curve
-from freshet.plans.reservoirs import project_water_levels
-from tests.builders import JULY, column, frame, hidx, hours, records
-
-# A made-up dam whose level rises one metre for every 100 m³/s that it keeps for an hour.
-PROFILE = {
-    "damnm string": None,
-    "basin string": "1",
-    "judgeable boolean": True,
-    "low_m double": 50,
-    "normal_m double": 95,
-    "limit_m double": 90,
-    "plan_m double": 100,
-    "max_outflow double": 40,
-    "curve_storage array<double>": [0, 18, 36],
-    "curve_level array<double>": [0, 50, 100],
-}
+from freshet.plans.reservoirs import assess_flood_status, project_water_levels
+from tests.builders import JULY, column, frame, hidx, hours, profiles, records
 
 
 def assessed(spark, states, time=JULY):
     """One dam per state of level, steady inflow and release."""
     codes = [f"{index:02d}" for index in range(len(states))]
-    profiles = frame(
-        spark, ", ".join(["damcode string", *PROFILE]), [(c, *PROFILE.values()) for c in codes]
-    )
     rows = frame(
         spark,
         "damcode string, hidx int, storage double, level_m double, s3 double, release_now double",
         [(code, hidx(time), 17, *state) for code, state in zip(codes, states)],
     ).withColumn("s3_d3", F.lit(0.0))
-    return balance.assess(balance.project(rows, profiles, "s3", balance.TREND_FORECAST))
+    projected = balance.project(rows, profiles(spark, codes), "s3", balance.TREND_FORECAST)
+    return balance.assess(projected)
 
 
 def test_touching_the_plan_level_is_danger_but_touching_the_guide_is_not_warn(spark):
@@ -91,6 +75,8 @@ def test_board_keeps_ten_dams_and_the_notice_names_them_all(spark):
     assert "drill" in first and "2023-07-01 00:00" in first and last.endswith("1.")
     assert notice["damcodes"] == [line[:2] for line in dams] == by_urgency
     assert "already" in dams[0] and "100.0 m in 6 h" in dams[-1]
+    lines = column(alerts.notice_lines(endangered), "notice_line", "place")
+    assert lines == [f"[DRILL] {line}" for line in dams]
 
 
 def test_any_forecast_can_replace_the_trend(spark, study, stated):
@@ -102,6 +88,10 @@ def test_any_forecast_can_replace_the_trend(spark, study, stated):
     )
     (row,) = records(project_water_levels(spark, study, forecasts))
     assert row["inflow_path"][2:] == pytest.approx(range(30, 121, 10))
+    (judged,) = records(assess_flood_status(spark, study, forecasts))
+    assert judged["peak_level"] == row["peak_level"]
+    with pytest.raises(ValueError, match="9"):
+        project_water_levels(spark, study, forecasts.where("horizon_h <> 9"))
 
 
 def test_curve_lookup_matches_a_scan_of_the_segments(spark):

@@ -9,7 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import cleaning, nearest, quality, ranking
+from freshet.operators import cleaning, features, nearest, quality, ranking
 from freshet.operators.skew import with_group_value
 from freshet.plans import replays, reservoirs
 from freshet.sources import datasets
@@ -77,6 +77,12 @@ def test_copies_of_one_reading_are_dropped_before_the_shuffle(study):
     assert re.search(r"WindowGroupLimit.*Partial", text.rpartition("Exchange")[2])
 
 
+def test_gauge_signals_cost_the_dam_hours_one_shuffle_and_no_join(study):
+    text = plan(features.with_dam_features(study.upstream_hours))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\d+", "", text))
+    assert keys == ["damcode", "damcode, hidx", "stn"] and "Join" not in text
+
+
 def test_tracing_splits_an_hour_with_very_many_copies(spark, as_if_large):
     others = table(spark, "raw_dam_hourly", [dam_row(JULY + i * HOUR) for i in range(500)])
     copies = others.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000))))
@@ -89,7 +95,7 @@ def test_tracing_splits_an_hour_with_very_many_copies(spark, as_if_large):
         assert largest_task_share(quality.trace_raw_rows(raw, cleaning.clean_dam_hourly(raw))) < 0.3
 
 
-def test_nearest_stations_match_a_comparison_of_all_pairs(spark):
+def test_nearest_stations_match_a_comparison_of_all_pairs(spark, as_if_large):
     pick = random.Random(8)
 
     def places(count):
@@ -118,6 +124,7 @@ def test_nearest_stations_match_a_comparison_of_all_pairs(spark):
     assert [row["stnid"] for row in found] == [name for _, name in expected]
     assert [row["distance_km"] for row in found] == pytest.approx([far for far, _ in expected])
     assert not re.search("Cartesian|NestedLoop", plan(links))
+    assert plan(links.select("*")).count("BroadcastExchange") == 2
 
 
 @pytest.mark.parametrize(

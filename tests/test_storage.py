@@ -6,13 +6,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import cleaning, inflow, late_rows
-from freshet.plans import collection, features, warehouse
-from freshet.plans.inflow import dam_month_slice
+from freshet.operators import cleaning, inflow, late_rows, layouts
+from freshet.plans import collection, exports, features, warehouse
+from freshet.plans.inflow import dam_month_slice, yearly_inflow_stats
+from freshet.plans.study import Study
 from freshet.sources import files
 from freshet.sources.database import Database
-from freshet.sources.partitioned import PartitionedTable
+from freshet.sources.layered import LayeredTable
+from freshet.sources.partitioned import YearTable
 from freshet.sources.text_formats import write_csv, write_json_lines
+from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import scratch_folder, scratch_scope
 from tests.builders import HOUR, JULY, column, dam_row, frame, plan, records, table, write_archive
 from tests.stated import assert_same_table
@@ -31,12 +34,33 @@ def test_text_formats_give_back_what_went_in(spark, tmp_path, write):
     assert records(write(rows, str(tmp_path / "rows")), "i") == records(rows, "i")
 
 
-def test_database_round_trip_survives_a_task_that_wrote_twice(spark, monkeypatch):
+@pytest.fixture
+def url(spark, tmp_path):
     # The database is embedded in the test's own JVM; this keeps it from writing a log file.
     spark._jvm.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    url = "jdbc:derby:memory:round_trip;create=true"
+    return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+def test_the_sync_imports_lists_in_parallel_and_exports_all_marts(spark, url, tmp_path):
+    codes = ["", "!", "0100", "1", "2", "49", "5", "99", "x"]
+    database = Database(spark, url, connections=4)
+    for name, code in exports.SERVED_LISTS.items():
+        listed = frame(spark, f"{code} string", zip(codes))
+        database.write(name, listed, createTableColumnTypes=f"{code} VARCHAR(9)")
+    placed = database.read("dam_codes", "damcode").withColumn("task", F.spark_partition_id())
+    assert column(placed, "task", "damcode") == [0, 0, 0, 0, 1, 1, 2, 3, 3]
+
+    readings = [dam_row(JULY + hour * HOUR, inflowqy="3") for hour in range(12)]
+    archive = write_archive(tmp_path / "archive", raw_dam_hourly=readings)
+    report = records(exports.sync_serving_database(spark, archive, url, str(tmp_path)))
+    moved = {row["table_name"]: row["database_rows"] for row in report if row["counts_match"]}
+    assert len(moved) == 8 and (moved["gauge_links"], moved["mart_quality"]) == (len(codes), 1)
+    assert column(spark.read.parquet(str(tmp_path / "weather_stations")), "stnid", "stnid") == codes
+
+
+def test_database_round_trip_survives_a_task_that_wrote_twice(spark, url, monkeypatch):
     database = Database(spark, url, connections=2)
     rows = frame(
         spark,
@@ -89,28 +113,68 @@ def test_a_lookup_reads_only_its_year_and_pushes_the_dam_down(spark, study):
     assert "EqualTo(damcode,190000000)" in text
 
 
-def test_a_change_counts_once_even_if_stopped_while_publishing(spark, tmp_path, monkeypatch):
-    counts = PartitionedTable(spark, str(tmp_path), "n bigint, year int", ["year"])
-
-    def add(change, *years):
-        rows = frame(spark, "n bigint, year int", [(1, year) for year in years])
-        counts.upsert(change, rows, lambda both: both.groupBy("year").agg(F.sum("n").alias("n")))
+def test_readers_see_whole_years_even_if_a_change_stops_while_publishing(spark, tmp_path, monkeypatch):
+    stored = frame(spark, "n bigint, year int", [(1, 2022), (1, 2023)])
+    stored.write.parquet(str(tmp_path / "counts"), partitionBy="year")
+    counts = YearTable(spark, str(tmp_path / "counts"), stored.schema)
+    untouched = list(tmp_path.glob("counts/year=2022/*"))
 
-    def lose_a_folder_and_stop(self, change):
-        self.replace([(2023,)], self.read().limit(0))
+    def lose_a_folder_and_stop(self):
+        stored.select("n").limit(0).write.parquet(f"{self.path}/year=2023", mode="overwrite")
         raise InterruptedError
 
-    add(0, 2022, 2023)
-    untouched = list(tmp_path.glob("rows/year=2022/*"))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(PartitionedTable, "_publish", lose_a_folder_and_stop)
-        add(1, 2023)
-    assert column(counts.read(), "year", "year") == [2022]
-
-    assert counts.recover() == 2
-    add(1, 2023)
+        patched.setattr(YearTable, "recover", lose_a_folder_and_stop)
+        counts.replace_years(counts.read([2023]).withColumn("n", F.col("n") + 1))
     assert column(counts.read(), "n", "year") == [1, 2]
-    assert list(tmp_path.glob("rows/year=2022/*")) == untouched
+
+    for _ in range(2):
+        counts.recover()
+        assert column(spark.read.parquet(counts.path), "n", "year") == [1, 2]
+    assert list(tmp_path.glob("counts/year=2022/*")) == untouched
+
+
+def test_layers_appear_whole_count_once_and_stay_few(spark, tmp_path, monkeypatch):
+    def added_up(rows):
+        return rows.groupBy("year").agg(F.sum("n").alias("n"))
+
+    counts = LayeredTable(spark, str(tmp_path), "n bigint, year int", added_up, ["year"], fan_in=2)
+
+    def add(change):
+        counts.append(change, lambda: frame(spark, "n bigint, year int", [(1, 2023)]))
+
+    add(0)
+    early_reader = counts.read()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr("freshet.sources.files.rename", lambda *_: 1 / 0)
+        add(1)
+    assert column(counts.read(), "n", "year") == [1]
+
+    for change in (1, 1, 2, 3, 0, 4):
+        add(change)
+    assert column(counts.read(), "n", "year") == [5]
+    assert column(early_reader, "n", "year") == [1]
+    assert len(list(tmp_path.glob("layers/*"))) - len(counts.unused_folders()) == 2
+
+
+def test_a_merge_updates_the_warehouse_from_new_downloads_alone(spark, tmp_path, monkeypatch):
+    old = [dam_row(JULY.replace(year=2021), "0200", inflowqy="5"), dam_row(JULY, inflowqy="1")]
+    archive, out = write_archive(tmp_path / "archive", raw_dam_hourly=old), tmp_path / "warehouse"
+    warehouse.clean_dam_hourly(spark, archive, str(out))
+    study, untouched = Study(spark, archive, str(out)), list(out.glob("*/year=2021/*"))
+    assert column(yearly_inflow_stats(spark, study), "max_inflow", "year") == [5, 1]
+
+    parsed, merge = [], late_rows.merge_late_rows
+    monkeypatch.setattr(
+        late_rows, "merge_late_rows", lambda to, late: parsed.append(late.count()) or merge(to, late)
+    )
+    write_archive(tmp_path / "archive", raw_dam_hourly=[*old, dam_row(JULY, day=2, inflowqy="9")])
+    for action in ("updated", "unchanged"):
+        merged = warehouse.merge_late_dam_rows(spark, study)
+        assert column(merged, "merge_action", "ts") == ["unchanged", action]
+        assert column(yearly_inflow_stats(spark, study), "max_inflow", "year") == [5, 9]
+    assert parsed == [1, 0]
+    assert untouched and list(out.glob("*/year=2021/*")) == untouched
 
 
 def test_merging_late_rows_ends_as_a_rebuild_does(spark, archive, outputs, result, stated):
@@ -131,8 +195,8 @@ def test_a_late_neighbour_turns_a_spike_into_a_flood(spark, tmp_path):
         return table(spark, "raw_dam_hourly", rows)
 
     first = cleaning.clean_dam_hourly(raw(dict.fromkeys(range(3000), "5") | {3000: "900"}))
-    stored = PartitionedTable(spark, str(tmp_path), first.schema, ["year"])
-    stored.load(first)
+    stored = YearTable(spark, str(tmp_path / "hourly"), first.schema)
+    first.write.parquet(stored.path, partitionBy="year")
     assert stored.read().where("inflow_outlier").count() == 1
 
     merged = late_rows.merge_late_rows(stored, raw({0: "4", 3002: "800"}))
@@ -167,6 +231,33 @@ def test_columns_and_year_folders_cut_the_bytes_to_read(result):
     assert all(row["median_ms"] > 0 for row in scans)
 
 
+def test_bytes_are_measured_so_a_lookup_without_its_year_filter_reads_more(spark, study, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    by_year = layouts.write_layouts(study.hourly, store, ["damcode", "ts"])[layouts.PARQUET_BY_YEAR]
+
+    def bytes_read(narrow) -> int:
+        def question(rows):
+            return narrow(rows).agg(F.count("*"), F.avg("inflow"))
+
+        return layouts.measure(question, by_year, runs=2)[-1]
+
+    of_one_year = bytes_read(lambda rows: rows.where("year = 2023 AND month(ts) = 7"))
+    unpruned = bytes_read(lambda rows: rows.where("year(ts) = 2023 AND month(ts) = 7"))
+    lookup = bytes_read(lambda rows: inflow.in_period(rows, JULY, datetime(2023, 8, 1)))
+    assert 0 < lookup < 1.25 * of_one_year < 0.5 * unpruned
+
+
+def test_a_full_scan_of_text_reads_all_that_is_stored(result, outputs):
+    scans = result("time_lookup_and_raw_scans").to_pylist()
+    shares = {(r["layout"], r["question"]): r["bytes_read"] / r["stored_bytes"] for r in scans}
+    for full_scan in [("csv_flat", "dam_month"), ("json_raw", "dam_means")]:
+        assert shares[full_scan] == pytest.approx(1, abs=0.1)
+    assert 0 < shares["json_raw", "raw_month_mean"] < 0.5
+    (lookup,) = (row for row in scans if row["layout"] == "parquet_by_year")
+    one_year = outputs.glob("time_lookup_and_raw_scans/parquet_by_year/year=2023/*.parquet")
+    assert 0 < lookup["bytes_read"] < sum(file.stat().st_size for file in one_year)
+
+
 def test_estimated_quantiles_are_values_close_to_their_rank(study, stated):
     hourly = stated["clean_dam_hourly"].to_pandas().query("inflow_raw > 0")
     estimates = records(inflow.estimated_quantiles(study.hourly, [900, 999]))

@@ -5,12 +5,13 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from freshet.operators import cleaning
 from freshet.plans import streams
+from freshet.sources.metrics import measure_traffic
 from freshet.streaming import deliveries
-from freshet.streaming.buckets import Buckets
-from freshet.streaming.dams import LiveBoardSink, StormSink
+from freshet.streaming.dams import DamReadingsSink, LiveBoardSink, StormSink
 from freshet.streaming.gauges import LevelSink, RainSumSink
 from freshet.streaming.ingest_status import IngestStatusSink
 from tests.builders import (
@@ -20,6 +21,7 @@ from tests.builders import (
     dam_row,
     fetched,
     gauge_row,
+    profiles,
     records,
     table,
     write_archive,
@@ -55,7 +57,7 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
         part = tmp_path / f"archive/raw_level_hourly.parquet/{day}.parquet"
         write_table(part, "raw_level_hourly", [gauge_row(JULY, day=day, hourwal=str(day))])
 
-    (row,) = records(streams.stream_upsert_level_rows(spark, archive, str(tmp_path)))
+    (row,) = records(streams.stream_upsert_level_rows(spark, archive, str(tmp_path), in_place=True))
     assert (row["level_m"], row["n_received"]) == (6, 6)
     assert not (tmp_path / "live_levels/inbox").exists()
     assert len(list(tmp_path.glob("live_levels/checkpoint/commits/[0-9]*"))) == 3
@@ -94,6 +96,8 @@ def test_late_readings_join_and_split_storms(spark, tmp_path):
     assert arrive(0, "1", {0: "20", 12: "20"}) == []
     assert arrive(1, "1", {6: "1", 12: "20"}) == [41]
     assert arrive(2, "2", {6: "0"}) == []
+    assert arrive(3, "1", dict.fromkeys(range(18, 618, 6), "1")) == [120]
+    assert arrive(4, "1", {618: "1", 625: "30"}) == [121, 30]
 
 
 def test_the_board_falls_back_to_the_newest_hour_that_can_be_assessed(spark, study, tmp_path):
@@ -105,11 +109,14 @@ def test_the_board_falls_back_to_the_newest_hour_that_can_be_assessed(spark, stu
     def arrive(batch_id, hours, **fields):
         rows = [dam_row(JULY + hour * HOUR, dam, **fields) for hour in hours]
         sink(table(spark, "raw_dam_hourly", rows), batch_id)
-        return [(ts - JULY) // HOUR for ts in column(sink.table.read(), "ts", "ts")]
+        return [(ts - JULY) // HOUR for ts in column(sink.board(), "ts", "ts")]
 
     assert arrive(0, range(5), inflowqy="2", **state) == [4]
     assert arrive(1, range(4, 200), inflowqy="3") == [3]
-    assert arrive(2, [200], inflowqy="3", **state) == [200]
+    assert arrive(2, [200], inflowqy="3") == [3]
+    assert arrive(3, [100], inflowqy="4", **state) == [100]
+    assert arrive(4, [201], inflowqy="3", **state) == [201]
+    assert arrive(5, [201], inflowqy="4") == [100]
 
 
 def test_a_revised_reading_corrects_the_sums_of_the_next_year(spark, tmp_path):
@@ -148,5 +155,52 @@ def test_a_table_that_lost_its_checkpoint_is_refused(spark, tmp_path):
         deliveries.checkpoint_of(spark, str(tmp_path))
 
 
-def test_the_first_bucket_count_stays(spark, tmp_path):
-    assert [Buckets(spark, str(tmp_path), count).count for count in (6, 9)] == [6, 6]
+def raw_hours(spark, codes: list[str], first: int, stop: int):
+    """One row per code and hour from 2021 on, which serves as dam, gauge and log record alike."""
+    time = F.expr("TIMESTAMP_NTZ '2021-01-01' + INTERVAL 1 HOUR * id")
+    text = time.cast("string")
+    rain = F.when(F.col("id") % 100 < 5, "9").otherwise("0")
+    steady = ("inflowqy", "totdcwtrqy", "rsvwtqy", "rsvwtrt", "lowlevel", "acmtlrf", "hourwal", "flux")
+    rows = spark.range(first, stop).withColumn("code", F.explode(F.lit(codes)))
+    return rows.withColumns(
+        {
+            **dict.fromkeys(("q_damcode", "q_stn"), F.col("code")),
+            **dict.fromkeys(("fetched_at", "logged_at"), time),
+            **dict.fromkeys(("rf", "hourrf"), rain),
+            **dict.fromkeys(steady, F.lit("17")),
+            "q_from": text,
+            "dam_time": F.concat(text.substr(6, 8), F.lit("시")),
+            "station_time": text.substr(1, 16),
+            "dataset": F.lit("dam_hourly"),
+            "file_name": F.concat_ws("_", "code", "id"),
+            **dict.fromkeys(("log_no", "n_rows"), F.col("id")),
+            **dict.fromkeys(("n_pages", "edge_added"), F.lit(1)),
+            "is_complete": F.lit(True),
+        }
+    )
+
+
+@pytest.mark.parametrize("kind", ["readings", "storms", "board", "levels", "rain", "status"])
+def test_one_more_hour_costs_little_of_three_stored_years(spark, tmp_path, kind):
+    codes, n_hours, root = ["0100", "0200", "0300", "0400"], 26_203, str(tmp_path)
+    catalog, dams = table(spark, "gauge_catalog"), profiles(spark, codes)
+    limits = cleaning.spike_limits(cleaning.parse_dam_hourly(table(spark, "raw_dam_hourly")))
+    sink = {
+        "readings": lambda: DamReadingsSink(spark, root),
+        "storms": lambda: StormSink(spark, root),
+        "board": lambda: LiveBoardSink(spark, root, dams, limits),
+        "levels": lambda: LevelSink(spark, root, catalog),
+        "rain": lambda: RainSumSink(spark, root, catalog),
+        "status": lambda: IngestStatusSink(spark, root),
+    }[kind]()
+    time = "station_time" if kind in ("levels", "rain") else "dam_time"
+
+    costs = []
+    for batch_id, span in enumerate([(0, n_hours), (n_hours, n_hours + 1)]):
+        with measure_traffic(spark) as traffic:
+            sink(raw_hours(spark, codes, *span).withColumnRenamed(time, "obsrdt"), batch_id)
+        costs.append(traffic)
+    history, one_hour = costs
+    assert history.rows_written >= n_hours * len(codes)
+    assert len(codes) <= one_hour.rows_written <= 8 * len(codes)
+    assert one_hour.rows_read < 0.2 * n_hours * len(codes)
