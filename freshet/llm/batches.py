@@ -134,6 +134,6 @@ class SpanHasher:
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
 
     def __call__(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """Signed 64-bit hashes of non-empty runs; equal words give equal hashes wherever they lie."""
+        """Signed 64-bit hashes of non-empty runs; equal words hash alike wherever they lie."""
         shifted = (self._sums[stops] - self._sums[starts]) * self._inverse_powers[starts]
         return scramble(shifted).view(np.int64)

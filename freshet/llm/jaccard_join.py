@@ -55,7 +55,7 @@ class Settings:
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int, hash_share: float) -> pa.Array:
-    """Each text's set: its key, its size, and its sorted hashes in the lowest share of the range."""
+    """Each text's set: its key, its size, and its sorted hashes in the lowest ``hash_share``."""
     words = split_words(pc.ascii_lower(texts))
     n_words = np.diff(words.offsets)
     widths = np.minimum(n_words, shingle_words)
@@ -90,7 +90,8 @@ def _spare(settings: Settings) -> Column:
 def _distinct_sets(members: DataFrame) -> DataFrame:
     """Each non-empty set with its ``first`` document: the one of smallest id, null last."""
     document = F.struct(F.isnull("doc_id").alias("has_no_id"), *document_key(), "n_rows")
-    return members.where(F.isnotnull("key")).groupBy("key", "size").agg(F.min(document).alias("first"))
+    per_set = members.where(F.isnotnull("key")).groupBy("key", "size")
+    return per_set.agg(F.min(document).alias("first"))
 
 
 def _contenders(docs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
@@ -137,7 +138,7 @@ def _in_parts(rows: DataFrame, group: str, name: str, capacity: int) -> DataFram
 
 
 def _sharded_sets(docs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
-    """The sets that may link, each in a ``shard``. A family stays together unless it is too large."""
+    """The sets that may link, each in a ``shard``. A family stays together if it fits."""
     contenders = materialize(_contenders(docs, members, settings))
     texts = with_lookup(docs, document_key(), contenders, "found").where(F.isnotnull("found"))
     sets = materialize(_with_sets(texts, settings, 1).select("key", "size", "shingles").distinct())
@@ -180,7 +181,7 @@ def _search_block(rows: pa.Table, min_percent: int, all_links: bool) -> pa.Table
 
 
 def _search(sets: DataFrame, visits: DataFrame, settings: Settings, all_links: bool) -> DataFrame:
-    """The links found by visits of a ``key`` to a ``shard``. A crowded shard is searched in blocks."""
+    """The links found by visits of a ``key`` to a ``shard``. Many visitors come in blocks."""
     blocks = materialize(_in_parts(visits, "shard", "block", settings.shard_shingles // 2 + 1))
     hosts = sets.select("shard", "key").join(blocks.select("shard", "block").distinct(), "shard")
     roles = blocks.select("shard", "block", "key", F.lit(True).alias("is_visitor")).unionByName(
@@ -215,7 +216,9 @@ def _forest(sets: DataFrame, settings: Settings) -> DataFrame:
     labelled = with_root(sets, forest, "key", "root")
     postings = _prefix_postings(labelled)
     sizes = postings.groupBy("shingle", "root").count()
-    shingles = sizes.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    shingles = sizes.groupBy("shingle").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest")
+    )
     strays = postings.join(shingles, "shingle").where(F.col("root") != F.col("largest"))
     other_visits = _visits(strays, postings).join(first_visits, ["key", "shard"], "left_anti")
     return unite(_search(labelled, other_visits, settings, all_links=False), forest)
@@ -230,7 +233,7 @@ def _members_and_sets(docs: DataFrame, settings: Settings) -> tuple[DataFrame, D
 
 
 def _groups(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Each document's ``size``, ``n_rows`` and ``component_id``, and whether it ``is_first`` there."""
+    """Each document's ``size``, ``n_rows`` and ``component_id``, and if it ``is_first`` there."""
 
     def steps() -> DataFrame:
         members, sets = _members_and_sets(docs, settings)

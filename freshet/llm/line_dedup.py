@@ -103,7 +103,9 @@ def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
         filled = (f"nvl({own}, bin_{n ^ 1 << step}) AS {own}" for n, own in enumerate(signature))
         minima = minima.selectExpr(*carried, *filled)
     buckets = (
-        F.xxhash64(F.lit(band), *signature[band :: settings.bands]) for band in range(settings.bands)
+        F.xxhash64(
+            F.lit(band), *signature[band :: settings.bands]
+        ) for band in range(settings.bands)
     )
     return minima.select(*carried, F.array(*buckets).alias("buckets"))
 
@@ -121,7 +123,9 @@ def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         F.collect_list(F.struct("key", "count", "pos")).alias("requests")
     )
     texts = with_lookup(docs, document_key(), requests, "found").where(F.isnotnull("found"))
-    split = texts.select("found.requests", computed_once(F.split(whole_text(), "\n")).alias("lines"))
+    split = texts.select(
+        "found.requests", computed_once(F.split(whole_text(), "\n")).alias("lines")
+    )
     line = _content(F.col("lines")[F.col("pos")]).alias("line")
     return split.select("lines", F.inline("requests")).select("key", "count", line).distinct()
 
@@ -134,7 +138,7 @@ def _shingles(line: str, settings: Settings) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
-    """The pairs of ``key`` and ``other`` whose exact Jaccard similarity is high enough, as links."""
+    """Links for the pairs of ``key`` and ``other`` whose exact similarity is high enough."""
     ends = {"left": F.least("key", "other"), "right": F.greatest("key", "other")}
     links = pairs.where(F.col("key") != F.col("other")).select(*named(ends)).distinct()
     for end in ends:
@@ -222,7 +226,7 @@ def _first_lines(docs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Remove from ``text`` every line but the first of its component; add ``n_lines``, ``n_removed``.
+    """Keep in ``text`` only the first line of each component; add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without white space at their ends. The first is the one
     with the smallest ``doc_id``, null last, and the earliest there. Blank lines stay and are not

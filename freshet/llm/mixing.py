@@ -125,7 +125,7 @@ def mix_sources(
     Adds ``source_size``, ``target``, ``rate`` and the number of the ``copy``, from 1. The extra
     copy is drawn from a hash of ``seed`` and ``doc_id`` (of the text, where the id is null), so
     reruns and retried tasks agree, and so do repeated rows. A document that is not drawn, or whose
-    source is not in the plan, is left out; with ``keep_unused`` it has one row with a null ``copy``.
+    source is not in the plan, is left out, or with ``keep_unused`` gets a null ``copy``.
     """
     name = unused_name(docs, "plan")
     figures = {figure: F.col(name)[figure] for figure in ("source_size", "target", "rate")}

@@ -42,7 +42,7 @@ class VantageTree(NamedTuple):
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "VantageTree":
-        """Index the vectors. Each vantage point lies at the rim of its node, where it splits best."""
+        """Index the vectors. A vantage point lies at the rim of its node, to split it well."""
         n_leaves = 1 << max(math.ceil(math.log2(len(ids) / leaf_size)), 0)
         order = np.argsort(ids, kind="stable")
         vantages, radii = np.zeros((n_leaves, vectors.shape[1])), np.zeros(n_leaves)

@@ -32,7 +32,7 @@ def _tokenizer_file(name: str, tokenizer_dir: str | None) -> str:
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language. A quarter is ``held_out`` of training, to judge by."""
     held_out = holds(F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
-    docs = read_documents(spark, folder).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    docs = read_documents(spark, folder).withColumn("held_out", held_out)
     model = language.fit_language_model(docs.where(~F.col("held_out")))
     predicted = language.identify_languages(docs, model)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "family")

@@ -38,7 +38,9 @@ from freshet.sources.workspace import materialize
 def _joined_seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """The seeds whose anchor occurs more than once in the corpus."""
     winnow = partial(find_seeds, window_words=min_words, anchor_words=anchor_words)
-    seeded = keyed_texts(docs).withColumn("seeds", batched(lambda: winnow, SEEDS_TYPE, F.col("text")))
+    seeded = keyed_texts(docs).withColumn(
+        "seeds", batched(lambda: winnow, SEEDS_TYPE, F.col("text"))
+    )
     seeds = materialize(seeded.select(*document_key(), F.inline_outer("seeds")))
     counts = seeds.groupBy("anchor").agg(F.sum("copies").alias("copies"))
     return seeds.join(materialize(counts.where(F.col("copies") > 1)), "anchor", "left_semi")
@@ -75,7 +77,7 @@ def _agreement(own: Column, other: Column) -> Column:
 
 
 def _extended(rivals: DataFrame) -> DataFrame:
-    """Each context with how far it matches its leader, ``left`` and ``right`` of the anchor's start."""
+    """How far each context matches its leader, ``left`` and ``right`` of the anchor's start."""
     is_leader = F.col("context") == F.col("leader")
     leaders = rivals.where(is_leader).select("anchor", "lead", "passage").distinct()
     paired = rivals.where(~is_leader).join(
@@ -149,7 +151,7 @@ def _matches_by_document(docs: DataFrame, min_words: int, anchor_words: int) ->
 
 
 def _cut(rows: pa.StructArray) -> pa.Array:
-    """Chain each text's matches into maximal repeats, and cut them out with the blanks after them."""
+    """Chain each text's matches into maximal repeats; cut out those and the blanks after them."""
     content, offsets = bytes_of(rows.field("text"))
     is_blank = (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
     follows_blank = np.concatenate([[True], is_blank])

@@ -32,7 +32,8 @@ def _hook(links: DataFrame) -> DataFrame:
         F.min(F.least("left", "right")).alias("root")
     )
     while True:
-        jumped = materialize(with_root(with_root(forest, forest, "root", "via"), forest, "via", "root"))
+        grandparents = with_root(forest, forest, "root", "via")
+        jumped = materialize(with_root(grandparents, forest, "via", "root"))
         forest = jumped.select("node", "root")
         if jumped.where(F.col("via") != F.col("root")).isEmpty():
             return forest

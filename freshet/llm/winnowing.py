@@ -25,10 +25,10 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 def find_seeds(texts: pa.Array, window_words: int, anchor_words: int) -> pa.Array:
     """The seeds of each text.
 
-    Of the runs of ``anchor_words`` words in a window, the one with the least hash is its ``anchor``.
-    Neighbouring windows with the same anchor make one seed, and all their words are its ``context``:
-    ``length`` words from ``start``, of which ``lead`` come before the anchor. Where a text goes
-    in circles, equal seeds in a row are one, with their number of ``copies`` and common ``stop``.
+    A window's ``anchor`` is its run of ``anchor_words`` words with the least hash. Neighbouring
+    windows with the same anchor make one seed, and all their words are its ``context``: ``length``
+    words from ``start``, of which ``lead`` come before the anchor. Where a text goes in circles,
+    equal seeds in a row are one, with their number of ``copies`` and their common ``stop``.
     """
     words = split_words(texts)
     hash_of = SpanHasher(words)

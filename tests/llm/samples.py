@@ -1,8 +1,8 @@
 """Small corpora. All words, ids and sources here are made up for the tests."""
 
 import random
-import string
 from collections.abc import Iterable, Mapping
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ CLASHING_NAMES = (
 
 
 def prose(pick: random.Random, count: int) -> list[str]:
-    return ["".join(pick.choices(string.ascii_lowercase, k=pick.randint(3, 8))) for _ in range(count)]
+    return ["".join(pick.choices(ascii_lowercase, k=pick.randint(3, 8))) for _ in range(count)]
 
 
 def edited(pick: random.Random, words: list[str], changes: int) -> list[str]:

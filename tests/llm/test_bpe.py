@@ -78,7 +78,8 @@ def test_sample_digests_equal_the_librarys(spark, small_archive, library):
 
 
 def test_the_lexicon_shares_suffixes_and_knows_exactly_its_words(tmp_path):
-    stems, endings = {b"walk": [1], b"talk": [2], b"jump": [3, 4]}, {b"": [], b"ed": [8], b"ing": [9]}
+    stems = {b"walk": [1], b"talk": [2], b"jump": [3, 4]}
+    endings = {b"": [], b"ed": [8], b"ing": [9]}
     words = {stem + end: ids + more for stem, ids in stems.items() for end, more in endings.items()}
     (tmp_path / "lexicon").write_bytes(compile_lexicon(words))
     lexicon = Lexicon(str(tmp_path / "lexicon"))

@@ -15,8 +15,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     story, other, notice, nameless = (" ".join(prose(pick, 60)) for _ in range(4))
     rewrapped = "\n".join(" ".join(story.split()[start:][:20]) for start in (0, 20, 40))
     rows = [
-        (1, f"{story}", "en", "web", None),
-        (2, f"{notice}", "en", "web", None),
+        (1, story, "en", "web", None),
+        (2, notice, "en", "web", None),
         (3, f"{other}\n{notice} today", None, "web", 0),
         (4, notice, "en", "web", None),
         (5, rewrapped, "en", "web", None),
@@ -38,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert ids("language_id") == [None, None, 1, 2, 3, 4, 5]
     assert ids("line_dedup") == [None, None, 1, 2, 3, 5]
     assert ids("jaccard_join") == [None, 1, 2, 3]
-    assert (seen["jaccard_join"][3]["text"], seen["jaccard_join"][3]["n_chars"]) == (other, len(other))
+    shortened = seen["jaccard_join"][3]
+    assert (shortened["text"], shortened["n_chars"]) == (other, len(other))
     assert all(1 <= ids("source_mix").count(number) <= 2 for number in ids("jaccard_join"))
     assert_clashes_survive(seen["source_mix"])
     assert {(row["score"], row["copy"]) for row in seen["source_mix"]} == {("score", "copy")}

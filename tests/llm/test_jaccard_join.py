@@ -24,7 +24,9 @@ def drifting() -> dict[int, str]:
     for _ in range(3):
         family = [prose(pick, 60)]
         for _ in range(70):
-            family.append(edited(pick, pick.choice(family), pick.randint(0, 3))[pick.randrange(3) :])
+            family.append(
+                edited(pick, pick.choice(family), pick.randint(0, 3))[pick.randrange(3) :]
+            )
         made += family
     # These two pairs have a similarity of exactly 40 / 50 and of 40 / 51.
     for longer in (52, 53):
@@ -38,7 +40,8 @@ def drifting() -> dict[int, str]:
 def test_divide_skip_finds_every_set_with_the_required_overlap(percent):
     pick = random.Random(percent)
     weights = [1 / rank for rank in range(1, 41)]
-    sets = sorted(({*pick.choices(range(40), weights, k=pick.randint(1, 150))} for _ in range(150)), key=len)
+    sets = [{*pick.choices(range(40), weights, k=pick.randint(1, 150))} for _ in range(150)]
+    sets.sort(key=len)
     shingles = np.array([shingle for own in sets for shingle in sorted(own)])
     index = InvertedIndex(shingles, offsets_of([len(own) for own in sets]))
     for query in [*sets, {-1, 0, 99}]:
@@ -104,7 +107,8 @@ def test_an_empty_table_stays_empty(spark):
 def test_sample_components_match_brute_force(spark, small_archive):
     texts = {row["doc_id"]: row["text"] for row in records(read_documents(spark, small_archive))}
     expected = brute_force.document_components(texts, 4, 85)
-    assert [tuple(row.values()) for row in records(queries.jaccard_components(spark, small_archive), "doc_id")] == [
+    rows = records(queries.jaccard_components(spark, small_archive), "doc_id")
+    assert [tuple(row.values()) for row in rows] == [
         (number, len(brute_force.word_shingles(texts[number], 4)), expected[number])
         for number in sorted(texts)
     ]

@@ -48,7 +48,9 @@ def test_close_relatives_are_told_apart_by_their_whole_text(spark, model):
     pick, codes = random.Random(2), [*SYLLABLES] * 20
     texts = [speak(pick, code, 15) for code in codes]
     long_text = f"{speak(pick, 'es', 5_000)} {speak(pick, 'sv', 100_000)}"
-    rows = records(language.identify_languages(documents(spark, [*texts, long_text]), model), "doc_id")
+    rows = records(
+        language.identify_languages(documents(spark, [*texts, long_text]), model), "doc_id"
+    )
     assert [row["lang_pred"] for row in rows] == [*codes, "sv"]
 
 

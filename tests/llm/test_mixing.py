@@ -54,7 +54,7 @@ def test_odd_rows_are_mixed_like_any_other(spark):
     planned = mixing.plan_mix(docs, mixing.weights_in_turn([1]), total_rate=2)
     mixed = records(mixing.mix_sources(docs, planned))
     assert_clashes_survive(mixed)
-    assert Counter((row["doc_id"], row["text"], row["source"]) for row in mixed) == Counter(rows * 2)
+    assert Counter(tuple(row.values())[:3] for row in mixed) == Counter(rows * 2)
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

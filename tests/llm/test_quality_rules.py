@@ -8,7 +8,7 @@ import pytest
 from freshet.llm import quality_rules, queries
 from freshet.llm.corpus import read_documents
 from freshet.sources.workspace import materialize
-from tests.builders import column, plan, records
+from tests.builders import plan, records
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 
@@ -88,6 +88,8 @@ def test_the_sample_corpus_loses_its_junk_and_keeps_its_clean_documents(spark, a
     labels = spark.read.parquet(f"{archive}/labels.parquet")
     rows = records(queries.quality_verdicts(spark, archive).join(labels, "doc_id"))
     junk = [row["kept"] for row in rows if not row["quality"]]
-    clean = [row["kept"] for row in rows if row["quality"] > row["toxic"] and not row["base_failed"]]
+    clean = [
+        row["kept"] for row in rows if row["quality"] > row["toxic"] and not row["base_failed"]
+    ]
     assert sum(junk) <= 0.05 * len(junk) and sum(clean) >= 0.99 * len(clean) > 0
     assert not any(row["kept"] and row["base_failed"] for row in rows)

@@ -22,7 +22,8 @@ from tests.llm.samples import (
 
 
 def assert_matches_brute_force(rows: list[dict], texts: list[str | None], min_words: int) -> None:
-    for row, text, gone in zip(rows, texts, brute_force.repeated_positions(texts, min_words), strict=True):
+    repeated = brute_force.repeated_positions(texts, min_words)
+    for row, text, gone in zip(rows, texts, repeated, strict=True):
         words = brute_force.words(text)
         kept = [word for place, word in enumerate(words) if place not in gone]
         assert (row["n_words"], row["n_removed"]) == (len(words), len(gone))
