@@ -34,11 +34,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of all equal or similar lines, drop documents left without any, renew ``n_chars``."""
+    """Keep one of all similar lines, drop the documents left without any, renew ``n_chars``."""
     deduplicated = line_dedup.dedup_lines(_with_original(docs, "doc_id", "text"))
     renewed = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        renewed = renewed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        renewed = renewed.withField("n_chars", n_chars)
     remaining = deduplicated.where(F.col("n_removed") < F.col("n_lines"))
     return remaining.select(renewed.alias("renewed")).select("renewed.*")
 
