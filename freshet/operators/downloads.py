@@ -154,7 +154,7 @@ def file_findings(
 
 
 def requests(findings: DataFrame, end_date: date) -> DataFrame:
-    """Each file of ``file_findings`` with its request and, if it is missing, its place in the queue."""
+    """Each file of ``file_findings`` with its request and, if missing, its place in the queue."""
 
     def of_dataset(attribute: str) -> Column:
         pairs = ((each.name, getattr(each, attribute)) for each in datasets.DATASETS)
@@ -173,7 +173,7 @@ def requests(findings: DataFrame, end_date: date) -> DataFrame:
 
 
 def with_megabytes(report: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add ``mb`` to a report per dataset: its files as uncompressed JSON Lines, in million bytes."""
+    """Add ``mb`` to a report per dataset: the million bytes of its files as JSON Lines."""
     sizes = findings.groupBy("dataset").agg((F.sum("n_bytes") / 1e6).alias("mb"))
     return report.join(sizes, "dataset", "left").fillna(0, ["mb"])
 

@@ -112,7 +112,7 @@ def replay_scenarios(
 
 
 def _warning_verdicts(steps: DataFrame, keys: Sequence[str], tolerance: float = 0) -> DataFrame:
-    """Per series of assessed steps: when the release was raised, and whether an alert came first."""
+    """Per series of assessed steps: when the release was raised, and if an alert came first."""
     step, release = F.col("step"), F.col("release_now")
     below_plan = F.col("level_m") < F.col("plan_m") - tolerance
 
@@ -158,7 +158,7 @@ def lead_times(replayed: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFr
 
 
 def storm_warnings(storms: DataFrame, hours: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The same verdict for every storm of a judgeable dam, over the hours around its inflow peak."""
+    """The same verdict for every storm of a judgeable dam, in the hours around its inflow peak."""
     keys = ("damcode", "start_hidx", "inflow_peak_hidx")
     steps = storms.select(*keys, F.explode(F.lit(list(range(LAST_JUDGED_STEP + 1)))).alias("step"))
     timed = steps.withColumn("hidx", F.col("inflow_peak_hidx") - PEAK_STEP + F.col("step"))

@@ -190,7 +190,9 @@ class Study:
         inputs = features.with_dam_features(hours, balance.FORECAST_HOURS)
         return materialize(holdout.forecast_every_hour(inputs))
 
-    def projected(self, forecast: ForecastChoice = "trend", with_unknown: bool = False) -> DataFrame:
+    def projected(
+        self, forecast: ForecastChoice = "trend", with_unknown: bool = False
+    ) -> DataFrame:
         """Every dam hour that can be projected with a forecast, and on request also the others."""
         hours, terms = self.reservoir_hours, balance.ATTACHED_FORECAST
         if isinstance(forecast, DataFrame):

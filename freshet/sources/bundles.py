@@ -141,12 +141,11 @@ class Shelf:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self._index = LayeredTable(
-            spark, f"{root}_index", _INDEX_SCHEMA, latest_per("bundle", "file_name"), order=["bundle"]
-        )
+        latest = latest_per("bundle", "file_name")
+        self._index = LayeredTable(spark, f"{root}_index", _INDEX_SCHEMA, latest, order=["bundle"])
 
     def take(self, verified: DataFrame, bundle_folder: str) -> None:
-        """Leave exactly the ``.gz`` files of each loaded bundle on the shelf, and none of a failed one."""
+        """Leave exactly the ``.gz`` files of a loaded bundle on the shelf, none of a failed one."""
         identity = F.sha2(F.concat_ws("/", "sha256", "bundle", "file_name"), 256)
         accepted = materialize(
             verified.where(F.col("loaded") & F.col("file_name").endswith(".gz"))
@@ -173,7 +172,9 @@ class Shelf:
     def _lines(self) -> DataFrame:
         return read_lines(self.spark, self.root, ["table", "bundle"])
 
-    def _with_columns(self, wanted: Column, columns: Sequence[str], shelved: DataFrame) -> DataFrame:
+    def _with_columns(
+        self, wanted: Column, columns: Sequence[str], shelved: DataFrame
+    ) -> DataFrame:
         lines = self._lines.where(wanted).withColumn("line_no", F.monotonically_increasing_id())
         lines = lines.withColumn("file_id", F.substring("file", 1, _FILE_ID_CHARS))
         records = lines.join(shelved.select("file_id", "fetched_at"), "file_id").withColumn(

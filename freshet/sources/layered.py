@@ -81,7 +81,7 @@ class LayeredTable:
         files.rename(self.spark, draft, self._version_file(self._count_versions()))
 
     def unused_folders(self) -> set[str]:
-        """Layers that were folded or never published. They can go once no reader is left on them."""
+        """Layers that were folded or never published. They can go once nobody reads them."""
         names = files.iter_names(self.spark, f"{self.root}/layers")
         current = set(map(self._folder, self._version()["layers"]))
         return {f"{self.root}/layers/{name}" for name in names} - current

@@ -24,7 +24,9 @@ _STORMS_SCHEMA = f"""
 _BOARD_SCHEMA = f"""
     damcode string, ts timestamp_ntz, level_m double, peak_level double, status string,
     hours_to_plan int, hours_to_guide int, safe_q double, batch bigint,
-    state struct<hidx int, level_m double, storage double, release_now double, s3 double, s3_d3 double>,
+    state struct<
+        hidx int, level_m double, storage double, release_now double, s3 double, s3_d3 double
+    >,
     tail array<struct<{_READING_SCHEMA}>>
 """
 
@@ -108,9 +110,8 @@ class LiveBoardSink:
         self, spark: SparkSession, root: str, profiles: DataFrame, limits: DataFrame
     ) -> None:
         self.readings = DamReadingsSink(spark, root)
-        self.table = LayeredTable(
-            spark, f"{root}/board", _BOARD_SCHEMA, latest_per("damcode"), order=["damcode"], fan_in=2
-        )
+        latest = latest_per("damcode")
+        self.table = LayeredTable(spark, f"{root}/board", _BOARD_SCHEMA, latest, fan_in=2)
         self.profiles = profiles
         self.limits = limits
 
@@ -124,22 +125,23 @@ class LiveBoardSink:
         return self.table.read().where("state IS NOT NULL").drop("batch", "state", "tail")
 
     def _tails(self, arrivals: DataFrame) -> DataFrame:
-        """Per touched dam: its new ``tail``, its ``first_arrival`` and the state ``shown`` so far."""
+        """Per touched dam: the new ``tail``, ``first_arrival`` and the state ``shown`` so far."""
         touched = arrivals.groupBy("damcode").agg(F.min("hidx").alias("first_arrival"))
         before = self.table.read(lambda rows: rows.join(touched, "damcode", "left_semi"))
         known = cleaning.best_dam_readings(stack([before.select(F.inline("tail")), arrivals]))
         recent = top_rows_per_group(known, ["damcode"], [F.desc("hidx")], _TAIL_READINGS)
         tail = F.sort_array(F.collect_list(F.struct(*cleaning.DAM_READING_COLUMNS)))
         tails = recent.groupBy("damcode").agg(tail.alias("tail")).join(touched, "damcode")
-        return tails.join(before.select("damcode", F.col("state").alias("shown")), "damcode", "left")
+        return tails.join(
+            before.select("damcode", F.col("state").alias("shown")), "damcode", "left"
+        )
 
     def _rows(self, arrivals: DataFrame) -> DataFrame:
         tails = materialize(self._tails(arrivals))
         trusted_from = F.col("tail")[0]["hidx"] + _STATE_LEAD_IN_HOURS
         is_settled = (F.size("tail") < _TAIL_READINGS) | holds(F.col("state.hidx") >= trusted_from)
-        may_differ = (F.col("first_arrival") <= F.get("tail", _STATE_LEAD_IN_HOURS)["hidx"]) | holds(
-            F.col("shown.hidx") >= trusted_from
-        )
+        reaches_back = F.col("first_arrival") <= F.get("tail", _STATE_LEAD_IN_HOURS)["hidx"]
+        may_differ = reaches_back | holds(F.col("shown.hidx") >= trusted_from)
         verdict = {
             "state": F.when(is_settled, F.col("state")).otherwise(F.col("shown")),
             "needs_record": ~is_settled & may_differ,

@@ -66,18 +66,22 @@ class LevelSink(_GaugeSink):
 
 
 class RainSumSink(_GaugeSink):
-    """Keeps ``table`` at every gauge's sliding rain sums, renewing just those that an arrival is in."""
+    """Keeps ``table`` at every gauge's sliding rain sums, renewing those that an arrival is in."""
 
     def __init__(self, spark: SparkSession, root: str, catalog: DataFrame) -> None:
         super().__init__(catalog, "rain")
         self._best = partial(cleaning.best_gauge_readings, kind=self.kind)
         self.readings = daily_table(spark, f"{root}/readings", _RAIN_SCHEMA, "stn", self._best)
-        self.table = daily_table(spark, f"{root}/sums", _SUMS_SCHEMA, "stn", latest_per("stn", "ts"))
+        self.table = daily_table(
+            spark, f"{root}/sums", _SUMS_SCHEMA, "stn", latest_per("stn", "ts")
+        )
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
         arrivals = materialize(self._best(self._arrivals(raw)))
         self.readings.append(batch_id, lambda: arrivals)
-        self.table.append(batch_id, lambda: self._sums(arrivals).withColumn("batch", F.lit(batch_id)))
+        self.table.append(
+            batch_id, lambda: self._sums(arrivals).withColumn("batch", F.lit(batch_id))
+        )
 
     def _sums(self, arrivals: DataFrame) -> DataFrame:
         hours = Surroundings(arrivals, "stn", reach=1).readings(self.readings)

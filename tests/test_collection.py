@@ -78,7 +78,9 @@ def test_the_slowest_dataset_sets_the_end_date(spark):
 def test_a_period_can_reach_into_a_new_year(spark, tmp_path):
     held = [dam_row(JULY.replace(year=2025), rf="x" * 100_000)] * 2
     archive = write_archive(tmp_path, dam_codes=[{"damcode": "0100"}], raw_dam_hourly=held)
-    period = collection.plan_collection_period(spark, archive, str(tmp_path), 2024, date(2026, 2, 3))
+    period = collection.plan_collection_period(
+        spark, archive, str(tmp_path), 2024, date(2026, 2, 3)
+    )
     rows = records(period.where("op = 'hourlist'"), "year")
     assert [(row["date_to"], row["n_rows"], row["queue_pos"]) for row in rows] == [
         (date(2024, 12, 31), 0, 2),

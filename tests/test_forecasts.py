@@ -119,7 +119,8 @@ def test_learned_advice_rests_on_the_held_out_models(spark, study, result, outpu
     stored = spark.read.parquet(str(outputs / "learned_flood_advice/flood_advice"))
     rows = stored.selectExpr("damcode", "ts", "posexplode(forecasts) AS (place, predicted)")
     forecasts = rows.selectExpr("*", "3 * place + 3 AS horizon_h")
-    for job, forecast in [(reservoirs.safe_release, forecasts), (reservoirs.alert_board, "learned")]:
+    choices = {reservoirs.safe_release: forecasts, reservoirs.alert_board: "learned"}
+    for job, forecast in choices.items():
         judged = job(spark, study, forecast=forecast)
         shared = [name for name in judged.columns if name in stored.columns and name != "place"]
         wanted = "status <> 'ok' AND place <= 10" if "place" in judged.columns else "has_forecast"

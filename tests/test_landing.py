@@ -147,7 +147,9 @@ def packed(*rows) -> bytes:
 
 def test_a_bundle_that_comes_again_replaces_its_earlier_self(spark, tmp_path):
     def deliver(folder: str, bundle: str, manifest: bytes, **files: str) -> list[str]:
-        contents = {f"meta/dam_codes.{name}.gz": packed({"damcode": c}) for name, c in files.items()}
+        contents = {
+            f"meta/dam_codes.{name}.gz": packed({"damcode": c}) for name, c in files.items()
+        }
         put(tmp_path / folder / bundle, {"MANIFEST.tsv": manifest, **contents})
         source = str(tmp_path / folder)
         counts = records(landing.read_bundle_tables(spark, source, str(tmp_path / "out"), source))
@@ -182,7 +184,9 @@ def test_the_later_bundle_wins_and_its_archive_merges_and_audits(spark, tmp_path
 
 
 def test_the_sample_bundles_archive_has_no_null_where_jobs_rely_on_a_value(bundle_archive):
-    required = {each.raw_table: (*each.series, "q_from", "q_to", "fetched_at") for each in datasets.DATASETS}
+    required = {
+        each.raw_table: (*each.series, "q_from", "q_to", "fetched_at") for each in datasets.DATASETS
+    }
     required |= {
         "dam_codes": ["damcode"],
         "dam_specs": ["spec_no"],
@@ -288,7 +292,7 @@ def test_spool_files_reach_the_features_with_lags_true_to_the_clock(spark, tmp_p
         return json.dumps({"items": items}).encode()
 
     history = [dam_row(JULY, dam, inflowqy="5") for dam in ("0100", "0200", "0300")]
-    archive, out = write_archive(tmp_path / "archive", raw_dam_hourly=history), str(tmp_path / "out")
+    archive, out = write_archive(tmp_path / "archive", raw_dam_hourly=history), f"{tmp_path}/out"
     arrived = {"0100_2023.json": document({1: 7, 13: 9}), "0200_2023.json": b'{"items": ['}
     spool = str(Path(put(tmp_path / "spool/dam_hourly", arrived)).parent)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from freshet.operators import replay, scenarios
 from freshet.operators.balance import TREND_FORECAST
 from freshet.sources.workspace import materialize
-from tests.builders import JULY, column, frame, hidx, hours, profiles, records
+from tests.builders import JULY, frame, hidx, hours, profiles, records
 
 START = hidx(JULY)
 
@@ -37,7 +37,9 @@ def series(spark, dams: dict[str, tuple[Course, Course, Course]], steps: int):
 
 
 def replayed(spark, dams: dict[str, tuple[Course, Course, Course]], steps: int):
-    return replay.replay_scenarios(series(spark, dams, steps), profiles(spark, dams), TREND_FORECAST)
+    return replay.replay_scenarios(
+        series(spark, dams, steps), profiles(spark, dams), TREND_FORECAST
+    )
 
 
 def total(scores) -> dict:
@@ -57,7 +59,9 @@ def test_outcomes_and_their_score(spark):
         "no inflow": ((60, None, 0), ("gap", None)),
     }
     judged = materialize(replayed(spark, {dam: case[0] for dam, case in cases.items()}, 13))
-    first = {row["damcode"]: (row["outcome"], row["acted"]) for row in records(judged.where("step = 0"))}
+    first = {
+        row["damcode"]: (row["outcome"], row["acted"]) for row in records(judged.where("step = 0"))
+    }
     assert first == {dam: case[1] for dam, case in cases.items()}
 
     expected = {"gap": 2 + 8 * 12, "already": 1, "tp": 1, "fp": 2, "fn": 1, "tn": 1, "fp_dam": 2}
@@ -132,8 +136,12 @@ def test_a_dam_leaves_a_scenario_with_over_thirty_percent_of_holes(spark):
         for dam, (no_flow, no_level) in holes.items()
         for step in range(-5, 90)
     ]
-    record = frame(spark, "damcode string, hidx int, s3 double, level_m double, inflow double", rows)
-    record = record.withColumns(dict.fromkeys(("storage", "outflow", "rain_mm", "s3_d3"), F.col("inflow")))
+    record = frame(
+        spark, "damcode string, hidx int, s3 double, level_m double, inflow double", rows
+    )
+    record = record.withColumns(
+        dict.fromkeys(("storage", "outflow", "rain_mm", "s3_d3"), F.col("inflow"))
+    )
     peaks = frame(spark, "scenario_id string, peak_hidx int", [("flood", START + 48)])
     kept = records(scenarios.scenario_series(record, profiles(spark, holes), peaks), "step")
     assert [(row["damcode"], row["step"]) for row in kept] == [("a", step) for step in range(85)]

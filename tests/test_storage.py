@@ -113,7 +113,7 @@ def test_a_lookup_reads_only_its_year_and_pushes_the_dam_down(spark, study):
     assert "EqualTo(damcode,190000000)" in text
 
 
-def test_readers_see_whole_years_even_if_a_change_stops_while_publishing(spark, tmp_path, monkeypatch):
+def test_readers_see_whole_years_even_if_publishing_stops(spark, tmp_path, monkeypatch):
     stored = frame(spark, "n bigint, year int", [(1, 2022), (1, 2023)])
     stored.write.parquet(str(tmp_path / "counts"), partitionBy="year")
     counts = YearTable(spark, str(tmp_path / "counts"), stored.schema)
@@ -165,9 +165,12 @@ def test_a_merge_updates_the_warehouse_from_new_downloads_alone(spark, tmp_path,
     assert column(yearly_inflow_stats(spark, study), "max_inflow", "year") == [5, 1]
 
     parsed, merge = [], late_rows.merge_late_rows
-    monkeypatch.setattr(
-        late_rows, "merge_late_rows", lambda to, late: parsed.append(late.count()) or merge(to, late)
-    )
+
+    def count_and_merge(stored, late):
+        parsed.append(late.count())
+        return merge(stored, late)
+
+    monkeypatch.setattr(late_rows, "merge_late_rows", count_and_merge)
     write_archive(tmp_path / "archive", raw_dam_hourly=[*old, dam_row(JULY, day=2, inflowqy="9")])
     for action in ("updated", "unchanged"):
         merged = warehouse.merge_late_dam_rows(spark, study)

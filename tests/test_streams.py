@@ -160,7 +160,9 @@ def raw_hours(spark, codes: list[str], first: int, stop: int):
     time = F.expr("TIMESTAMP_NTZ '2021-01-01' + INTERVAL 1 HOUR * id")
     text = time.cast("string")
     rain = F.when(F.col("id") % 100 < 5, "9").otherwise("0")
-    steady = ("inflowqy", "totdcwtrqy", "rsvwtqy", "rsvwtrt", "lowlevel", "acmtlrf", "hourwal", "flux")
+    steady = (
+        "inflowqy", "totdcwtrqy", "rsvwtqy", "rsvwtrt", "lowlevel", "acmtlrf", "hourwal", "flux"
+    )
     rows = spark.range(first, stop).withColumn("code", F.explode(F.lit(codes)))
     return rows.withColumns(
         {

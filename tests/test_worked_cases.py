@@ -32,13 +32,19 @@ def test_a_sheet_must_fit_the_levels_and_guide_levels_must_lie_inside_it(spark):
     days = frame(spark, "damcode string, outflow double", [("c", 9)])
     directory = directory.withColumns(dict.fromkeys(others, F.lit("")))
     fitting = reservoirs.dam_profiles(directory, curves, record, days)
-    rows = records(fitting.select("damcode", "low_m", "limit_m", "normal_m", "max_outflow"), "damcode")
-    assert [tuple(row.values()) for row in rows] == [("a", 20, None, 99.5, 7), ("c", 50, 50.1, None, 9)]
+    rows = records(
+        fitting.select("damcode", "low_m", "limit_m", "normal_m", "max_outflow"), "damcode"
+    )
+    assert [tuple(row.values()) for row in rows] == [
+        ("a", 20, None, 99.5, 7), ("c", 50, 50.1, None, 9)
+    ]
 
 
 def test_a_band_from_ten_to_twenty_has_a_margin_of_three(spark):
     levels = [6.9, 7, 23, 23.1, None, *[10] * 1500, *[20] * 1500]
-    rows = records(cleaning.remove_band_spikes(hours(spark, level_m=levels, storage=levels)), "hidx")
+    rows = records(
+        cleaning.remove_band_spikes(hours(spark, level_m=levels, storage=levels)), "hidx"
+    )
     assert [row["level_m"] for row in rows[:5]] == [None, 7, 23, None, None]
     assert [row["storage_spike"] for row in rows[:5]] == [True, False, False, True, False]
     assert sum(row["level_spike"] for row in rows) == 2
@@ -93,7 +99,9 @@ def test_the_flood_index_compares_each_dam_with_its_own_usual_year(spark):
         long_record boolean
     """
     index = records(climate.flood_index(frame(spark, schema, rows)), "year")
-    assert [tuple(row.values()) for row in index] == [(2020, 3, 0.75, 500, 3), (2021, 2, 1.25, 250, 3.5)]
+    assert [tuple(row.values()) for row in index] == [
+        (2020, 3, 0.75, 500, 3), (2021, 2, 1.25, 250, 3.5)
+    ]
 
 
 def test_the_representative_storm_is_large_and_has_the_most_usual_lag(spark):
@@ -110,15 +118,19 @@ def test_the_representative_storm_is_large_and_has_the_most_usual_lag(spark):
     flow = hours(spark, rain_mm=[0] * 500, inflow=range(500))
     shown = records(storms.representative_storms(frame(spark, schema, rows), flow), "hidx")
     assert [row["inflow"] for row in shown] == list(range(400 - 12, 408 + 36))
-    assert [row["inflow"] for row in shown if row["is_rain_peak"] or row["is_inflow_peak"]] == [401, 408]
+    peaks = [row["inflow"] for row in shown if row["is_rain_peak"] or row["is_inflow_peak"]]
+    assert peaks == [401, 408]
     assert records(storms.representative_storms(frame(spark, schema, rows[1:]), flow)) == []
 
 
 def test_a_burst_takes_twenty_millimetres_in_six_hours_and_ends_at_a_missing_hour(spark):
     rain = {0: 19.9, 4: 0, 5: 0.1, 6: 0, 20: 25, 21: None, 22: 5, 23: 0, 25: 0}
     rows = [("007", "0100", hour, mm) for hour, mm in rain.items()]
-    bursts = storms.find_bursts(frame(spark, "stn string, damcode string, hidx int, rain_mm double", rows))
-    assert [tuple(row.values()) for row in records(bursts.drop("stn", "damcode"), "start_hidx")] == [
+    bursts = storms.find_bursts(
+        frame(spark, "stn string, damcode string, hidx int, rain_mm double", rows)
+    )
+    spells = records(bursts.drop("stn", "damcode"), "start_hidx")
+    assert [tuple(row.values()) for row in spells] == [
         (5, 5, 1, 20, 5),
         (20, 23, 4, 30, 22),
         (25, 25, 1, 30, 25),
@@ -140,7 +152,9 @@ def test_the_audit_tells_missing_empty_repeating_and_unfinished_files_apart(spar
             *[gauge_row(JULY.replace(year=2024), obsrdt=None)] * 2,
             gauge_row(JULY, "008"),
         ],
-        ingest_log=[save(1, 2025, n_rows=0), save(2, 2022, edge_added=1), save(3, 1999, is_complete=False)],
+        ingest_log=[
+            save(1, 2025, n_rows=0), save(2, 2022, edge_added=1), save(3, 1999, is_complete=False)
+        ],
     )
     audit = collection.audit_raw_files(spark, archive)
     (rain,) = records(audit.where("expected > 0"))
