@@ -26,7 +26,7 @@ from freshet.sources.workspace import materialize
 _BLANKS = " \t\x0b\x0c\r"
 # Updating an aggregate costs several times as much as a hash, so a row carries several shingles.
 _SHINGLES_PER_ROW = 8
-_PARITY_WORDS = [f"parity_{number}" for number in range(16)]
+_PARITY_WORDS = [f"parity_{number}" for number in range(32)]
 
 
 @dataclass(frozen=True)
@@ -152,15 +152,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
 
 
 def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each line with the pivot that it meets most often.
+    """Each line with the most frequent of its pivots, and with the one that it meets most often.
 
     A bucket's pivot is its most frequent line, which is likely the original.
     """
     counted = members.join(texts.select("key", "count"), "key")
     pivots = counted.groupBy("bucket").agg(F.max(F.struct("count", "key")).alias("pivot"))
     meetings = members.join(pivots, "bucket").where(F.col("key") != F.col("pivot.key"))
-    closest = F.max(F.struct("count", "pivot"))["pivot"]["key"]
-    return meetings.groupBy("key", "pivot").count().groupBy("key").agg(closest.alias("other"))
+    chosen = F.array(F.max("pivot"), F.max(F.struct("count", "pivot"))["pivot"])["key"]
+    per_line = meetings.groupBy("key", "pivot").count().groupBy("key").agg(chosen.alias("others"))
+    return per_line.select("key", F.explode("others").alias("other"))
 
 
 def _parities(texts: DataFrame, settings: Settings) -> DataFrame:
