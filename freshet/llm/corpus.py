@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.values import computed_once
+from freshet.operators.tables import named
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -76,8 +77,6 @@ def document_key() -> dict[str, Column]:
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``document_key`` and whole ``text``, ready to be exploded into many rows.
 
-    Generated code would otherwise put off the checksum, and compute it anew for each of them.
+    Selected beside a generator, the checksum would be computed anew for each of those rows.
     """
-    key = document_key()
-    checksum = computed_once(key["checksum"]).alias("checksum")
-    return docs.select(key["doc_id"].alias("doc_id"), checksum, whole_text().alias("text"))
+    return docs.select(*named(document_key()), whole_text().alias("text"))

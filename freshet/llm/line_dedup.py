@@ -20,12 +20,13 @@ from freshet.functions.values import computed_once
 from freshet.llm.corpus import document_key, keyed_texts, unused_name, whole_text, with_lookup
 from freshet.llm.staging import staged
 from freshet.llm.union_find import unite, with_root
-from freshet.operators.tables import named
+from freshet.operators.tables import named, one_row_each, task_count
 from freshet.sources.workspace import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
 # Updating an aggregate costs several times as much as a hash, so a row carries several shingles.
-_SHINGLES_PER_ROW = 8
+_SIGNED_PER_ROW = 8
+_COLLECTED_PER_ROW = 32
 _PARITY_WORDS = [f"parity_{number}" for number in range(32)]
 
 
@@ -67,41 +68,54 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id").alias("has_no_id"), *document_key(), "pos")
 
 
-def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Replace each ``line`` by its ``buckets``, one for each band of its MinHash signature.
+def _hashed_shingles(
+    lines: DataFrame, settings: Settings, per_row: int
+) -> tuple[DataFrame, list[str]]:
+    """Replace each ``line`` by rows of so many hashes of its shingles, and name their columns.
 
-    Every shingle is hashed once. The hash range is cut into one bin per value of the signature, and
-    a value is the least hash in its bin, or in the nearest bin that has any. The bins of one band
-    lie far apart, so that even a short line has several shingles in each band.
+    Unlike a lambda over an array, this runs as generated code. The last row is filled up with
+    repeats, and a line shorter than a shingle is its own shingle.
     """
     carried, width = lines.drop("line").columns, 2 * settings.shingle_chars
     # In UTF-16, a shingle is found by its offset without counting the characters before it.
     units = lines.select(*carried, computed_once(F.encode("line", "UTF-16LE")).alias("units"))
     ended = units.withColumn("last", F.greatest(F.length("units") - width + 1, F.lit(1)))
-    starts = F.sequence(F.lit(1), "last", F.lit(2 * _SHINGLES_PER_ROW))
-    hashes = {
-        f"hash_{step}": F.hash(F.substring("units", F.least(F.col("at") + 2 * step, "last"), width))
-        for step in range(_SHINGLES_PER_ROW)
-    }
-    hashed = ended.withColumn("at", F.explode(starts)).select(*carried, *named(hashes))
+    rows = ended.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * per_row))))
+    names = [f"hash_{step}" for step in range(per_row)]
+    hashes = (
+        f"xxhash64(substring(units, least(at + {2 * step}, last), {width})) AS {name}"
+        for step, name in enumerate(names)
+    )
+    return rows.selectExpr(*carried, *hashes), names
+
 
+def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Replace each ``line`` by its ``buckets``, one for each band of its MinHash signature.
+
+    Every shingle is hashed once. The hash range is cut into one bin per value of the signature, and
+    a value is the least hash in its bin, or in the nearest bin that has any. The bins of one band
+    lie far apart, so that even a short line has several shingles in each band.
+    """
+    carried = lines.drop("line").columns
+    hashed, hashes = _hashed_shingles(lines, settings, _SIGNED_PER_ROW)
     n_bins = settings.bands * settings.rows
-    shift = 33 - n_bins.bit_length()
+    shift = 65 - n_bins.bit_length()
     hit_bins = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {shift}))" for name in hashes)
 
     def least_in(number: int) -> Column:
         """XOR moves the bin to the bottom of the range. Rows without a hash in it are skipped."""
-        mask = (number << shift) - (1 << 31)
-        moved = ", ".join(f"{name} ^ {mask}" for name in hashes)
+        mask = (number << shift) - (1 << 63)
+        moved = ", ".join(f"{name} ^ {mask}L" for name in hashes)
         return F.expr(f"min(least({moved})) FILTER (WHERE getbit(hit_bins, {number}) = 1)")
 
     minima = hashed.withColumn("hit_bins", F.expr(hit_bins)).groupBy(*carried).agg(
         *(least_in(number).alias(f"bin_{number}") for number in range(n_bins))
     )
     signature = [f"bin_{number}" for number in range(n_bins)]
-    for step in range(32 - shift):
-        filled = (f"nvl({own}, bin_{n ^ 1 << step}) AS {own}" for n, own in enumerate(signature))
-        minima = minima.selectExpr(*carried, *filled)
+    # Each step goes through a generator, which keeps its code small enough to be compiled.
+    for step in range(64 - shift):
+        filled = {own: F.coalesce(own, f"bin_{n ^ (1 << step)}") for n, own in enumerate(signature)}
+        minima = minima.select(*carried, one_row_each([filled]))
     buckets = (
         F.xxhash64(
             F.lit(band), *signature[band :: settings.bands]
@@ -130,25 +144,27 @@ def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     return split.select("lines", F.inline("requests")).select("key", "count", line).distinct()
 
 
-def _shingles(line: str, settings: Settings) -> Column:
-    """The distinct runs of ``shingle_chars`` characters; a shorter line is its own shingle."""
-    size = settings.shingle_chars
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
-    return F.when(F.length(line) < size, F.array(line)).otherwise(F.array_distinct(runs))
+def _with_shingles(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Replace each ``line`` by the set of its hashed ``shingles``."""
+    hashed, hashes = _hashed_shingles(lines, settings, _COLLECTED_PER_ROW)
+    runs = hashed.withColumn("run", computed_once(F.array(*hashes)))
+    shingles = F.array_distinct(F.flatten(F.collect_list("run")))
+    return runs.groupBy(lines.drop("line").columns).agg(shingles.alias("shingles"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Links for the pairs of ``key`` and ``other`` whose exact similarity is high enough."""
     ends = {"left": F.least("key", "other"), "right": F.greatest("key", "other")}
-    links = pairs.where(F.col("key") != F.col("other")).select(*named(ends)).distinct()
-    for end in ends:
-        links = links.join(texts.select("key", "line").toDF(end, f"{end}_line"), end)
-    for end in ends:
-        links = links.withColumn(f"{end}_set", computed_once(_shingles(f"{end}_line", settings)))
-    both = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    sizes = F.size("left_set").cast("long") + F.size("right_set")
+    links = pairs.select(*named(ends)).distinct().withColumn("key", F.explode(F.array(*ends)))
+    lines = links.join(texts.select("key", "line"), "key").repartition(task_count(links), *ends)
+    sets = _with_shingles(lines, settings).groupBy(*ends).agg(
+        F.collect_list("shingles").alias("sets")
+    )
+    one, other = F.col("sets")[0], F.col("sets")[1]
+    both = F.size(F.array_intersect(one, other)).cast("long")
+    sizes = F.size(one).cast("long") + F.size(other)
     is_alike = (100 + settings.min_percent) * both >= settings.min_percent * sizes
-    return links.where(is_alike).select(*ends)
+    return sets.where(is_alike).select(*ends)
 
 
 def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,10 +185,11 @@ def _parities(texts: DataFrame, settings: Settings) -> DataFrame:
 
     Two bitmaps differ in no more bits than the lines differ in shingles.
     """
-    shingles = texts.select("key", F.explode(_shingles("line", settings)).alias("shingle"))
-    word = F.pmod(F.shiftright(F.hash("shingle"), 6), F.lit(len(_PARITY_WORDS))).alias("word")
+    lines = texts.select("key", "line").repartition(task_count(texts), "key")
+    shingles = _with_shingles(lines, settings).select("key", F.explode("shingles").alias("shingle"))
+    word = F.shiftright("shingle", 6).bitwiseAND(len(_PARITY_WORDS) - 1).alias("word")
     words = shingles.groupBy("key", word).agg(
-        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, hash(shingle) & 63)) AS bits")
+        F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits")
     )
     side_by_side = {
         name: F.bit_xor(F.when(F.col("word") == number, F.col("bits")).otherwise(0))
@@ -232,7 +249,8 @@ def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     Lines end at line feeds and are compared without white space at their ends. The first is the one
     with the smallest ``doc_id``, null last, and the earliest there. Blank lines stay and are not
     counted, and a null text stays null. Rows with the same id and text are one document and get
-    the same result. Lines are told apart by a 64-bit hash.
+    the same result. Lines and shingles are told apart by 64-bit hashes, and a character beyond
+    U+FFFF counts as two.
     """
     texts = docs.select("doc_id", "text")
     firsts = staged(docs.sparkSession, lambda: _first_lines(texts, settings))
