@@ -7,6 +7,7 @@ speed but never the ids.
 
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from freshet.llm.corpus import whole_text, with_fields
 from freshet.llm.pre_tokens import PreTokenizer
 from freshet.llm.transducer import MAX_WORD_BYTES, Lexicon, compile_lexicon
 from freshet.sources import files
-from freshet.sources.workspace import scratch_folder
+from freshet.sources.workspace import materialize, scratch_folder, scratch_scope
 
 
 class Codec(NamedTuple):
@@ -69,7 +70,11 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, pairs: BytePairs, count: int) -> pa.Array:
-    """The ``count`` most frequent pre-tokens of all documents that are short enough to compile."""
+    """Up to ``count`` of the most frequent pre-tokens of all documents, if short enough to compile.
+
+    The cut is read off a histogram of the frequencies, so no task sees more words than are chosen.
+    Words of equal frequency are taken or left together.
+    """
     special = list(pairs.special)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +86,12 @@ def frequent_words(docs: DataFrame, pairs: BytePairs, count: int) -> pa.Array:
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count_in_task, "word binary, n long")
     short = partial.where(F.length("word") <= MAX_WORD_BYTES)
-    totals = short.groupBy("word").agg(F.sum("n").alias("n"))
-    return totals.orderBy(F.desc("n"), "word").limit(count).toArrow()["word"].combine_chunks()
+    with scratch_scope():
+        totals = materialize(short.groupBy("word").agg(F.sum("n").alias("n")))
+        histogram = totals.groupBy("n").count().orderBy(F.desc("n")).take(count + 1)
+        n_words = accumulate(size for _, size in histogram)
+        too_rare = next((row["n"] for row, n in zip(histogram, n_words) if n > count), 0)
+        return totals.where(F.col("n") > too_rare).toArrow()["word"].combine_chunks()
 
 
 def lexicon_of(words: pa.Array, pairs: BytePairs) -> bytes:
@@ -93,7 +102,7 @@ def lexicon_of(words: pa.Array, pairs: BytePairs) -> bytes:
 
 
 def prepare_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = 1 << 16) -> Codec:
-    """Compile the ``lexicon_words`` most frequent pre-tokens of the documents.
+    """Compile up to ``lexicon_words`` of the most frequent pre-tokens of the documents.
 
     The lexicon is kept in the shared folder until the application ends. Every executor fetches it
     from there, also one that replaces a lost executor.
