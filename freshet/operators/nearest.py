@@ -104,6 +104,7 @@ def nearest_stations(
         _cell(depth).alias("cell"), "stnid", F.struct("lat", "lon").alias("station")
     )
     if depth == 0:
+        # No cell is crowded, so there are at most ``cell_size`` stations in all.
         members = F.broadcast(members)
     distance = great_circle_km(*map(F.col, ("lat", "lon", "station.lat", "station.lon")))
     pairs = frontier.join(members, "cell").select("damcode", "stnid", distance.alias("distance_km"))
