@@ -96,16 +96,17 @@ class PrefixTrie:
 
     def measure(self, texts: pa.Array) -> pa.Array:
         """The pre-tokens, tokens and log-probability of each text."""
-        words = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+        words = pc.split_pattern(texts, " ")
         encoded, offsets = words.flatten().dictionary_encode(), words.offsets.to_numpy()
         terminals = [
             self._terminals.get(word) or self._insert(word)
             for word in encoded.dictionary.to_numpy(zero_copy_only=False)
         ]
         per_word = np.array(terminals, np.int64).reshape(-1, 2)[encoded.indices.to_numpy()]
-        cost, n_tokens = segment_sums(per_word, offsets).T
+        has_text = pc.binary_length(texts).to_numpy() > 0
+        cost, n_tokens = segment_sums(per_word, offsets).T * has_text
         return record(
-            n_pre_tokens=np.diff(offsets).astype(np.int64),
+            n_pre_tokens=np.diff(offsets).astype(np.int64) * has_text,
             n_tokens=n_tokens,
             log_probability=-cost / _UNITS_PER_NAT,
         )
