@@ -8,7 +8,6 @@ the word's share of its class. Both the counts and the network are learned from
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -57,9 +56,9 @@ class Settings:
 
 
 def _tokens(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words, without case and outer punctuation, and each text's offset in them."""
+    """The hashed words, with their case and punctuation, and each text's offset in them."""
     words = split_words(texts)
-    hashes = hash_strings(pc.ascii_trim(pc.utf8_lower(words.distinct), string.punctuation))
+    hashes = hash_strings(words.distinct)
     return (hashes >> (64 - settings.token_bits)).astype(np.intp)[words.indices], words.offsets
 
 
