@@ -181,7 +181,8 @@ class LanguageModel(NamedTuple):
                 winners, language_margins = self.within[family].decide(featured)
                 languages[members] = winners[members]
                 margins[members] = np.minimum(family_margins, language_margins)[members]
-        return record(lang_pred=languages, score=np.tanh(np.maximum(margins, 0)), family=families)
+        margins = np.maximum(margins, 0)
+        return record(lang_pred=languages, score=margins / (1 + margins), family=families)
 
 
 def _training_sample(labelled: DataFrame, docs_per_language: int) -> DataFrame:
