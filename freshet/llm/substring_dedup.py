@@ -147,7 +147,7 @@ def _matches_by_document(docs: DataFrame, min_words: int, anchor_words: int) ->
         (F.col("stop") - F.col("length") + F.col("end")).alias("stop"),
     )
     per_document = seeds.join(stretches, "context").groupBy(*document_key())
-    return per_document.agg(F.collect_list(match).alias("matches"))
+    return per_document.agg(F.collect_set(match).alias("matches"))
 
 
 def _cut(rows: pa.StructArray) -> pa.Array:
