@@ -35,8 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of all similar lines, drop the documents left without any, renew ``n_chars``."""
-    deduplicated = line_dedup.dedup_lines(_with_original(docs, "doc_id", "text"))
-    renewed = F.col("original").withField("text", F.col("text"))
+    rows, original = _with_original(docs, "doc_id", "text"), F.col("original")
+    without_second_text = rows.withColumn("original", original.withField("text", F.lit("")))
+    deduplicated = line_dedup.dedup_lines(without_second_text)
+    renewed = original.withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         renewed = renewed.withField("n_chars", n_chars)
