@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -23,6 +22,7 @@ from freshet.plans.study import Study
 from freshet.plans.warehouse import clean_lake_report, clean_rain_hourly, merge_late_dam_rows
 from freshet.sources import datasets
 from freshet.sources.bundles import Shelf
+from freshet.sources.lake import LAKE_DATASETS
 from freshet.sources.landing import restore_area
 from freshet.streaming.spool import SpoolSink
 from tests.builders import (
@@ -37,7 +37,7 @@ from tests.builders import (
     table,
     write_archive,
 )
-from tests.stated import assert_same_table
+from tests.stated import StatedResults, assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -311,14 +311,31 @@ def test_spool_files_reach_the_features_with_lags_true_to_the_clock(spark, tmp_p
         assert lags(build_feature_mart(spark, Study(spark, archive, warehouse))) == expected
 
 
-def test_the_sample_history_comes_through_the_lake_unchanged(result, stated):
-    mart, keys = result("spool_to_feature_mart"), ["damcode", "ts"]
+def test_the_sample_mart_is_that_of_the_history_with_the_spool_files_put_in(
+    result, archive, delivered, tmp_path
+):
+    landed = pq.read_table(f"{archive}/landing_files.parquet").to_pydict()
+    times = dict(zip(landed["file_path"], landed["modified_at"]))
+    tables = {"gauge_catalog": pq.read_table(f"{archive}/gauge_catalog.parquet").to_pylist()}
+    for dataset in LAKE_DATASETS:
+        request, files = (*dataset.series, "q_from"), defaultdict(list)
+        for row in pq.read_table(f"{archive}/{dataset.raw_table}.parquet").to_pylist():
+            files[*(row[name] for name in dataset.series), row["q_from"][:4]].append(row)
+        for path, payload in delivered.items():
+            name = re.fullmatch(rf"spool/{dataset.name}/(.*)\.json", path)
+            if name and parsed(payload):
+                key = tuple(name[1].split("_"))
+                context = {**dict(zip(request, key)), "fetched_at": times[path]}
+                items = json.loads(payload, parse_int=str, parse_float=str)["items"]
+                files[key] = [{k.lower(): text for k, text in i.items()} | context for i in items]
+        tables[dataset.raw_table] = [row for rows in files.values() for row in rows]
+
+    stated, keys = StatedResults(write_archive(tmp_path, **tables)), ["damcode", "ts"]
     clean = stated["clean_dam_hourly"].select([*keys, "is_gap", "inflow"])
-    history = stated["build_feature_mart"].join(clean, keys).select(mart.column_names).to_pandas()
-    # Spool files carry some records on, which gives their last hours a future.
-    history = history[history["ts"] + 6 * HOUR <= history.groupby("damcode")["ts"].transform("max")]
-    expected = pa.Table.from_pandas(history, mart.schema)
-    assert_same_table(mart.join(expected, keys, join_type="left semi"), expected)
+    mart = result("spool_to_feature_mart")
+    assert_same_table(
+        mart, stated["build_feature_mart"].join(clean, keys).select(mart.column_names)
+    )
     assert max(mart["ts"].to_pylist()) > datetime(2026, 1, 1)
 
 
