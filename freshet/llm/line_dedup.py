@@ -20,7 +20,7 @@ from freshet.functions.values import computed_once
 from freshet.llm.corpus import document_key, keyed_texts, unused_name, whole_text, with_lookup
 from freshet.llm.staging import staged
 from freshet.llm.union_find import unite, with_root
-from freshet.operators.tables import named, one_row_each, task_count
+from freshet.operators.tables import named, one_row_each, stack, task_count
 from freshet.sources.workspace import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -116,11 +116,8 @@ def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
     for step in range(64 - shift):
         filled = {own: F.coalesce(own, f"bin_{n ^ (1 << step)}") for n, own in enumerate(signature)}
         minima = minima.select(*carried, one_row_each([filled]))
-    buckets = (
-        F.xxhash64(
-            F.lit(band), *signature[band :: settings.bands]
-        ) for band in range(settings.bands)
-    )
+    bands = (signature[band :: settings.bands] for band in range(settings.bands))
+    buckets = (F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands))
     return minima.select(*carried, F.array(*buckets).alias("buckets"))
 
 
@@ -131,17 +128,15 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
 
 
-def _candidate_texts(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The ``key``, ``count`` and ``line`` of some lines, fetched from their first places."""
+def _with_lines(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """Give some signed lines their ``line`` back, from the documents of their first places."""
     requests = candidates.groupBy(*document_key()).agg(
-        F.collect_list(F.struct("key", "count", "pos")).alias("requests")
+        F.collect_list(F.struct(*candidates.drop("buckets").columns)).alias("requests")
     )
     texts = with_lookup(docs, document_key(), requests, "found").where(F.isnotnull("found"))
-    split = texts.select(
-        "found.requests", computed_once(F.split(whole_text(), "\n")).alias("lines")
-    )
-    line = _content(F.col("lines")[F.col("pos")]).alias("line")
-    return split.select("lines", F.inline("requests")).select("key", "count", line).distinct()
+    split = texts.withColumn("lines", computed_once(F.split(whole_text(), "\n")))
+    wanted = split.select("lines", F.inline("found.requests"))
+    return wanted.withColumn("line", _content(F.expr("lines[pos]"))).drop("lines").distinct()
 
 
 def _with_shingles(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -226,21 +221,25 @@ def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) ->
     )
 
 
-def _fuzzy_forest(docs: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
-    """The components of the distinct lines, as a forest of their keys."""
+def _near_copies(docs: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
+    """The distinct lines that are linked, directly or not, to an earlier one."""
     members = materialize(_shared_buckets(signed))
-    texts = materialize(_candidate_texts(docs, signed.join(members, "key", "left_semi")))
+    texts = materialize(_with_lines(signed.join(members, "key", "left_semi"), docs))
     forest = unite(_verified(_pivot_pairs(members, texts), texts, settings))
     unsettled = materialize(_unsettled(members, forest))
-    return unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
+    forest = unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
+
+    labelled = with_root(texts.drop("line"), forest, "key", "root")
+    firsts = labelled.groupBy("root").agg(F.min(_place()).alias("first"))
+    return labelled.join(firsts, "root").where(_place() != F.col("first"))
 
 
 def _first_lines(docs: DataFrame, settings: Settings) -> DataFrame:
     """For each document the ``positions`` of its lines that are the first of their component."""
     signed = materialize(_with_buckets(_distinct_lines(docs), settings))
-    labelled = with_root(signed, _fuzzy_forest(docs, signed, settings), "key", "root")
-    firsts = labelled.groupBy("root").agg(F.min(_place()).alias("place")).select("place.*")
-    return firsts.groupBy(*document_key()).agg(F.collect_list("pos").alias("positions"))
+    copies = _near_copies(docs, signed, settings).withColumnRenamed("pos", "copy_pos")
+    positions = F.array_except(F.collect_list("pos"), F.collect_list("copy_pos"))
+    return stack([signed, copies]).groupBy(*document_key()).agg(positions.alias("positions"))
 
 
 def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
