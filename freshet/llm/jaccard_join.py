@@ -31,7 +31,7 @@ from freshet.llm.batches import (
 )
 from freshet.llm.corpus import document_key, unused_name, whole_text, with_fields, with_lookup
 from freshet.llm.divide_skip import InvertedIndex, required_overlap
-from freshet.llm.staging import staged
+from freshet.llm.staging import splittable, staged
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named, task_count
 from freshet.sources.workspace import materialize
@@ -134,7 +134,7 @@ def _in_parts(rows: DataFrame, group: str, name: str, capacity: int) -> DataFram
     """Split each group of sets by hash into parts that weigh about ``capacity`` at most."""
     counts = rows.groupBy(group).agg(F.ceil(F.sum("weight") / capacity).alias("n_parts"))
     part = F.pmod(F.xxhash64(F.lit(name), "key"), "n_parts")
-    return rows.join(counts, group).withColumn(name, part).drop("n_parts")
+    return rows.join(splittable(counts), group).withColumn(name, part).drop("n_parts")
 
 
 def _sharded_sets(docs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
@@ -202,8 +202,9 @@ def _prefix_postings(sets: DataFrame) -> DataFrame:
 
 def _visits(postings: DataFrame, hosts: DataFrame) -> DataFrame:
     """Send the sets of the postings to the shards that ``hosts`` names for their shingles."""
-    routes = postings.drop("shard").join(hosts.select("shingle", "shard").distinct(), "shingle")
-    return routes.select("key", "weight", "shard").distinct()
+    routes = splittable(hosts.select("shingle", "shard").distinct())
+    visits = postings.drop("shard").join(routes, "shingle")
+    return visits.select("key", "weight", "shard").distinct()
 
 
 def _forest(sets: DataFrame, settings: Settings) -> DataFrame:
@@ -219,7 +220,7 @@ def _forest(sets: DataFrame, settings: Settings) -> DataFrame:
     shingles = sizes.groupBy("shingle").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest")
     )
-    strays = postings.join(shingles, "shingle").where(F.col("root") != F.col("largest"))
+    strays = postings.join(splittable(shingles), "shingle").where("root <> largest")
     other_visits = _visits(strays, postings).join(first_visits, ["key", "shard"], "left_anti")
     return unite(_search(labelled, other_visits, settings, all_links=False), forest)
 
@@ -238,7 +239,7 @@ def _groups(docs: DataFrame, settings: Settings) -> DataFrame:
     def steps() -> DataFrame:
         members, sets = _members_and_sets(docs, settings)
         labelled = with_root(_distinct_sets(members), _forest(sets, settings), "key", "root")
-        firsts = labelled.groupBy("root").agg(F.min("first").alias("first"))
+        firsts = splittable(labelled.groupBy("root").agg(F.min("first").alias("first")))
         found = members.join(labelled.select("key", "root").join(firsts, "root"), "key", "left")
         is_first = F.struct(*document_key()) == F.struct("first.doc_id", "first.checksum")
         return found.select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.values import computed_once
 from freshet.llm.corpus import document_key, keyed_texts, unused_name, whole_text, with_lookup
-from freshet.llm.staging import staged
+from freshet.llm.staging import splittable, staged
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named, one_row_each, stack, task_count
 from freshet.sources.workspace import materialize
@@ -169,7 +169,7 @@ def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """
     counted = members.join(texts.select("key", "count"), "key")
     pivots = counted.groupBy("bucket").agg(F.max(F.struct("count", "key")).alias("pivot"))
-    meetings = members.join(pivots, "bucket").where(F.col("key") != F.col("pivot.key"))
+    meetings = members.join(splittable(pivots), "bucket").where("key <> pivot.key")
     chosen = F.array(F.max("pivot"), F.max(F.struct("count", "pivot"))["pivot"])["key"]
     per_line = meetings.groupBy("key", "pivot").count().groupBy("key").agg(chosen.alias("others"))
     return per_line.select("key", F.explode("others").alias("other"))
@@ -200,7 +200,7 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
     buckets = sizes.groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n_roots")
     )
-    mixed = labelled.join(buckets.where(F.col("n_roots") > 1), "bucket")
+    mixed = labelled.join(splittable(buckets.where(F.col("n_roots") > 1)), "bucket")
     is_stray = F.col("root") != F.col("largest")
     return mixed.select("bucket", "key", "root", is_stray.alias("is_stray"))
 
@@ -221,25 +221,26 @@ def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) ->
     )
 
 
-def _near_copies(docs: DataFrame, signed: DataFrame, settings: Settings) -> DataFrame:
-    """The distinct lines that are linked, directly or not, to an earlier one."""
-    members = materialize(_shared_buckets(signed))
-    texts = materialize(_with_lines(signed.join(members, "key", "left_semi"), docs))
+def _forest(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """The components of the lines that share a bucket."""
     forest = unite(_verified(_pivot_pairs(members, texts), texts, settings))
     unsettled = materialize(_unsettled(members, forest))
-    forest = unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
-
-    labelled = with_root(texts.drop("line"), forest, "key", "root")
-    firsts = labelled.groupBy("root").agg(F.min(_place()).alias("first"))
-    return labelled.join(firsts, "root").where(_place() != F.col("first"))
+    return unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
 
 
 def _first_lines(docs: DataFrame, settings: Settings) -> DataFrame:
     """For each document the ``positions`` of its lines that are the first of their component."""
     signed = materialize(_with_buckets(_distinct_lines(docs), settings))
-    copies = _near_copies(docs, signed, settings).withColumnRenamed("pos", "copy_pos")
-    positions = F.array_except(F.collect_list("pos"), F.collect_list("copy_pos"))
-    return stack([signed, copies]).groupBy(*document_key()).agg(positions.alias("positions"))
+    members = materialize(_shared_buckets(signed))
+    candidates = materialize(_with_lines(signed.join(members, "key", "left_semi"), docs))
+    labelled = with_root(candidates, _forest(members, candidates, settings), "key", "root")
+    winners = labelled.groupBy("root").agg(F.min(_place()).alias("first")).select("first.*")
+
+    roles = {"signed": signed, "candidate": candidates, "winner": winners}
+    places = stack(rows.withColumnRenamed("pos", role) for role, rows in roles.items())
+    uncontested = F.array_except(F.collect_list("signed"), F.collect_list("candidate"))
+    positions = F.concat(uncontested, F.collect_list("winner"))
+    return places.groupBy(*document_key()).agg(positions.alias("positions"))
 
 
 def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -1,12 +1,25 @@
-"""Running a job of many steps without keeping their intermediate data."""
+"""Running a job of many joins, with hot keys split and no intermediate data left behind."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freshet.sources.workspace import scratch_folder, scratch_scope
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHED_ON = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin",
+)
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to rows among which its keys may be hot.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
+    already dealt by its key and would skip that shuffle, unless its rows pass through a generator.
+    """
+    return per_key.select(F.inline(F.array(F.struct("*"))))
 
 
 def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
@@ -16,12 +29,14 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     may drop a step's shuffle files as soon as it ends, and the tables go once the result is safe.
     """
     path = f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    before = {name: spark.conf.get(name) for name in _SWITCHED_ON}
+    for name in _SWITCHED_ON:
+        spark.conf.set(name, "true")
     try:
         with scratch_scope():
             result = steps()
             result.write.parquet(path)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(result.schema).parquet(path)

@@ -8,6 +8,7 @@ component may be as large as the data.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freshet.llm.staging import splittable
 from freshet.sources.workspace import materialize
 
 
@@ -28,9 +29,8 @@ def _hook(links: DataFrame) -> DataFrame:
 
     Each pass points a node at its great-grandparent, so a chain of n nodes takes log n passes.
     """
-    forest = links.groupBy(F.greatest("left", "right").alias("node")).agg(
-        F.min(F.least("left", "right")).alias("root")
-    )
+    per_node = links.groupBy(F.greatest("left", "right").alias("node"))
+    forest = splittable(per_node.agg(F.min(F.least("left", "right")).alias("root")))
     while True:
         grandparents = with_root(forest, forest, "root", "via")
         jumped = materialize(with_root(grandparents, forest, "via", "root"))
