@@ -27,7 +27,8 @@ _BLANKS = " \t\x0b\x0c\r"
 # Updating an aggregate costs several times as much as a hash, so a row carries several shingles.
 _SIGNED_PER_ROW = 8
 _COLLECTED_PER_ROW = 32
-_PARITY_WORDS = [f"parity_{number}" for number in range(32)]
+# Comparing more words than these would make the join's code too large to be compiled.
+_PARITY_WORDS = [f"parity_{number}" for number in range(20)]
 
 
 @dataclass(frozen=True)
@@ -182,7 +183,7 @@ def _parities(texts: DataFrame, settings: Settings) -> DataFrame:
     """
     lines = texts.select("key", "line").repartition(task_count(texts), "key")
     shingles = _with_shingles(lines, settings).select("key", F.explode("shingles").alias("shingle"))
-    word = F.shiftright("shingle", 6).bitwiseAND(len(_PARITY_WORDS) - 1).alias("word")
+    word = (F.shiftrightunsigned("shingle", 6) % len(_PARITY_WORDS)).alias("word")
     words = shingles.groupBy("key", word).agg(
         F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits")
     )
