@@ -2,7 +2,7 @@
 
 import contextlib
 import io
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -104,6 +104,18 @@ def column(rows: DataFrame, name: str, order: str = "hidx") -> list:
     return [row[name] for row in records(rows, order)]
 
 
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Set these ``spark.sql`` options for the length of a block."""
+    for key, value in values.items():
+        spark.conf.set(f"spark.sql.{key}", value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(f"spark.sql.{key}")
+
+
 def plan(rows: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)

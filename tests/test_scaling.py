@@ -1,6 +1,5 @@
 """The operators that exist for the sake of size give exact results, and plans keep their shape."""
 
-import contextlib
 import math
 import random
 import re
@@ -14,23 +13,12 @@ from freshet.operators.skew import with_group_value
 from freshet.plans import replays, reservoirs
 from freshet.sources import datasets
 from freshet.sources.workspace import materialize
-from tests.builders import HOUR, JULY, dam_row, frame, plan, records, table
+from tests.builders import HOUR, JULY, dam_row, frame, plan, records, settings, table
 
 # The JVM interprets a method with more bytes than this, and never compiles it.
 LARGEST_COMPILED_METHOD = 8000
 
 
-@contextlib.contextmanager
-def settings(spark, values):
-    for key, value in values.items():
-        spark.conf.set(f"spark.sql.{key}", value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(f"spark.sql.{key}")
-
-
 @pytest.fixture
 def as_if_large(spark):
     """No broadcasts by size and no merging of small partitions, as with tables of real size."""
