@@ -29,7 +29,7 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     may drop a step's shuffle files as soon as it ends, and the tables go once the result is safe.
     """
     path = f"{scratch_folder(spark)}/rows"
-    before = {name: spark.conf.get(name) for name in _SWITCHED_ON}
+    before = {name: spark.conf.get(name, None) for name in _SWITCHED_ON}
     for name in _SWITCHED_ON:
         spark.conf.set(name, "true")
     try:
@@ -38,5 +38,8 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
             result.write.parquet(path)
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(result.schema).parquet(path)
