@@ -31,7 +31,7 @@ from freshet.llm.batches import (
 )
 from freshet.llm.corpus import document_key, unused_name, whole_text, with_fields, with_lookup
 from freshet.llm.divide_skip import InvertedIndex, required_overlap
-from freshet.llm.staging import splittable, staged
+from freshet.llm.staging import splittable, staged, store_narrow
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named, task_count
 from freshet.sources.workspace import materialize
@@ -139,7 +139,7 @@ def _in_parts(rows: DataFrame, group: str, name: str, capacity: int) -> DataFram
 
 def _sharded_sets(docs: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
     """The sets that may link, each in a ``shard``. A family stays together if it fits."""
-    contenders = materialize(_contenders(docs, members, settings))
+    contenders = store_narrow(_contenders(docs, members, settings))
     texts = with_lookup(docs, document_key(), contenders, "found").where(F.isnotnull("found"))
     sets = materialize(_with_sets(texts, settings, 1).select("key", "size", "shingles").distinct())
     prefixes = materialize(_prefixes(sets, settings))
@@ -182,7 +182,7 @@ def _search_block(rows: pa.Table, min_percent: int, all_links: bool) -> pa.Table
 
 def _search(sets: DataFrame, visits: DataFrame, settings: Settings, all_links: bool) -> DataFrame:
     """The links found by visits of a ``key`` to a ``shard``. Many visitors come in blocks."""
-    blocks = materialize(_in_parts(visits, "shard", "block", settings.shard_shingles // 2 + 1))
+    blocks = store_narrow(_in_parts(visits, "shard", "block", settings.shard_shingles // 2 + 1))
     hosts = sets.select("shard", "key").join(blocks.select("shard", "block").distinct(), "shard")
     roles = blocks.select("shard", "block", "key", F.lit(True).alias("is_visitor")).unionByName(
         hosts.withColumn("is_visitor", F.lit(False))
@@ -229,7 +229,7 @@ def _members_and_sets(docs: DataFrame, settings: Settings) -> tuple[DataFrame, D
     """The set and ``n_rows`` of every document, and the sharded sets that may link."""
     docs = docs.select("doc_id", "text")
     rows = _with_sets(docs, settings, 0).groupBy(*document_key(), "key", "size")
-    members = materialize(rows.agg(F.count("*").alias("n_rows")))
+    members = store_narrow(rows.agg(F.count("*").alias("n_rows")))
     return members, staged(docs.sparkSession, lambda: _sharded_sets(docs, members, settings))
 
 

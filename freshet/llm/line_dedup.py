@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.values import computed_once
 from freshet.llm.corpus import document_key, keyed_texts, unused_name, whole_text, with_lookup
-from freshet.llm.staging import splittable, staged
+from freshet.llm.staging import splittable, staged, store_narrow
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named, one_row_each, stack, task_count
 from freshet.sources.workspace import materialize
@@ -125,7 +125,7 @@ def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The ``bucket`` and ``key`` of the lines that are not alone in a bucket."""
     entries = signed.select(F.explode("buckets").alias("bucket"), "key")
-    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = store_narrow(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
 
 
@@ -209,7 +209,7 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
 def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Each stray with the lines of other components in its bucket, unless parity rules them out."""
     parities = _parities(texts.join(unsettled, "key", "left_semi"), settings)
-    lines = materialize(unsettled.join(parities, "key"))
+    lines = store_narrow(unsettled.join(parities, "key"))
     strays, others = lines.where("is_stray").alias("a"), lines.alias("b")
     differences = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _PARITY_WORDS)
     differences = F.greatest(differences, F.abs(F.col("a.size") - F.col("b.size")))
@@ -225,14 +225,14 @@ def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) ->
 def _forest(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """The components of the lines that share a bucket."""
     forest = unite(_verified(_pivot_pairs(members, texts), texts, settings))
-    unsettled = materialize(_unsettled(members, forest))
+    unsettled = store_narrow(_unsettled(members, forest))
     return unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
 
 
 def _first_lines(docs: DataFrame, settings: Settings) -> DataFrame:
     """For each document the ``positions`` of its lines that are the first of their component."""
     signed = materialize(_with_buckets(_distinct_lines(docs), settings))
-    members = materialize(_shared_buckets(signed))
+    members = store_narrow(_shared_buckets(signed))
     candidates = materialize(_with_lines(signed.join(members, "key", "left_semi"), docs))
     labelled = with_root(candidates, _forest(members, candidates, settings), "key", "root")
     winners = labelled.groupBy("root").agg(F.min(_place()).alias("first")).select("first.*")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.sources.workspace import scratch_folder, scratch_scope
+from freshet.sources.workspace import materialize, scratch_folder, scratch_scope
 
 _SWITCHED_ON = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
@@ -22,6 +22,11 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.select(F.inline(F.array(F.struct("*"))))
 
 
+def store_narrow(rows: DataFrame) -> DataFrame:
+    """Store rows of a few numbers in one file per core, not in a tiny one per shuffle partition."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``steps`` in the shared folder, and free what they needed on the way.
 

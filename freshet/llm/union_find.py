@@ -8,8 +8,7 @@ component may be as large as the data.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet.llm.staging import splittable
-from freshet.sources.workspace import materialize
+from freshet.llm.staging import splittable, store_narrow
 
 
 def with_root(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataFrame:
@@ -21,7 +20,7 @@ def with_root(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataF
 def _between_roots(links: DataFrame, forest: DataFrame) -> DataFrame:
     """The links that still join two trees, moved to their roots."""
     moved = with_root(with_root(links, forest, "left", "left"), forest, "right", "right")
-    return materialize(moved.where(F.col("left") != F.col("right")))
+    return store_narrow(moved.where(F.col("left") != F.col("right")))
 
 
 def _hook(links: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def _hook(links: DataFrame) -> DataFrame:
     forest = splittable(per_node.agg(F.min(F.least("left", "right")).alias("root")))
     while True:
         grandparents = with_root(forest, forest, "root", "via")
-        jumped = materialize(with_root(grandparents, forest, "via", "root"))
+        jumped = store_narrow(with_root(grandparents, forest, "via", "root"))
         forest = jumped.select("node", "root")
         if jumped.where(F.col("via") != F.col("root")).isEmpty():
             return forest
@@ -47,7 +46,7 @@ def unite(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     """
     links = links.select("left", "right").where(F.col("left") != F.col("right"))
     if forest is None:
-        links = materialize(links)
+        links = store_narrow(links)
         forest = links.toDF("node", "root").limit(0)
     else:
         links = _between_roots(links, forest)
@@ -56,4 +55,4 @@ def unite(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
         hooked = _hook(links)
         grown = with_root(grown, hooked, "root", "root").unionByName(hooked)
         links = _between_roots(links, hooked)
-    return forest if grown is forest else materialize(grown)
+    return forest if grown is forest else store_narrow(grown)
