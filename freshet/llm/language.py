@@ -80,7 +80,7 @@ def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _unit_vectors(texts: pa.Array) -> pa.Array:
-    """Each text's n-gram counts as a sparse vector of length one."""
+    """Each text's n-gram counts as a packed sparse vector of length one."""
     words = split_words(texts)
     features, offsets = _word_features(words.distinct)
     lengths = np.diff(offsets)
@@ -89,10 +89,7 @@ def _unit_vectors(texts: pa.Array) -> pa.Array:
         counts = np.bincount(features[ranges(offsets[own], lengths[own])])
         indices.append(np.flatnonzero(counts).astype(np.int16))
         values.append((counts[indices[-1]] / np.linalg.norm(counts)).astype(np.float32))
-    return record(
-        indices=pa.array(indices, pa.list_(pa.int16())),
-        values=pa.array(values, pa.list_(pa.float32())),
-    )
+    return record(indices=list(map(bytes, indices)), values=list(map(bytes, values)))
 
 
 class _Example(NamedTuple):
@@ -219,16 +216,16 @@ def fit_language_model(
         for place, length in enumerate(_PASSAGE_WORDS, 1)
     ]
     texts = sample.select("lang", "turn", F.posexplode(F.array("text", *passages)))
-    vector_type = "indices array<smallint>, values array<float>"
+    vector_type = "indices binary, values binary"
     vectors = with_fields(texts, batched(lambda: _unit_vectors, vector_type, F.col("col")))
-    table = vectors.where(F.size("indices") > 0).drop("col").toArrow().to_pandas()
-    table = table.sort_values(["turn", "pos"])
+    rows = vectors.where(F.length("indices") > 0).select("turn", "pos", "lang", "indices", "values")
 
     family_of = {code: family for family, codes in families.items() for code in codes}
     examples: dict[str, dict[str, list[_Example]]] = {}
-    for language, indices, values in zip(table["lang"], table["indices"], table["values"]):
+    for _, _, language, indices, values in sorted(rows.collect()):
+        example = _Example(np.frombuffer(indices, np.int16), np.frombuffer(values, np.float32))
         relatives = examples.setdefault(family_of.get(language, OTHER_FAMILY), {})
-        relatives.setdefault(language, []).append(_Example(indices.astype(np.intp), values))
+        relatives.setdefault(language, []).append(example)
     pooled = {
         family: [example for language in sorted(relatives) for example in relatives[language]]
         for family, relatives in examples.items()
