@@ -27,7 +27,7 @@ _BLANKS = " \t\x0b\x0c\r"
 # Updating an aggregate costs several times as much as a hash, so a row carries several shingles.
 _SIGNED_PER_ROW = 8
 _COLLECTED_PER_ROW = 32
-# Comparing more words than these would make the join's code too large to be compiled.
+# More words would rule out more pairs, but make every comparison in the join dearer.
 _PARITY_WORDS = [f"parity_{number}" for number in range(20)]
 
 
