@@ -140,27 +140,35 @@ def _with_lines(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     return wanted.withColumn("line", _content(F.expr("lines[pos]"))).drop("lines").distinct()
 
 
-def _with_shingles(lines: DataFrame, settings: Settings) -> DataFrame:
-    """Replace each ``line`` by the set of its hashed ``shingles``."""
+def _distinct_shingles(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Replace each ``line`` and its ``side``, 0 or 1, by one row for each distinct ``shingle``.
+
+    Two lines that agree in all other columns are sorted together, with the side in the lowest bit
+    of each hash. Equal shingles are then neighbours, which is far cheaper than building hash sets,
+    and one of side 1 ``is_shared`` if side 0 has it too.
+    """
+    group = lines.drop("line", "side").columns
     hashed, hashes = _hashed_shingles(lines, settings, _COLLECTED_PER_ROW)
-    runs = hashed.withColumn("run", computed_once(F.array(*hashes)))
-    shingles = F.array_distinct(F.flatten(F.collect_list("run")))
-    return runs.groupBy(lines.drop("line").columns).agg(shingles.alias("shingles"))
+    run = F.array(*(F.expr(f"shiftleft({name}, 1) | side") for name in hashes))
+    runs = hashed.withColumn("run", computed_once(run)).groupBy(group)
+    ordered = runs.agg(F.sort_array(F.flatten(F.collect_list("run"))).alias("ordered"))
+    shingles = ordered.select("*", F.posexplode("ordered").alias("at", "shingle"))
+    change = F.expr("coalesce(shingle ^ get(ordered, at - 1), -1)")
+    return shingles.where(change != 0).select(*group, "shingle", (change == 1).alias("is_shared"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Links for the pairs of ``key`` and ``other`` whose exact similarity is high enough."""
     ends = {"left": F.least("key", "other"), "right": F.greatest("key", "other")}
-    links = pairs.select(*named(ends)).distinct().withColumn("key", F.explode(F.array(*ends)))
-    lines = links.join(texts.select("key", "line"), "key").repartition(task_count(links), *ends)
-    sets = _with_shingles(lines, settings).groupBy(*ends).agg(
-        F.collect_list("shingles").alias("sets")
+    links = pairs.select(*named(ends)).distinct()
+    sides = links.select(*ends, F.posexplode(F.array(*ends)).alias("side", "key"))
+    lines = sides.join(texts.select("key", "line"), "key").drop("key")
+    shingles = _distinct_shingles(lines.repartition(task_count(links), *ends), settings)
+    sizes = shingles.groupBy(*ends).agg(
+        F.count_if("is_shared").alias("in_both"), F.count_if(~F.col("is_shared")).alias("in_either")
     )
-    one, other = F.col("sets")[0], F.col("sets")[1]
-    both = F.size(F.array_intersect(one, other)).cast("long")
-    sizes = F.size(one).cast("long") + F.size(other)
-    is_alike = (100 + settings.min_percent) * both >= settings.min_percent * sizes
-    return sets.where(is_alike).select(*ends)
+    is_alike = 100 * F.col("in_both") >= settings.min_percent * F.col("in_either")
+    return sizes.where(is_alike).select(*ends)
 
 
 def _pivot_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -181,8 +189,8 @@ def _parities(texts: DataFrame, settings: Settings) -> DataFrame:
 
     Two bitmaps differ in no more bits than the lines differ in shingles.
     """
-    lines = texts.select("key", "line").repartition(task_count(texts), "key")
-    shingles = _with_shingles(lines, settings).select("key", F.explode("shingles").alias("shingle"))
+    lines = texts.select("key", "line", F.lit(0).alias("side"))
+    shingles = _distinct_shingles(lines.repartition(task_count(texts), "key"), settings)
     word = (F.shiftrightunsigned("shingle", 6) % len(_PARITY_WORDS)).alias("word")
     words = shingles.groupBy("key", word).agg(
         F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits")
@@ -250,8 +258,8 @@ def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     Lines end at line feeds and are compared without white space at their ends. The first is the one
     with the smallest ``doc_id``, null last, and the earliest there. Blank lines stay and are not
     counted, and a null text stays null. Rows with the same id and text are one document and get
-    the same result. Lines and shingles are told apart by 64-bit hashes, and a character beyond
-    U+FFFF counts as two.
+    the same result. Lines are told apart by 64-bit hashes and shingles by 63-bit ones, and a
+    character beyond U+FFFF counts as two.
     """
     texts = docs.select("doc_id", "text")
     firsts = staged(docs.sparkSession, lambda: _first_lines(texts, settings))
