@@ -16,8 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.functions.values import computed_once
-from freshet.llm.corpus import document_key, keyed_texts, unused_name, whole_text, with_lookup
+from freshet.functions.values import computed_once, or_zero
+from freshet.llm.corpus import document_key, unused_name, with_lookup
 from freshet.llm.staging import splittable, staged, store_narrow
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named, one_row_each, stack, task_count
@@ -55,9 +55,29 @@ def _content(line: Column) -> Column:
     return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
+def _is_blank(line: Column) -> Column:
+    """Blanks sort before every visible character, so the first byte settles most lines."""
+    return (line < "!") & (F.btrim(line, F.lit(_BLANKS)) == "")
+
+
+def _lines() -> Column:
+    """The lines of ``text``. Splitting decodes it, with U+FFFD for bytes that are not UTF-8."""
+    return F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
+
+
+def _with_entry(docs: DataFrame, entries: DataFrame, name: str) -> DataFrame:
+    """Add each document's entry as struct ``name``. Texts are hashed once and never sorted."""
+    key = document_key()
+    names = {part: unused_name(docs, f"own_{part}") for part in key}
+    keyed = docs.withColumns({names[part]: value for part, value in key.items()})
+    stored_key = {part: F.col(column) for part, column in names.items()}
+    return with_lookup(keyed, stored_key, entries.hint("shuffle_hash"), name).drop(*names.values())
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each distinct non-blank ``line``: its hash ``key``, its ``count`` and its first place."""
-    split = keyed_texts(docs).select(*document_key(), F.posexplode(F.split("text", "\n")))
+    keyed = docs.select(*named(document_key()), "text")
+    split = keyed.select(*document_key(), F.posexplode(_lines()))
     lines = split.withColumn("line", computed_once(_content(F.col("col")))).where("line <> ''")
     distinct = lines.groupBy(F.xxhash64("line").alias("key")).agg(
         F.count("*").alias("count"), F.min(_place()).alias("place"), F.min("line").alias("line")
@@ -119,12 +139,12 @@ def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
         minima = minima.select(*carried, one_row_each([filled]))
     bands = (signature[band :: settings.bands] for band in range(settings.bands))
     buckets = (F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands))
-    return minima.select(*carried, F.array(*buckets).alias("buckets"))
+    return minima.select(*carried, F.struct(*buckets).alias("buckets"))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """The ``bucket`` and ``key`` of the lines that are not alone in a bucket."""
-    entries = signed.select(F.explode("buckets").alias("bucket"), "key")
+    entries = signed.select(F.explode(F.array("buckets.*")).alias("bucket"), "key")
     shared = store_narrow(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
 
@@ -134,8 +154,8 @@ def _with_lines(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     requests = candidates.groupBy(*document_key()).agg(
         F.collect_list(F.struct(*candidates.drop("buckets").columns)).alias("requests")
     )
-    texts = with_lookup(docs, document_key(), requests, "found").where(F.isnotnull("found"))
-    split = texts.withColumn("lines", computed_once(F.split(whole_text(), "\n")))
+    texts = _with_entry(docs, requests, "found").where(F.isnotnull("found"))
+    split = texts.withColumn("lines", computed_once(_lines()))
     wanted = split.select("lines", F.inline("found.requests"))
     return wanted.withColumn("line", _content(F.expr("lines[pos]"))).drop("lines").distinct()
 
@@ -217,7 +237,9 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
 def _stray_pairs(unsettled: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
     """Each stray with the lines of other components in its bucket, unless parity rules them out."""
     parities = _parities(texts.join(unsettled, "key", "left_semi"), settings)
-    lines = store_narrow(unsettled.join(parities, "key"))
+    stored = store_narrow(unsettled.join(parities, "key"))
+    # Stored columns count as nullable, which would cost a test for each word of each pair.
+    lines = stored.withColumns({word: or_zero(word) for word in _PARITY_WORDS})
     strays, others = lines.where("is_stray").alias("a"), lines.alias("b")
     differences = sum(F.expr(f"bit_count(a.{word} ^ b.{word})") for word in _PARITY_WORDS)
     differences = F.greatest(differences, F.abs(F.col("a.size") - F.col("b.size")))
@@ -237,19 +259,29 @@ def _forest(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFra
     return unite(_verified(_stray_pairs(unsettled, texts, settings), texts, settings), forest)
 
 
+def _odd_positions(places: DataFrame) -> DataFrame:
+    """For each document the ``positions`` that it has an odd number of times among the places.
+
+    They are shuffled as bitmaps of 64 lines, so that a usual document takes one row.
+    """
+    blocks = places.groupBy(*document_key(), F.expr("pos & -64 AS start")).agg(
+        F.expr("bit_xor(shiftleft(1L, pos & 63)) AS bits"), F.max("pos").alias("end")
+    )
+    odd = F.expr("filter(sequence(start, end), pos -> getbit(bits, pos & 63) = 1)")
+    return blocks.groupBy(*document_key()).agg(F.flatten(F.collect_list(odd)).alias("positions"))
+
+
 def _first_lines(docs: DataFrame, settings: Settings) -> DataFrame:
     """For each document the ``positions`` of its lines that are the first of their component."""
     signed = materialize(_with_buckets(_distinct_lines(docs), settings))
     members = store_narrow(_shared_buckets(signed))
-    candidates = materialize(_with_lines(signed.join(members, "key", "left_semi"), docs))
+    contested = signed.join(members.hint("shuffle_hash"), "key", "left_semi")
+    candidates = materialize(_with_lines(contested, docs))
     labelled = with_root(candidates, _forest(members, candidates, settings), "key", "root")
     winners = labelled.groupBy("root").agg(F.min(_place()).alias("first")).select("first.*")
-
-    roles = {"signed": signed, "candidate": candidates, "winner": winners}
-    places = stack(rows.withColumnRenamed("pos", role) for role, rows in roles.items())
-    uncontested = F.array_except(F.collect_list("signed"), F.collect_list("candidate"))
-    positions = F.concat(uncontested, F.collect_list("winner"))
-    return places.groupBy(*document_key()).agg(positions.alias("positions"))
+    # An uncontested line is in one of these tables, a loser in two and a winner in all three.
+    tables = (signed, candidates, winners)
+    return _odd_positions(stack(rows.select(*document_key(), "pos") for rows in tables))
 
 
 def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -264,12 +296,11 @@ def dedup_lines(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     texts = docs.select("doc_id", "text")
     firsts = staged(docs.sparkSession, lambda: _first_lines(texts, settings))
     found, split = unused_name(docs, "firsts"), unused_name(docs, "lines")
-    joined = with_lookup(docs, document_key(), firsts, found)
-    joined = joined.withColumn(split, computed_once(F.split(whole_text(), "\n")))
+    joined = _with_entry(docs, firsts, found).withColumn(split, computed_once(_lines()))
 
     lines = F.col(split)
     kept = F.coalesce(F.col(found)["positions"], F.array())
-    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(_content(line) == "", at)))
+    blanks = F.array_compact(F.transform(lines, lambda line, at: F.when(_is_blank(line), at)))
     remaining = F.transform(F.sort_array(F.concat(kept, blanks)), lambda at: lines[at])
     n_lines = (F.size(lines) - F.size(blanks)).cast("long")
     results = {

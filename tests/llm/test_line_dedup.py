@@ -74,5 +74,20 @@ def test_odd_rows_have_defined_results(spark):
     assert not re.search("Python|Arrow", plan(deduplicated))
 
 
+def test_kept_and_removed_lines_alternate_through_a_long_document(spark):
+    pick = random.Random(4)
+    lines = [" ".join(prose(pick, 20)) for _ in range(200)]
+    texts = {1: "\n".join(lines[::3] + [f"{line}!" for line in lines[1::3]]), 2: "\n".join(lines)}
+    assert texts_after(spark, texts, EXHAUSTIVE) == {1: texts[1], 2: "\n".join(lines[2::3])}
+
+
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
+    # The corrupted texts are made up for the test.
+    rows = [(1, b"broken \xff line\nfirst"), (2, b"broken \xfe line\nsecond")]
+    docs = frame(spark, "doc_id long, raw binary", rows).selectExpr("doc_id", "string(raw) AS text")
+    found = [row["text"] for row in records(line_dedup.dedup_lines(docs), "doc_id")]
+    assert found == ["broken \ufffd line\nfirst", "second"]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert texts_after(spark, {}, Settings()) == {}
