@@ -172,9 +172,10 @@ def _distinct_shingles(lines: DataFrame, settings: Settings) -> DataFrame:
     run = F.array(*(F.expr(f"shiftleft({name}, 1) | side") for name in hashes))
     runs = hashed.withColumn("run", computed_once(run)).groupBy(group)
     ordered = runs.agg(F.sort_array(F.flatten(F.collect_list("run"))).alias("ordered"))
-    shingles = ordered.select("*", F.posexplode("ordered").alias("at", "shingle"))
-    change = F.expr("coalesce(shingle ^ get(ordered, at - 1), -1)")
-    return shingles.where(change != 0).select(*group, "shingle", (change == 1).alias("is_shared"))
+    entries = ordered.select("*", F.posexplode("ordered").alias("at", "entry"))
+    change = F.expr("coalesce(entry ^ get(ordered, at - 1), -1)")
+    shingle = F.shiftrightunsigned("entry", 1).alias("shingle")
+    return entries.where(change != 0).select(*group, shingle, (change == 1).alias("is_shared"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
