@@ -5,6 +5,9 @@ log-probabilities is high for text that resembles the corpus, and low for junk o
 
 The softmax is factored: the network predicts a word's frequency class, and the corpus counts give
 the word's share of its class. Both the counts and the network are learned from every document.
+
+Words are told apart by 64-bit hashes and counted exactly, in a table that grows with the corpus.
+Tasks hold only its most frequent words; the counts of all others are joined to the documents.
 """
 
 import math
@@ -15,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.llm.batches import (
@@ -27,7 +30,9 @@ from freshet.llm.batches import (
     segment_sums,
     split_words,
 )
-from freshet.llm.corpus import whole_text, with_fields
+from freshet.llm.corpus import unused_name, whole_text, with_fields, with_lookup
+from freshet.llm.staging import staged
+from freshet.sources.workspace import materialize, scratch_scope
 
 _MAX_REPLICAS = 4096
 _AVERAGED_TOGETHER = 256
@@ -37,10 +42,10 @@ _AVERAGED_TOGETHER = 256
 class Settings:
     """The sizes of the model and the schedule of its training."""
 
-    token_bits: int = 20
-    """Words are hashed to 2**token_bits tokens, which bounds the model whatever the corpus."""
+    head_words: int = 1 << 20
+    """At most so many counts are sent to every task rather than joined. No score depends on it."""
     own_embeddings: int = 2048
-    """So many of the most frequent tokens have an embedding; the others use that of their class."""
+    """So many of the most frequent words have an embedding; the others use that of their class."""
     classes: int = 64
     reach: int = 2
     """Words seen on each side of the masked one."""
@@ -55,37 +60,98 @@ class Settings:
     seed: int = 0
 
 
-def _tokens(texts: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words, with their case and punctuation, and each text's offset in them."""
-    words = split_words(texts)
-    hashes = hash_strings(words.distinct)
-    return (hashes >> (64 - settings.token_bits)).astype(np.intp)[words.indices], words.offsets
+def _hashes(words: pa.Array) -> np.ndarray:
+    """Signed 64-bit hashes of words, with their case and punctuation."""
+    return hash_strings(words).view(np.int64)
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value in a sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    # Searching in order keeps a large array in the processor's cache.
+    order, places = np.argsort(wanted), np.empty(len(wanted), np.intp)
+    places[order] = np.searchsorted(ordered[:-1], wanted[order])
+    return np.where(ordered[places] == wanted, places, -1)
+
+
+def _token_of_count(token_counts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The last token with each count, which all words without a token of their own share."""
+    return np.searchsorted(-token_counts, -counts, side="right") - 1
+
+
+def _cut_into_classes(mass: np.ndarray, classes: int) -> np.ndarray:
+    """Number consecutive, non-empty runs of about equal mass."""
+    running = np.concatenate([[0], np.cumsum(mass)])
+    word_class, start = np.empty(len(mass), np.int16), 0
+    for number in range(classes):
+        left = classes - number
+        goal = running[start] + (running[-1] - running[start]) / left
+        stop = max(np.searchsorted(running, goal) - 1, start + 1) if left > 1 else len(mass)
+        stop = min(stop, len(mass) - left + 1)
+        word_class[start:stop], start = number, stop
+    return word_class
 
 
 class Vocabulary(NamedTuple):
-    """For each token: the embedding that stands for it, its class, and its share of the class."""
+    """The tokens, by falling frequency, and the sorted ``head`` of words whose tokens are listed.
 
+    A word with its own embedding is a token. Other words share one if their counts are equal, so a
+    corpus of n words adds at most sqrt(2n) tokens. The last tokens stand for unseen words.
+    """
+
+    head: np.ndarray
+    head_tokens: np.ndarray
+    counts: np.ndarray
+    """How often each word of a token occurs, for the tokens of seen words."""
+    sizes: np.ndarray
+    """How many words a token stands for."""
     embedding: np.ndarray
     word_class: np.ndarray
     log_share: np.ndarray
+    """The share that one word of a token has of its class."""
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, settings: Settings) -> "Vocabulary":
-        """Cut the tokens, by falling frequency, into classes of about equal mass."""
-        order = np.argsort(-counts, kind="stable")
-        # Smoothing spreads as much mass as the words seen once have (the Good-Turing estimate).
-        mass = counts + max(np.count_nonzero(counts == 1), 1) / len(counts)
-        running = np.concatenate([[0], np.cumsum(mass[order])])
-        word_class, start = np.empty(len(counts), np.int16), 0
-        for number in range(settings.classes):
-            left = settings.classes - number
-            goal = running[start] + (running[-1] - running[start]) / left
-            stop = max(np.searchsorted(running, goal) - 1, start + 1) if left > 1 else len(counts)
-            word_class[order[start:stop]], start = number, stop
+    def from_counts(cls, table: DataFrame, settings: Settings) -> "Vocabulary":
+        """Cut the counted words, by falling frequency, into classes of about equal mass."""
+        spectrum = table.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+        levels, n_words = spectrum["n"].to_numpy(), spectrum["count"].to_numpy()
+        own = table.orderBy(F.desc("n"), "word").limit(settings.own_embeddings).toArrow()
+        n_others = np.clip(np.cumsum(n_words) - len(own), 0, n_words)
+        counts = np.concatenate([own["n"].to_numpy(), levels[n_others > 0]])
+        sizes = np.concatenate([np.ones(len(own), np.int64), n_others[n_others > 0]])
+
+        most_in_tail = levels[np.cumsum(n_words) > settings.head_words].max(initial=0)
+        frequent = table.where(F.col("n") > int(most_in_tail)).toArrow()
+        listed = np.concatenate([own["word"].to_numpy(), frequent["word"].to_numpy()])
+        tokens = np.append(np.arange(len(own)), _token_of_count(counts, frequent["n"].to_numpy()))
+        head, firsts = np.unique(listed, return_index=True)
+
+        # Unseen words join the class of the rarest ones, and fill any that a tiny corpus leaves.
+        filled = min(settings.classes, len(counts))
+        of_unseen = np.arange(max(filled - 1, 0), settings.classes, dtype=np.int16)
+        word_class = np.append(_cut_into_classes(counts * sizes, filled), of_unseen)
+        # They get as much mass as the words seen once have (the Good-Turing estimate). It is spread
+        # over twice as many words as were seen, so that each is less likely than any seen word.
+        unseen_mass = max(n_words[levels == 1].sum(), 1) / len(of_unseen)
+        mass = np.append(counts * sizes, np.full(len(of_unseen), unseen_mass))
+        sizes = np.append(sizes, np.full(len(of_unseen), 2 * n_words.sum() // len(of_unseen) + 1))
+        share = mass / sizes / np.bincount(word_class, mass)[word_class]
+
         embedding = settings.own_embeddings + word_class.astype(np.int32)
-        embedding[order[: settings.own_embeddings]] = np.arange(settings.own_embeddings)
-        share = mass / np.bincount(word_class, mass)[word_class]
-        return cls(embedding, word_class, np.log(share).astype(np.float32))
+        embedding[: len(own)] = np.arange(len(own))
+        head_tokens, log_share = tokens[firsts].astype(np.int32), np.log(share).astype(np.float32)
+        return cls(head, head_tokens, counts, sizes, embedding, word_class, log_share)
+
+    def tokens(self, words: np.ndarray, tail: pa.StructArray) -> np.ndarray:
+        """The tokens of hashed words, given ``word`` and ``n`` of seen ones outside the head."""
+        tokens = len(self.counts) + words % (len(self.sizes) - len(self.counts))
+        joined, firsts = np.unique(tail.field("word").to_numpy(), return_index=True)
+        joined_tokens = _token_of_count(self.counts, tail.field("n").to_numpy()[firsts])
+        for known, known_tokens in ((self.head, self.head_tokens), (joined, joined_tokens)):
+            places = _find(known, words)
+            tokens[places >= 0] = known_tokens[places[places >= 0]]
+        return tokens
 
 
 def _layer_shapes(settings: Settings) -> list[tuple[int, int]]:
@@ -172,6 +238,8 @@ class MaskedModel(NamedTuple):
     settings: Settings
     vocabulary: Vocabulary
     parameters: np.ndarray
+    word_counts: DataFrame | None
+    """The stored count of every word. The copy of the model that tasks get goes without it."""
 
     def windows(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token, the embeddings of its neighbours in its own text, but not its own."""
@@ -183,11 +251,18 @@ class MaskedModel(NamedTuple):
         sides = [*range(-reach, 0), *range(1, reach + 1)]
         return np.stack([padded[places + side] for side in sides], axis=1)
 
-    def score(self, texts: pa.Array) -> pa.Array:
+    def examples(self, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From ``text`` and ``tail``: each word's token and window, and each text's offset."""
+        words = split_words(rows.field("text"))
+        tokens = self.vocabulary.tokens(_hashes(words.distinct), rows.field("tail").flatten())
+        tokens = tokens[words.indices]
+        return tokens, self.windows(tokens, words.offsets), words.offsets
+
+    def score(self, rows: pa.StructArray) -> pa.Array:
         """Each text's number of words, pseudo-log-likelihood and pseudo-perplexity."""
         network = WindowNetwork(self.parameters, self.settings)
-        tokens, offsets = _tokens(texts, self.settings)
-        windows, classes = self.windows(tokens, offsets), self.vocabulary.word_class[tokens]
+        tokens, windows, offsets = self.examples(rows)
+        classes = self.vocabulary.word_class[tokens]
         per_word = self.vocabulary.log_share[tokens].astype(np.float64)
         for start in range(0, len(tokens), self.settings.batch_words):
             batch = slice(start, start + self.settings.batch_words)
@@ -197,34 +272,64 @@ class MaskedModel(NamedTuple):
         return record(n_words=n_words, log_likelihood=total, perplexity=perplexity)
 
 
-def count_vocabulary(texts: DataFrame, settings: Settings) -> np.ndarray:
-    """How often each token occurs in the ``text`` of all rows. Tasks add up their own first."""
+def count_vocabulary(docs: DataFrame) -> DataFrame:
+    """Each hashed ``word`` in the ``text`` of all rows, and the number ``n`` of its occurrences."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << settings.token_bits, np.int64)
-        for some in in_slices(batch["text"] for batch in batches):
-            counts += np.bincount(_tokens(some, settings)[0], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"token": seen, "n": counts[seen]})
+        for texts in in_slices(batch["text"] for batch in batches):
+            words = split_words(texts)
+            counts = np.bincount(words.indices, minlength=len(words.distinct))
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"word": _hashes(words.distinct)[seen], "n": counts[seen]})
+
+    partial = docs.select(whole_text().alias("text")).mapInArrow(count_in_task, "word long, n long")
+    return partial.groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    partial = texts.mapInArrow(count_in_task, "token long, n long")
-    totals = partial.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << settings.token_bits, np.int64)
-    counts[totals["token"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+def _lot() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _with_tails(docs: DataFrame, model: MaskedModel, name: str) -> DataFrame:
+    """Store the documents with array ``name``: ``word`` and ``n`` of their words outside the head.
+
+    Counts are looked up by word, so it does no harm if two documents have the same lot.
+    """
+    head = model.vocabulary.head
+
+    def list_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in in_slices(batch.to_struct_array() for batch in batches):
+            words = split_words(rows.field("text"))
+            hashes = _hashes(words.distinct)
+            in_tail = (_find(head, hashes) < 0)[words.indices]
+            lots = rows.field("lot").to_numpy()[segment_numbers(words.offsets)[in_tail]]
+            yield pa.record_batch({"lot": lots, "word": hashes[words.indices[in_tail]]})
+
+    def steps() -> DataFrame:
+        texts = docs.select(whole_text().alias("text"), _lot().alias("lot"))
+        counted = texts.mapInArrow(list_in_task, "lot long, word long").join(
+            model.word_counts.hint("merge"), "word"
+        )
+        tails = counted.groupBy("lot").agg(F.collect_set(F.struct("word", "n")).alias("tail"))
+        lot, stored = unused_name(docs, "lot"), materialize(tails).hint("shuffle_hash")
+        joined = with_lookup(docs.withColumn(lot, _lot()), {"lot": F.col(lot)}, stored, name)
+        return joined.withColumn(name, F.col(name)["tail"]).drop(lot)
+
+    return staged(docs.sparkSession, steps)
 
 
 def _train_replicas(shards: DataFrame, model: MaskedModel) -> np.ndarray:
     """Train one copy of the network on each partition, and average them by their words."""
-    settings, _, parameters = model
+    model = model._replace(word_counts=None)
+    settings, parameters = model.settings, model.parameters
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = WindowNetwork(parameters.copy(), settings)
         optimiser = _Adam(network.parameters, settings.learning_rate)
         random, n_words = np.random.default_rng(settings.seed), 0
-        for texts in in_slices(batch["text"] for batch in batches):
-            tokens, offsets = _tokens(texts, settings)
-            windows, classes = model.windows(tokens, offsets), model.vocabulary.word_class[tokens]
+        for rows in in_slices(batch.to_struct_array() for batch in batches):
+            tokens, windows, _ = model.examples(rows)
+            classes = model.vocabulary.word_class[tokens]
             order = random.permutation(len(tokens))
             for start in range(0, len(tokens), settings.batch_words):
                 batch = order[start : start + settings.batch_words]
@@ -247,21 +352,26 @@ def _train_replicas(shards: DataFrame, model: MaskedModel) -> np.ndarray:
     return pc.list_flatten(blocks["values"]).to_numpy() if len(blocks) else parameters
 
 
-def fit_masked_model(docs: DataFrame, settings: Settings = Settings()) -> MaskedModel:
+def _untrained_model(docs: DataFrame, settings: Settings) -> MaskedModel:
+    """The counts of all words, and a network with random parameters."""
+    counts = staged(docs.sparkSession, lambda: count_vocabulary(docs))
+    size = sum(math.prod(shape) for shape in _layer_shapes(settings))
+    parameters = np.random.default_rng(settings.seed).normal(0, 0.1, size).astype(np.float32)
+    return MaskedModel(settings, Vocabulary.from_counts(counts, settings), parameters, counts)
+
+
+def _trained(docs: DataFrame, model: MaskedModel, tail: str) -> MaskedModel:
     """Train on every word of every document.
 
     An epoch deals the documents by hash into ``averages_per_epoch`` shares. Copies of the network
     learn from parts of one share side by side, and their average starts on the next share. Parts
     and their order follow from the rows alone, so a retried task learns the same again.
     """
-    texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("lot"))
-    counts = count_vocabulary(texts.select("text"), settings)
-    size = sum(math.prod(shape) for shape in _layer_shapes(settings))
-    parameters = np.random.default_rng(settings.seed).normal(0, 0.1, size).astype(np.float32)
-    model = MaskedModel(settings, Vocabulary.from_counts(counts, settings), parameters)
-
+    texts = docs.select(whole_text().alias("text"), F.col(tail).alias("tail"), _lot().alias("lot"))
+    settings, counts = model.settings, model.vocabulary.counts
+    n_words = int(counts @ model.vocabulary.sizes[: len(counts)])
     shares = settings.averages_per_epoch
-    replicas = min(int(counts.sum()) // (shares * settings.replica_words) + 1, _MAX_REPLICAS)
+    replicas = min(n_words // (shares * settings.replica_words) + 1, _MAX_REPLICAS)
     for step in range(settings.epochs * shares):
         share = texts.where(F.pmod("lot", F.lit(shares)) == step % shares)
         shards = share.repartition(replicas, "lot").sortWithinPartitions("lot")
@@ -269,11 +379,32 @@ def fit_masked_model(docs: DataFrame, settings: Settings = Settings()) -> Masked
     return model
 
 
+def _scored(docs: DataFrame, model: MaskedModel, tail: str) -> DataFrame:
+    model = model._replace(word_counts=None)
+    rows = F.struct(whole_text().alias("text"), F.col(tail).alias("tail"))
+    result_type = "n_words long, log_likelihood double, perplexity double"
+    return with_fields(docs, batched(lambda: model.score, result_type, rows)).drop(tail)
+
+
+def fit_masked_model(docs: DataFrame, settings: Settings = Settings()) -> MaskedModel:
+    """Count and train on every word of every document. The counts lie in a scratch table."""
+    model = _untrained_model(docs, settings)
+    with scratch_scope():
+        return _trained(_with_tails(docs.select("doc_id", "text"), model, "tail"), model, "tail")
+
+
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Add ``n_words``, the summed ``log_likelihood`` of the words, and their ``perplexity``.
 
     Unseen words have a small probability, never none. A text without words has likelihood 0 and a
     null perplexity.
     """
-    result_type = "n_words long, log_likelihood double, perplexity double"
-    return with_fields(docs, batched(lambda: model.score, result_type, whole_text()))
+    tail = unused_name(docs, "tail")
+    return _scored(_with_tails(docs, model, tail), model, tail)
+
+
+def fit_and_score(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Score the documents by a model fitted on them, joining the counts to them only once."""
+    model, tail = _untrained_model(docs, settings), unused_name(docs, "tail")
+    stored = _with_tails(docs, model, tail)
+    return _scored(stored, _trained(stored, model, tail), tail)

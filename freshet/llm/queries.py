@@ -40,8 +40,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def masked_lm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train the masked model on all documents, and score each of them."""
-    docs = read_documents(spark, folder)
-    scored = masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs))
+    scored = masked_lm.fit_and_score(read_documents(spark, folder).select("doc_id", "text"))
     return scored.select("doc_id", "n_words", "log_likelihood", "perplexity")
 
 

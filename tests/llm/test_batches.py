@@ -34,7 +34,7 @@ def identify(docs):
 
 
 def score(docs):
-    model = masked_lm.fit_masked_model(docs, masked_lm.Settings(token_bits=14))
+    model = masked_lm.fit_masked_model(docs, masked_lm.Settings(head_words=64, own_embeddings=64))
     return partial(masked_lm.score_documents, model=model)
 
 

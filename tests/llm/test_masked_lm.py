@@ -2,9 +2,10 @@
 
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from freshet.llm import masked_lm
@@ -13,8 +14,9 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS, assert_clashes_survive, documents, with_clashes
 
 SMALL = masked_lm.Settings(
-    token_bits=14, own_embeddings=64, batch_words=128, averages_per_epoch=2, replica_words=8_000
+    head_words=2**14, own_embeddings=64, batch_words=128, averages_per_epoch=2, replica_words=8_000
 )
+FEW_OWN = replace(SMALL, own_embeddings=2)
 
 
 def sentences(pick: random.Random, count: int) -> list[str]:
@@ -35,7 +37,8 @@ def model(corpus):
 
 
 def likelihoods(model, *texts: str) -> list[float]:
-    return model.score(pa.array(texts)).field("log_likelihood").to_pylist()
+    docs = documents(model.word_counts.sparkSession, texts)
+    return column(masked_lm.score_documents(docs, model), "log_likelihood", "doc_id")
 
 
 def test_unseen_sentences_beat_the_same_words_jumbled(spark, model):
@@ -63,9 +66,10 @@ def test_a_window_holds_both_sides_but_neither_its_word_nor_another_text(model):
 
 def test_the_probabilities_of_all_tokens_add_up_to_one(model):
     network = masked_lm.WindowNetwork(model.parameters, SMALL)
-    windows = np.tile([3, 1, 4, 1], (1 << SMALL.token_bits, 1))
+    windows = np.tile([3, 1, 4, 1], (len(model.vocabulary.sizes), 1))
     of_class = network.log_probabilities(windows, model.vocabulary.word_class)
-    assert np.exp(of_class + model.vocabulary.log_share).sum() == pytest.approx(1, abs=1e-4)
+    of_word = np.exp(of_class + model.vocabulary.log_share)
+    assert of_word @ model.vocabulary.sizes == pytest.approx(1, abs=1e-4)
 
 
 def test_the_gradient_matches_finite_differences(model):
@@ -83,12 +87,36 @@ def test_the_gradient_matches_finite_differences(model):
 
 def test_every_word_is_counted_and_training_ignores_how_rows_are_split(corpus, model):
     texts = column(corpus, "text", "doc_id")
-    counts = masked_lm.count_vocabulary(corpus.fillna(""), SMALL)
-    assert counts.sum() == sum(len(brute_force.words(text)) for text in texts)
+    expected = Counter(word for text in texts for word in brute_force.words(text))
+    assert column(masked_lm.count_vocabulary(corpus), "n", "n") == sorted(expected.values())
     again = masked_lm.fit_masked_model(corpus.repartition(3), SMALL)
     np.testing.assert_allclose(again.parameters, model.parameters, atol=1e-3)
 
 
+@pytest.mark.parametrize("options", [{}, {"head_words": 100}])
+def test_each_word_is_scored_by_its_own_count(spark, options):
+    words = [f"word{number}" for number in range(30_000) for _ in range(1 + number % 4)]
+    random.Random(4).shuffle(words)
+    counts, texts = Counter(words), [" ".join(words[start::500]) for start in range(500)]
+    # With one class the network adds nothing, which leaves each word's share of the corpus.
+    settings = masked_lm.Settings(classes=1, **options)
+    model = masked_lm.fit_masked_model(documents(spark, texts), settings)
+    scored = masked_lm.score_documents(documents(spark, [*texts, "unseen"]), model)
+    *found, unseen = column(scored, "log_likelihood", "doc_id")
+    mass = len(words) + sum(count == 1 for count in counts.values())
+    expected = [sum(math.log(counts[word] / mass) for word in text.split()) for text in texts]
+    assert found == pytest.approx(expected, rel=1e-6)
+    assert -math.inf < unseen < math.log(1 / mass)
+
+
+def test_joined_counts_give_the_scores_of_counts_held_in_tasks(corpus):
+    docs = corpus.union(corpus.where("doc_id < 5"))
+    held = masked_lm.score_documents(docs, masked_lm.fit_masked_model(docs, FEW_OWN))
+    joined = masked_lm.fit_and_score(docs, replace(FEW_OWN, head_words=0))
+    expected = column(held, "log_likelihood", "doc_id")
+    assert column(joined, "log_likelihood", "doc_id") == pytest.approx(expected, rel=1e-4)
+
+
 def test_odd_texts_have_defined_scores(spark, model):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, "noun1 " * 200_000]), "perplexity")
     rows = records(masked_lm.score_documents(docs, model))
