@@ -9,6 +9,7 @@ are compared with the others. The components are the same as if all pairs had be
 Everything here runs on Spark's built-in functions.
 """
 
+import random
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -36,7 +37,8 @@ class Settings:
     """When two lines are alike, and how hard they are searched for.
 
     Lines of similarity s share a bucket with probability about 1 - (1 - s**rows)**bands. By default
-    that is 98.5 % at 0.8, 99.7 % at 0.85 and 99.98 % at 0.9. Equal lines are always found.
+    that is 98.5 % at 0.8, 99.7 % at 0.85 and 99.98 % at 0.9, however few shingles the lines have.
+    Equal lines are always found.
     """
 
     shingle_chars: int = 9
@@ -45,8 +47,8 @@ class Settings:
     rows: int = 4
 
     def __post_init__(self) -> None:
-        if self.bands * self.rows not in (2, 4, 8, 16, 32, 64):
-            raise ValueError("bands times rows must be a power of two from 2 to 64")
+        if min(self.bands, self.rows) < 1:
+            raise ValueError("bands and rows must be positive")
 
 
 def _content(line: Column) -> Column:
@@ -113,30 +115,24 @@ def _hashed_shingles(
 def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
     """Replace each ``line`` by its ``buckets``, one for each band of its MinHash signature.
 
-    Every shingle is hashed once. The hash range is cut into one bin per value of the signature, and
-    a value is the least hash in its bin, or in the nearest bin that has any. The bins of one band
-    lie far apart, so that even a short line has several shingles in each band.
+    Each value of the signature is the least of all the line's shingles under a permutation of its
+    own, so the bands of a short line are as independent as those of a long one. A permutation
+    multiplies 32 bits of a shingle's hash by a random odd number, modulo 2**32.
     """
     carried = lines.drop("line").columns
     hashed, hashes = _hashed_shingles(lines, settings, _SIGNED_PER_ROW)
-    n_bins = settings.bands * settings.rows
-    shift = 65 - n_bins.bit_length()
-    hit_bins = " | ".join(f"shiftleft(1L, shiftrightunsigned({name}, {shift}))" for name in hashes)
-
-    def least_in(number: int) -> Column:
-        """XOR moves the bin to the bottom of the range. Rows without a hash in it are skipped."""
-        mask = (number << shift) - (1 << 63)
-        moved = ", ".join(f"{name} ^ {mask}L" for name in hashes)
-        return F.expr(f"min(least({moved})) FILTER (WHERE getbit(hit_bins, {number}) = 1)")
-
-    minima = hashed.withColumn("hit_bins", F.expr(hit_bins)).groupBy(*carried).agg(
-        *(least_in(number).alias(f"bin_{number}") for number in range(n_bins))
+    halved = hashed.withColumns({name: F.shiftrightunsigned(name, 32) for name in hashes})
+
+    def least_under(number: int) -> Column:
+        """The factor is below 2**31, so that no product overflows."""
+        factor = int(random.Random(number).random() * (1 << 31)) | 1
+        permuted = ", ".join(f"shiftleft({name} * {factor}L, 32)" for name in hashes)
+        return F.expr(f"min(least({permuted}))")
+
+    signature = [f"value_{number}" for number in range(settings.bands * settings.rows)]
+    minima = halved.groupBy(*carried).agg(
+        *(least_under(number).alias(name) for number, name in enumerate(signature))
     )
-    signature = [f"bin_{number}" for number in range(n_bins)]
-    # Each step goes through a generator, which keeps its code small enough to be compiled.
-    for step in range(64 - shift):
-        filled = {own: F.coalesce(own, f"bin_{n ^ (1 << step)}") for n, own in enumerate(signature)}
-        minima = minima.select(*carried, one_row_each([filled]))
     bands = (signature[band :: settings.bands] for band in range(settings.bands))
     buckets = (F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands))
     return minima.select(*carried, F.struct(*buckets).alias("buckets"))

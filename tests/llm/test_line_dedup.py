@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from string import ascii_lowercase
 
 from freshet.llm import line_dedup
 from freshet.llm.line_dedup import Settings
@@ -50,6 +52,20 @@ def test_the_default_bands_find_nearly_all_pairs_close_to_the_threshold(spark):
     assert removed <= alike and len(removed) >= 0.98 * len(alike) > 200
 
 
+def test_the_default_bands_find_nearly_all_pairs_of_short_lines(spark):
+    pick, texts, trials = random.Random(5), {}, 1000
+    # A line and its longer copy have a similarity of 0.8 to 0.9.
+    lengths = [(15, 16), (16, 18), (17, 18), (20, 23), (24, 28), (28, 33), (32, 38), (40, 48)]
+    for number, (shorter, longer) in enumerate(lengths * trials):
+        line = "".join(pick.choices(ascii_lowercase, k=longer))
+        texts[number] = f"{line[:shorter]}\n{line}"
+    after = texts_after(spark, texts, Settings())
+    assert all(after[number] in (text, text.split()[0]) for number, text in texts.items())
+    found = Counter(len(text) for text in after.values() if "\n" not in text)
+    assert all(found[shorter] >= 0.97 * trials for shorter, _ in lengths), found
+    assert found[17] >= 0.995 * trials
+
+
 def test_odd_rows_have_defined_results(spark):
     long_line = " ".join(prose(random.Random(3), 30_000))
     cases = [
