@@ -46,6 +46,9 @@ class Settings:
     """At most so many counts are sent to every task rather than joined. No score depends on it."""
     own_embeddings: int = 2048
     """So many of the most frequent words have an embedding; the others use that of their class."""
+    ending_embeddings: int = 2048
+    """Every word adds one of so many embeddings, chosen by a hash of its last characters."""
+    ending_chars: int = 3
     classes: int = 64
     reach: int = 2
     """Words seen on each side of the masked one."""
@@ -155,9 +158,10 @@ class Vocabulary(NamedTuple):
 
 
 def _layer_shapes(settings: Settings) -> list[tuple[int, int]]:
-    """Embeddings (the last stands for the edge of a text), then two layers with their biases."""
+    """Embeddings of words, classes, a text's edge and endings, then two layers with biases."""
+    n_embeddings = settings.own_embeddings + settings.classes + 1 + settings.ending_embeddings
     return [
-        (settings.own_embeddings + settings.classes + 1, settings.embedding_size),
+        (n_embeddings, settings.embedding_size),
         (settings.hidden_size, 2 * settings.reach * settings.embedding_size),
         (settings.hidden_size, 1),
         (settings.classes, settings.hidden_size),
@@ -169,18 +173,23 @@ class WindowNetwork:
     """Embeddings of the neighbours, one rectified layer, and a softmax over the word classes.
 
     The layers are views of one flat vector of ``parameters``. Activations have a column per word.
+    A window may list its neighbours several times over; the embeddings of each are then added up.
     """
 
     def __init__(self, parameters: np.ndarray, settings: Settings) -> None:
         shapes = _layer_shapes(settings)
         parts = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-        self.parameters = parameters
+        self.parameters, self._width = parameters, 2 * settings.reach
         self._embeddings, self._hidden, self._hidden_bias, self._output, self._output_bias = (
             part.reshape(shape) for part, shape in zip(parts, shapes)
         )
 
+    def _parts(self, windows: np.ndarray) -> np.ndarray:
+        return windows.reshape(len(windows), -1, self._width).swapaxes(0, 1)
+
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self._embeddings.take(windows, axis=0).reshape(len(windows), -1)
+        inputs = sum(self._embeddings.take(part, axis=0) for part in self._parts(windows))
+        inputs = inputs.reshape(len(windows), -1)
         hidden = np.maximum(self._hidden @ inputs.T + self._hidden_bias, 0)
         logits = self._output @ hidden
         logits += self._output_bias
@@ -199,11 +208,11 @@ class WindowNetwork:
         at_logits /= at_logits.sum(axis=0) * len(classes)
         at_logits[classes, np.arange(len(classes))] -= 1 / len(classes)
         at_hidden = (self._output.T @ at_logits) * (hidden > 0)
-        at_inputs = (self._hidden.T @ at_hidden).reshape(windows.shape[1], -1, len(windows))
-        seen = windows.T.ravel()
+        at_inputs = (self._hidden.T @ at_hidden).reshape(self._width, -1, len(windows))
+        seen = [part.T.ravel() for part in self._parts(windows)]
         at_embeddings = [
-            np.bincount(seen, component.ravel(), len(self._embeddings))
-            for component in at_inputs.swapaxes(0, 1)
+            sum(np.bincount(rows, component.ravel(), len(self._embeddings)) for rows in seen)
+            for component in at_inputs.swapaxes(0, 1).astype(np.float64, order="C")
         ]
         parts = [
             np.stack(at_embeddings, axis=1),
@@ -243,11 +252,21 @@ class MaskedModel(NamedTuple):
 
     def windows(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token, the embeddings of its neighbours in its own text, but not its own."""
+        return self._neighbours(self.vocabulary.embedding[tokens], offsets)
+
+    def _endings(self, words: pa.Array) -> np.ndarray:
+        """The embedding of each word's ending, which sets equally frequent words apart."""
+        settings = self.settings
+        endings = pc.utf8_slice_codeunits(words, -settings.ending_chars).dictionary_encode()
+        slots = _hashes(endings.dictionary) % settings.ending_embeddings
+        return settings.own_embeddings + settings.classes + 1 + slots[endings.indices.to_numpy()]
+
+    def _neighbours(self, embeddings: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         reach = self.settings.reach
         edge = self.settings.own_embeddings + self.settings.classes
-        places = np.arange(len(tokens)) + reach * (segment_numbers(offsets) + 1)
-        padded = np.full(len(tokens) + reach * len(offsets), edge)
-        padded[places] = self.vocabulary.embedding[tokens]
+        places = np.arange(len(embeddings)) + reach * (segment_numbers(offsets) + 1)
+        padded = np.full(len(embeddings) + reach * len(offsets), edge)
+        padded[places] = embeddings
         sides = [*range(-reach, 0), *range(1, reach + 1)]
         return np.stack([padded[places + side] for side in sides], axis=1)
 
@@ -256,7 +275,8 @@ class MaskedModel(NamedTuple):
         words = split_words(rows.field("text"))
         tokens = self.vocabulary.tokens(_hashes(words.distinct), rows.field("tail").flatten())
         tokens = tokens[words.indices]
-        return tokens, self.windows(tokens, words.offsets), words.offsets
+        endings = self._neighbours(self._endings(words.distinct)[words.indices], words.offsets)
+        return tokens, np.hstack([self.windows(tokens, words.offsets), endings]), words.offsets
 
     def score(self, rows: pa.StructArray) -> pa.Array:
         """Each text's number of words, pseudo-log-likelihood and pseudo-perplexity."""

@@ -72,9 +72,24 @@ def test_the_probabilities_of_all_tokens_add_up_to_one(model):
     assert of_word @ model.vocabulary.sizes == pytest.approx(1, abs=1e-4)
 
 
-def test_the_gradient_matches_finite_differences(model):
+def test_words_without_an_embedding_of_their_own_are_told_apart_by_their_endings(spark):
+    pick = random.Random(5)
+
+    def phrases(*patterns: str) -> str:
+        every = [pattern.format(stem) for pattern in patterns for stem in range(100)]
+        return " ".join(pick.sample(every, len(every)))
+
+    # All nouns are equally frequent, and only a noun's ending tells which article it takes.
+    texts = [phrases("the {}ing", "die {}ung") for _ in range(100)]
+    model = masked_lm.fit_masked_model(documents(spark, texts), FEW_OWN)
+    own, foreign = likelihoods(model, phrases("the {}ing"), phrases("the {}ung"))
+    assert own > foreign + 100
+
+
+@pytest.mark.parametrize("width", [4, 8])
+def test_the_gradient_matches_finite_differences(model, width):
     draw = np.random.default_rng(3)
-    windows, classes = draw.integers(20, size=(9, 4)), draw.integers(SMALL.classes, size=9)
+    windows, classes = draw.integers(20, size=(9, width)), draw.integers(SMALL.classes, size=9)
     point, direction = draw.normal(0, 0.3, (2, len(model.parameters)))
 
     def loss(step: float) -> float:
