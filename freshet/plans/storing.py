@@ -23,11 +23,12 @@ _HOURLY_WRITERS_PER_YEAR = 3
 def store_clean_table(store: Warehouse, dataset: Dataset, clean: DataFrame) -> DataFrame:
     """Store a clean table by year, sorted so that a lookup of one series skips the others."""
     writers = 1 if dataset is datasets.DAM_DAILY else _HOURLY_WRITERS_PER_YEAR
-    return store.write(dataset.clean_table, clean, ["year"], cleaning.clean_key(dataset), writers)
+    order, is_by_dam = cleaning.clean_key(dataset), dataset is datasets.DAM_HOURLY
+    return store.write(dataset.clean_table, clean, ["year"], order, writers, shuffle=not is_by_dam)
 
 
 def store_feature_mart(store: Warehouse, upstream_hours: DataFrame, *more: str) -> DataFrame:
     """Store, by year, the forecast inputs and targets of every dam hour, and ``more`` columns."""
     hours = features.with_dam_features(upstream_hours)
     mart = with_clock_times(hours.select(*_MART_COLUMNS, *more))
-    return store.write("feature_mart", mart, ["year"], ["damcode", "ts"], _HOURLY_WRITERS_PER_YEAR)
+    return store.write("feature_mart", mart, ["year"], ["damcode", "ts"], shuffle=False)

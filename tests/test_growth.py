@@ -1,7 +1,13 @@
 """What jobs shuffle, store and hold in one task stays in proportion to their input."""
 
+from pyspark.sql import functions as F
+
+from freshet.operators import cleaning, features
+from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.sources.datasets import DAM_HOURLY
 from freshet.sources.lake import RawLake
+from freshet.sources.metrics import measure_traffic
+from freshet.sources.warehouse import Warehouse
 from tests.builders import HOUR, JULY, dam_row, records, table
 
 
@@ -17,3 +23,16 @@ def test_the_raw_lake_takes_a_fraction_of_its_text(spark, tmp_path):
     assert [row["inflowqy"] for row in stored] == list(map(str, range(2000)))
     text_bytes = sum(len(row["line"]) for row in records(lake.read_lines(DAM_HOURLY)))
     assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < text_bytes / 5
+
+
+def test_hourly_tables_are_stored_by_year_without_another_shuffle(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    clean = cleaning.clean_dam_hourly(raw_dam_hours(spark, 500))
+    with measure_traffic(spark) as traffic:
+        hourly = store_clean_table(store, DAM_HOURLY, clean)
+    assert (traffic.rows_written, traffic.rows_shuffled) == (500, 2 * 500)
+
+    ungauged = hourly.withColumns(dict.fromkeys(features.UPSTREAM_FEATURES, F.lit(0.0)))
+    with measure_traffic(spark) as traffic:
+        store_feature_mart(store, ungauged)
+    assert (traffic.rows_written, traffic.rows_shuffled) == (500, 500)
