@@ -51,6 +51,14 @@ def input_columns(input_sets: Mapping[str, Sequence[str]], horizons: Sequence[in
     return _spelled((name for names in input_sets.values() for name in names), horizons)
 
 
+def dealt_for_fitting(hours: DataFrame) -> DataFrame:
+    """The hours in the tasks that will fit their dam's models.
+
+    Features that are added afterwards stay in place, so only the narrow readings are shuffled.
+    """
+    return hours.repartition(task_count(hours, _TASKS_PER_CORE), "damcode")
+
+
 def _fit_horizon(
     training: pd.DataFrame,
     wanted: pd.DataFrame,
@@ -83,7 +91,7 @@ def predict_side_by_side(
 
     The result has those rows with ``s3``, ``y<h>``, the ``kept`` columns and a prediction
     ``<input set>_<h>``, null without enough training rows. In a column name, ``{h}`` stands for
-    the horizon. A group is one dam's hours, so the calendar bounds it.
+    the horizon. The ``keys`` include ``damcode``, so the calendar bounds a group.
     """
     shown = _spelled((*keys, "hidx", "s3", "y{h}", *kept), horizons)
     inputs = input_columns(input_sets, horizons)
@@ -101,12 +109,8 @@ def predict_side_by_side(
     schema = StructType(
         [*hours.select(shown).schema, *(StructField(name, DoubleType()) for name in outputs)]
     )
-    return (
-        hours.select(*dict.fromkeys((*shown, *inputs, "is_training")))
-        .repartition(task_count(hours, _TASKS_PER_CORE), *keys)
-        .groupBy(*keys)
-        .applyInPandas(fit, schema)
-    )
+    needed = hours.select(*dict.fromkeys((*shown, *inputs, "is_training")))
+    return dealt_for_fitting(needed).groupBy(*keys).applyInPandas(fit, schema)
 
 
 def predict(

@@ -18,7 +18,8 @@ from freshet.operators.balance import (
 from freshet.operators.learners import BoostedTrees, Learner
 from freshet.operators.scenarios import LAST_JUDGED_STEP, PEAK_STEP, SERIES_KEYS
 from freshet.operators.series import along
-from freshet.operators.tables import named, one_row_each, stack
+from freshet.operators.tables import named, one_row_each
+from freshet.sources.workspace import materialize
 
 # A flood in the early period is forecast from the late one, and any other from the early one.
 EARLY_YEARS = (2020, 2022)
@@ -55,24 +56,38 @@ def holdout_forecasts(
     steps = series.select(
         *SERIES_KEYS, "step", "hidx", _other_period(peak_year).alias("train_years"), *named(futures)
     ).where(F.col("step") <= LAST_JUDGED_STEP)
-    inputs = hours.select("damcode", "hidx", *forecasting.input_columns(input_sets, FORECAST_HOURS))
-    wanted = steps.join(inputs.hint("merge"), ["damcode", "hidx"], "left")
-
-    models = ["damcode", "train_years"]
-    training = (
-        hours.where("s3 IS NOT NULL")
-        .select(*inputs.columns, *futures, _period(F.col("year")).alias("train_years"))
-        .join(steps.select(*models).distinct(), models, "left_semi")
+    steps, models = materialize(steps), ["damcode", "train_years"]
+    inputs = dict.fromkeys(("s3", *forecasting.input_columns(input_sets, FORECAST_HOURS)))
+
+    # The floods have few hours, so each hour can look up whether it is wanted without moving.
+    flood_hours = steps.groupBy("hidx").agg(F.collect_set("train_years").alias("wanted_from"))
+    needed = steps.groupBy("damcode").agg(F.collect_set("train_years").alias("needed"))
+    marked = (
+        forecasting.dealt_for_fitting(hours)
+        .join(forecasting.dealt_for_fitting(needed).hint("shuffle_hash"), "damcode")
+        .join(F.broadcast(flood_hours), "hidx", "left")
     )
-    forecasts = forecasting.predict(
-        stack([wanted, training]).withColumn("is_training", F.col("step").isNull()),
+    own_period = F.when(F.isnotnull("s3"), _period(F.col("year")))
+    roles = [{"is_training": F.lit(True), "train_years": own_period}]
+    for years in map(_label, (EARLY_YEARS, LATE_YEARS)):
+        is_wanted = F.array_contains("wanted_from", years)
+        roles.append({"is_training": F.lit(False), "train_years": F.when(is_wanted, years)})
+    rows = marked.select("damcode", "hidx", "needed", *inputs, *futures, one_row_each(roles))
+    predictions = forecasting.predict_side_by_side(
+        rows.where(F.array_contains("needed", F.col("train_years"))),
         learner,
         input_sets,
         FORECAST_HOURS,
-        kept=("scenario_id", "step"),
         keys=models,
         min_training_rows=MIN_TRAINING_ROWS,
     )
+    horizons = (
+        {"horizon_h": F.lit(h), "actual": F.col(f"y{h}")}
+        | {name: F.col(f"{name}_{h}") for name in input_sets}
+        for h in FORECAST_HOURS
+    )
+    side_by_side = steps.join(predictions.drop(*futures).hint("merge"), [*models, "hidx"], "left")
+    forecasts = side_by_side.select("*", one_row_each(horizons))
     return forecasts.select(
         *SERIES_KEYS, "step", "horizon_h", "hidx", "train_years", "s3", "actual",
         F.coalesce(*input_sets).isNotNull().alias("has_forecast"),

@@ -96,7 +96,9 @@ def scenario_series(hours: DataFrame, profiles: DataFrame, peaks: DataFrame) ->
         "hidx", "level_m", "storage", "inflow", "outflow", "rain_mm", "s3", "s3_d3",
     )
     keys, start = (*SERIES_KEYS, "start_hidx"), F.col("start_hidx")
-    padded = fill_hours(cut.join(profiles, "damcode", "left_semi"), keys, start, start + LAST_STEP)
+    # Spark would move a semi join ahead of the cut, and shuffle every hour of the record for it.
+    profiled = cut.join(profiles.select("damcode").distinct(), "damcode")
+    padded = fill_hours(profiled, keys, start, start + LAST_STEP)
     step = F.col("hidx") - start
 
     def mostly_present(name: str, last_step: int) -> Column:

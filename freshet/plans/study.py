@@ -12,6 +12,7 @@ from freshet.operators import (
     balance,
     cleaning,
     features,
+    forecasting,
     holdout,
     nearest,
     reservoirs,
@@ -183,11 +184,15 @@ class Study:
         """The observed hours of profiled dams, flagged for surges and high levels."""
         return reservoirs.hot_hours(self.reservoir_hours, self.profiles)
 
+    def _model_inputs(self, dams: DataFrame) -> DataFrame:
+        hours = self.reservoir_hours.join(dams, "damcode", "left_semi")
+        dealt = forecasting.dealt_for_fitting(hours)
+        return features.with_dam_features(dealt, balance.FORECAST_HOURS)
+
     @cached_property
     def learned_hours(self) -> DataFrame:
         """The hours that the trend can project, with forecasts by models trained on other years."""
-        hours = self.reservoir_hours.join(self.profiles.where("judgeable"), "damcode", "left_semi")
-        inputs = features.with_dam_features(hours, balance.FORECAST_HOURS)
+        inputs = self._model_inputs(self.profiles.where("judgeable"))
         return materialize(holdout.forecast_every_hour(inputs))
 
     def projected(
@@ -227,11 +232,15 @@ class Study:
             scenarios.scenario_series(self.reservoir_hours, self.profiles, self.peaks)
         )
 
+    @cached_property
+    def flooded_dams(self) -> DataFrame:
+        """The ``damcode`` of every dam that has such a series."""
+        return materialize(self.series.select("damcode").distinct())
+
     @cached_property
     def holdout_forecasts(self) -> DataFrame:
         """Forecasts of those hours by models trained on other years."""
-        hours = self.reservoir_hours.join(self.series.where("step = 0"), "damcode", "left_semi")
-        inputs = materialize(features.with_dam_features(hours, balance.FORECAST_HOURS))
+        inputs = self._model_inputs(self.flooded_dams)
         return holdout.holdout_forecasts(self.series, inputs)
 
     @cached_property

@@ -1,14 +1,17 @@
 """What jobs shuffle, store and hold in one task stays in proportion to their input."""
 
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import cleaning, features
+from freshet.operators import balance, cleaning, features, holdout
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.sources.datasets import DAM_HOURLY
 from freshet.sources.lake import RawLake
 from freshet.sources.metrics import measure_traffic
 from freshet.sources.warehouse import Warehouse
-from tests.builders import HOUR, JULY, dam_row, records, table
+from tests.builders import HOUR, JULY, dam_row, frame, hidx, hours, records, settings, table
 
 
 def raw_dam_hours(spark, n_hours, dams=("0100",)):
@@ -36,3 +39,24 @@ def test_hourly_tables_are_stored_by_year_without_another_shuffle(spark, tmp_pat
     with measure_traffic(spark) as traffic:
         store_feature_mart(store, ungauged)
     assert (traffic.rows_written, traffic.rows_shuffled) == (500, 500)
+
+
+def test_held_out_forecasts_move_the_features_at_most_once(spark):
+    n_hours, start = 9000, datetime(2022, 3, 1)
+    record = hours(spark, start, inflow=[1.0 + i % 7 for i in range(n_hours)])
+    record = record.withColumns(dict.fromkeys(features.READING_FEATURES, F.lit(1.0)))
+    inputs = features.with_dam_features(record, balance.FORECAST_HOURS)
+    steps = [("flood", "0100", i, hidx(start) + n_hours - 60 + i, 1.0) for i in range(85)]
+    schema = "scenario_id string, damcode string, step int, hidx int, s3 double"
+
+    def count_training_rows(known, targets, new):
+        return [len(known)] * len(new)
+
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}), measure_traffic(spark) as traffic:
+        series = frame(spark, schema, steps)
+        forecasts = holdout.holdout_forecasts(series, inputs, learner=count_training_rows)
+        found = [row for row in records(forecasts, "step") if row["horizon_h"] == 3]
+    assert [row["has_forecast"] for row in found] == [True] * 60 + [False] * 13
+    in_2022 = hidx(datetime(2023, 1, 1)) - hidx(start)
+    assert [row["predicted"] - row["s3"] for row in found[:60]] == pytest.approx([in_2022] * 60)
+    assert traffic.rows_shuffled < 2.1 * n_hours
