@@ -159,7 +159,7 @@ def weather_features(spans: DataFrame, links: DataFrame, weather: DataFrame) ->
     )
     means = (
         stack([grid, readings])
-        .repartition("damcode")
+        .repartition(task_count(spans), "damcode")
         .groupBy("damcode", "first_hidx", "hidx")
         .agg(
             F.count("reported").cast("int").alias("n_stations"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet.functions.values import or_zero
+from freshet.session import shuffle_partitions
 
 TOTAL = "all"
 
@@ -66,5 +67,4 @@ def task_count(rows: DataFrame, per_core: int = 1) -> int:
     Spark merges shuffle partitions by their bytes unless it is given a count.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, per_core * spark.sparkContext.defaultParallelism)
+    return max(shuffle_partitions(spark), per_core * spark.sparkContext.defaultParallelism)

@@ -20,6 +20,7 @@ from freshet.operators import (
     sites,
     storms,
 )
+from freshet.session import size_tasks
 from freshet.sources import datasets, files
 from freshet.sources.archive import Archive
 from freshet.sources.datasets import Dataset
@@ -39,6 +40,7 @@ class Study:
 
     A table that later steps read more than once is written to scratch space, so it is computed
     once. With a ``warehouse``, the clean tables stored there are used in place of cleaning anew.
+    The session's task sizes are fitted to the archive; see ``size_tasks``.
     """
 
     def __init__(self, spark: SparkSession, archive: str, warehouse: str | None = None) -> None:
@@ -48,6 +50,7 @@ class Study:
         self.spark = spark
         self.archive = Archive(spark, archive)
         self.warehouse = Warehouse(spark, warehouse) if warehouse else None
+        size_tasks(spark, self.archive.largest_raw_size())
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Study":

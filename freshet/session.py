@@ -1,14 +1,23 @@
-"""A Spark session with the settings that suit these jobs. The jobs also run without them."""
+"""The Spark settings that suit these jobs, for a new session or for one that is already running."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_RAW_BYTES_PER_PARTITION = 4 << 20
+
+TASK_SETTINGS = {
     # Twenty years of one series fit a window's plain buffer, which spares a spillable one per dam.
     "spark.sql.windowExec.buffer.in.memory.threshold": "200000",
-    # Readings compress to a few bytes a row, so even a small file or partition is worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
+    # Readings compress to a few bytes a row. Spark sizes tasks by those bytes, and its defaults
+    # would give one task ten million rows to sort.
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.openCostInBytes": "128k",
+}
+RECOMMENDED_SETTINGS = {
+    **TASK_SETTINGS,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Jobs share most of their stages, so compiled code is worth keeping from one to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -18,6 +27,26 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def size_tasks(spark: SparkSession, raw_bytes: int) -> None:
+    """Keep a session's tasks small when its largest raw table has this many bytes.
+
+    Jobs return rows that are computed later, so the settings stay in force. ``TASK_SETTINGS`` only
+    replace Spark's defaults, and the partitions that a shuffle starts from are only ever raised.
+    """
+    for name, value in TASK_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    needed = raw_bytes // _RAW_BYTES_PER_PARTITION
+    if needed > shuffle_partitions(spark):
+        spark.conf.set(INITIAL_PARTITIONS, needed)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle, before Spark merges the small ones."""
+    conf = spark.conf
+    return int(conf.get(INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -30,6 +30,11 @@ class Archive:
         """The stored bytes of a table."""
         return files.total_bytes(self.spark, self.path(name))
 
+    def largest_raw_size(self) -> int:
+        """The stored bytes of the largest raw table that has been delivered."""
+        names = (dataset.raw_table for dataset in DATASETS)
+        return max(map(self.size, filter(self.has, names)), default=0)
+
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from freshet.operators import balance, cleaning, features, holdout
+from freshet.operators.tables import task_count
 from freshet.plans.storing import store_clean_table, store_feature_mart
+from freshet.plans.study import Study
+from freshet.sources.archive import Archive
 from freshet.sources.datasets import DAM_HOURLY
 from freshet.sources.lake import RawLake
 from freshet.sources.metrics import measure_traffic
 from freshet.sources.warehouse import Warehouse
+from tests import builders
 from tests.builders import HOUR, JULY, dam_row, frame, hidx, hours, records, settings, table
 
 
@@ -60,3 +64,15 @@ def test_held_out_forecasts_move_the_features_at_most_once(spark):
     in_2022 = hidx(datetime(2023, 1, 1)) - hidx(start)
     assert [row["predicted"] - row["s3"] for row in found[:60]] == pytest.approx([in_2022] * 60)
     assert traffic.rows_shuffled < 2.1 * n_hours
+
+
+def test_tasks_grow_in_number_with_the_archive_and_keep_chosen_sizes(spark, tmp_path, monkeypatch):
+    scan_size = "spark.sql.files.maxPartitionBytes"
+    shuffle_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session, archive = spark.newSession(), builders.write_archive(tmp_path)
+    session.conf.set(scan_size, "3m")
+    session.conf.unset(shuffle_size)
+    for gigabytes in (1, 6):
+        monkeypatch.setattr(Archive, "size", lambda *_, size=gigabytes << 30: size)
+        assert task_count(Study(session, archive).hourly) == 256 * gigabytes
+    assert (session.conf.get(scan_size), session.conf.get(shuffle_size)) == ("3m", "8m")
