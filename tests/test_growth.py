@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import balance, cleaning, features, holdout
+from freshet.operators import balance, cleaning, features, holdout, layouts
 from freshet.operators.tables import task_count
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
@@ -14,6 +14,7 @@ from freshet.sources.datasets import DAM_HOURLY
 from freshet.sources.lake import RawLake
 from freshet.sources.metrics import measure_traffic
 from freshet.sources.warehouse import Warehouse
+from freshet.sources.workspace import materialize
 from tests import builders
 from tests.builders import HOUR, JULY, dam_row, frame, hidx, hours, records, settings, table
 
@@ -76,3 +77,10 @@ def test_tasks_grow_in_number_with_the_archive_and_keep_chosen_sizes(spark, tmp_
         monkeypatch.setattr(Archive, "size", lambda *_, size=gigabytes << 30: size)
         assert task_count(Study(session, archive).hourly) == 256 * gigabytes
     assert (session.conf.get(scan_size), session.conf.get(shuffle_size)) == ("3m", "8m")
+
+
+def test_layouts_are_written_without_a_shuffle(spark, tmp_path):
+    hourly = materialize(cleaning.clean_dam_hourly(raw_dam_hours(spark, 300)))
+    with measure_traffic(spark) as traffic:
+        layouts.write_layouts(hourly, Warehouse(spark, str(tmp_path)), ["damcode", "ts"])
+    assert (traffic.rows_written, traffic.rows_shuffled) == (3 * 300, 0)
