@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import balance, cleaning, features, holdout, layouts
+from freshet.operators import balance, cleaning, features, holdout, layouts, ranking
 from freshet.operators.tables import task_count
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
@@ -84,3 +84,12 @@ def test_layouts_are_written_without_a_shuffle(spark, tmp_path):
     with measure_traffic(spark) as traffic:
         layouts.write_layouts(hourly, Warehouse(spark, str(tmp_path)), ["damcode", "ts"])
     assert (traffic.rows_written, traffic.rows_shuffled) == (3 * 300, 0)
+
+
+def test_positions_cost_one_shuffle_of_the_rows(spark):
+    rows = spark.range(6000, numPartitions=4).withColumn("hour", F.col("id") % 3)
+    unmerged = {"adaptive.coalescePartitions.enabled": False}
+    with settings(spark, unmerged), measure_traffic(spark) as traffic:
+        placed = records(ranking.with_position(rows, "place", [F.desc("id")], ["hour"]), "id")
+    assert [row["place"] for row in placed] == [2000 - i // 3 for i in range(6000)]
+    assert traffic.rows_shuffled < 1.1 * 6000
