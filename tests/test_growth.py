@@ -13,6 +13,7 @@ from freshet.sources.archive import Archive
 from freshet.sources.datasets import DAM_HOURLY
 from freshet.sources.lake import RawLake
 from freshet.sources.metrics import measure_traffic
+from freshet.sources.text_formats import write_csv
 from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize
 from tests import builders
@@ -93,3 +94,9 @@ def test_positions_cost_one_shuffle_of_the_rows(spark):
         placed = records(ranking.with_position(rows, "place", [F.desc("id")], ["hour"]), "id")
     assert [row["place"] for row in placed] == [2000 - i // 3 for i in range(6000)]
     assert traffic.rows_shuffled < 1.1 * 6000
+
+
+def test_a_large_csv_is_cut_into_files_that_one_task_can_read(spark, tmp_path):
+    stored = write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "csv"))
+    per_file = stored.groupBy(F.input_file_name()).count().collect()
+    assert sorted(row["count"] for row in per_file) == [100_000, 250_000, 250_000]
