@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from freshet.operators.series import keep_first
 from freshet.sources import files
-from freshet.sources.warehouse import clustered
+from freshet.sources.warehouse import COMPRESSION, clustered
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -61,19 +61,28 @@ class LayeredTable:
         """The lowest number that a change may have."""
         return self._version()["change"] + 1
 
-    def append(self, change: int, rows: Callable[[], DataFrame]) -> None:
-        """Apply a numbered change exactly once, however often it is attempted."""
+    def append(self, change: int, rows: Callable[[], DataFrame], resolved: bool = False) -> None:
+        """Apply a numbered change exactly once, however often it is attempted.
+
+        Rows that are already ``resolved`` among themselves are stored without a shuffle.
+        """
         version = self._version()
         if change <= version["change"]:
             return
         kept, level = version["layers"], 0
         while sum(layer["level"] == level for layer in kept) == self._fan_in - 1:
             kept, level = kept[: 1 - self._fan_in], level + 1
-        folded = self._scan(version["layers"][len(kept) :])
-        content = self._resolve(rows().select(*self.schema.names).unionByName(folded))
+        content, folded = rows().select(*self.schema.names), version["layers"][len(kept) :]
+        if folded:
+            content = content.unionByName(self._scan(folded))
+        if folded or not resolved:
+            content = self._resolve(content).select(*self.schema.names)
+            content = clustered(content, self._by, self._order)
+        elif self._by or self._order:
+            content = content.sortWithinPartitions(*self._by, *self._order)
 
         layer = {"name": f"{change}-{uuid.uuid4().hex}", "level": level}
-        writer = clustered(content.select(*self.schema.names), self._by, self._order).write
+        writer = content.write.option("compression", COMPRESSION)
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
         writer.parquet(self._folder(layer), partitionBy=list(self._by) or None)
         draft = f"{self.root}/versions/draft-{layer['name']}"

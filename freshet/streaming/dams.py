@@ -50,7 +50,7 @@ class DamReadingsSink:
     def take(self, raw: DataFrame, batch_id: int) -> DataFrame:
         """Add one batch of raw rows, and return its best reading of each dam and hour."""
         arrivals = materialize(with_day(cleaning.best_dam_readings(cleaning.parse_dam_hourly(raw))))
-        self.table.append(batch_id, lambda: arrivals)
+        self.table.append(batch_id, lambda: arrivals, resolved=True)
         return arrivals
 
 
@@ -128,8 +128,13 @@ class LiveBoardSink:
         """Per touched dam: the new ``tail``, ``first_arrival`` and the state ``shown`` so far."""
         touched = arrivals.groupBy("damcode").agg(F.min("hidx").alias("first_arrival"))
         before = self.table.read(lambda rows: rows.join(touched, "damcode", "left_semi"))
-        known = cleaning.best_dam_readings(stack([before.select(F.inline("tail")), arrivals]))
-        recent = top_rows_per_group(known, ["damcode"], [F.desc("hidx")], _TAIL_READINGS)
+
+        def newest(readings: DataFrame) -> DataFrame:
+            order = [F.desc("hidx")]
+            return top_rows_per_group(readings, ["damcode"], order, _TAIL_READINGS).drop("place")
+
+        known = stack([before.select(F.inline("tail")), newest(arrivals)])
+        recent = newest(cleaning.best_dam_readings(known))
         tail = F.sort_array(F.collect_list(F.struct(*cleaning.DAM_READING_COLUMNS)))
         tails = recent.groupBy("damcode").agg(tail.alias("tail")).join(touched, "damcode")
         return tails.join(

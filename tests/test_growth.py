@@ -16,6 +16,7 @@ from freshet.sources.metrics import measure_traffic
 from freshet.sources.text_formats import write_csv
 from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize
+from freshet.streaming.dams import DamReadingsSink
 from tests import builders
 from tests.builders import HOUR, JULY, dam_row, frame, hidx, hours, records, settings, table
 
@@ -100,3 +101,10 @@ def test_a_large_csv_is_cut_into_files_that_one_task_can_read(spark, tmp_path):
     stored = write_csv(spark.range(600_000, numPartitions=1), str(tmp_path / "csv"))
     per_file = stored.groupBy(F.input_file_name()).count().collect()
     assert sorted(row["count"] for row in per_file) == [100_000, 250_000, 250_000]
+
+
+def test_arriving_readings_are_shuffled_once_on_their_way_into_the_table(spark, tmp_path):
+    sink, raw = DamReadingsSink(spark, str(tmp_path)), raw_dam_hours(spark, 500)
+    with measure_traffic(spark) as traffic:
+        sink.take(raw, 0)
+    assert traffic.rows_shuffled == sink.table.read().count() == 500
