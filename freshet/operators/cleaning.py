@@ -5,7 +5,7 @@ looks at all of a row's values, so it never depends on row order, and cleaning a
 together with late rows gives the same result as cleaning everything at once.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,10 +104,13 @@ def spike_limits(readings: DataFrame) -> DataFrame:
     return readings.groupBy("damcode").agg(*named({"usual_maximum": _usual_maximum(), **_bands()}))
 
 
-def dam_hourly_grid(readings: DataFrame, limits: DataFrame | None = None) -> DataFrame:
+def dam_hourly_grid(
+    readings: DataFrame, limits: DataFrame | None = None, kept: Sequence[str] = ()
+) -> DataFrame:
     """The clean hourly table from one reading per hour: spikes nulled, missing hours shown.
 
-    Spikes are judged by the readings themselves, or by the given ``spike_limits``.
+    Spikes are judged by the readings themselves, or by the given ``spike_limits``. The ``kept``
+    columns of the readings follow the table's own, and are null in gaps.
     """
     if limits is None:
         by_dam = Window.partitionBy("damcode")
@@ -133,6 +136,7 @@ def dam_hourly_grid(readings: DataFrame, limits: DataFrame | None = None) -> Dat
         "is_gap",
         *(holds(F.col(flag)).alias(flag) for flag in REPAIR_FLAGS),
         clock.year_of().alias("year"),
+        *kept,
     )
 
 

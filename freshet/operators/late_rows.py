@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.functions.values import holds
 from freshet.operators import cleaning
+from freshet.operators.series import along, whole_series
 from freshet.operators.tables import stack
 from freshet.sources import files
 from freshet.sources.partitioned import YearTable
@@ -42,25 +44,29 @@ class DownloadLedger:
         downloads.write.parquet(self._path, mode="append")
 
 
-def changed_hours(stored: DataFrame, late: DataFrame) -> DataFrame:
-    """The clean rows that late readings insert or update, with that ``merge_action``.
+def merged_hours(before: DataFrame, late: DataFrame) -> DataFrame:
+    """Some dams' clean rows after late readings, one per hour, with each row's ``merge_action``.
 
-    One reading can move a dam's spike limit or the ends of its record, so each touched dam is
-    judged anew. Its stored rows stand in for its earlier raw rows; other dams are not looked at.
+    One reading can move a dam's spike limit or the ends of its record, so each dam is judged anew.
+    Its rows from ``before`` stand in for its earlier raw rows, and are carried along to be compared
+    with the outcome. All of that takes one shuffle.
     """
-    before = stored.join(late.select("damcode").distinct(), "damcode", "left_semi")
-    kept = cleaning.observed(before).select(*cleaning.DAM_READING_COLUMNS)
-    readings = cleaning.best_dam_readings(stack([kept, late]))
-    after = cleaning.dam_hourly_grid(readings)
-
-    values, old_values = F.struct(*after.drop(*_KEYS).columns), F.col("old_values")
-    compared = after.join(
-        before.select(*_KEYS, values.alias("old_values")).hint("merge"), _KEYS, "left"
-    )
-    action = F.when(old_values.isNull(), "inserted").otherwise("updated")
-    return compared.where(~old_values.eqNullSafe(values)).select(
-        *after.columns, action.alias("merge_action")
+    values, old_values = F.struct(*before.drop(*_KEYS).columns), F.col("old_values")
+    rows = stack([cleaning.observed(before), late]).repartition("damcode")
+    is_stored = F.col("is_gap").isNotNull()
+    stored_values = F.first(F.when(is_stored, values), ignorenulls=True)
+    in_same_hour = stored_values.over(along("damcode").rangeBetween(0, 0))
+    readings = rows.select(*cleaning.DAM_READING_COLUMNS, in_same_hour.alias("old_values"))
+    after = cleaning.dam_hourly_grid(cleaning.best_dam_readings(readings), kept=["old_values"])
+
+    stored_hour, record = F.when(old_values.isNotNull(), F.col("hidx")), whole_series("damcode")
+    first, last = F.min(stored_hour).over(record), F.max(stored_hour).over(record)
+    action = (
+        F.when(~holds(F.col("hidx").between(first, last)), "inserted")
+        .when(F.col("is_gap") | old_values.eqNullSafe(values), "unchanged")
+        .otherwise("updated")
     )
+    return after.select(*before.columns, action.alias("merge_action"))
 
 
 def merge_late_rows(table: YearTable, late: DataFrame) -> DataFrame:
@@ -72,9 +78,11 @@ def merge_late_rows(table: YearTable, late: DataFrame) -> DataFrame:
     readings = materialize(cleaning.best_dam_readings(cleaning.parse_dam_hourly(late)))
     if readings.isEmpty():
         return table.read().withColumn("merge_action", F.lit("unchanged"))
-    changes = materialize(changed_hours(table.read(), readings))
+    touched = materialize(readings.select("damcode").distinct())
+    merged = materialize(merged_hours(table.read().join(touched, "damcode", "left_semi"), readings))
+    changes = merged.where("merge_action <> 'unchanged'")
     if years := [year for (year,) in changes.select("year").distinct().collect()]:
-        untouched = table.read(years).join(changes, _KEYS, "left_anti")
-        table.replace_years(stack([untouched, changes.drop("merge_action")]))
-    actions = changes.select(*_KEYS, "merge_action")
+        others = table.read(years).join(touched, "damcode", "left_anti")
+        table.replace_years(stack([others, merged.where(F.col("year").isin(years))]))
+    actions = materialize(changes.select(*_KEYS, "merge_action"))
     return table.read().join(actions, _KEYS, "left").fillna({"merge_action": "unchanged"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.sources import files
-from freshet.sources.warehouse import clustered
+from freshet.sources.warehouse import COMPRESSION
 
 
 class YearTable:
@@ -45,7 +45,8 @@ class YearTable:
         """
         if self._is_publishing():
             raise RuntimeError(f"{self.path} has an unfinished change")
-        self._write(clustered(rows, ["year"], self.schema.names[:2]), self._staging, "static")
+        ordered = rows.sortWithinPartitions("year", *self.schema.names[:2])
+        self._write(ordered, self._staging, "static")
         self._note_step()
         self.recover()
 
@@ -70,4 +71,4 @@ class YearTable:
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite").partitionBy("year")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
+        writer.options(partitionOverwriteMode=overwrite_mode, compression=COMPRESSION).parquet(path)

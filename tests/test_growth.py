@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import balance, cleaning, features, holdout, layouts, ranking
+from freshet.operators import balance, cleaning, features, holdout, late_rows, layouts, ranking
 from freshet.operators.tables import task_count
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
@@ -13,6 +13,7 @@ from freshet.sources.archive import Archive
 from freshet.sources.datasets import DAM_HOURLY
 from freshet.sources.lake import RawLake
 from freshet.sources.metrics import measure_traffic
+from freshet.sources.partitioned import YearTable
 from freshet.sources.text_formats import write_csv
 from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize
@@ -108,3 +109,17 @@ def test_arriving_readings_are_shuffled_once_on_their_way_into_the_table(spark,
     with measure_traffic(spark) as traffic:
         sink.take(raw, 0)
     assert traffic.rows_shuffled == sink.table.read().count() == 500
+
+
+def test_a_merge_shuffles_the_touched_dam_once_and_no_other(spark, tmp_path):
+    raw = raw_dam_hours(spark, 1000, ("0100", "0200")).where("inflowqy NOT IN ('5', '6')")
+    first = cleaning.clean_dam_hourly(raw)
+    stored = YearTable(spark, str(tmp_path / "hourly"), first.schema)
+    first.write.parquet(stored.path, partitionBy="year")
+    late = [dam_row(JULY + hour * HOUR, inflowqy="4") for hour in (-2, 1, 5, 9)]
+    with measure_traffic(spark) as traffic:
+        merged = records(late_rows.merge_late_rows(stored, table(spark, "raw_dam_hourly", late)))
+    changed = [row for row in merged if row["merge_action"] != "unchanged"]
+    actions = {row["hidx"] - hidx(JULY): row["merge_action"] for row in changed}
+    assert actions == {-2: "inserted", -1: "inserted", 1: "updated", 5: "updated"}
+    assert len(merged) == 2002 and traffic.rows_shuffled < 1.1 * 1000
