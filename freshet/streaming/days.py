@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet.functions import clock
 from freshet.functions.values import holds
+from freshet.operators.tables import stack
 from freshet.sources.layered import LayeredTable, Transform
 
 _EPOCH_DAY = date.fromisoformat(clock.EPOCH).toordinal()
@@ -42,22 +43,34 @@ class Surroundings:
         self._days = {day + step for (day,) in touched for step in range(-reach, reach + 1)}
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """The rows of a daily table that lie here, with their ``distance`` in days."""
+        """The rows of a daily table that lie here, dealt out by series.
+
+        They get their ``distance`` in days, and whether anything arrived in each hour of their day
+        as the bits of ``arrived_hours``.
+        """
         step = F.explode(F.sequence(F.lit(-self._reach), F.lit(self._reach)))
         wanted = (
-            self._arrivals.select(self._series, "day")
-            .distinct()
+            self._arrivals.where(F.isnotnull(self._series))
+            .groupBy(self._series, "day")
+            .agg(F.expr("bit_or(shiftleft(1, pmod(hidx, 24))) AS hours"))
             .withColumn("step", step)
             .groupBy(self._series, (F.col("day") + F.col("step")).alias("day"))
-            .agg(F.min(F.abs("step")).alias("distance"))
+            .agg(
+                F.min(F.abs("step")).alias("distance"),
+                F.max(F.when(F.col("step") == 0, F.col("hours"))).alias("arrived_hours"),
+            )
         )
         for column, values in {"year": set(map(_year_of, self._days)), "day": self._days}.items():
             rows = rows.where(f"{column} IN ({', '.join(map(str, sorted(values))) or 'null'})")
-        return rows.join(wanted, [self._series, "day"])
+        # Stacked rows meet in their series' task, where later steps need them too. A join would
+        # shuffle them by day first.
+        stacked = stack([rows.withColumn("is_stored", F.lit(True)), wanted])
+        same_day = Window.partitionBy(self._series, "day")
+        marks = {name: F.max(name).over(same_day) for name in ("distance", "arrived_hours")}
+        marked = stacked.repartition(self._series).withColumns(marks)
+        return marked.where("is_stored AND distance IS NOT NULL").drop("is_stored")
 
     def readings(self, table: LayeredTable) -> DataFrame:
         """The stored readings that lie here, and whether anything ``arrived`` for their hour."""
-        hour = [self._series, "hidx"]
-        marks = self._arrivals.select(*hour, F.lit(True).alias("arrived"))
-        marked = table.read(self.cut).join(marks, hour, "left")
-        return marked.withColumn("arrived", holds(F.col("arrived")))
+        arrived = holds(F.bit_get("arrived_hours", F.pmod("hidx", 24)) == 1)
+        return table.read(self.cut).withColumn("arrived", arrived).drop("arrived_hours")

@@ -18,6 +18,7 @@ from freshet.sources.text_formats import write_csv
 from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize
 from freshet.streaming.dams import DamReadingsSink
+from freshet.streaming.days import Surroundings
 from tests import builders
 from tests.builders import HOUR, JULY, dam_row, frame, hidx, hours, records, settings, table
 
@@ -123,3 +124,15 @@ def test_a_merge_shuffles_the_touched_dam_once_and_no_other(spark, tmp_path):
     actions = {row["hidx"] - hidx(JULY): row["merge_action"] for row in changed}
     assert actions == {-2: "inserted", -1: "inserted", 1: "updated", 5: "updated"}
     assert len(merged) == 2002 and traffic.rows_shuffled < 1.1 * 1000
+
+
+def test_readings_around_arrivals_are_shuffled_once(spark, tmp_path):
+    sink = DamReadingsSink(spark, str(tmp_path))
+    stored = sink.take(raw_dam_hours(spark, 2400), 0)
+    at_noon = stored.where((F.pmod("hidx", 24) == 12) & (F.col("hidx") < hidx(JULY) + 98 * 24))
+    around = Surroundings(at_noon, "damcode", reach=1)
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}), measure_traffic(spark) as traffic:
+        found = records(around.readings(sink.table), "hidx")
+    assert [row["distance"] for row in found] == [0] * 98 * 24 + [1] * 24
+    assert [i for i, row in enumerate(found) if row["arrived"]] == list(range(12, 98 * 24, 24))
+    assert traffic.rows_shuffled < 1.5 * len(found)
