@@ -78,13 +78,11 @@ class RainSumSink(_GaugeSink):
 
     def __call__(self, raw: DataFrame, batch_id: int) -> None:
         arrivals = materialize(self._best(self._arrivals(raw)))
-        self.readings.append(batch_id, lambda: arrivals)
-        self.table.append(
-            batch_id, lambda: self._sums(arrivals).withColumn("batch", F.lit(batch_id))
-        )
+        self.readings.append(batch_id, lambda: arrivals, resolved=True)
+        self.table.append(batch_id, lambda: self._sums(arrivals, batch_id), resolved=True)
 
-    def _sums(self, arrivals: DataFrame) -> DataFrame:
+    def _sums(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         hours = Surroundings(arrivals, "stn", reach=1).readings(self.readings)
         is_stale = F.bool_or("arrived").over(last_clock_hours(max(features.RAIN_HOURS), "stn"))
         sums = features.gauge_rain_sums(hours).withColumn("is_stale", is_stale)
-        return with_clock_times(sums.where("is_stale"))
+        return with_clock_times(sums.where("is_stale")).withColumn("batch", F.lit(batch_id))

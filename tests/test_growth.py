@@ -19,6 +19,7 @@ from freshet.sources.warehouse import Warehouse
 from freshet.sources.workspace import materialize
 from freshet.streaming.dams import DamReadingsSink
 from freshet.streaming.days import Surroundings
+from freshet.streaming.gauges import RainSumSink
 from tests import builders
 from tests.builders import HOUR, JULY, dam_row, frame, hidx, hours, records, settings, table
 
@@ -136,3 +137,13 @@ def test_readings_around_arrivals_are_shuffled_once(spark, tmp_path):
     assert [row["distance"] for row in found] == [0] * 98 * 24 + [1] * 24
     assert [i for i, row in enumerate(found) if row["arrived"]] == list(range(12, 98 * 24, 24))
     assert traffic.rows_shuffled < 1.5 * len(found)
+
+
+def test_rain_sums_shuffle_a_reading_once_to_keep_it_and_once_to_add_it_up(spark, tmp_path):
+    rows = [builders.gauge_row(JULY + i * HOUR, hourrf="1") for i in range(2400)]
+    sink = RainSumSink(spark, str(tmp_path), table(spark, "gauge_catalog"))
+    with measure_traffic(spark) as traffic:
+        sink(table(spark, "raw_rain_hourly", rows), 0)
+    sums = [row["rain_sum24"] for row in records(sink.table.read(), "ts")]
+    assert sums == [min(i + 1, 24) for i in range(2400)]
+    assert traffic.rows_shuffled < 3 * 2400
