@@ -43,12 +43,18 @@ class BoostedTrees:
         n_known, n_inputs = known.shape
         codes = np.stack([self._encode(*column) for column in zip(known.T, new.T)])
         counts = np.stack([np.bincount(row[:n_known], minlength=self.bins) for row in codes])
+        # Adding up runs of rows sorted by bin is much faster than adding each row to its bin.
+        by_bin = codes[:, :n_known].argsort(kind="stable")
+        used = [np.flatnonzero(row) for row in counts]
+        starts = [(row.cumsum() - row)[bins] for row, bins in zip(counts, used)]
         fitted = np.zeros(n_known + len(new))
         random = np.random.default_rng(self.seed)
         for _ in range(self.trees):
             inputs = random.permutation(n_inputs)[: math.ceil(self.input_share * n_inputs)]
-            residuals = targets - fitted[:n_known]
-            fitted += self.rate * self._tree(codes[inputs], counts[inputs], residuals)
+            residuals, root = targets - fitted[:n_known], counts[inputs].astype(complex)
+            for sums, i in zip(root.imag, inputs):
+                sums[used[i]] = np.add.reduceat(residuals[by_bin[i]], starts[i])
+            fitted += self._tree(codes[inputs], root, residuals)
         return fitted[n_known:]
 
     def _encode(self, known: np.ndarray, new: np.ndarray) -> np.ndarray:
@@ -59,34 +65,39 @@ class BoostedTrees:
         codes = np.where(np.isnan(values), 0, 1 + np.searchsorted(edges, values, side="right"))
         return codes.astype(np.min_scalar_type(self.bins))
 
-    def _tree(self, codes: np.ndarray, counts: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-        """Grow one tree on the training rows, which come first, and return its value for all rows.
+    def _tree(self, codes: np.ndarray, root: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """Grow one tree on the training rows, which come first, and return its step for all rows.
 
-        Counts and residual sums are kept per input, bin and node. After a cut they are gathered
-        anew for its smaller side only; the other side has the rest.
+        A count and a residual sum travel as the parts of one complex number. They are kept per node
+        and input, up to each bin. After a cut they are gathered anew for its smaller side only; the
+        other side has the rest.
         """
         n_known, first_cells = len(residuals), self.bins * np.arange(len(codes))[:, None]
-        sums = np.stack([np.bincount(row[:n_known], residuals, self.bins) for row in codes])
-        totals = np.stack([counts, sums])[..., None]
-        leaf = np.zeros(codes.shape[1], dtype=np.uint16)
+        totals = np.zeros((1 << (self.depth - 1), *root.shape), dtype=complex)
+        root.cumsum(1, out=totals[0])
+        leaf = np.zeros(codes.shape[1], dtype=np.min_scalar_type((1 << self.depth) - 1))
         for level in range(self.depth):
-            chosen, last_left_bin = self._best_cut(*totals.cumsum(2))
+            nodes, moved = totals[: 1 << level], totals[1 << level : 2 << level]
+            chosen, last_left_bin = self._best_cut(nodes.real, nodes.imag)
             moves = codes[chosen] > last_left_bin
-            moves ^= 2 * np.count_nonzero(moves[:n_known]) > n_known
-            if level + 1 < self.depth:
-                rows = np.flatnonzero(moves[:n_known])
-                slots = (((codes.take(rows, 1) + first_cells) << level) + leaf[rows]).ravel()
-                weights = (None, np.tile(residuals[rows], len(codes)))
-                moved = np.stack([np.bincount(slots, each, totals[0].size) for each in weights])
-                moved = moved.reshape(totals.shape)
-                totals = np.concatenate([totals - moved, moved], axis=3)
-            leaf += moves * np.uint16(1 << level)
-        counts = np.bincount(leaf[:n_known], minlength=1 << self.depth)
-        sums = np.bincount(leaf[:n_known], residuals, 1 << self.depth)
-        return (sums / (counts + self.leaf_penalty)).take(leaf)
+            left = nodes[:, chosen, last_left_bin]
+            sides = [left, nodes[:, chosen, -1] - left]
+            if 2 * np.count_nonzero(moves[:n_known]) > n_known:
+                moves, sides = ~moves, sides[::-1]
+            if len(moved):
+                (rows,) = moves[:n_known].nonzero()
+                slots = codes.take(rows, 1) + first_cells
+                slots += leaf[rows] * np.intp(root.size)
+                entries = np.empty(slots.shape, dtype=complex)
+                entries[:] = 1 + 1j * residuals[rows]
+                np.add.at(moved.reshape(-1), slots.ravel(), entries.ravel())
+                nodes -= moved.cumsum(2, out=moved)
+            leaf += moves.view(np.uint8) * leaf.dtype.type(1 << level)
+        leaves = np.concatenate(sides)
+        return (self.rate * leaves.imag / (leaves.real + self.leaf_penalty))[leaf.astype(np.intp)]
 
     def _best_cut(self, n_left: np.ndarray, left: np.ndarray) -> tuple[int, int]:
         """The input and bin whose cut lowers the squared error most, over all nodes together."""
-        n_right, right = n_left[:, -1:] - n_left, left[:, -1:] - left
+        n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
         gain = left**2 / (n_left + self.leaf_penalty) + right**2 / (n_right + self.leaf_penalty)
-        return divmod(int(gain.sum(2).argmax()), self.bins)
+        return divmod(int(gain.sum(0).argmax()), self.bins)

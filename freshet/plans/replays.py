@@ -118,8 +118,7 @@ def warning_gain_by_inputs(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the floods with ever richer forecasts, from no change to knowing the coming rain."""
     study = Study.of(spark, source)
     study.store_hourly()
-    flooded = study.series.where("step = 0")
-    hours = study.ladder_hours(balance.FORECAST_HOURS).join(flooded, "damcode", "left_semi")
-    ladder = holdout.holdout_forecasts(study.series, materialize(hours), forecasting.LADDER)
+    hours = study.ladder_hours(balance.FORECAST_HOURS, study.flooded_dams)
+    ladder = holdout.holdout_forecasts(study.series, hours, forecasting.LADDER)
     forecasts = holdout.by_stage(materialize(ladder))
     return replay.stage_scores(study.series, study.profiles, forecasts, ("m0", *forecasting.LADDER))

@@ -136,10 +136,18 @@ class Study:
             features.record_spans(readings), self.station_links, self.clean(datasets.WEATHER_HOURLY)
         )
 
-    def ladder_hours(self, horizons: Sequence[int] = features.HORIZONS) -> DataFrame:
-        """Every dam hour with all inputs: its own, the gauges', the weather and the coming rain."""
+    def ladder_hours(
+        self, horizons: Sequence[int] = features.HORIZONS, dams: DataFrame | None = None
+    ) -> DataFrame:
+        """Every hour of all dams, or of the given ones, with all inputs, dealt out for fitting.
+
+        The inputs are the dam's own, the gauges', the weather and the coming rain.
+        """
         weather = self.weather_hours.hint("merge")
         hours = self.upstream_hours.join(weather, ["damcode", "hidx"], "left")
+        if dams is not None:
+            hours = hours.join(dams, "damcode", "left_semi")
+        hours = forecasting.dealt_for_fitting(hours)
         return features.with_future_rain(features.with_dam_features(hours, horizons), horizons)
 
     @cached_property

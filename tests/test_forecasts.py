@@ -36,6 +36,26 @@ def test_a_single_tree_learns_from_every_training_row():
     assert tree(known, targets, known[:4]) == pytest.approx(means, abs=1e-9)
 
 
+def test_boosting_equals_a_search_of_every_cut_over_all_rows():
+    random = np.random.default_rng(3)
+    known = random.integers(5, size=(400, 3)).astype(float)
+    targets = known[:, 0] * known[:, 1] - known[:, 2] + random.normal(size=400)
+    fitted = np.zeros(400)
+    cuts = [column > edge for column in known.T for edge in range(5)]
+
+    def steps(leaf):
+        return (np.bincount(leaf, targets - fitted) / (np.bincount(leaf) + 1))[leaf]
+
+    for _ in range(10):
+        leaf = np.zeros(400, dtype=int)
+        for _ in range(3):
+            choices = (2 * leaf + cut for cut in cuts)
+            leaf = max(choices, key=lambda choice: steps(choice) @ (targets - fitted))
+        fitted += 0.3 * steps(leaf)
+    trees = BoostedTrees(trees=10, rate=0.3, depth=3, input_share=1)
+    assert trees(known, targets, known) == pytest.approx(fitted, abs=1e-9)
+
+
 def test_least_squares_shares_weight_between_copies_of_an_input():
     x = np.arange(10.0)
     predicted = least_squares(np.column_stack([x, x]), 4 * x + 1, np.array([[1, np.nan]]))

@@ -147,3 +147,10 @@ def test_rain_sums_shuffle_a_reading_once_to_keep_it_and_once_to_add_it_up(spark
     sums = [row["rain_sum24"] for row in records(sink.table.read(), "ts")]
     assert sums == [min(i + 1, 24) for i in range(2400)]
     assert traffic.rows_shuffled < 3 * 2400
+
+
+def test_the_input_ladder_is_not_shuffled_once_it_has_its_lags_and_sums(spark, tmp_path):
+    archive = builders.write_archive(tmp_path, raw_dam_hourly=[dam_row(JULY, inflowqy="3")])
+    ladder = Study(spark, archive).ladder_hours()
+    text = builders.plan(forecasting.later_year_forecasts(ladder, forecasting.LADDER))
+    assert "AS s3_lag12" in text.partition("Exchange")[0]
