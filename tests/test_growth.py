@@ -5,7 +5,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from freshet.operators import balance, cleaning, features, holdout, late_rows, layouts, ranking
+from freshet.operators import (
+    balance,
+    cleaning,
+    features,
+    forecasting,
+    holdout,
+    late_rows,
+    layouts,
+    ranking,
+)
 from freshet.operators.tables import task_count
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
