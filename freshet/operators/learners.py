@@ -62,31 +62,45 @@ class BoostedTrees:
     def _tree(self, codes: np.ndarray, counts: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """Grow one tree on the training rows, which come first, and return its value for all rows.
 
-        Counts and residual sums are kept per input, bin and node. After a cut they are gathered
-        anew for its smaller side only; the other side has the rest.
+        Residual sums and counts are kept per input, bin and node, as the two parts of a complex
+        number, so that one pass adds up both. After a cut they are gathered anew for its smaller
+        side only; the other side has the rest.
         """
-        n_known, first_cells = len(residuals), self.bins * np.arange(len(codes))[:, None]
-        sums = np.stack([np.bincount(row[:n_known], residuals, self.bins) for row in codes])
-        totals = np.stack([counts, sums])[..., None]
-        leaf = np.zeros(codes.shape[1], dtype=np.uint16)
+        n_known, n_inputs = len(residuals), len(codes)
+        slot_type = np.min_scalar_type((n_inputs * self.bins) << self.depth)
+        first_cells = self.bins * np.arange(n_inputs, dtype=slot_type)[:, None]
+        sums = np.zeros((n_inputs, self.bins))
+        for own_sums, row in zip(sums, codes):
+            np.add.at(own_sums, row[:n_known].astype(np.intp), residuals)
+        totals = (sums + 1j * counts)[..., None]
+        leaf = np.zeros(codes.shape[1], dtype=np.min_scalar_type(1 << self.depth))
         for level in range(self.depth):
-            chosen, last_left_bin = self._best_cut(*totals.cumsum(2))
-            moves = codes[chosen] > last_left_bin
-            moves ^= 2 * np.count_nonzero(moves[:n_known]) > n_known
+            left = totals.cumsum(1)
+            chosen, last_left_bin = self._best_cut(left.imag.copy(), left.real.copy())
+            is_left_smaller = 2 * left[chosen, last_left_bin].imag.sum() < n_known
+            moves = (np.less_equal if is_left_smaller else np.greater)(codes[chosen], last_left_bin)
             if level + 1 < self.depth:
-                rows = np.flatnonzero(moves[:n_known])
-                slots = (((codes.take(rows, 1) + first_cells) << level) + leaf[rows]).ravel()
-                weights = (None, np.tile(residuals[rows], len(codes)))
-                moved = np.stack([np.bincount(slots, each, totals[0].size) for each in weights])
-                moved = moved.reshape(totals.shape)
-                totals = np.concatenate([totals - moved, moved], axis=3)
-            leaf += moves * np.uint16(1 << level)
-        counts = np.bincount(leaf[:n_known], minlength=1 << self.depth)
-        sums = np.bincount(leaf[:n_known], residuals, 1 << self.depth)
-        return (sums / (counts + self.leaf_penalty)).take(leaf)
+                (rows,) = moves[:n_known].nonzero()
+                slots = (codes.take(rows, 1) + first_cells) * (1 << level) + leaf.take(rows)
+                weights = (residuals.take(rows) + 1j)[None].repeat(n_inputs, 0)
+                moved = np.zeros(totals.shape, complex)
+                np.add.at(moved.ravel(), slots.ravel().astype(np.intp), weights.ravel())
+                totals = np.concatenate([totals - moved, moved], axis=2)
+            leaf += moves.view(np.uint8) * leaf.dtype.type(1 << level)
+        leaf = leaf.astype(np.intp)
+        totals = np.zeros(1 << self.depth, complex)
+        np.add.at(totals, leaf[:n_known], residuals + 1j)
+        return (totals.real / (totals.imag + self.leaf_penalty)).take(leaf)
 
     def _best_cut(self, n_left: np.ndarray, left: np.ndarray) -> tuple[int, int]:
-        """The input and bin whose cut lowers the squared error most, over all nodes together."""
+        """The input and bin whose cut lowers the squared error most, over all nodes together.
+
+        Both arrays are overwritten.
+        """
         n_right, right = n_left[:, -1:] - n_left, left[:, -1:] - left
-        gain = left**2 / (n_left + self.leaf_penalty) + right**2 / (n_right + self.leaf_penalty)
-        return divmod(int(gain.sum(2).argmax()), self.bins)
+        for gain, count in ((left, n_left), (right, n_right)):
+            count += self.leaf_penalty
+            gain *= gain
+            gain /= count
+        left += right
+        return divmod(int(left.sum(2).argmax()), self.bins)

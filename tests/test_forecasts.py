@@ -2,12 +2,13 @@
 
 import json
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from freshet.operators import features, forecasting
+from freshet.operators import features, forecasting, learners
 from freshet.operators.learners import BoostedTrees, least_squares
 from freshet.plans import reservoirs
 from tests.builders import hours
@@ -56,6 +57,25 @@ def test_boosting_equals_a_search_of_every_cut_over_all_rows():
     assert trees(known, targets, known) == pytest.approx(fitted, abs=1e-9)
 
 
+def test_a_tree_adds_up_counts_and_sums_in_the_same_pass(monkeypatch):
+    passes = []
+
+    def bincount(slots, *arguments, **options):
+        passes.append(len(slots))
+        return np.bincount(slots, *arguments, **options)
+
+    def add_at(totals, slots, weights):
+        passes.append(len(slots))
+        np.add.at(totals, slots, weights)
+
+    counting = vars(np) | {"bincount": bincount, "add": SimpleNamespace(at=add_at)}
+    monkeypatch.setattr(learners, "np", SimpleNamespace(**counting | {"random": np.random}))
+    known = np.arange(1000.0)[:, None] % 4
+    predicted = BoostedTrees(trees=1, rate=1, depth=2)(known, 8.0 * (known[:, 0] > 1), known[:4])
+    assert predicted == pytest.approx([0, 0, 8 * 500 / 501, 8 * 500 / 501])
+    assert passes == [1000, 1000, 500, 1000]
+
+
 def test_least_squares_shares_weight_between_copies_of_an_input():
     x = np.arange(10.0)
     predicted = least_squares(np.column_stack([x, x]), 4 * x + 1, np.array([[1, np.nan]]))
