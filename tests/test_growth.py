@@ -163,3 +163,17 @@ def test_the_input_ladder_is_not_shuffled_once_it_has_its_lags_and_sums(spark, t
     ladder = Study(spark, archive).ladder_hours()
     text = builders.plan(forecasting.later_year_forecasts(ladder, forecasting.LADDER))
     assert "AS s3_lag12" in text.partition("Exchange")[0]
+
+
+def test_weather_is_averaged_in_more_tasks_than_the_dam_hours_alone_would_get(spark):
+    dams, first = [f"{number:04}" for number in range(400)], hidx(JULY)
+    spans = [(dam, first, first) for dam in dams]
+    weather = hours(spark, rain_mm=[2.0], **dict.fromkeys(features.WEATHER_MEANS, [1.0]))
+    means = features.weather_features(
+        frame(spark, "damcode string, first_hidx int, last_hidx int", spans),
+        frame(spark, "damcode string, stnid string", [(dam, "0100") for dam in dams]),
+        weather.withColumnRenamed("damcode", "stn"),
+    )
+    found = records(means.withColumn("task", F.spark_partition_id()), "damcode")
+    assert [(row["damcode"], row["rain_3d"]) for row in found] == [(dam, 2.0) for dam in dams]
+    assert len({row["task"] for row in found}) > task_count(means)
