@@ -61,18 +61,15 @@ def fill_gaps(hourly: DataFrame, limit: int = FILL_LIMIT_HOURS) -> DataFrame:
     or stay level if there is none. All other hours without a positive inflow become 0.
     """
     hidx, inflow = F.col("hidx"), positive("inflow")
-    # Looking ahead is a running window in reverse; a frame open to the future would be quadratic.
-    from_the_end = Window.partitionBy("damcode").orderBy(hidx.desc())
-    directions = {
-        "earlier": so_far("damcode"),
-        "later": from_the_end.rowsBetween(Window.unboundedPreceding, 0),
-    }
-    known = {"inflow": inflow, "hidx": F.when(inflow.isNotNull(), hidx)}
-    neighbours = {
-        f"{side}_{name}": F.last(value, ignorenulls=True).over(window)
-        for side, window in directions.items()
-        for name, value in known.items()
-    }
+    known = {"known_inflow": inflow, "known_hidx": F.when(inflow.isNotNull(), hidx)}
+    # A lead that skips nulls shares the pass that looks back, so the hours are sorted only once.
+    ahead = "IGNORE NULLS OVER (PARTITION BY damcode ORDER BY hidx)"
+    neighbours = {}
+    for name in ("inflow", "hidx"):
+        neighbours |= {
+            f"earlier_{name}": F.last(f"known_{name}", ignorenulls=True).over(so_far("damcode")),
+            f"later_{name}": F.expr(f"lead(known_{name}) {ahead}"),
+        }
     start, end = F.col("earlier_inflow"), F.col("later_inflow")
     elapsed = hidx - F.col("earlier_hidx")
     line = start + (end - start) * elapsed / (F.col("later_hidx") - F.col("earlier_hidx"))
@@ -83,10 +80,9 @@ def fill_gaps(hourly: DataFrame, limit: int = FILL_LIMIT_HOURS) -> DataFrame:
         .otherwise("zero")
     )
     filled = F.when(kind == "line", line).when(kind == "zero", 0.0).otherwise(start)
-    with_fill = hourly.withColumns(neighbours).withColumns(
-        {"inflow_filled": filled, "fill_kind": kind}
-    )
-    return with_fill.drop(*neighbours)
+    between = hourly.withColumns(known).withColumns(neighbours)
+    with_fill = between.withColumns({"inflow_filled": filled, "fill_kind": kind})
+    return with_fill.drop(*known, *neighbours)
 
 
 def forecast_pairs(hourly: DataFrame, horizon: int = FIRST_FORECAST_HOURS) -> DataFrame:

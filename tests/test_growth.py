@@ -15,6 +15,7 @@ from freshet.operators import (
     layouts,
     ranking,
 )
+from freshet.operators.inflow import fill_gaps
 from freshet.operators.tables import task_count
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
@@ -177,3 +178,9 @@ def test_weather_is_averaged_in_more_tasks_than_the_dam_hours_alone_would_get(sp
     found = records(means.withColumn("task", F.spark_partition_id()), "damcode")
     assert [(row["damcode"], row["rain_3d"]) for row in found] == [(dam, 2.0) for dam in dams]
     assert len({row["task"] for row in found}) > task_count(means)
+
+
+def test_gaps_are_filled_from_both_sides_with_one_sort(spark):
+    filled = fill_gaps(hours(spark, inflow=[None, 2.0, None, 0.0, -1.0, 10.0, None]))
+    assert builders.plan(filled).count("Sort [") == 1
+    assert builders.column(filled, "inflow_filled") == [0, 2, 4, 6, 8, 10, 10]
