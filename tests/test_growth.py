@@ -17,6 +17,7 @@ from freshet.operators import (
 )
 from freshet.operators.inflow import fill_gaps
 from freshet.operators.tables import task_count
+from freshet.plans import exports
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
 from freshet.sources.archive import Archive
@@ -184,3 +185,9 @@ def test_gaps_are_filled_from_both_sides_with_one_sort(spark):
     filled = fill_gaps(hours(spark, inflow=[None, 2.0, None, 0.0, -1.0, 10.0, None]))
     assert builders.plan(filled).count("Sort [") == 1
     assert builders.column(filled, "inflow_filled") == [0, 2, 4, 6, 8, 10, 10]
+
+
+def test_the_analysis_export_does_not_shuffle_its_lags_and_sums(spark, tmp_path):
+    archive = builders.write_archive(tmp_path, raw_dam_hourly=[dam_row(JULY, inflowqy="3")])
+    text = builders.plan(exports._learned_forecasts(Study(spark, archive)))
+    assert "AS s3_lag12" in text.partition("Exchange")[0]
