@@ -112,14 +112,16 @@ def dam_hourly_grid(
     Spikes are judged by the readings themselves, or by the given ``spike_limits``. The ``kept``
     columns of the readings follow the table's own, and are null in gaps.
     """
+    inflow, hours = F.col("inflow_raw"), along("damcode")
+    neighbours = {"before": F.lag(inflow).over(hours), "after": F.lead(inflow).over(hours)}
+    readings = readings.withColumns(neighbours)
     if limits is None:
+        # Rows in time order are grouped by dam already, so this window needs no sort of its own.
         by_dam = Window.partitionBy("damcode")
         readings = readings.withColumn("usual_maximum", _usual_maximum().over(by_dam))
     else:
         readings = readings.join(limits.select("damcode", "usual_maximum"), "damcode", "left")
-    inflow, hours = F.col("inflow_raw"), along("damcode")
-    neighbours = {"before": F.lag(inflow).over(hours), "after": F.lead(inflow).over(hours)}
-    grid = fill_hours(readings.withColumns(neighbours), ["damcode"])
+    grid = fill_hours(readings, ["damcode"])
 
     is_outlier = holds(
         (inflow > SPIKE_FACTOR * F.col("usual_maximum"))

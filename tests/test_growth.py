@@ -191,3 +191,8 @@ def test_the_analysis_export_does_not_shuffle_its_lags_and_sums(spark, tmp_path)
     archive = builders.write_archive(tmp_path, raw_dam_hourly=[dam_row(JULY, inflowqy="3")])
     text = builders.plan(exports._learned_forecasts(Study(spark, archive)))
     assert "AS s3_lag12" in text.partition("Exchange")[0]
+
+
+def test_spikes_are_judged_and_gaps_shown_with_one_sort(spark):
+    text = builders.plan(cleaning.clean_dam_hourly(raw_dam_hours(spark, 10)))
+    assert text.partition("Exchange")[0].count("Sort [") == 1
