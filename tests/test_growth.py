@@ -18,6 +18,7 @@ from freshet.operators import (
 from freshet.operators.inflow import fill_gaps
 from freshet.operators.tables import task_count
 from freshet.plans import exports
+from freshet.plans.forecasts import persistence_anomaly_episodes
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
 from freshet.sources.archive import Archive
@@ -196,3 +197,10 @@ def test_the_analysis_export_does_not_shuffle_its_lags_and_sums(spark, tmp_path)
 def test_spikes_are_judged_and_gaps_shown_with_one_sort(spark):
     text = builders.plan(cleaning.clean_dam_hourly(raw_dam_hours(spark, 10)))
     assert text.partition("Exchange")[0].count("Sort [") == 1
+
+
+def test_anomaly_episodes_hold_a_dams_hours_in_two_sorts(spark, tmp_path):
+    archive = builders.write_archive(tmp_path, raw_dam_hourly=[dam_row(JULY, inflowqy="3")])
+    text = builders.plan(persistence_anomaly_episodes(spark, archive))
+    last_stage = text.partition("Exchange")[0]
+    assert last_stage.partition("Window [")[2].count("Sort [") == 2
