@@ -14,20 +14,23 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.values import computed_once, or_zero
 from freshet.llm.corpus import document_key, unused_name, with_lookup
-from freshet.llm.staging import splittable, staged, store_narrow
+from freshet.llm.staging import splittable, staged, store_narrow, wrapping_arithmetic
 from freshet.llm.union_find import unite, with_root
 from freshet.operators.tables import named, one_row_each, stack, task_count
 from freshet.sources.workspace import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
 # Updating an aggregate costs several times as much as a hash, so a row carries several shingles.
-_SIGNED_PER_ROW = 8
+_SIGNED_PER_ROW = 32
 _COLLECTED_PER_ROW = 32
+# Crowded buckets are looked for among one line in so many. That only decides where rows are sent.
+_LINES_PER_PROBE = 256
+_CROWDED_BUCKETS = 10_000
 # More words would rule out more pairs, but make every comparison in the join dearer.
 _PARITY_WORDS = [f"parity_{number}" for number in range(20)]
 
@@ -109,7 +112,8 @@ def _hashed_shingles(
         f"xxhash64(substring(units, least(at + {2 * step}, last), {width})) AS {name}"
         for step, name in enumerate(names)
     )
-    return rows.selectExpr(*carried, *hashes), names
+    with wrapping_arithmetic(lines.sparkSession):
+        return rows.selectExpr(*carried, *hashes), names
 
 
 def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -124,25 +128,35 @@ def _with_buckets(lines: DataFrame, settings: Settings) -> DataFrame:
     halved = hashed.withColumns({name: F.shiftrightunsigned(name, 32) for name in hashes})
 
     def least_under(number: int) -> Column:
-        """The factor is below 2**31, so that no product overflows."""
+        """The factor stands in the upper half of a long, where the product wraps around."""
         factor = int(random.Random(number).random() * (1 << 31)) | 1
-        permuted = ", ".join(f"shiftleft({name} * {factor}L, 32)" for name in hashes)
+        permuted = ", ".join(f"{name} * {factor << 32}L" for name in hashes)
         return F.expr(f"min(least({permuted}))")
 
     signature = [f"value_{number}" for number in range(settings.bands * settings.rows)]
-    minima = halved.groupBy(*carried).agg(
-        *(least_under(number).alias(name) for number, name in enumerate(signature))
-    )
+    values = [least_under(number).alias(name) for number, name in enumerate(signature)]
+    with wrapping_arithmetic(lines.sparkSession):
+        minima = halved.groupBy(*carried).agg(*values)
     bands = (signature[band :: settings.bands] for band in range(settings.bands))
     buckets = (F.xxhash64(F.lit(band), *values) for band, values in enumerate(bands))
     return minima.select(*carried, F.struct(*buckets).alias("buckets"))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """The ``bucket`` and ``key`` of the lines that are not alone in a bucket."""
+    """The ``bucket`` and ``key`` of the lines that are not alone in a bucket.
+
+    One shuffle brings the lines of a bucket together to be counted. The most crowded buckets are
+    known to be shared beforehand, so their lines stay spread over all tasks.
+    """
     entries = signed.select(F.explode(F.array("buckets.*")).alias("bucket"), "key")
-    shared = store_narrow(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    return entries.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
+    probed = entries.where(F.col("key") % _LINES_PER_PROBE == 0).groupBy("bucket").count()
+    crowded = probed.where(F.col("count") > 1).orderBy(F.desc("count"), "bucket")
+    marked = entries.join(F.broadcast(crowded.limit(_CROWDED_BUCKETS)), "bucket", "left")
+    group = F.when(F.isnull("count"), F.col("bucket")).otherwise(F.xxhash64("bucket", "key"))
+    grouped = marked.select("bucket", "key", group.alias("group"))
+    counted = grouped.withColumn("size", F.count("*").over(Window.partitionBy("group")))
+    is_shared = (F.col("size") > 1) | (F.col("group") != F.col("bucket"))
+    return counted.where(is_shared).select("bucket", "key")
 
 
 def _with_lines(candidates: DataFrame, docs: DataFrame) -> DataFrame:
@@ -171,7 +185,8 @@ def _distinct_shingles(lines: DataFrame, settings: Settings) -> DataFrame:
     entries = ordered.select("*", F.posexplode("ordered").alias("at", "entry"))
     change = F.expr("coalesce(entry ^ get(ordered, at - 1), -1)")
     shingle = F.shiftrightunsigned("entry", 1).alias("shingle")
-    return entries.where(change != 0).select(*group, shingle, (change == 1).alias("is_shared"))
+    with wrapping_arithmetic(lines.sparkSession):
+        return entries.where(change != 0).select(*group, shingle, (change == 1).alias("is_shared"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:

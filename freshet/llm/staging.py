@@ -1,6 +1,8 @@
 """Running a job of many joins, with hot keys split and no intermediate data left behind."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,32 @@ _SWITCHED_ON = (
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
     "spark.sql.adaptive.forceOptimizeSkewedJoin",
 )
+_arithmetic_lock = threading.RLock()
+
+
+@contextmanager
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """Integers wrap around, unchecked, in the columns that are added to a table in this block.
+
+    Spark fixes an expression's mode when it is added, so that holds whenever the rows are computed.
+    """
+    with _arithmetic_lock, _with_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        yield
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
@@ -34,17 +62,7 @@ def staged(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     may drop a step's shuffle files as soon as it ends, and the tables go once the result is safe.
     """
     path = f"{scratch_folder(spark)}/rows"
-    before = {name: spark.conf.get(name, None) for name in _SWITCHED_ON}
-    for name in _SWITCHED_ON:
-        spark.conf.set(name, "true")
-    try:
-        with scratch_scope():
-            result = steps()
-            result.write.parquet(path)
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with _with_settings(spark, dict.fromkeys(_SWITCHED_ON, "true")), scratch_scope():
+        result = steps()
+        result.write.parquet(path)
     return spark.read.schema(result.schema).parquet(path)

@@ -5,9 +5,13 @@ import re
 from collections import Counter
 from string import ascii_lowercase
 
+from pyspark.sql import functions as F
+
 from freshet.llm import line_dedup
 from freshet.llm.line_dedup import Settings
+from freshet.sources.metrics import measure_traffic
 from tests.builders import frame, plan, records
+from tests.builders import settings as spark_settings
 from tests.llm import brute_force
 from tests.llm.samples import assert_clashes_survive, documents, edited, prose, with_clashes
 
@@ -107,3 +111,32 @@ def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert texts_after(spark, {}, Settings()) == {}
+
+
+def test_signing_checks_no_product_for_overflow_and_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    lines = frame(spark, "key long, line string", enumerate(["abc" * 4, "abc" * 40, "abd" * 4]))
+    signed = line_dedup._with_buckets(lines, Settings())
+    assert spark.conf.getAll == before
+    with spark_settings(spark, {"adaptive.enabled": False}):
+        code = plan(signed, "codegen")
+    assert "XXH64" in code and "multiplyExact" not in code
+    short, same_shingles, other = (row["buckets"] for row in records(signed, "key"))
+    assert short == same_shingles != other
+
+
+def test_shared_buckets_take_one_shuffle_and_a_crowd_stays_spread_out(spark):
+    key, n_lines = F.col("id"), 20_000
+    crowd_or_alone = F.when(key < 15_000, -1).otherwise(n_lines + key)
+    pair_or_alone = F.when(key < 100, F.shiftright(key, 1)).otherwise(key)
+    signed = spark.range(n_lines).select(
+        key.alias("key"), F.struct(crowd_or_alone, pair_or_alone).alias("buckets")
+    )
+    unmerged = {"adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}
+    with spark_settings(spark, unmerged), measure_traffic(spark) as traffic:
+        members = line_dedup._shared_buckets(signed)
+        found = records(members.withColumn("task", F.spark_partition_id()))
+    expected = [(-1, key) for key in range(15_000)] + [(key // 2, key) for key in range(100)]
+    assert sorted((row["bucket"], row["key"]) for row in found) == expected
+    assert max(Counter(row["task"] for row in found).values()) < len(found) / 4
+    assert traffic.rows_shuffled < 1.01 * 2 * n_lines
