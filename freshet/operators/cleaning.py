@@ -73,7 +73,7 @@ def dam_hour() -> Column:
     return clock.parse_dam_hour(F.col("obsrdt"), F.col("q_from"))
 
 
-def parse_dam_hourly(raw: DataFrame) -> DataFrame:
+def parse_dam_hourly(raw: DataFrame, *kept: Column) -> DataFrame:
     """The raw hourly dam rows that have a time, as numbers; repeats are still there."""
     parsed = raw.select(
         F.col("q_damcode").alias("damcode"),
@@ -81,6 +81,7 @@ def parse_dam_hourly(raw: DataFrame) -> DataFrame:
         *_numbers(DAM_HOURLY_MEASURES),
         F.col("obsrdt").contains(" 24시").alias("fix_hour24"),
         has_comma(*DAM_HOURLY_MEASURES.values()).alias("fix_comma"),
+        *kept,
     )
     return _with_time(parsed)
 
@@ -197,7 +198,7 @@ def clean_dam_daily(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_gauge_hourly(raw: DataFrame, kind: str) -> DataFrame:
+def parse_gauge_hourly(raw: DataFrame, kind: str, *kept: Column) -> DataFrame:
     """The raw ``rain`` or ``level`` rows that have a time, as numbers; repeats are still there."""
     measures = GAUGE_MEASURES[kind]
     parsed = raw.select(
@@ -208,6 +209,7 @@ def parse_gauge_hourly(raw: DataFrame, kind: str) -> DataFrame:
         *_numbers(measures),
         F.col("obsrdt").contains(" 24:").alias("fix_hour24"),
         has_comma(*measures.values()).alias("fix_comma"),
+        *kept,
     )
     return _with_time(parsed)
 
@@ -283,6 +285,16 @@ def clean(dataset: Dataset, raw: DataFrame, catalog: DataFrame | None = None) ->
     return _CLEANERS[dataset](raw)
 
 
+def without_repeats(dataset: Dataset, raw: DataFrame) -> DataFrame:
+    """The raw hourly dam or gauge rows that cleaning keeps, as they were delivered."""
+    delivered = F.struct(*raw.columns).alias("delivered")
+    if kind := GAUGE_KINDS.get(dataset):
+        best = best_gauge_readings(parse_gauge_hourly(raw, kind, delivered), kind)
+    else:
+        best = best_dam_readings(parse_dam_hourly(raw, delivered))
+    return best.select("delivered.*")
+
+
 def clean_key(dataset: Dataset) -> tuple[str, str]:
     """The series and time columns that identify a row of a dataset's clean table."""
     series = "damcode" if dataset in datasets.DAM_DATASETS else "stn"

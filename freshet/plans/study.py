@@ -11,6 +11,7 @@ from freshet.functions import clock
 from freshet.operators import (
     balance,
     cleaning,
+    dealing,
     features,
     forecasting,
     holdout,
@@ -50,6 +51,7 @@ class Study:
         self.spark = spark
         self.archive = Archive(spark, archive)
         self.warehouse = Warehouse(spark, warehouse) if warehouse else None
+        self._dealt: dict[Dataset, tuple[DataFrame, int]] = {}
         size_tasks(spark, self.archive.largest_raw_size())
 
     @classmethod
@@ -57,11 +59,20 @@ class Study:
         """The given study, or a new one of the given archive folder."""
         return source if isinstance(source, cls) else cls(spark, str(source))
 
+    def _by_series(self, dataset: Dataset) -> tuple[DataFrame, int]:
+        if dataset not in self._dealt:
+            self._dealt[dataset] = dealing.by_series(dataset, self.archive.raw(dataset))
+        return self._dealt[dataset]
+
     def cleaned_anew(self, dataset: Dataset) -> DataFrame:
         """A dataset's clean table, made from its raw rows."""
         is_gauge = dataset in datasets.GAUGE_DATASETS
         catalog = self.archive.table("gauge_catalog") if is_gauge else None
-        return cleaning.clean(dataset, self.archive.raw_on_all_cores(dataset), catalog)
+        if dataset is datasets.DAM_HOURLY:
+            raw, _ = self._by_series(dataset)
+        else:
+            raw = self.archive.raw_on_all_cores(dataset)
+        return cleaning.clean(dataset, raw, catalog)
 
     def clean(self, dataset: Dataset) -> DataFrame:
         """A dataset's clean table, from the warehouse if it is there."""
@@ -89,6 +100,7 @@ class Study:
 
     def forget(self) -> None:
         """Drop the tables derived so far, after the warehouse has changed."""
+        self._dealt.clear()
         for name, member in vars(Study).items():
             if isinstance(member, cached_property):
                 vars(self).pop(name, None)

@@ -1,5 +1,6 @@
 """What jobs shuffle, store and hold in one task stays in proportion to their input."""
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from freshet.operators import (
     balance,
     cleaning,
+    dealing,
     features,
     forecasting,
     holdout,
@@ -22,7 +24,7 @@ from freshet.plans.forecasts import persistence_anomaly_episodes
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
 from freshet.sources.archive import Archive
-from freshet.sources.datasets import DAM_HOURLY
+from freshet.sources.datasets import DAM_HOURLY, LEVEL_HOURLY
 from freshet.sources.lake import RawLake
 from freshet.sources.metrics import measure_traffic
 from freshet.sources.partitioned import YearTable
@@ -41,6 +43,13 @@ def raw_dam_hours(spark, n_hours, dams=("0100",)):
     return table(spark, "raw_dam_hourly", rows)
 
 
+def dam_records(n_hours, dams=("0100",)):
+    def readings(i):
+        return {"inflowqy": str(1 + i % 7), "rsvwtqy": str(1 + i), "lowlevel": str(50 + i / 100)}
+
+    return [dam_row(JULY + i * HOUR, dam, **readings(i)) for dam in dams for i in range(n_hours)]
+
+
 def test_the_raw_lake_takes_a_fraction_of_its_text(spark, tmp_path):
     lake = RawLake(spark, str(tmp_path))
     lake.write(DAM_HOURLY, raw_dam_hours(spark, 2000))
@@ -204,3 +213,31 @@ def test_anomaly_episodes_hold_a_dams_hours_in_two_sorts(spark, tmp_path):
     text = builders.plan(persistence_anomaly_episodes(spark, archive))
     last_stage = text.partition("Exchange")[0]
     assert last_stage.partition("Window [")[2].count("Sort [") == 2
+
+
+def test_a_study_cleans_its_dam_hours_in_one_shuffle(spark, tmp_path):
+    rows = dam_records(500, ("0100", "0200")) + dam_records(100)
+    study = Study(spark, builders.write_archive(tmp_path, raw_dam_hourly=rows))
+    hourly = study.hourly
+    with measure_traffic(spark) as traffic:
+        found = records(hourly, "damcode", "hidx")
+    assert traffic.rows_shuffled == len(rows)
+    expected = cleaning.clean_dam_hourly(study.archive.raw(DAM_HOURLY))
+    assert len(found) == 1000 and found == records(expected, "damcode", "hidx")
+
+
+@pytest.mark.parametrize("crowded", ["0100", None])
+@pytest.mark.parametrize("dataset", [DAM_HOURLY, LEVEL_HOURLY], ids=lambda dataset: dataset.name)
+def test_an_overfull_series_loses_its_repeats_before_it_meets(spark, monkeypatch, dataset, crowded):
+    def row(code, hour, value):
+        if dataset is DAM_HOURLY:
+            return dam_row(JULY + hour * HOUR, code, inflowqy=str(value))
+        return builders.gauge_row(JULY + hour * HOUR, code, hourwal=str(value))
+
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    rows = [row(crowded, i % 3, i) for i in range(150)] + [row("0200", i % 5, i) for i in range(10)]
+    raw, catalog = table(spark, dataset.raw_table, rows), table(spark, "gauge_catalog")
+    dealt, _ = dealing.by_series(dataset, raw)
+    assert dealt.count() == 3 + 10
+    found, expected = (cleaning.clean(dataset, each, catalog).collect() for each in (dealt, raw))
+    assert len(found) == 3 + 5 and Counter(found) == Counter(expected)
