@@ -21,6 +21,7 @@ from freshet.operators.inflow import fill_gaps
 from freshet.operators.tables import task_count
 from freshet.plans import exports
 from freshet.plans.forecasts import persistence_anomaly_episodes
+from freshet.plans.inflow import time_lookup_and_raw_scans
 from freshet.plans.storing import store_clean_table, store_feature_mart
 from freshet.plans.study import Study
 from freshet.sources.archive import Archive
@@ -241,3 +242,10 @@ def test_an_overfull_series_loses_its_repeats_before_it_meets(spark, monkeypatch
     assert dealt.count() == 3 + 10
     found, expected = (cleaning.clean(dataset, each, catalog).collect() for each in (dealt, raw))
     assert len(found) == 3 + 5 and Counter(found) == Counter(expected)
+
+
+def test_timing_the_lookups_stores_the_hours_in_no_more_than_the_four_layouts(spark, tmp_path):
+    archive = builders.write_archive(tmp_path / "archive", raw_dam_hourly=dam_records(300))
+    with measure_traffic(spark) as traffic:
+        timed = time_lookup_and_raw_scans(spark, archive, str(tmp_path / "out"), runs=2)
+    assert (timed.count(), traffic.rows_written) == (6, 4 * 300 + 6)
