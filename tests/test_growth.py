@@ -17,7 +17,7 @@ from freshet.operators import (
     layouts,
     ranking,
 )
-from freshet.operators.inflow import fill_gaps
+from freshet.operators.inflow import fill_gaps, forecast_pairs
 from freshet.operators.tables import task_count
 from freshet.plans import exports
 from freshet.plans.forecasts import persistence_anomaly_episodes
@@ -249,3 +249,13 @@ def test_timing_the_lookups_stores_the_hours_in_no_more_than_the_four_layouts(sp
     with measure_traffic(spark) as traffic:
         timed = time_lookup_and_raw_scans(spark, archive, str(tmp_path / "out"), runs=2)
     assert (timed.count(), traffic.rows_written) == (6, 4 * 300 + 6)
+
+
+def test_stored_dam_hours_serve_several_marts_without_a_shuffle(spark, tmp_path):
+    rows = dam_records(500, ("0100", "0200", "0300"))
+    study = Study(spark, builders.write_archive(tmp_path, raw_dam_hourly=rows))
+    hourly = study.store_hourly()
+    with measure_traffic(spark) as traffic:
+        pairs, flows = records(forecast_pairs(hourly)), records(study.flow_hours)
+    assert (len(pairs), len(flows), traffic.rows_shuffled) == (3 * 492, 3 * 500, 0)
+    assert spark.catalog.listTables(pattern="freshet_scratch_*") == []
