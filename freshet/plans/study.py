@@ -193,7 +193,8 @@ class Study:
         hours = reservoirs.reservoir_hours(self.hourly)
         days = self.clean(datasets.DAM_DAILY).select("damcode", "storage", "level_m", "outflow")
         return in_parallel(
-            self.spark, {"hours": lambda: materialize(hours), "days": lambda: materialize(days)}
+            self.spark,
+            {"hours": lambda: self._materialize_by_dam(hours), "days": lambda: materialize(days)},
         )
 
     @property

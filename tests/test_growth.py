@@ -259,3 +259,12 @@ def test_stored_dam_hours_serve_several_marts_without_a_shuffle(spark, tmp_path)
         pairs, flows = records(forecast_pairs(hourly)), records(study.flow_hours)
     assert (len(pairs), len(flows), traffic.rows_shuffled) == (3 * 492, 3 * 500, 0)
     assert spark.catalog.listTables(pattern="freshet_scratch_*") == []
+
+
+def test_reservoir_hours_meet_their_profiles_without_moving(spark, tmp_path):
+    dams = ("0100", "0200", "0300")
+    study = Study(spark, builders.write_archive(tmp_path, raw_dam_hourly=dam_records(500, dams)))
+    states = study.reservoir_hours
+    with settings(spark, {"autoBroadcastJoinThreshold": -1}), measure_traffic(spark) as traffic:
+        profiled = records(states.join(builders.profiles(spark, dams[:2]), "damcode"))
+    assert (len(profiled), traffic.rows_shuffled) == (2 * 500, 2)
