@@ -114,11 +114,18 @@ def _gauge_signals(rain: DataFrame, level: DataFrame) -> DataFrame:
     )
 
 
-def with_upstream_features(hourly: DataFrame, rain: DataFrame, level: DataFrame) -> DataFrame:
-    """Add the signals of the gauges above each dam, and ``gauged`` for dams that have any."""
+def with_upstream_features(
+    hourly: DataFrame, rain: DataFrame, level: DataFrame, dam_tasks: int | None = None
+) -> DataFrame:
+    """Add the signals of the gauges above each dam, and ``gauged`` for dams that have any.
+
+    Hours that are already dealt out by dam among ``dam_tasks`` stay there; only the signals move.
+    """
     # Stacked rows meet in the dam's own window, so no shuffle by dam and hour is needed to join
     # them. A gauge reading from outside the dam's record still marks the dam as gauged.
     signals = _gauge_signals(rain, level)
+    if dam_tasks:
+        signals = signals.repartition(dam_tasks, "damcode")
     stacked = stack([hourly.withColumn("in_record", F.lit(True)), signals])
     same_hour = along("damcode").rangeBetween(0, 0)
     measures = signals.drop("damcode", "hidx", "gauged").columns

@@ -68,7 +68,7 @@ class Study:
         """A dataset's clean table, made from its raw rows."""
         is_gauge = dataset in datasets.GAUGE_DATASETS
         catalog = self.archive.table("gauge_catalog") if is_gauge else None
-        if dataset is datasets.DAM_HOURLY:
+        if is_gauge or dataset is datasets.DAM_HOURLY:
             raw, _ = self._by_series(dataset)
         else:
             raw = self.archive.raw_on_all_cores(dataset)
@@ -148,7 +148,8 @@ class Study:
             no_rows = map(self.archive.empty, (dataset.raw_table, "gauge_catalog"))
             return cleaning.clean(dataset, *no_rows)
 
-        return features.with_upstream_features(self.hourly, *map(gauges, datasets.GAUGE_DATASETS))
+        rain, level = map(gauges, datasets.GAUGE_DATASETS)
+        return features.with_upstream_features(self.hourly, rain, level, self._dam_tasks)
 
     @cached_property
     def weather_hours(self) -> DataFrame:

@@ -20,6 +20,7 @@ from freshet.operators import (
 from freshet.operators.inflow import fill_gaps, forecast_pairs
 from freshet.operators.tables import task_count
 from freshet.plans import exports
+from freshet.plans.features import build_feature_mart
 from freshet.plans.forecasts import persistence_anomaly_episodes
 from freshet.plans.inflow import time_lookup_and_raw_scans
 from freshet.plans.storing import store_clean_table, store_feature_mart
@@ -268,3 +269,21 @@ def test_reservoir_hours_meet_their_profiles_without_moving(spark, tmp_path):
     with settings(spark, {"autoBroadcastJoinThreshold": -1}), measure_traffic(spark) as traffic:
         profiled = records(states.join(builders.profiles(spark, dams[:2]), "damcode"))
     assert (len(profiled), traffic.rows_shuffled) == (2 * 500, 2)
+
+
+def test_the_feature_mart_moves_dam_hours_once_and_brings_the_signals_to_them(spark, tmp_path):
+    dams = [f"{number:04}" for number in range(12)]
+    levels = [
+        builders.gauge_row(JULY + i * HOUR, f"7{dam}", dam, hourwal=str(i), flux=str(1 + int(dam)))
+        for dam in dams[:6]
+        for i in range(300)
+    ]
+    archive = builders.write_archive(
+        tmp_path / "archive", raw_dam_hourly=dam_records(300, dams), raw_level_hourly=levels
+    )
+    with measure_traffic(spark) as traffic:
+        mart = build_feature_mart(spark, archive, str(tmp_path / "out"))
+    found = [(row["up_flow"], row["up_dlev1"]) for row in records(mart, "damcode", "ts")]
+    gauged = [(1 + dam, 1 if i else None) for dam in range(6) for i in range(300)]
+    assert found == gauged + [(None, None)] * 6 * 300
+    assert traffic.rows_shuffled < 12 * 300 + 3.1 * len(levels)
