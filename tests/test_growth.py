@@ -287,3 +287,14 @@ def test_the_feature_mart_moves_dam_hours_once_and_brings_the_signals_to_them(sp
     gauged = [(1 + dam, 1 if i else None) for dam in range(6) for i in range(300)]
     assert found == gauged + [(None, None)] * 6 * 300
     assert traffic.rows_shuffled < 12 * 300 + 3.1 * len(levels)
+
+
+def test_tasks_that_clean_dams_grow_in_number_with_the_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 200)
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (2 * cores, 6 * cores):
+        rows = dam_records(2, [f"{number:06}" for number in range(100 * tasks)])
+        study = Study(spark, builders.write_archive(tmp_path / str(tasks), raw_dam_hourly=rows))
+        placed = study.hourly.select("inflow", F.spark_partition_id().alias("task"))
+        sizes = Counter(row["task"] for row in records(placed))
+        assert len(sizes) == tasks and max(sizes.values()) < 2 * 200
