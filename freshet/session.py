@@ -1,19 +1,26 @@
 """The Spark settings that suit these jobs, for a new session or for one that is already running."""
 
+import logging
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _RAW_BYTES_PER_PARTITION = 4 << 20
 
+# Readings compress to a few bytes a row. Spark sizes tasks by those bytes, and its usual sizes
+# would give one task ten million rows to sort.
+_LARGEST_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
 TASK_SETTINGS = {
+    **_LARGEST_TASKS,
     # Twenty years of one series fit a window's plain buffer, which spares a spillable one per dam.
     "spark.sql.windowExec.buffer.in.memory.threshold": "200000",
-    # Readings compress to a few bytes a row. Spark sizes tasks by those bytes, and its defaults
-    # would give one task ten million rows to sort.
-    "spark.sql.files.maxPartitionBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.files.openCostInBytes": "128k",
 }
 RECOMMENDED_SETTINGS = {
@@ -27,14 +34,25 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def _bytes(size: str) -> int:
+    """The bytes of a size as Spark spells it, such as ``8m``, ``128MB`` or ``4096``."""
+    count, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(count) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def size_tasks(spark: SparkSession, raw_bytes: int) -> None:
     """Keep a session's tasks small when its largest raw table has this many bytes.
 
-    Jobs return rows that are computed later, so the settings stay in force. ``TASK_SETTINGS`` only
-    replace Spark's defaults, and the partitions that a shuffle starts from are only ever raised.
+    Jobs return rows that are computed later, so the settings stay in force. ``TASK_SETTINGS``
+    replace Spark's defaults. Of the session's own values, the bytes of a scan or shuffle task are
+    only ever lowered, and the partitions that a shuffle starts from are only ever raised.
     """
     for name, value in TASK_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
+        chosen = spark.conf.get(name, None)
+        if chosen is None:
+            spark.conf.set(name, value)
+        elif name in _LARGEST_TASKS and _bytes(chosen) > _bytes(value):
+            logger.warning("lowering %s from %s to %s, to keep tasks small", name, chosen, value)
             spark.conf.set(name, value)
     needed = raw_bytes // _RAW_BYTES_PER_PARTITION
     if needed > shuffle_partitions(spark):

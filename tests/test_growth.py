@@ -298,3 +298,31 @@ def test_tasks_that_clean_dams_grow_in_number_with_the_rows(spark, tmp_path, mon
         placed = study.hourly.select("inflow", F.spark_partition_id().alias("task"))
         sizes = Counter(row["task"] for row in records(placed))
         assert len(sizes) == tasks and max(sizes.values()) < 2 * 200
+
+
+def test_scan_tasks_do_not_grow_with_the_archive_in_a_session_of_large_splits(spark, tmp_path):
+    session = spark.newSession()
+    # With this cost of opening, Spark packs each of the small files as if it had 4 MB.
+    chosen = {"maxPartitionBytes": "128m", "openCostInBytes": "4m", "minPartitionNum": "2"}
+    for name, value in chosen.items():
+        session.conf.set(f"spark.sql.files.{name}", value)
+    for n_files in (6, 24):
+        archive = tmp_path / str(n_files)
+        for number in range(n_files):
+            path = archive / f"raw_dam_hourly.parquet/{number}.parquet"
+            builders.write_table(path, "raw_dam_hourly", dam_records(5, [f"{number:04}"]))
+        raw = Study(session, str(archive)).archive.raw(DAM_HOURLY)
+        sizes = Counter(task for (task,) in raw.select(F.spark_partition_id()).collect())
+        assert list(sizes.values()) == [2 * 5] * (n_files // 2)
+
+
+@pytest.mark.parametrize(
+    ("chosen", "in_force"),
+    [("128MB", "8m"), ("1g", "8m"), ("134217728", "8m"), ("900k", "900k"), ("4096b", "4096b")],
+)
+def test_chosen_task_sizes_are_only_ever_lowered(spark, tmp_path, chosen, in_force):
+    session = spark.newSession()
+    names = ("files.maxPartitionBytes", "adaptive.advisoryPartitionSizeInBytes")
+    with settings(session, dict.fromkeys(names, chosen)):
+        Study(session, builders.write_archive(tmp_path))
+        assert [session.conf.get(f"spark.sql.{name}") for name in names] == [in_force] * 2
